@@ -1,0 +1,56 @@
+"""Every way to read a timestamp whose writer may have put either the day or the month first."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starwright.functions.dates import YEAR
+from starwright.functions.text import strip
+
+PREFERENCES = (0, 1)
+
+# The two accepted shapes: ``13/01/2024 10:30``, day or month first, and ``01-13-2024 02:05 PM``, month first.
+_SLASHED = rf"[0-9]{{1,2}}/[0-9]{{1,2}}/{YEAR} +(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]"
+_DASHED = rf"[0-9]{{1,2}}-[0-9]{{1,2}}-{YEAR} +(?:0?[1-9]|1[0-2]):[0-5]?[0-9] +[AaPp][Mm]"
+
+
+def with_readings(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """For each ``name: text column``, add the zoneless timestamps ``<name>_0`` and ``<name>_1``.
+
+    Reading 0 is the preferred one: day first with slashes, month first with dashes. Reading 1 is month first with
+    slashes. A reading is null if it names no real time, and reading 1 also if it equals reading 0.
+    """
+    texts = {f"_{name}_text": strip(column) for name, column in sources.items()}
+    numbers = {
+        f"_{name}_numbers": F.when(
+            F.col(f"_{name}_text").rlike(rf"^(?:{_SLASHED}|{_DASHED})\z"),
+            F.expr(f"CAST(regexp_extract_all(_{name}_text, '[0-9]+', 0) AS array<int>)"),
+        )
+        for name in sources
+    }
+    readings = {
+        f"{name}_{preference}": F.expr(reading)
+        for name in sources
+        for preference, reading in enumerate(_readings(f"_{name}_text", f"_{name}_numbers"))
+    }
+    return rows.withColumns(texts).withColumns(numbers).withColumns(readings).drop(*texts, *numbers)
+
+
+def reading_count(name: str) -> str:
+    """SQL for how many readings ``with_readings`` found: 0, 1 or 2."""
+    return f"(int({name}_0 IS NOT NULL) + int({name}_1 IS NOT NULL))"
+
+
+def _readings(text: str, numbers: str) -> tuple[str, str]:
+    first, second, year, hour, minute = (f"get({numbers}, {place})" for place in range(5))
+    slashed = f"contains({text}, '/')"
+    hour_of_day = f"{hour} % 12 + IF(endswith(upper({text}), 'PM'), 12, 0)"
+
+    def moment(month: str, day: str, hours: str) -> str:
+        # Most second readings fail on their month. Testing it first spares the JVM an exception for each.
+        return f"IF({month} <= 12, try_make_timestamp_ntz({year}, {month}, {day}, {hours}, {minute}, 0), NULL)"
+
+    preferred = f"IF({slashed}, {moment(second, first, hour)}, {moment(first, second, hour_of_day)})"
+    swapped = f"IF({slashed} AND {first} <> {second}, {moment(first, second, hour)}, NULL)"
+    return preferred, swapped
