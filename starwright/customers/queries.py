@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.customers import cleaning, reports
 from starwright.customers.job import run_cleaning
+from starwright.operators.sizing import spread
 from starwright.sources.csv_files import write_csv
 from starwright.sources.scratch import scratch_folder
 from starwright.sources.tables import read_table
@@ -23,7 +24,7 @@ def cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with uniform spelling and typed dates and amounts."""
-    return cleaning.standardize(_customers(spark, data_dir))
+    return cleaning.standardize(spread(_customers(spark, data_dir)))
 
 
 def duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def check_delivery(
 
 
 def _measure(records: DataFrame, airlines: DataFrame) -> DataFrame:
-    transformed = transform(spread(records, "file_pos"), airlines)
+    transformed = transform(spread(records), airlines)
     valid = materialize(where_computed(transformed, IS_VALID).drop("raw", "broken_rules"))
     airports = valid.selectExpr("explode(array(origin_airport, destination_airport)) AS airport")
     return side_by_side(

@@ -7,6 +7,7 @@ from starwright.flights.conform import CONFORMED_COLUMNS, conform_fields
 from starwright.flights.star import CODE_KEYS, CODE_ROLES, DATE_KEYS, SCHEMAS
 from starwright.flights.times import EVENTS, with_time_readings
 from starwright.flights.warehouse import FlightWarehouse
+from starwright.functions.readings import preferred_reading
 from starwright.operators.checks import Check, not_null, relationship, unique
 from starwright.operators.rules import Rules, violations
 from starwright.plans.audit import State
@@ -87,8 +88,8 @@ def check_unvalidated(records: DataFrame, path: str) -> DataFrame:
     """
     spark = records.sparkSession
     constraints = FLIGHT_CONSTRAINTS | AGE_CONSTRAINT
-    times = [f"{event}_0 AS {event}_ts" for event in EVENTS]
-    rows = with_time_readings(conform_fields(records)).selectExpr("file_pos", *CONFORMED_COLUMNS, *times)
+    times = [preferred_reading(f"{event}s").alias(f"{event}_ts") for event in EVENTS]
+    rows = with_time_readings(conform_fields(records)).select("file_pos", *CONFORMED_COLUMNS, *times)
     violating = violations(rows, constraints, unknown_passes=True).withColumnRenamed("rule_name", "constraint_name")
     violating.write.parquet(path, partitionBy="constraint_name")
     kept = spark.read.schema(violating.schema).parquet(path)

@@ -7,10 +7,10 @@ from starwright.errors import OutputExistsError
 from starwright.flights.conform import RAW_COLUMNS, conform_fields
 from starwright.flights.times import EVENTS, lead_days, residual_minutes, with_time_readings
 from starwright.functions.columns import named
+from starwright.functions.readings import preferred_reading, sole_reading
 from starwright.functions.text import or_empty, strip
 from starwright.operators.breakdowns import breakdowns
 from starwright.operators.profile import profile_columns
-from starwright.operators.readings import reading_count
 from starwright.operators.sizing import spread
 from starwright.plans.concurrency import for_each
 from starwright.sources.csv_files import write_csv
@@ -49,9 +49,8 @@ def airline_variants(records: DataFrame) -> DataFrame:
 def date_ambiguity(records: DataFrame) -> DataFrame:
     """How many values of each date column have no, one or two readings."""
     columns = [
-        f"""struct('{event}_datetime' AS column_name, count_if({reading_count(event)} = 0) AS no_reading,
-                   count_if({reading_count(event)} = 1) AS one_reading,
-                   count_if({reading_count(event)} = 2) AS ambiguous)"""
+        f"""struct('{event}_datetime' AS column_name, count_if(size({event}s) = 0) AS no_reading,
+                   count_if(size({event}s) = 1) AS one_reading, count_if(size({event}s) = 2) AS ambiguous)"""
         for event in EVENTS
     ]
     counts = with_time_readings(conform_fields(records)).selectExpr(f"array({', '.join(columns)}) AS columns")
@@ -63,14 +62,17 @@ def timing_profile(records: DataFrame) -> DataFrame:
 
     These bounds are the evidence for ``LEAD_DAYS`` and ``RESIDUAL_MINUTES``.
     """
-    sole = {event: F.expr(f"IF({reading_count(event)} = 1, nvl({event}_0, {event}_1), NULL)") for event in EVENTS}
+    times = {
+        **{event: sole_reading(f"{event}s") for event in EVENTS},
+        **{f"naive_{event}": preferred_reading(f"{event}s") for event in EVENTS},
+    }
     evidence = {
         "residual": F.when(F.expr("status IS DISTINCT FROM 'CANCELLED'"), residual_minutes("departure", "arrival")),
         "lead": F.when(F.expr("booking <= departure"), lead_days("booking", "departure")),
     }
     figures = {
-        "naive_arrival_before_departure": "count_if(arrival_0 < departure_0)",
-        "naive_booking_after_departure": "count_if(booking_0 > departure_0)",
+        "naive_arrival_before_departure": "count_if(naive_arrival < naive_departure)",
+        "naive_booking_after_departure": "count_if(naive_booking > naive_departure)",
         "residual_rows": "count(residual)",
         "min_residual": "min(residual)",
         "max_residual": "max(residual)",
@@ -78,7 +80,7 @@ def timing_profile(records: DataFrame) -> DataFrame:
         "min_lead_days": "min(lead)",
         "max_lead_days": "max(lead)",
     }
-    return with_time_readings(conform_fields(records)).withColumns(sole).withColumns(evidence).agg(*named(figures))
+    return with_time_readings(conform_fields(records)).withColumns(times).withColumns(evidence).agg(*named(figures))
 
 
 REPORTS = {
@@ -95,7 +97,7 @@ def run_profile(spark: SparkSession, source: Source, output: str) -> dict[str, D
     folder = Folder(spark, output)
     if any(map(folder.exists, REPORTS)):
         raise OutputExistsError(f"{output} already holds a profile")
-    records = spread(read_delivery(spark, source, RAW_COLUMNS), "file_pos")
+    records = spread(read_delivery(spark, source, RAW_COLUMNS))
 
     def write(name: str) -> DataFrame:
         report = checkpoint(REPORTS[name](records))

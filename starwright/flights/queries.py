@@ -23,7 +23,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_records(spark, data_dir), "file_pos")
+    return spread(_records(spark, data_dir))
 
 
 def _airlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading of every timestamp."""
-    return times.list_readings(conform_fields(_records_to_parse(spark, data_dir)))
+    return times.list_readings(_records_to_parse(spark, data_dir))
 
 
 def resolved_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jointly resolved times of each row that has a plausible reading."""
     rows = times.resolve_times(conform_fields(_records_to_parse(spark, data_dir)))
-    return where_computed(rows.select("file_pos", *transform.TIME_COLUMNS, *transform.RESOLUTION_COLUMNS), "candidates > 0")
+    return where_computed(rows.select("file_pos", *times.TIME_COLUMNS, *times.RESOLUTION_COLUMNS), "candidates > 0")
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:

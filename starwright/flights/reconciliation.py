@@ -7,7 +7,7 @@ from starwright.errors import MissingOutputError
 from starwright.flights.analytics import FAULT_COUNTS, USD
 from starwright.flights.conform import conform_fields
 from starwright.flights.star import Star
-from starwright.flights.transform import TIME_COLUMNS
+from starwright.flights.times import TIME_COLUMNS
 from starwright.flights.warehouse import FlightWarehouse
 from starwright.functions.columns import named
 from starwright.operators.compare import side_by_side

@@ -14,7 +14,7 @@ from starwright.errors import OutputExistsError
 from starwright.flights import analytics
 from starwright.flights.analytics import FLIGHT_IDENTITY, USD
 from starwright.flights.star import Star
-from starwright.flights.transform import TIME_COLUMNS
+from starwright.flights.times import TIME_COLUMNS
 from starwright.operators.joins import stack
 from starwright.plans.concurrency import for_each
 from starwright.sources.csv_files import write_csv

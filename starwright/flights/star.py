@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.flights.conform import UNKNOWN_CHANNEL
-from starwright.flights.times import EVENTS
-from starwright.flights.transform import TIME_COLUMNS
+from starwright.flights.times import EVENTS, TIME_COLUMNS
 from starwright.functions.columns import named
 from starwright.functions.dates import date_key
 from starwright.operators.dedup import keep_first

@@ -1,91 +1,107 @@
 """Deciding what a row's ambiguous departure, arrival and booking times mean, by making them agree."""
 
+from collections.abc import Callable
 from functools import cache
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.columns import ColumnLike, named
 from starwright.functions.dates import elapsed
+from starwright.functions.readings import timestamp_readings
 from starwright.functions.text import is_blank
-from starwright.operators.readings import PREFERENCES, with_readings
 
 EVENTS = ("departure", "arrival", "booking")
+TIME_COLUMNS = tuple(f"{event}_ts" for event in EVENTS)
+RESOLUTION_COLUMNS = ("candidates", "residual_min", "lead_days")
 MINUTES_PER_DAY = 24 * 60
 
 # Plausible bounds: days from booking to departure, and minutes by which a flight misses its duration plus delay.
 LEAD_DAYS = (1, 121)
 RESIDUAL_MINUTES = (-10, 25)
 
-# Preferences of (departure, booking, arrival), in the order that decides between equally good fits.
-_COMBINATIONS = sorted(product(PREFERENCES, repeat=3), key=sum)
+
+def _readings(event: str) -> Column:
+    return timestamp_readings(f"raw_{event}_datetime")
 
 
 def with_time_readings(conformed: DataFrame) -> DataFrame:
-    """Add both readings of each event: ``departure_0``, ``departure_1``, ``arrival_0`` and so on."""
-    return with_readings(conformed, {event: f"raw_{event}_datetime" for event in EVENTS})
+    """Add the possible readings of each event, as the arrays ``departures``, ``arrivals`` and ``bookings``."""
+    return conformed.withColumns({f"{event}s": _readings(event) for event in EVENTS})
 
 
-def list_readings(conformed: DataFrame) -> DataFrame:
-    """One row per source row, date column and valid reading."""
-    cells = [f"'{event}_datetime', {rank}, {event}_{rank}" for event, rank in product(EVENTS, PREFERENCES)]
-    unpivot = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, preference, reading)"
-    return with_time_readings(conformed).selectExpr("file_pos", unpivot).where("reading IS NOT NULL")
+def list_readings(records: DataFrame) -> DataFrame:
+    """One row per raw row, date column and valid reading."""
+    texts = records.unpivot("file_pos", [f"{event}_datetime" for event in EVENTS], "column_name", "text")
+    return texts.select("file_pos", "column_name", F.inline(timestamp_readings("text")))
 
 
-def residual_minutes(departure: str, arrival: str) -> Column:
+def residual_minutes(departure: ColumnLike, arrival: ColumnLike) -> Column:
     """The minutes between two times that the row's duration and delay don't explain."""
     return elapsed(departure, arrival, "MINUTE") - F.col("duration_min") - F.col("delay_min")
 
 
-def lead_days(booking: str, departure: str) -> Column:
+def lead_days(booking: ColumnLike, departure: ColumnLike) -> Column:
     """Fractional days from booking to departure."""
     return elapsed(booking, departure, "MINUTE") / MINUTES_PER_DAY
 
 
 def resolve_times(conformed: DataFrame) -> DataFrame:
-    """Add the three times that fit best, with ``residual_min``, ``lead_days`` and the number of ``candidates``.
+    """Add the ``TIME_COLUMNS`` that fit best, with their residual and lead and the number of fitting ``candidates``.
 
-    A combination of readings fits if its lead and residual are plausible; the smallest residual wins. A cancelled
-    row has no arrival, and fits only if it also claims none. With no candidate, the times are null.
+    A combination of readings fits if its lead and residual are plausible. A cancelled row has no arrival, and fits
+    only if it also claims none. With no candidate, the times are null.
 
     There are at most eight combinations, so all are weighed within the row: nothing is exploded or shuffled.
     """
-    rows = with_time_readings(conformed)
-    *working_steps, outcome = _resolution_steps()
-    for step in working_steps:
-        rows = rows.withColumns(step)
-    working = set(rows.columns) - set(conformed.columns)
-    return rows.withColumns(outcome).drop(*working)
+    chosen = conformed.withColumn("_fits", _fitting_combinations()).withColumn("_best", F.array_min("_fits"))
+    return chosen.select(F.expr("* EXCEPT (_fits, _best)"), *_outcome())
+
+
+@cache
+def _outcome() -> list[Column]:
+    departure, arrival, booking = times = [f"_best.{event}.reading" for event in EVENTS]
+    measures = ["size(_fits)", residual_minutes(departure, arrival).cast("int"), lead_days(booking, departure)]
+    return named(dict(zip(TIME_COLUMNS + RESOLUTION_COLUMNS, times + measures, strict=True)))
 
 
 @cache
-def _resolution_steps() -> list[dict[str, Column]]:
-    cancelled = F.col("status") == "CANCELLED"
+def _fitting_combinations() -> Column:
+    cancelled = F.col("status").eqNullSafe("CANCELLED")
     claims_no_flight = is_blank(F.concat_ws("", "raw_arrival_datetime", "raw_duration_min", "raw_delay_min"))
-    pairs = {}
-    for departure, other in product(PREFERENCES, repeat=2):
-        start, end = f"departure_{departure}", f"arrival_{other}"
-        # With no arrival to choose, a cancelled row counts as a perfect fit under the first arrival reading only.
-        unflown = F.when(claims_no_flight, 0 if other == 0 else None)
-        flown = F.when(F.expr(f"{end} >= {start}"), residual_minutes(start, end))
-        pairs[f"_residual_{departure}{other}"] = F.when(cancelled, unflown).otherwise(flown)
-        pairs[f"_lead_{departure}{other}"] = lead_days(f"booking_{other}", start)
-    fits = {f"_fit_{rank}": F.expr(_fit(rank, *combination)) for rank, combination in enumerate(_COMBINATIONS)}
-    outcome = {
-        **{f"{event}_ts": F.col(f"_best.{event}") for event in EVENTS},
-        "candidates": F.expr(" + ".join(f"int({fit} IS NOT NULL)" for fit in fits)),
-        "residual_min": residual_minutes("_best.departure", "_best.arrival").cast("int"),
-        "lead_days": lead_days("_best.booking", "_best.departure"),
-    }
-    return [pairs, fits, {"_best": F.least(*fits)}, outcome]
-
-
-def _fit(rank: int, departure: int, booking: int, arrival: int) -> str:
-    """SQL for one combination: null unless it is plausible, else a struct that sorts the better fit first."""
-    residual, lead = f"_residual_{departure}{arrival}", f"_lead_{departure}{booking}"
-    return f"""
-        CASE WHEN {residual} BETWEEN {RESIDUAL_MINUTES[0]} AND {RESIDUAL_MINUTES[1]}
-              AND {lead} BETWEEN {LEAD_DAYS[0]} AND {LEAD_DAYS[1]}
-             THEN struct(abs({residual}) AS misfit, {rank} AS rank, departure_{departure} AS departure,
-                         arrival_{arrival} AS arrival, booking_{booking} AS booking) END"""
+    no_arrival = F.expr("array(struct(0 AS preference, CAST(NULL AS timestamp_ntz) AS reading))")
+    arrivals = F.when(~cancelled, _readings("arrival")).when(claims_no_flight, no_arrival).otherwise(F.array())
+    # Handed in as one element, the readings are parsed once per row and not once per turn of an inner loop.
+    options = named({"departures": _readings("departure"), "arrivals": arrivals, "bookings": _readings("booking")})
+    return _flat_map(
+        F.array(F.struct(*options)),
+        lambda row: _flat_map(row.departures, lambda departure: _fits_for(departure, row.arrivals, row.bookings)),
+    )
+
+
+def _fits_for(departure: Column, arrivals: Column, bookings: Column) -> Column:
+    """One departure's fitting combinations, as structs that sort the better first: by residual, then preference."""
+
+    def arrives_plausibly(arrival: Column) -> Column:
+        explained = residual_minutes(departure.reading, arrival.reading).between(*RESIDUAL_MINUTES)
+        return arrival.reading.isNull() | ((arrival.reading >= departure.reading) & explained)
+
+    def combine(arrival: Column, booking: Column) -> Column:
+        fields = {
+            "misfit": F.abs(residual_minutes(departure.reading, arrival.reading)),
+            "preferences": departure.preference + booking.preference + arrival.preference,
+            "departure": departure,
+            "booking": booking,
+            "arrival": arrival,
+        }
+        return F.struct(*named(fields))
+
+    booked = F.filter(bookings, lambda booking: lead_days(booking.reading, departure.reading).between(*LEAD_DAYS))
+    return _flat_map(
+        F.filter(arrivals, arrives_plausibly),
+        lambda arrival: F.transform(booked, lambda booking: combine(arrival, booking)),
+    )
+
+
+def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(items, expand))

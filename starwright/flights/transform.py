@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError
 from starwright.flights.conform import CONFORMED_COLUMNS, RAW_COLUMNS, conform_fields, with_known_airlines
-from starwright.flights.times import resolve_times
+from starwright.flights.times import RESOLUTION_COLUMNS, TIME_COLUMNS, resolve_times
 from starwright.operators.dedup import keep_first
 from starwright.operators.rules import broken_rules, where_computed
 
@@ -32,9 +32,7 @@ RECORD_RULES = {
     "bags": "bags_checked BETWEEN 0 AND bags_total",
 }
 
-TIME_COLUMNS = ("departure_ts", "arrival_ts", "booking_ts")
 FACT_COLUMNS = ("file_pos", *CONFORMED_COLUMNS, *TIME_COLUMNS)
-RESOLUTION_COLUMNS = ("candidates", "residual_min", "lead_days")
 
 IS_VALID = "size(broken_rules) = 0"
 
@@ -75,12 +73,17 @@ def quarantine(transformed: DataFrame, path: str, *, strict: bool = False) -> Da
     rejects = rejected_rows(transformed)
     rejects.write.parquet(path)
     stored = rejects.sparkSession.read.schema(rejects.schema).parquet(path)
-    if strict and (per_rule := list_violations(stored).groupBy("rule_name").count().collect()):
-        counts = ", ".join(f"{name} ({count})" for name, count in sorted(per_rule))
-        raise DataQualityError(f"rows break the rules {counts}; they are kept in {path}")
+    if strict:
+        require_no_rejects(stored)
     return stored
 
 
+def require_no_rejects(rejects: DataFrame) -> None:
+    """Raise if there is any rejected row, naming each broken rule and how many rows break it."""
+    if per_rule := list_violations(rejects).groupBy("rule_name").count().collect():
+        raise DataQualityError("rows break the rules " + ", ".join(f"{name} ({rows})" for name, rows in sorted(per_rule)))
+
+
 def list_violations(rejects: DataFrame) -> DataFrame:
     """One row per rejected row and broken rule."""
     return rejects.select("file_pos", F.explode("broken_rules").alias("rule_name"))

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from starwright.errors import DataQualityError, SourceError
 from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA
 from starwright.flights.star import Star
-from starwright.flights.transform import RESOLUTION_COLUMNS, quarantine, transform, valid_rows
+from starwright.flights.times import RESOLUTION_COLUMNS
+from starwright.flights.transform import FACT_COLUMNS, IS_VALID, quarantine, require_no_rejects, transform
 from starwright.operators.dedup import keep_first
 from starwright.operators.sizing import spread
 from starwright.plans.audit import AuditLog, Phase, Run
@@ -19,6 +20,9 @@ from starwright.sources.scratch import materialize
 from starwright.sources.store import Draft, Store
 from starwright.sources.tables import Source, read_delivery, require_columns
 
+_IS_NEW = "is_valid AND is_stored IS NULL"
+_OUTCOME_COUNTS = ("count_if(NOT is_valid)", "sum(IF(is_valid AND is_stored, copies, 0))", f"count_if({_IS_NEW})")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -71,13 +75,21 @@ class FlightWarehouse:
         with self.audit.run(source if isinstance(source, str) else "DataFrame") as run:
             staged = self.extract(run, source)
             run.phase = Phase.TRANSFORM
-            valid = self.validate(run, staged, airlines, strict)
-            run.phase = Phase.LOAD
             draft = self.store.draft()
-            new_facts, inserted, existing = self._find_new(valid, Star(draft))
+            sorted_out = materialize(_sort_out(transform(staged, airlines), Star(draft)))
+            (run.rejected, existing, inserted), rejects = run_together(
+                self.spark,
+                sorted_out.selectExpr(*_OUTCOME_COUNTS).first,
+                lambda: quarantine(sorted_out, self._run_folder("quarantine", run.run_id)),
+            )
+            if strict:
+                require_no_rejects(rejects)
+            run.transformed = run.extracted - run.rejected
+            run.phase = Phase.LOAD
             if "dim_codes" not in draft:
                 draft.append("dim_codes", Star(draft).seed_codes())
             if inserted:
+                new_facts = sorted_out.where(_IS_NEW).selectExpr(*FACT_COLUMNS)
                 self.write_dimensions(draft, new_facts, run.run_id)
                 self.write_facts(draft, new_facts, run.run_id)
             draft.publish(runs=[*draft.properties.get("runs", []), run.run_id], **(properties or {}))
@@ -92,19 +104,12 @@ class FlightWarehouse:
         run.extracted = records.count()
         if not run.extracted:
             raise SourceError("the flight source has no records")
-        spread(records, "file_pos").write.parquet(self._run_folder("staging", run.run_id))
+        spread(records).write.parquet(self._run_folder("staging", run.run_id))
         staged = self.staging(run.run_id)
         if (stored := staged.count()) != run.extracted:
             raise DataQualityError(f"staging holds {stored} of {run.extracted} extracted rows")
         return staged
 
-    def validate(self, run: Run, staged: DataFrame, airlines: DataFrame, strict: bool) -> DataFrame:
-        """Transform the staged rows once, quarantine the invalid ones and return the others."""
-        transformed = materialize(transform(staged, airlines).drop(*RESOLUTION_COLUMNS))
-        run.rejected = quarantine(transformed, self._run_folder("quarantine", run.run_id), strict=strict).count()
-        run.transformed = run.extracted - run.rejected
-        return valid_rows(transformed)
-
     def write_dimensions(self, draft: Draft, new_facts: DataFrame, run_id: int) -> None:
         star = Star(draft)
         run_together(
@@ -117,15 +122,6 @@ class FlightWarehouse:
     def write_facts(self, draft: Draft, new_facts: DataFrame, run_id: int) -> None:
         draft.append("fact_flight", Star(draft).keyed_facts(new_facts, run_id))
 
-    @staticmethod
-    def _find_new(valid: DataFrame, star: Star) -> tuple[DataFrame, int, int]:
-        """The facts to insert, their number, and the number of valid rows whose record is stored already."""
-        stored = star.table("fact_flight").selectExpr("record_id", "true AS is_stored")
-        first_rows = keep_first(valid, ["record_id"], "file_pos", {"copies": "count(*)"})
-        records = materialize(first_rows.join(stored, "record_id", "left"))
-        inserted, existing = records.selectExpr("count_if(is_stored IS NULL)", "sum(IF(is_stored, copies, 0))").first()
-        return records.where("is_stored IS NULL").drop("copies", "is_stored"), inserted, existing or 0
-
     def _run_folder(self, table: str, run_id: int) -> str:
         return self.store.root.child(f"{table}/run_id={run_id}")
 
@@ -134,3 +130,15 @@ class FlightWarehouse:
         folders = [self._run_folder(table, run_id) for run_id in runs if f"run_id={run_id}" in written]
         reader = self.spark.read.schema(f"{schema}, run_id int").option("basePath", self.store.root.child(table))
         return reader.parquet(*folders)
+
+
+def _sort_out(transformed: DataFrame, star: Star) -> DataFrame:
+    """Every invalid row, and the first valid row of each record with its ``copies`` and whether it ``is_stored``.
+
+    Both kinds travel together, each invalid row as a group of its own, so that the transform runs only once.
+    """
+    grouped = transformed.drop(*RESOLUTION_COLUMNS).selectExpr(
+        "*", f"{IS_VALID} AS is_valid", f"IF({IS_VALID}, record_id, file_pos) AS id"
+    )
+    stored = star.table("fact_flight").selectExpr("record_id AS id", "true AS is_stored")
+    return keep_first(grouped, ["id", "is_valid"], "file_pos", {"copies": "count(*)"}).join(stored, "id", "left")

@@ -37,9 +37,9 @@ def date_key(moment: str) -> Column:
     return F.expr(f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})")
 
 
-def elapsed(start: str, end: str, unit: str) -> Column:
-    """Whole ``SECOND``s, ``MINUTE``s, ``HOUR``s or ``DAY``s between two zoneless timestamp columns.
+def elapsed(start: ColumnLike, end: ColumnLike, unit: str) -> Column:
+    """Whole ``SECOND``s, ``MINUTE``s, ``HOUR``s or ``DAY``s between two zoneless timestamps.
 
     ``timestampdiff`` would first place both in the session's zone, and so see daylight saving.
     """
-    return F.expr(f"CAST(CAST({end} - {start} AS INTERVAL {unit}) AS bigint)")
+    return (as_column(end) - as_column(start)).cast(f"INTERVAL {unit}").cast("bigint")

@@ -36,7 +36,8 @@ def is_blank(text: ColumnLike) -> Column:
 
 def tidy(text: ColumnLike) -> Column:
     """Stripped text with each inner run of white space as one space; null if blank."""
-    return empty_to_null(F.trim(F.regexp_replace(as_column(text), f"[{WHITE_SPACE}]+", " ")))
+    # A lone plain space, by far the most common case, is not matched and so costs no replacement.
+    return empty_to_null(F.trim(F.regexp_replace(as_column(text), r"(?U)\s\s+|[\s&&[^ ]]", " ")))
 
 
 def title_case(text: ColumnLike) -> Column:

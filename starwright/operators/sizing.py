@@ -24,9 +24,9 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a scan with too few row groups out to all cores, ahead of costly parsing. A large scan is left alone."""
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan with too few row groups out to all cores, ahead of costly work. A large scan is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if WORTH_SPREADING_BYTES < estimated_bytes(rows) < ROW_GROUP_BYTES * cores / 2 and len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores, unique_key)
-    return rows
+    size = estimated_bytes(rows)
+    is_narrow = size < ROW_GROUP_BYTES * cores / 2 and len(rows.inputFiles()) < cores / 2
+    return rows.repartition(cores) if is_narrow and size > WORTH_SPREADING_BYTES else rows

@@ -36,6 +36,7 @@ class Catalog(Mapping[str, DataFrame]):
         for model in models:
             if all(name in self for name in model.inputs):
                 self.models[model.name] = model
+        self._names = list({**self._tables, **self.models})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
@@ -49,10 +50,10 @@ class Catalog(Mapping[str, DataFrame]):
         return name in self._tables or name in self.models
 
     def __iter__(self) -> Iterator[str]:
-        return iter({**self._tables, **self.models})
+        return iter(self._names)
 
     def __len__(self) -> int:
-        return len({*self._tables, *self.models})
+        return len(self._names)
 
     def store(self, draft: Draft) -> None:
         """Write every stored model to the draft after those it reads, side by side where they are independent."""

@@ -17,12 +17,20 @@ from starwright.retail.raw import Extraction, RawLayer, TableLoad, extract
 from starwright.retail.staging import readable_rows, require_no_refusals
 from starwright.retail.suites import key_checks, model_checks, reconciliation_checks
 from starwright.retail.tables import REQUIRED, SOURCES
+from starwright.sources.files import Folder
 from starwright.sources.literals import literal_table
 from starwright.sources.scratch import materialize, shared_folder
 from starwright.sources.store import Draft, Store
 from starwright.sources.tables import Source
 
 
+def find_sources(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each declared source that a folder holds as ``<name>.parquet`` or ``<name>.csv``."""
+    files = Folder(spark, folder)
+    found = {name: files.last_name(f"{name}.{{csv,parquet}}") for name in SOURCES}
+    return {name: files.child(file) for name, file in found.items() if file}
+
+
 def _sources_in(raw: Tables) -> list[str]:
     return [name for name, table in SOURCES.items() if table.raw_name in raw]
 

@@ -29,8 +29,8 @@ def read_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFr
     Besides ``columns``, each record gets its ``source_path`` and ``source_name``, its ``source_row`` (the header is
     row 1, and a record counts once however many lines it spans) and ``file_pos``, its place in the whole delivery.
 
-    Raises ``SourceError`` for a missing source, a header other than ``columns``, invalid UTF-8, a stray or
-    unterminated quote, or a record with the wrong number of fields.
+    Raises ``SourceError`` for a missing source, a header other than ``columns``, invalid UTF-8, a NUL character, a
+    stray or unterminated quote, or a record with the wrong number of fields.
     """
     by_line_end: dict[str | None, list[str]] = {}
     for file in _inspect(spark, source, columns):
@@ -67,6 +67,7 @@ def _inspect(spark: SparkSession, source: str, columns: Sequence[str]) -> list[R
         "header": "make_valid_utf8(min_by(value, place) FILTER (WHERE in_first_block))",
         "line_end": r"IF(endswith(min_by(value, place) FILTER (WHERE in_first_block), '\r'), '\r\n', '\n')",
         "is_utf8": "bool_and(is_valid_utf8(value))",
+        "has_nul": "bool_or(contains(value, char(0)))",
         "quotes_close": "sum(open_quotes) % 2 = 0",
         "multi_line": r"bool_or(open_quotes = 1 OR contains(rtrim('\r', value), '\r'))",
     }
@@ -82,6 +83,8 @@ def _inspect(spark: SparkSession, source: str, columns: Sequence[str]) -> list[R
 def _problem(file: Row, columns: Sequence[str]) -> str | None:
     if not file.is_utf8:
         return "is not valid UTF-8"
+    if file.has_nul:
+        return "holds NUL characters, which the CSV parser would silently drop"
     header = next(csv.reader(file.header.removeprefix(BYTE_ORDER_MARK).splitlines()), [])
     if header != list(columns):
         return f"has the header {header}, not {list(columns)}"

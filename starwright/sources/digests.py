@@ -17,7 +17,7 @@ def file_digests(spark: SparkSession, source: str, in_memory_bytes: int = IN_MEM
     if large.isEmpty():
         return digests
 
-    @F.udf("string")
+    @F.udf("string", useArrow=True)
     def streamed_sha256(uri: str) -> str:
         import hashlib
 

@@ -11,11 +11,11 @@ from starwright.operators.sizing import ROW_GROUP_BYTES, estimated_bytes, shuffl
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows sorted by ``columns`` across files, the partition column first.
 
-    Range partitioning gives a quiet day one file and a busy day several with disjoint key ranges. The input
-    partition breaks ties, so even one combination of all the columns can fill many tasks.
+    Range partitioning gives a quiet day one file and a busy day several with disjoint key ranges. A row's place
+    in the input breaks ties, so even one combination of all the columns can fill many tasks.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * ROW_GROUP_BYTES
     tasks = cores if is_small else max(cores, shuffle_width(rows.sparkSession))
-    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(tasks, *columns, "_origin")
+    ranges = rows.withColumn("_origin", F.monotonically_increasing_id()).repartitionByRange(tasks, *columns, "_origin")
     return ranges.drop("_origin").sortWithinPartitions(*columns)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starwright.errors import DataQualityError
-from starwright.functions.numbers import rounded_mean
+from starwright.functions.columns import named
+from starwright.functions.numbers import rounded_quotient
 from starwright.operators.breakdowns import breakdowns
 from starwright.plans.models import Catalog, Model
 from starwright.plans.stages import Stage, run_stages
@@ -36,14 +37,16 @@ VIEWS = [
 
 
 def summarize(base: DataFrame) -> DataFrame:
-    """Trips and exact means by month, by zone and by hour, from one scan."""
-    measures = {
-        "trips": "count(*)",
-        "avg_fare": rounded_mean("fare_amount"),
-        "avg_total": rounded_mean("total_amount"),
-        "avg_miles": rounded_mean("trip_distance"),
-    }
-    return breakdowns(base.where(picked_up(*COMPLETE_MONTHS)), KINDS, measures).withColumnRenamed("dimension", "kind")
+    """Trips and exact means by month, by zone and by hour, from one scan.
+
+    The three kinds are rolled up from their few thousand combinations, so each trip is added up once, not three times.
+    """
+    amounts = {"avg_fare": "fare_amount", "avg_total": "total_amount", "avg_miles": "trip_distance"}
+    sums = {"n": "count(*)", **{amount: f"sum({amount})" for amount in amounts.values()}}
+    combinations = base.where(picked_up(*COMPLETE_MONTHS)).groupBy(*named(KINDS)).agg(*named(sums))
+    means = {name: rounded_quotient(f"sum({amount})", "sum(n)") for name, amount in amounts.items()}
+    summary = breakdowns(combinations, {kind: kind for kind in KINDS}, {"trips": "sum(n)", **means})
+    return summary.withColumnRenamed("dimension", "kind")
 
 
 def build_dashboard(spark: SparkSession, source: Source, output: str, *, force: bool = False) -> Catalog:

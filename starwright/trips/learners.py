@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starwright.errors import SourceError
 from starwright.operators.breakdowns import breakdowns, top_k
+from starwright.operators.sizing import spread
 from starwright.trips.features import CATEGORIES, NUMERIC_FEATURES
 
 HIGH_FARE = 20
@@ -28,14 +29,14 @@ def fit_linear(split: DataFrame, l2: float) -> PipelineModel:
     # Standardizing would scale up the indicators of rare zones, and so exempt them from the penalty.
     regression = LinearRegression(labelCol="fare_amount", regParam=l2, maxIter=30, standardization=False)
     training = _training_side(split)
-    return Pipeline(stages=[*_one_hot_encoding(training), regression]).fit(training)
+    return Pipeline(stages=[*_one_hot_encoding(training), regression]).fit(spread(training))
 
 
 def fit_logistic(split: DataFrame, l2: float) -> PipelineModel:
     """A logistic regression of whether the fare is high, on the training side of a split."""
     regression = LogisticRegression(labelCol="actual_class", family="binomial", regParam=l2, maxIter=20)
     training = _with_actual_class(_training_side(split))
-    return Pipeline(stages=[*_one_hot_encoding(training), regression]).fit(training)
+    return Pipeline(stages=[*_one_hot_encoding(training), regression]).fit(spread(training))
 
 
 def fit_boosted_trees(split: DataFrame) -> PipelineModel:
@@ -51,7 +52,7 @@ def fit_boosted_trees(split: DataFrame) -> PipelineModel:
         seed=_SEED,
     )
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *_INDEXES], outputCol="features")
-    return Pipeline(stages=[indexer, assembler, trees]).fit(split)
+    return Pipeline(stages=[indexer, assembler, trees]).fit(spread(split))
 
 
 def with_estimates(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from starwright.functions.columns import named
 from starwright.operators.breakdowns import top_k
 from starwright.operators.joins import stack
 from starwright.operators.metrics import confusion_matrix, regression_metrics, row_log_loss
-from starwright.operators.sizing import spread
 from starwright.plans.concurrency import for_each, run_together
 from starwright.plans.stages import Stage, run_stages
 from starwright.sources.store import Draft, Store, Version
@@ -150,7 +149,7 @@ def run_forecast(spark: SparkSession, source: Source, output: str) -> Version:
 
 def _derived_features(spark: SparkSession, source: Source) -> Features:
     rows = feature_rows(base_trips(read_trips(spark, source)))
-    return lambda _, first, last: spread(rows.where(picked_up(first, last)), "pickup_datetime")
+    return lambda _, first, last: rows.where(picked_up(first, last))
 
 
 def _training(recipe: Recipe, features: Features) -> Stage:
