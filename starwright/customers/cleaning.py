@@ -9,6 +9,7 @@ from starwright.functions.numbers import parse_decimal
 from starwright.functions.text import is_blank, map_codes, tidy, title_case
 from starwright.operators.dedup import keep_first, later_copies
 from starwright.operators.impute import fill_with_median, fill_with_mode
+from starwright.operators.joins import labelled
 from starwright.sources.scratch import materialize
 
 FIELDS = ("id_cliente", "nombre", "genero", "fecha_registro", "gasto_q", "ciudad", "categoria")
@@ -65,6 +66,6 @@ def dropped_rows(customers: DataFrame) -> DataFrame:
     spacing_ignored = {name: tidy(name) for name in ("nombre", "genero", "ciudad", "categoria")}
     as_typed = {name: F.when(~is_blank(name), F.col(name)) for name in ("fecha_registro", "gasto_q")}
     versions = customers.withColumns(spacing_ignored | as_typed).groupBy(*FIELDS)
-    first_of_version = versions.agg(F.min("file_pos").alias("file_pos")).selectExpr("file_pos", "'repeated_id' AS reason")
+    first_of_version = versions.agg(F.min("file_pos").alias("file_pos")).select("file_pos")
     dropped = later_copies(customers.select("file_pos", "id_cliente"), ["id_cliente"], "file_pos")
-    return dropped.join(first_of_version, "file_pos", "left").fillna({"reason": "full_duplicate"})
+    return dropped.join(labelled(first_of_version, reason="repeated_id"), "file_pos", "left").fillna("full_duplicate")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.customers.cleaning import FIELDS, clean
 from starwright.customers.reports import clean_crosstab, cleaning_report, raw_crosstab
-from starwright.errors import OutputExistsError, SourceError
+from starwright.errors import SourceError
 from starwright.functions.numbers import parse_integer
 from starwright.functions.text import is_blank, strip
 from starwright.plans.concurrency import run_together
@@ -31,8 +31,7 @@ def read_customers(spark: SparkSession, source: Source) -> DataFrame:
 def run_cleaning(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Clean the customer file, write ``OUTPUTS`` as CSV folders under ``output``, and return the clean rows."""
     folder = Folder(spark, output)
-    if any(folder.exists(name) for name in OUTPUTS):
-        raise OutputExistsError(f"{output} already holds the outputs of a cleaning run")
+    folder.refuse_existing(OUTPUTS)
     clean_path, report_path, before_path, after_path = map(folder.child, OUTPUTS)
     customers = read_customers(spark, source)
     cleaned, _ = run_together(

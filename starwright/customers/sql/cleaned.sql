@@ -3,11 +3,13 @@ WITH kept AS (
     SELECT * REPLACE (gasto_q::DECIMAL(24, 8) AS gasto_q)
     FROM standardized QUALIFY file_pos = min(file_pos) OVER (PARTITION BY id_cliente)
 ), by_category AS (
-    SELECT * REPLACE (coalesce(gasto_q, (quantile_disc(gasto_q, 0.5) OVER w - quantile_disc(-gasto_q, 0.5) OVER w) * 0.5)
+    SELECT * REPLACE (coalesce(gasto_q, (quantile_disc(gasto_q, 0.5) OVER w
+           - quantile_disc(-gasto_q, 0.5) OVER w) * 0.5)
                       AS gasto_q)
     FROM kept WINDOW w AS (PARTITION BY categoria)
 ), overall AS (
-    SELECT *, 100 * coalesce(gasto_q, (quantile_disc(gasto_q, 0.5) OVER () - quantile_disc(-gasto_q, 0.5) OVER ()) * 0.5)
+    SELECT *, 100 * coalesce(gasto_q, (quantile_disc(gasto_q, 0.5) OVER ()
+           - quantile_disc(-gasto_q, 0.5) OVER ()) * 0.5)
               AS cents
     FROM by_category
 )

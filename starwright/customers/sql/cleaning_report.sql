@@ -2,7 +2,8 @@
 WITH both_sides AS (
     SELECT 'before' AS side, id_cliente, nullif(COLUMNS(* EXCLUDE (file_pos, id_cliente)), '') FROM dirty_customers
     UNION ALL
-    SELECT 'after', id_cliente, nombre, genero, fecha_registro::VARCHAR, gasto_q::VARCHAR, ciudad, categoria FROM cleaned
+    SELECT 'after', id_cliente, nombre, genero, fecha_registro::VARCHAR, gasto_q::VARCHAR, ciudad, categoria
+    FROM cleaned
 ), measures AS (
     SELECT side, count(*) AS "rows",
            count(*) - count(DISTINCT (id_cliente, nombre, genero, fecha_registro, gasto_q, ciudad, categoria))

@@ -20,6 +20,8 @@ class OutputExistsError(StarwrightError):
 class MissingOutputError(StarwrightError, KeyError):
     """A table or model was asked for before any run published it."""
 
+    __str__ = Exception.__str__
+
 
 class ConcurrentWriteError(StarwrightError):
     """Another run published to the same folder while this one was working."""

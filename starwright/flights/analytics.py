@@ -75,7 +75,8 @@ def top_airports(facts: DataFrame, k: int = 5) -> DataFrame:
     """The top destinations and origins by records, and the top destinations by revenue; ties go to the lower code."""
     roles = {"destination": "destination_airport", "origin": "origin_airport"}
     airports = with_percentage(breakdowns(facts, roles, {**_RECORDS, **_usd()}), "records")
-    rankings = "IF(dimension = 'origin', array('origin_by_records'), array('destination_by_records', 'destination_by_usd'))"
+    rankings = """CASE dimension WHEN 'origin' THEN array('origin_by_records')
+                                 ELSE array('destination_by_records', 'destination_by_usd') END"""
     entries = airports.selectExpr("*", "member AS airport", f"explode({rankings}) AS ranking")
     score = F.expr("IF(ranking = 'destination_by_usd', total_usd, records)")
     ranked = top_k(entries, [score.desc(), "airport"], k, by=["ranking"])

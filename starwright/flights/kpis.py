@@ -36,7 +36,7 @@ MEASURES = MeasureSet(
         "target": Formula(f"double({TARGET})"),
         "deviation": Formula("punctuality - target", ("punctuality", "target")),
         "light": Formula(
-            f"CASE WHEN punctuality >= {TARGET} THEN 'VERDE' WHEN punctuality >= {WARNING} THEN 'AMARILLO' ELSE 'ROJO' END",
+            f"IF(punctuality >= {TARGET}, 'VERDE', IF(punctuality >= {WARNING}, 'AMARILLO', 'ROJO'))",
             ("punctuality",),
         ),
         "colour": Formula("map('VERDE', '#2E7D32', 'AMARILLO', '#F9A825', 'ROJO', '#C62828')[light]", ("light",)),

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.errors import OutputExistsError
 from starwright.flights.conform import RAW_COLUMNS, conform_fields
 from starwright.flights.times import EVENTS, lead_days, residual_minutes, with_time_readings
 from starwright.functions.columns import named
@@ -95,8 +94,7 @@ REPORTS = {
 def run_profile(spark: SparkSession, source: Source, output: str) -> dict[str, DataFrame]:
     """Write each of ``REPORTS`` as a CSV folder under ``output``, and return them by name."""
     folder = Folder(spark, output)
-    if any(map(folder.exists, REPORTS)):
-        raise OutputExistsError(f"{output} already holds a profile")
+    folder.refuse_existing(REPORTS)
     records = spread(read_delivery(spark, source, RAW_COLUMNS))
 
     def write(name: str) -> DataFrame:

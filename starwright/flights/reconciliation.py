@@ -1,7 +1,6 @@
 """Checking a finished load against what was staged for it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starwright.errors import MissingOutputError
 from starwright.flights.analytics import FAULT_COUNTS, USD
@@ -33,6 +32,7 @@ _CONSISTENCY = {
     "flown_with_nulls": f"count_if(status <> 'CANCELLED' AND {_MISSING_DETAILS} > 0)",
     **FAULT_COUNTS,
 }
+_DATES = {"dim_date": "count(*)", "first_date": "min(fecha)", "last_date": "max(fecha)"}
 _CODE_DIMENSIONS = {
     "dim_airline": "airline_code",
     "dim_airport": "airport",
@@ -65,7 +65,7 @@ def reconcile(warehouse: FlightWarehouse) -> DataFrame:
         facts.agg(*named(_FACT_NULLS | _CONSISTENCY)),
         star.table("dim_passenger").agg(*named({"dim_passenger": "count(*)", **_PASSENGER_NULLS})),
         star.table("dim_codes").agg(*named(members)),
-        star.table("dim_date").selectExpr("count(*) AS dim_date", "min(fecha) AS first_date", "max(fecha) AS last_date"),
+        star.table("dim_date").agg(*named(_DATES)),
     ).select(*_RECORD_COUNTS, *_FACT_NULLS, *_PASSENGER_NULLS, *_CONSISTENCY, *_DIMENSION_FIGURES)
 
 
@@ -73,5 +73,5 @@ def _record_counts(staging: DataFrame, star: Star) -> DataFrame:
     """Both sides are counted per record id in one aggregation, which finds the orphans of either."""
     staged = conform_fields(staging).selectExpr("record_id", "1 AS staged", "0 AS facts")
     loaded = star.table("fact_flight").selectExpr("record_id", "0 AS staged", "1 AS facts")
-    per_id = staged.union(loaded).groupBy("record_id").agg(F.sum("staged").alias("staged"), F.sum("facts").alias("facts"))
+    per_id = staged.union(loaded).groupBy("record_id").agg(*named({"staged": "sum(staged)", "facts": "sum(facts)"}))
     return per_id.agg(*named(_RECORD_COUNTS))

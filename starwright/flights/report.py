@@ -5,12 +5,10 @@ columns and dimensions that the analysis needs.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.errors import OutputExistsError
 from starwright.flights import analytics
 from starwright.flights.analytics import FLIGHT_IDENTITY, USD
 from starwright.flights.star import Star
@@ -70,75 +68,75 @@ _ANALYSES: dict[str, Callable[[Star], DataFrame]] = {
     "aircraft": lambda star: analytics.aircraft_usage(star.facts("aircraft_type", "duration_min", USD)),
 }
 
-
-@dataclass(frozen=True)
-class Section:
-    """One table of the report: the columns and rows of an analysis that it shows, and their order."""
-
-    name: str
-    analysis: str
-    columns: str = "*"
-    where: str = "true"
-    order: str | None = None
-
-    def cut_from(self, analysis: DataFrame) -> DataFrame:
-        """An analysis has a few rows, so they are sorted in one task and end up in one file."""
-        rows = analysis.where(self.where).coalesce(1)
-        if self.order:
-            rows = rows.sortWithinPartitions(*map(F.expr, self.order.split(", ")))
-        return rows.selectExpr(*self.columns.split(", "))
-
-
-def _members(name: str, analysis: str, dimension: str, columns: str, order: str = "-records") -> Section:
-    shown = f"member AS {dimension}, {columns}"
-    return Section(name, analysis, shown, f"dimension = '{dimension}'", f"{order}, member")
-
-
-def _airports(name: str, ranking: str, columns: str) -> Section:
-    return Section(name, "airports", f"place, airport, records, {columns}", f"ranking = '{ranking}'", "place")
-
-
-def _airlines(name: str, columns: str, order: str, where: str = "true") -> Section:
-    return Section(name, "punctuality", f"airline_code, airline_name, {columns}", where, f"{order}, airline_code")
-
-
-SECTIONS = (
-    Section("overview", "summary", "records, record_ids, passengers, total_usd, avg_usd, avg_duration_min, avg_delay_min"),
-    Section("distinct_flights", "summary", "flights"),
-    _members("status_shares", "shares", "status", "records, pct"),
-    _airports("top_destinations", "destination_by_records", "pct, total_usd"),
-    _airports("top_origins", "origin_by_records", "total_usd"),
-    Section("top_routes", "routes", order="place"),
-    _members("airline_volume", "shares", "airline_code", "label AS airline_name, records, pct"),
-    _airlines("airline_punctuality", "records, on_time, delayed, cancelled, diverted, punctuality_pct", "-punctuality_pct, -records"),
-    _airlines("airline_delays", "delayed, avg_delay_min, min_delay_min, max_delay_min", "-avg_delay_min, -delayed", "delayed > 0"),
-    _airlines("airline_cancellations", "records, cancelled, cancellation_pct", "-cancellation_pct, -cancelled"),
-    _members("airline_revenue", "revenue", "airline_code", "label AS airline_name, records, total_usd, avg_usd", "-total_usd"),
-    _members("currency_revenue", "revenue", "currency", "records, total_original, avg_original, total_usd", "-total_usd"),
-    _members("cabin_classes", "revenue", "cabin_class", "records, avg_usd, total_usd, cancelled"),
-    _members("sales_channels", "shares", "sales_channel", "records, pct, total_usd"),
-    _members("payment_methods", "shares", "payment_method", "records, pct, total_usd"),
-    Section("monthly_trend", "months", order="anio, mes"),
-    Section("booking_lead", "lead", order="bucket"),
-    Section("baggage", "baggage", order="bags_total"),
-    _members("genders", "passengers", "gender", "records, pct"),
-    _members("nationalities", "passengers", "nationality", "records, pct"),
-    _members("age_bands", "passengers", "age", "records, pct", "member"),
-    Section("aircraft_types", "aircraft", order="-records, aircraft_type"),
-    _airports("top_destinations_by_revenue", "destination_by_usd", "total_usd, avg_usd"),
-    Section("quality_control", "quality"),
-)
+# The sections in report order, each as the rows and columns that it shows of one analysis.
+SECTIONS = {
+    "overview": """
+        SELECT records, record_ids, passengers, total_usd, avg_usd, avg_duration_min, avg_delay_min FROM {summary}""",
+    "distinct_flights": "SELECT flights FROM {summary}",
+    "status_shares": """
+        SELECT member AS status, records, pct
+        FROM {shares} WHERE dimension = 'status' ORDER BY records DESC, member""",
+    "top_destinations": """
+        SELECT place, airport, records, pct, total_usd
+        FROM {airports} WHERE ranking = 'destination_by_records' ORDER BY place""",
+    "top_origins": """
+        SELECT place, airport, records, total_usd
+        FROM {airports} WHERE ranking = 'origin_by_records' ORDER BY place""",
+    "top_routes": "SELECT * FROM {routes} ORDER BY place",
+    "airline_volume": """
+        SELECT member AS airline_code, label AS airline_name, records, pct
+        FROM {shares} WHERE dimension = 'airline_code' ORDER BY records DESC, member""",
+    "airline_punctuality": """
+        SELECT airline_code, airline_name, records, on_time, delayed, cancelled, diverted, punctuality_pct
+        FROM {punctuality} ORDER BY punctuality_pct DESC, records DESC, airline_code""",
+    "airline_delays": """
+        SELECT airline_code, airline_name, delayed, avg_delay_min, min_delay_min, max_delay_min
+        FROM {punctuality} WHERE delayed > 0 ORDER BY avg_delay_min DESC, delayed DESC, airline_code""",
+    "airline_cancellations": """
+        SELECT airline_code, airline_name, records, cancelled, cancellation_pct
+        FROM {punctuality} ORDER BY cancellation_pct DESC, cancelled DESC, airline_code""",
+    "airline_revenue": """
+        SELECT member AS airline_code, label AS airline_name, records, total_usd, avg_usd
+        FROM {revenue} WHERE dimension = 'airline_code' ORDER BY total_usd DESC, member""",
+    "currency_revenue": """
+        SELECT member AS currency, records, total_original, avg_original, total_usd
+        FROM {revenue} WHERE dimension = 'currency' ORDER BY total_usd DESC, member""",
+    "cabin_classes": """
+        SELECT member AS cabin_class, records, avg_usd, total_usd, cancelled
+        FROM {revenue} WHERE dimension = 'cabin_class' ORDER BY records DESC, member""",
+    "sales_channels": """
+        SELECT member AS sales_channel, records, pct, total_usd
+        FROM {shares} WHERE dimension = 'sales_channel' ORDER BY records DESC, member""",
+    "payment_methods": """
+        SELECT member AS payment_method, records, pct, total_usd
+        FROM {shares} WHERE dimension = 'payment_method' ORDER BY records DESC, member""",
+    "monthly_trend": "SELECT * FROM {months} ORDER BY anio, mes",
+    "booking_lead": "SELECT * FROM {lead} ORDER BY bucket",
+    "baggage": "SELECT * FROM {baggage} ORDER BY bags_total",
+    "genders": """
+        SELECT member AS gender, records, pct
+        FROM {passengers} WHERE dimension = 'gender' ORDER BY records DESC, member""",
+    "nationalities": """
+        SELECT member AS nationality, records, pct
+        FROM {passengers} WHERE dimension = 'nationality' ORDER BY records DESC, member""",
+    "age_bands": "SELECT member AS age, records, pct FROM {passengers} WHERE dimension = 'age' ORDER BY member",
+    "aircraft_types": "SELECT * FROM {aircraft} ORDER BY records DESC, aircraft_type",
+    "top_destinations_by_revenue": """
+        SELECT place, airport, records, total_usd, avg_usd
+        FROM {airports} WHERE ranking = 'destination_by_usd' ORDER BY place""",
+    "quality_control": "SELECT * FROM {quality}",
+}
 
 
 def write_report(star: Star, output: str) -> dict[str, DataFrame]:
     """Write every section as a numbered CSV folder under ``output``, and return the tables by folder name."""
-    folder = Folder(star.spark, output)
-    sections = {f"{number:02d}_{section.name}": section for number, section in enumerate(SECTIONS, start=1)}
-    if any(map(folder.exists, sections)):
-        raise OutputExistsError(f"{output} already holds a report")
-    analyses = for_each(star.spark, _ANALYSES, lambda name: checkpoint(_ANALYSES[name](star)))
-    tables = {name: section.cut_from(analyses[section.analysis]) for name, section in sections.items()}
-    for_each(star.spark, tables, lambda name: write_csv(tables[name], folder.child(name)))
+    spark, folder = star.spark, Folder(star.spark, output)
+    sections = {f"{number:02d}_{name}": sql for number, (name, sql) in enumerate(SECTIONS.items(), start=1)}
+    folder.refuse_existing(sections)
+    # A finished analysis has a few rows. In one partition, each section is sorted without a shuffle into one file.
+    analyses = for_each(spark, _ANALYSES, lambda name: checkpoint(_ANALYSES[name](star)).coalesce(1))
+    tables = {name: spark.sql(sql, **analyses) for name, sql in sections.items()}
+    for_each(spark, tables, lambda name: write_csv(tables[name], folder.child(name)))
     return tables
 
 

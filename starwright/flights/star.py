@@ -3,6 +3,8 @@
 The eight code dimensions are small and alike, so they share the table ``dim_codes`` and one pass maintains them all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,8 +16,9 @@ from starwright.functions.dates import date_key
 from starwright.operators.dedup import keep_first
 from starwright.operators.dimensions import missing_rows, new_members, observed_days
 from starwright.operators.joins import enrich
+from starwright.plans.concurrency import for_each
 from starwright.sources.literals import literal_table
-from starwright.sources.store import Version
+from starwright.sources.store import Draft, Version
 
 # Month and weekday names as the date dimension spells them.
 MONTH_NAMES = (
@@ -40,6 +43,7 @@ PASSENGER_COLUMNS = ("passenger_id", "passenger_gender", "passenger_age", "passe
 DATE_KEYS = tuple(f"{event}_date_key" for event in EVENTS)
 CODE_KEYS = tuple(f"{role}_key" for role in CODE_ROLES)
 
+DIMENSION_TABLES = ("dim_date", "dim_codes", "dim_passenger")
 SCHEMAS = {
     "dim_date": """id_fecha int, fecha date, anio int, semestre int, trimestre int, mes int, nombre_mes string, dia int,
         dia_semana int, nombre_dia string, numero_semana int, es_fin_semana boolean""",
@@ -82,7 +86,7 @@ def date_dimension(facts: DataFrame) -> DataFrame:
 
 
 class Star:
-    """One version of the star: its tables, and the rows that new facts would add to them."""
+    """One version of the star: its tables, and the translation between values and keys."""
 
     def __init__(self, version: Version):
         self.version = version
@@ -106,27 +110,6 @@ class Star:
             dimensions["passenger_key"] = self.table("dim_passenger").drop("first_run")
         return enrich(self.table("fact_flight"), dimensions).selectExpr(*columns)
 
-    def seed_codes(self) -> DataFrame:
-        """The member that exists before any load: the unknown sales channel."""
-        return literal_table(self.spark, [("sales_channel", UNKNOWN_CHANNEL, 1, None, 0)], SCHEMAS["dim_codes"])
-
-    def missing_dates(self, facts: DataFrame) -> DataFrame:
-        return missing_rows(date_dimension(facts), self.table("dim_date"), ["id_fecha"])
-
-    def missing_codes(self, facts: DataFrame, run_id: int) -> DataFrame:
-        uses = [
-            f"'{dimension}', {role}, {'airline_name' if role == 'airline_code' else 'NULL'}"
-            for role, dimension in CODE_ROLES.items()
-        ]
-        used = facts.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (dimension, member, label)").distinct()
-        members = new_members(used, self.table("dim_codes"), "member", "surrogate_key", by=["dimension"])
-        return _shaped(members.withColumn("first_run", F.lit(run_id)), "dim_codes")
-
-    def missing_passengers(self, facts: DataFrame, run_id: int) -> DataFrame:
-        first_seen = keep_first(facts.select("file_pos", *PASSENGER_COLUMNS), ["passenger_id"], "file_pos")
-        members = new_members(first_seen.drop("file_pos"), self.table("dim_passenger"), "passenger_id", "passenger_key")
-        return _shaped(members.withColumn("first_run", F.lit(run_id)), "dim_passenger")
-
     def keyed_facts(self, facts: DataFrame, run_id: int) -> DataFrame:
         """Fact rows with their thirteen keys. A value that its dimension lacks fails the task that meets it."""
         days = {f"{event}_day": F.to_date(f"{event}_ts") for event in EVENTS}
@@ -145,5 +128,40 @@ class Star:
         return self.codes(CODE_ROLES[role]).selectExpr(f"member AS {role}", f"surrogate_key AS {role}_key", *attributes)
 
 
+def seed_dimensions(draft: Draft) -> None:
+    """Give a new star the one member that exists before any fact: the unknown sales channel."""
+    if "dim_codes" not in draft:
+        unknown_channel = ("sales_channel", UNKNOWN_CHANNEL, 1, None, 0)
+        draft.append("dim_codes", literal_table(draft.store.spark, [unknown_channel], SCHEMAS["dim_codes"]))
+
+
+def extend_dimensions(draft: Draft, facts: DataFrame, run_id: int, tables: Sequence[str] = DIMENSION_TABLES) -> None:
+    """Append the members that the facts use and the dimension tables lack. Stored members never change."""
+    finders = {"dim_date": _missing_dates, "dim_codes": _missing_codes, "dim_passenger": _missing_passengers}
+
+    def extend(table: str) -> None:
+        members = finders[table](facts, Star(draft).table(table))
+        draft.append(table, _shaped(members.withColumn("first_run", F.lit(run_id)), table))
+
+    for_each(draft.store.spark, tables, extend)
+
+
+def _missing_dates(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    return missing_rows(date_dimension(facts), stored, ["id_fecha"])
+
+
+def _missing_codes(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    labels = {"airline_code": "airline_name"}
+    uses = [f"'{dimension}', {role}, {labels.get(role, 'NULL')}" for role, dimension in CODE_ROLES.items()]
+    used = facts.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (dimension, member, label)").distinct()
+    return new_members(used, stored, "member", "surrogate_key", by=["dimension"])
+
+
+def _missing_passengers(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    first_seen = keep_first(facts.select("file_pos", *PASSENGER_COLUMNS), ["passenger_id"], "file_pos")
+    return new_members(first_seen.drop("file_pos"), stored, "passenger_id", "passenger_key")
+
+
 def _shaped(rows: DataFrame, table: str) -> DataFrame:
+    """Exactly the declared columns of a table, in order and type."""
     return rows.to(StructType.fromDDL(SCHEMAS[table]))

@@ -81,7 +81,8 @@ def quarantine(transformed: DataFrame, path: str, *, strict: bool = False) -> Da
 def require_no_rejects(rejects: DataFrame) -> None:
     """Raise if there is any rejected row, naming each broken rule and how many rows break it."""
     if per_rule := list_violations(rejects).groupBy("rule_name").count().collect():
-        raise DataQualityError("rows break the rules " + ", ".join(f"{name} ({rows})" for name, rows in sorted(per_rule)))
+        counts = ", ".join(f"{name} ({rows})" for name, rows in sorted(per_rule))
+        raise DataQualityError(f"rows break the rules {counts}")
 
 
 def list_violations(rejects: DataFrame) -> DataFrame:

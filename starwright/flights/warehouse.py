@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starwright.errors import DataQualityError, SourceError
-from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA
-from starwright.flights.star import Star
+from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA, conform_fields
+from starwright.flights.star import Star, extend_dimensions, seed_dimensions
 from starwright.flights.times import RESOLUTION_COLUMNS
 from starwright.flights.transform import FACT_COLUMNS, IS_VALID, quarantine, require_no_rejects, transform
 from starwright.operators.dedup import keep_first
+from starwright.operators.joins import narrowed_to
 from starwright.operators.sizing import spread
 from starwright.plans.audit import AuditLog, Phase, Run
 from starwright.plans.concurrency import run_together
@@ -76,7 +77,7 @@ class FlightWarehouse:
             staged = self.extract(run, source)
             run.phase = Phase.TRANSFORM
             draft = self.store.draft()
-            sorted_out = materialize(_sort_out(transform(staged, airlines), Star(draft)))
+            sorted_out = materialize(_sort_out(staged, airlines, Star(draft)))
             (run.rejected, existing, inserted), rejects = run_together(
                 self.spark,
                 sorted_out.selectExpr(*_OUTCOME_COUNTS).first,
@@ -86,11 +87,10 @@ class FlightWarehouse:
                 require_no_rejects(rejects)
             run.transformed = run.extracted - run.rejected
             run.phase = Phase.LOAD
-            if "dim_codes" not in draft:
-                draft.append("dim_codes", Star(draft).seed_codes())
+            seed_dimensions(draft)
             if inserted:
                 new_facts = sorted_out.where(_IS_NEW).selectExpr(*FACT_COLUMNS)
-                self.write_dimensions(draft, new_facts, run.run_id)
+                extend_dimensions(draft, new_facts, run.run_id)
                 self.write_facts(draft, new_facts, run.run_id)
             draft.publish(runs=[*draft.properties.get("runs", []), run.run_id], **(properties or {}))
             run.loaded = inserted
@@ -110,16 +110,8 @@ class FlightWarehouse:
             raise DataQualityError(f"staging holds {stored} of {run.extracted} extracted rows")
         return staged
 
-    def write_dimensions(self, draft: Draft, new_facts: DataFrame, run_id: int) -> None:
-        star = Star(draft)
-        run_together(
-            self.spark,
-            lambda: draft.append("dim_passenger", star.missing_passengers(new_facts, run_id)),
-            lambda: draft.append("dim_codes", star.missing_codes(new_facts, run_id)),
-            lambda: draft.append("dim_date", star.missing_dates(new_facts)),
-        )
-
     def write_facts(self, draft: Draft, new_facts: DataFrame, run_id: int) -> None:
+        """Add the facts to a draft whose dimensions hold their members already."""
         draft.append("fact_flight", Star(draft).keyed_facts(new_facts, run_id))
 
     def _run_folder(self, table: str, run_id: int) -> str:
@@ -132,13 +124,14 @@ class FlightWarehouse:
         return reader.parquet(*folders)
 
 
-def _sort_out(transformed: DataFrame, star: Star) -> DataFrame:
+def _sort_out(staged: DataFrame, airlines: DataFrame, star: Star) -> DataFrame:
     """Every invalid row, and the first valid row of each record with its ``copies`` and whether it ``is_stored``.
 
     Both kinds travel together, each invalid row as a group of its own, so that the transform runs only once.
     """
-    grouped = transformed.drop(*RESOLUTION_COLUMNS).selectExpr(
+    grouped = transform(staged, airlines).drop(*RESOLUTION_COLUMNS).selectExpr(
         "*", f"{IS_VALID} AS is_valid", f"IF({IS_VALID}, record_id, file_pos) AS id"
     )
-    stored = star.table("fact_flight").selectExpr("record_id AS id", "true AS is_stored")
+    stored_ids = narrowed_to(star.facts("record_id"), conform_fields(staged).select("record_id"))
+    stored = stored_ids.selectExpr("record_id AS id", "true AS is_stored")
     return keep_first(grouped, ["id", "is_valid"], "file_pos", {"copies": "count(*)"}).join(stored, "id", "left")

@@ -33,7 +33,7 @@ def keyed_diff(expected: DataFrame, actual: DataFrame, keys: Sequence[str]) -> D
         return rows.select(F.struct(*keys).alias("_key"), F.struct(*values).alias(name))
 
     pairs = side(expected, "expected").join(side(actual, "actual"), "_key", "full").where("NOT expected <=> actual")
-    problem = F.expr("CASE WHEN actual IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected' ELSE 'changed' END")
+    problem = F.when(F.isnull("actual"), "missing").when(F.isnull("expected"), "unexpected").otherwise("changed")
     changed = F.concat_ws(",", *(F.when(F.expr(f"NOT expected.`{name}` <=> actual.`{name}`"), name) for name in values))
     return pairs.select(
         "_key.*",

@@ -41,5 +41,10 @@ def conflicting_copies(rows: DataFrame, keys: Sequence[str], values: Sequence[st
     versions = rows.groupBy(*keys, *values).agg(
         F.count("*").alias("copies"), F.min(position).alias("first_pos"), F.max(position).alias("last_pos")
     )
-    per_key = {"copies": "sum(copies)", "versions": "count(*)", "first_pos": "min(first_pos)", "last_pos": "max(last_pos)"}
+    per_key = {
+        "copies": "sum(copies)",
+        "versions": "count(*)",
+        "first_pos": "min(first_pos)",
+        "last_pos": "max(last_pos)",
+    }
     return versions.groupBy(*keys).agg(*named(per_key)).where("copies > 1")

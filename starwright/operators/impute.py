@@ -26,5 +26,7 @@ def fill_with_median(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Da
     if not by:
         return rows.withColumn(column, F.coalesce(column, medians.scalar()))
     group = F.struct(*by).alias("_group")
-    filled = lookup(rows.select("*", group), materialize(medians.select(group, F.col("median").alias("_fill"))), ["_group"])
+    # Once stored, the medians have a known size, which tells the lookup whether it may broadcast them.
+    fills = materialize(medians.select(group, F.col("median").alias("_fill")))
+    filled = lookup(rows.select("*", group), fills, ["_group"])
     return filled.withColumn(column, F.coalesce(column, "_fill")).select(*rows.columns)

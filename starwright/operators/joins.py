@@ -18,20 +18,28 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """The rows behind constant columns, to tell them apart once they are stacked."""
+    return rows.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
-    A table that is known to be small is broadcast. Otherwise one pass over the key columns finds the hot keys,
-    whose rows are then spread over many tasks, each with a copy of the matching table row. ``keys_from`` offers
-    a cheaper frame with the same keys for that pass.
+    A table that is known to be small is broadcast. If the rows are few instead, their keys filter the table, so that
+    it is scanned but not shuffled. Otherwise one pass over the keys finds the hot ones, whose rows are then spread over
+    many tasks, each with a copy of the matching table row. ``keys_from`` offers a cheaper frame with the same keys.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    is_hot = _is_hot_key(rows if keys_from is None else keys_from, on)
+    keyed = rows if keys_from is None else keys_from
+    if fits_broadcast(keyed):
+        return rows.join(narrowed_to(table, keyed.select(*on)), list(on), how)
+    is_hot = _is_hot_key(keyed.select(*on))
     salts = shuffle_width(rows.sparkSession)
     # The input partition serves as the salt: it also separates identical rows, and a retried task repeats it.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -39,10 +47,17 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(rows: DataFrame, on: Sequence[str]) -> Column:
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large table cut down to the rows that a few keys can match. In any other case, the whole table."""
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+
+
+def _is_hot_key(keys: DataFrame) -> Column:
     """True for every key above the hot share, and for at most ``1 / HOT_KEY_SHARE`` keys in all."""
-    key_hash = F.xxhash64(*on)
-    frequent = rows.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    key_hash = F.xxhash64(*keys.columns)
+    frequent = keys.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     return key_hash.isin(frequent)
 
 
@@ -54,12 +69,12 @@ def enrich(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return enriched.select(*rows.columns, *(name for name in enriched.columns if name not in rows.columns))
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str, weight: str = "1L") -> DataFrame:
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str, weight: str | None = None) -> DataFrame:
     """Each ``key_value`` of the child that the parent lacks, null included, with its ``orphan_rows``.
 
     ``weight`` names the column that holds the row count of a child that is already aggregated.
     """
-    uses = child.groupBy(key).agg(F.expr(f"sum({weight}) AS orphan_rows"))
+    uses = child.groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias("orphan_rows"))
     return uses.join(parent.select(key), key, "left_anti").withColumnRenamed(key, "key_value")
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Parquet row groups are usually this large, and one row group is read by one task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
-# Below this, handing rows to other tasks takes longer than parsing them where they are.
-WORTH_SPREADING_BYTES = 512 * 1024
+# With less input than this per task, handing rows over takes longer than parsing them where they are.
+LEAST_TASK_BYTES = 256 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,7 +26,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan with too few row groups out to all cores, ahead of costly work. A large scan is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    is_narrow = size < ROW_GROUP_BYTES * cores / 2 and len(rows.inputFiles()) < cores / 2
-    return rows.repartition(cores) if is_narrow and size > WORTH_SPREADING_BYTES else rows
+    useful_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    if 2 * size // ROW_GROUP_BYTES < useful_tasks and 2 * len(rows.inputFiles()) < useful_tasks:
+        return rows.repartition(useful_tasks)
+    return rows

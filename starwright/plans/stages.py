@@ -1,9 +1,11 @@
 """Jobs made of stages that each publish their outputs, so that a rerun picks up where the last run stopped."""
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from starwright.plans.concurrency import for_each
 from starwright.sources.store import Draft, Store, Version
 
 logger = logging.getLogger(__name__)
@@ -18,16 +20,32 @@ class Stage:
     build: Callable[[Draft], None]
 
 
-def run_stages(store: Store, stages: Sequence[Stage], *, only: str | None = None, force: bool = False) -> Version:
-    """Run the stages in order, or ``only`` one. A stage whose outputs exist is skipped unless forced."""
-    chosen = [stage for stage in stages if only in (None, stage.name)]
-    if not chosen:
-        raise ValueError(f"no stage {only!r}; choose from {', '.join(stage.name for stage in stages)}")
-    for stage in chosen:
-        draft = store.draft()
-        if force or any(output not in draft for output in stage.outputs):
-            stage.build(draft)
-            draft.publish()
-        else:
+def run_stages(
+    store: Store, steps: Sequence[Stage | Sequence[Stage]], *, only: str | None = None, force: bool = False
+) -> Version:
+    """Run the steps in order, or ``only`` one stage. A step is a stage, or several independent ones to run together.
+
+    Outputs that exist are kept unless forced, and a stage that has all of them is skipped. Forcing a single stage does
+    not rebuild the later ones.
+    """
+    groups = [[step] if isinstance(step, Stage) else step for step in steps]
+    names = [stage.name for group in groups for stage in group]
+    if only is not None and only not in names:
+        raise ValueError(f"no stage {only!r}; choose from {', '.join(names)}")
+    publishing = threading.Lock()
+
+    def run(stage: Stage) -> None:
+        work = store.draft()
+        wanted = [output for output in stage.outputs if force or output not in work]
+        if not wanted:
             logger.info("stage %s is finished; keeping %s", stage.name, ", ".join(stage.outputs))
+            return
+        stage.build(work)
+        with publishing:
+            latest = store.draft()
+            latest.entries.update({output: work.entries[output] for output in wanted})
+            latest.publish()
+
+    for group in groups:
+        for_each(store.spark, [stage for stage in group if only in (None, stage.name)], run)
     return store.current()

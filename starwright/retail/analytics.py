@@ -36,7 +36,8 @@ def stock_by_snapshot(inventory: DataFrame, branches: DataFrame) -> DataFrame:
 def lots_by_expiry(inventory: DataFrame) -> DataFrame:
     """The lots that have an expiry date: per snapshot, the expired ones first and then the soonest to expire."""
     lots = with_expiry(inventory).where("fecha_vencimiento IS NOT NULL")
-    shown = lots.select(*INVENTORY_KEY, "fecha_vencimiento", "es_vencido_en_corte", "dias_para_vencer", "stock_disponible")
+    expiry = ("fecha_vencimiento", "es_vencido_en_corte", "dias_para_vencer")
+    shown = lots.select(*INVENTORY_KEY, *expiry, "stock_disponible")
     return shown.orderBy("fecha_corte", "fecha_vencimiento", *INVENTORY_KEY[1:])
 
 

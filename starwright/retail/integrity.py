@@ -9,9 +9,9 @@ from starwright.functions.columns import count_keys, named
 from starwright.operators.checks import Tables, require_passed
 from starwright.operators.compare import keyed_diff, multiset_diff, side_by_side, totals
 from starwright.operators.dedup import repeated_keys
-from starwright.operators.joins import join_fanout, orphan_keys, stack, with_matches
+from starwright.operators.joins import join_fanout, labelled, orphan_keys, stack, with_matches
 from starwright.retail.models import HEADERS, LINE_COLUMNS, LINES, MONTH_KEY, ROW_LEVEL_MODELS, monthly_sales
-from starwright.retail.tables import PARENTS, SOURCES
+from starwright.retail.tables import SOURCES
 from starwright.sources.scratch import checkpoint
 
 MONTHLY_MEASURES = ("line_count", "sale_count", "quantity", "amount")
@@ -26,17 +26,17 @@ def orphans(tables: Tables) -> DataFrame:
     """Each key of sale lines, inventory or returns that its parent lacks, with the number of rows that use it."""
     sales = tables[LINES].groupBy("id_venta").agg(F.count("*").alias("lines")).join(tables[HEADERS], "id_venta", "left")
     relations = [
-        ("venta_detalle", "producto", tables[LINES], "1L"),
-        ("venta_detalle", "cliente", sales, "lines"),
-        ("venta_detalle", "sucursal", sales, "lines"),
+        ("venta_detalle", "id_producto", "producto", tables[LINES], None),
+        *(("venta_detalle", key, parent, sales, "lines") for key, parent in SOURCES["venta"].parents.items()),
+        *(
+            (child, key, parent, _staged(tables, child), None)
+            for child in ("inventario_bodega", "devoluciones")
+            for key, parent in SOURCES[child].parents.items()
+        ),
     ]
-    for child in ("inventario_bodega", "devoluciones"):
-        relations += [(child, parent, _staged(tables, child), "1L") for parent in PARENTS[child]]
     return stack(
-        orphan_keys(rows, _staged(tables, parent), SOURCES[parent].key[0], weight).selectExpr(
-            f"'{child}' AS child", f"'{parent}' AS parent", "*"
-        )
-        for child, parent, rows, weight in relations
+        labelled(orphan_keys(rows, _staged(tables, parent), key, weight), child=child, parent=parent)
+        for child, key, parent, rows, weight in relations
     )
 
 
@@ -142,7 +142,7 @@ def _faults(fact: DataFrame, lines: DataFrame, sources: Tables) -> list[DataFram
         totals(repeated_keys(fact, ["id_detalle"]), {"duplicate_ids": "count(*)"}),
         totals(claimed.join(recorded, "id_venta", "left"), headers),
         *(
-            totals(orphan_keys(fact, sources[parent], SOURCES[parent].key[0]), {f"missing_{parent}": "sum(orphan_rows)"})
-            for parent in ("producto", "cliente", "sucursal")
+            totals(orphan_keys(fact, sources[parent], key), {f"missing_{parent}": "sum(orphan_rows)"})
+            for key, parent in {"id_producto": "producto", **SOURCES["venta"].parents}.items()
         ),
     ]

@@ -7,11 +7,26 @@ from pyspark.sql import DataFrame
 
 from starwright.functions.columns import ColumnLike, count_keys, named
 from starwright.functions.numbers import money_sum
-from starwright.operators.joins import enrich, stack
+from starwright.operators.joins import enrich, labelled, stack
 from starwright.plans.models import Catalog, Model
 from starwright.retail.calendar import calendar, source_days
 from starwright.retail.staging import lineage_of, refused_rows, staged_rows
-from starwright.retail.tables import SOURCES
+from starwright.retail.tables import SOURCES, SourceTable
+
+BRANCHES = SOURCES["sucursal"].staged_name
+PRODUCTS = SOURCES["producto"].staged_name
+CUSTOMERS = SOURCES["cliente"].staged_name
+HEADERS = SOURCES["venta"].staged_name
+LINES = SOURCES["venta_detalle"].staged_name
+INVENTORY = SOURCES["inventario_bodega"].staged_name
+RETURNS = SOURCES["devoluciones"].staged_name
+TARGETS = SOURCES["metas_ventas"].staged_name
+SALE_DAYS = "stg_fechas_venta"
+ENRICHED_LINES = "int_venta_detalle_enriquecida"
+SNAPSHOT = "int_inventario_snapshot"
+ENRICHED_RETURNS = "int_devoluciones_enriquecida"
+MONTHLY = "int_ventas_mensuales_sucursal"
+SALE_FACT = "fct_ventas_detalle"
 
 # The attributes that facts take over, each with the parent column it comes from.
 HEADER_ATTRIBUTES = {name: name for name in ("id_cliente", "id_sucursal", "canal", "metodo_pago", "estado")}
@@ -97,35 +112,30 @@ def _as_staged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-BRANCHES, PRODUCTS, CUSTOMERS, HEADERS, LINES, INVENTORY, RETURNS, TARGETS = (
-    table.staged_name for table in SOURCES.values() if table.required
-)
-SALE_DAYS = "stg_fechas_venta"
+def _staging(table: SourceTable) -> list[Model]:
+    staged = Model(table.staged_name, (table.raw_name,), partial(staged_rows, table), table.key, stored=table.is_file)
+    if not table.is_file:
+        return [staged]
+    inputs = (table.raw_name, table.staged_name)
+    return [staged, Model(table.refused_name, inputs, partial(refused_rows, table), ("file_pos",), stored=True)]
+
 
 STAGING = [
-    *(
-        Model(table.staged_name, (table.raw_name,), partial(staged_rows, table), table.key, stored=table.is_file)
-        for table in SOURCES.values()
-    ),
-    *(
-        Model(table.refused_name, (table.raw_name, table.staged_name), partial(refused_rows, table), ("file_pos",), True)
-        for table in SOURCES.values()
-        if table.is_file
-    ),
+    *(model for table in SOURCES.values() for model in _staging(table)),
     Model(SALE_DAYS, (HEADERS, LINES), source_days, ("fecha",), stored=True),
 ]
 INTERMEDIATE = [
-    Model("int_venta_detalle_enriquecida", (LINES, HEADERS, PRODUCTS), sale_lines, ("id_detalle",), stored=True),
-    Model("int_inventario_snapshot", (INVENTORY, PRODUCTS, BRANCHES), inventory_snapshot, INVENTORY_KEY, stored=True),
-    Model("int_devoluciones_enriquecida", (RETURNS, HEADERS, PRODUCTS), enriched_returns, ("id_devolucion",), True),
-    Model("int_ventas_mensuales_sucursal", (LINES, HEADERS), monthly_sales, MONTH_KEY, stored=True),
+    Model(ENRICHED_LINES, (LINES, HEADERS, PRODUCTS), sale_lines, ("id_detalle",), stored=True),
+    Model(SNAPSHOT, (INVENTORY, PRODUCTS, BRANCHES), inventory_snapshot, INVENTORY_KEY, stored=True),
+    Model(ENRICHED_RETURNS, (RETURNS, HEADERS, PRODUCTS), enriched_returns, ("id_devolucion",), stored=True),
+    Model(MONTHLY, (LINES, HEADERS), monthly_sales, MONTH_KEY, stored=True),
 ]
 MARTS = [
     Model("dim_sucursal", (BRANCHES,), _as_staged, ("id_sucursal",)),
     Model("dim_cliente", (CUSTOMERS,), _as_staged, ("id_cliente",)),
     Model("dim_producto", (PRODUCTS,), _as_staged, ("id_producto",)),
     Model("dim_fecha", (SALE_DAYS,), calendar, ("fecha",), stored=True),
-    Model("fct_ventas_detalle", ("int_venta_detalle_enriquecida",), sale_fact, ("id_detalle",)),
+    Model(SALE_FACT, (ENRICHED_LINES,), sale_fact, ("id_detalle",)),
 ]
 MODELS = [*STAGING, *INTERMEDIATE, *MARTS]
 
@@ -134,22 +144,18 @@ ROW_LEVEL_MODELS = {
     "sucursal": "dim_sucursal",
     "producto": "dim_producto",
     "cliente": "dim_cliente",
-    "venta_detalle": "fct_ventas_detalle",
-    "inventario_bodega": "int_inventario_snapshot",
-    "devoluciones": "int_devoluciones_enriquecida",
+    "venta_detalle": SALE_FACT,
+    "inventario_bodega": SNAPSHOT,
+    "devoluciones": ENRICHED_RETURNS,
 }
 
 
 def describe_models(catalog: Catalog) -> DataFrame:
     """Each intermediate and mart model with its layer, grain, rows and distinct keys, which should be as many."""
-    return stack(
-        catalog[model.name].selectExpr(
-            f"'{model.name}' AS model",
-            f"'{layer}' AS layer",
-            f"'{','.join(model.grain)}' AS grain",
-            "count(*) AS row_count",
-            f"{count_keys(model.grain)} AS distinct_keys",
-        )
-        for layer, models in {"intermediate": INTERMEDIATE, "marts": MARTS}.items()
-        for model in models
-    )
+
+    def describe(model: Model, layer: str) -> DataFrame:
+        size = catalog[model.name].agg(*named({"row_count": "count(*)", "distinct_keys": count_keys(model.grain)}))
+        return labelled(size, model=model.name, layer=layer, grain=",".join(model.grain))
+
+    layers = {"intermediate": INTERMEDIATE, "marts": MARTS}
+    return stack(describe(model, layer) for layer, models in layers.items() for model in models)

@@ -90,22 +90,22 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale line with its header and product."""
-    return _views(spark, data_dir, "venta_detalle", "venta", "producto")["int_venta_detalle_enriquecida"]
+    return _views(spark, data_dir, "venta_detalle", "venta", "producto")[models.ENRICHED_LINES]
 
 
 def inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot of every snapshot, with names and expiry."""
-    return _views(spark, data_dir, "inventario_bodega", "producto", "sucursal")["int_inventario_snapshot"]
+    return _views(spark, data_dir, "inventario_bodega", "producto", "sucursal")[models.SNAPSHOT]
 
 
 def returns_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every return with its sale and product."""
-    return _views(spark, data_dir, "devoluciones", "venta", "producto")["int_devoluciones_enriquecida"]
+    return _views(spark, data_dir, "devoluciones", "venta", "producto")[models.ENRICHED_RETURNS]
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded sales per month and branch."""
-    return _views(spark, data_dir, "venta_detalle", "venta")["int_ventas_mensuales_sucursal"]
+    return _views(spark, data_dir, "venta_detalle", "venta")[models.MONTHLY]
 
 
 def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def lots_by_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_vs_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly branch sales beside their targets."""
     views = _views(spark, data_dir, "venta_detalle", "venta", "metas_ventas")
-    return analytics.sales_vs_targets(views["int_ventas_mensuales_sucursal"], views[TARGETS])
+    return analytics.sales_vs_targets(views[models.MONTHLY], views[TARGETS])
 
 
 def customers_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:

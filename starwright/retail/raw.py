@@ -145,8 +145,9 @@ def _recount(extraction: Extraction, table: SourceTable, draft: Draft) -> TableL
 def _judge(loads: list[TableLoad], expected_rows: Mapping[str, int], strict: bool) -> None:
     problems = []
     for load in loads:
-        if expected_rows.get(load.source, load.source_rows) != load.source_rows:
-            logger.warning("%s has %d rows, not the expected %d", load.source, load.source_rows, expected_rows[load.source])
+        expected = expected_rows.get(load.source, load.source_rows)
+        if load.source_rows != expected:
+            logger.warning("%s has %d rows, not the expected %d", load.source, load.source_rows, expected)
         if load.loaded_rows != load.source_rows:
             problems.append(f"{load.raw_table} holds {load.loaded_rows} of {load.source_rows} rows")
         if strict and load.repeated_keys:
@@ -175,8 +176,8 @@ def ingest_csv(layer: RawLayer, name: str, source: str, *, strict: bool = False)
     if strict and (repeat := repeats.first()):
         raise DataQualityError(f"row {repeat.source_row} of {repeat.source_name} repeats an earlier key")
     layer.refresh(extraction)
-    flagged = records.join(repeats.selectExpr("file_pos", "true AS repeats"), "file_pos", "left")
-    return flagged.selectExpr("source_name", "source_row", *table.columns, "repeats <=> true AS repeated_key", "source_sha256")
+    flagged = records.join(repeats.selectExpr("file_pos", "true AS repeated_key"), "file_pos", "left")
+    return flagged.fillna(False).select("source_name", "source_row", *table.columns, "repeated_key", "source_sha256")
 
 
 def fingerprints(tables: Version) -> DataFrame:

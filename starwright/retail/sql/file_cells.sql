@@ -3,9 +3,11 @@ WITH cells AS (
     SELECT 'inventario_bodega' AS source, * FROM inventario_bodega
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
     UNION ALL
-    SELECT 'devoluciones', * FROM devoluciones UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
+    SELECT 'devoluciones', * FROM devoluciones
+    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
     UNION ALL
-    SELECT 'metas_ventas', * FROM metas_ventas UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
+    SELECT 'metas_ventas', * FROM metas_ventas
+    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
 )
 SELECT source, file_pos, column_name, nullif(trim(raw, ' '), '') AS text,
        CASE WHEN column_name LIKE 'id%' THEN TRY_CAST(regexp_extract(text, '^[+-]?\d+$') AS BIGINT)::VARCHAR
@@ -13,7 +15,8 @@ SELECT source, file_pos, column_name, nullif(trim(raw, ' '), '') AS text,
             WHEN column_name SIMILAR TO 'stock.*|meta.*|cantidad'
                 THEN TRY_CAST(regexp_extract(text, '^[+-]?(\d+\.?\d*|\.\d+)$') AS DECIMAL(18, 4))::VARCHAR
             WHEN text NOT LIKE '0000%'
-                THEN TRY_CAST(regexp_extract(text || if(column_name = 'periodo', '-01', ''), '^\d{4}-\d\d-\d\d$') AS DATE)::VARCHAR
+                THEN TRY_CAST(regexp_extract(text || if(column_name = 'periodo', '-01', ''),
+                       '^\d{4}-\d\d-\d\d$') AS DATE)::VARCHAR
        END AS value,
        column_name IN ('fecha_corte', 'periodo', 'id_sucursal', 'lote', 'id_devolucion')
            OR (source, column_name) = ('inventario_bodega', 'id_producto') AS in_key,

@@ -5,17 +5,21 @@ WITH keys AS (
     UNION ALL SELECT 'venta_detalle', 'key', [id_detalle::VARCHAR] FROM venta_detalle
     UNION ALL SELECT 'producto', 'sku', [sku] FROM producto
 ), copies AS (
-    SELECT source, subject, list_count(key) = len(key) AS complete, count(*) AS n FROM keys GROUP BY source, subject, key
+    SELECT source, subject, list_count(key) = len(key) AS complete, count(*) AS n
+    FROM keys GROUP BY source, subject, key
 ), pointers AS (
-    SELECT 'venta' AS source, unnest(['cliente', 'sucursal']) AS parent, unnest([id_cliente, id_sucursal]) AS id FROM venta
+    SELECT 'venta' AS source, unnest(['cliente', 'sucursal']) AS parent, unnest([id_cliente, id_sucursal]) AS id
+    FROM venta
     UNION ALL SELECT 'venta_detalle', unnest(['venta', 'producto']), unnest([id_venta, id_producto]) FROM venta_detalle
     UNION ALL SELECT 'devoluciones', unnest(['venta', 'producto']), unnest([id_venta, id_producto]) FROM typed_returns
     UNION ALL
-    SELECT 'inventario_bodega', unnest(['sucursal', 'producto']), unnest([id_sucursal, id_producto]) FROM typed_inventory
+    SELECT 'inventario_bodega', unnest(['sucursal', 'producto']), unnest([id_sucursal, id_producto])
+    FROM typed_inventory
     UNION ALL SELECT 'metas_ventas', 'sucursal', id_sucursal FROM typed_targets
 )
 SELECT *, failures = 0 AS passed FROM (
-    SELECT source, 'not_null' AS test_name, subject, sum(if(complete, 0, n))::BIGINT AS failures FROM copies GROUP BY ALL
+    SELECT source, 'not_null' AS test_name, subject, sum(if(complete, 0, n))::BIGINT AS failures
+    FROM copies GROUP BY ALL
     UNION ALL
     SELECT source, 'unique', subject, count(*) FILTER (complete AND n > 1) FROM copies GROUP BY ALL
     UNION ALL

@@ -4,7 +4,8 @@ WITH uses AS (
            unnest([id_producto, id_cliente, id_sucursal]) AS key_value
     FROM sale_fact
     UNION ALL
-    SELECT 'inventario_bodega', unnest(['producto', 'sucursal']), unnest([id_producto, id_sucursal]) FROM inventory_snapshot
+    SELECT 'inventario_bodega', unnest(['producto', 'sucursal']), unnest([id_producto, id_sucursal])
+    FROM inventory_snapshot
     UNION ALL
     SELECT 'devoluciones', unnest(['venta', 'producto']), unnest([id_venta, id_producto]) FROM returns_enriched
 )

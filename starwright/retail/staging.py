@@ -11,15 +11,16 @@ from starwright.functions.columns import named
 from starwright.functions.dates import parse_date, parse_month
 from starwright.functions.numbers import parse_decimal, parse_integer
 from starwright.operators.dedup import conflicting_copies, keep_first
-from starwright.operators.joins import stack
+from starwright.operators.joins import labelled, stack
 from starwright.operators.rules import where_computed
-from starwright.retail.tables import MONTH, QUANTITY, SOURCES, SourceTable
+from starwright.operators.sizing import spread
+from starwright.retail.tables import COUNT, DATE, ID, MONTH, QUANTITY, SOURCES, TEXT, SourceTable
 
 _PARSERS = {
-    "string": F.col,
-    "int": parse_integer,
-    "bigint": partial(parse_integer, data_type="bigint"),
-    "date": parse_date,
+    TEXT: F.col,
+    COUNT: parse_integer,
+    ID: partial(parse_integer, data_type=ID),
+    DATE: parse_date,
     MONTH: parse_month,
     QUANTITY: partial(parse_decimal, precision=18, scale=4),
 }
@@ -43,12 +44,12 @@ def _typed(table: SourceTable, raw: DataFrame) -> DataFrame:
 
 def readable_rows(table: SourceTable, raw: DataFrame) -> DataFrame:
     """The file rows whose values all fit their types, typed. Spaces are trimmed, and empty means null."""
-    return where_computed(_typed(table, raw), "_bad_value IS NULL").select(*raw.columns)
+    return where_computed(_typed(table, spread(raw)), "_bad_value IS NULL").select(*raw.columns)
 
 
 def keyed_rows(table: SourceTable, raw: DataFrame) -> DataFrame:
     """The readable rows that also have a complete key, repeats included."""
-    return where_computed(_typed(table, raw), "_bad_value IS NULL AND _null_key IS NULL").select(*raw.columns)
+    return where_computed(_typed(table, spread(raw)), "_bad_value IS NULL AND _null_key IS NULL").select(*raw.columns)
 
 
 def staged_rows(table: SourceTable, raw: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def refused_rows(table: SourceTable, raw: DataFrame, staged: DataFrame) -> DataF
 def list_refusals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The refused rows of all files: ``source``, ``file_pos``, ``reason`` and ``column_name``."""
     return stack(
-        tables[table.refused_name].selectExpr(f"'{name}' AS source", "file_pos", "reason", "column_name")
+        labelled(tables[table.refused_name].select("file_pos", "reason", "column_name"), source=name)
         for name, table in SOURCES.items()
         if table.refused_name in tables
     )

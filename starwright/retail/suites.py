@@ -24,8 +24,21 @@ from starwright.retail import models
 from starwright.retail.analytics import customers_without_sales
 from starwright.retail.calendar import ATTRIBUTES, calendar_checks
 from starwright.retail.integrity import MONTHLY_MEASURES, monthly_differences
-from starwright.retail.models import BRANCHES, CUSTOMERS, HEADERS, INVENTORY, LINES, PRODUCTS, RETURNS
-from starwright.retail.tables import PARENTS, SOURCES, SourceTable
+from starwright.retail.models import (
+    BRANCHES,
+    CUSTOMERS,
+    ENRICHED_LINES,
+    ENRICHED_RETURNS,
+    HEADERS,
+    INVENTORY,
+    LINES,
+    MONTHLY,
+    PRODUCTS,
+    RETURNS,
+    SALE_FACT,
+    SNAPSHOT,
+)
+from starwright.retail.tables import SOURCES, SourceTable
 
 _LOAD_LINEAGE = ("_etl_load_id", "_etl_loaded_at")
 _DATABASE_LINEAGE = (*_LOAD_LINEAGE, "_etl_source_table", "_etl_extracted_at")
@@ -33,9 +46,6 @@ _FILE_LINEAGE = (*_LOAD_LINEAGE, "_etl_source_name", "_etl_row_number")
 _OPTIONAL_ATTRIBUTES = {"cliente": ("municipio", "departamento")}
 _LINE_TOTALS = ("count(*)", "count(DISTINCT id_detalle)", "sum(cantidad)", "sum(subtotal)")
 
-_SALE_LINES, _SNAPSHOT, _RETURNS, _MONTHLY = (model.name for model in models.INTERMEDIATE)
-_FACT = models.ROW_LEVEL_MODELS["venta_detalle"]
-
 
 def key_checks(names: Mapping[str, str]) -> list[Check]:
     """Keys, relationships and formats. ``names`` gives, for each source present, the typed table to test."""
@@ -43,7 +53,7 @@ def key_checks(names: Mapping[str, str]) -> list[Check]:
     for source, name in names.items():
         key = SOURCES[source].key
         checks += [not_null(name, *key, subject="key"), unique(name, *key, subject="key")]
-        checks += [relationship(name, SOURCES[parent].key[0], names[parent]) for parent in PARENTS[source] if parent in names]
+        checks += _relationships(name, SOURCES[source], names)
     return [
         *checks,
         not_null(names["producto"], "sku"),
@@ -52,6 +62,10 @@ def key_checks(names: Mapping[str, str]) -> list[Check]:
     ]
 
 
+def _relationships(name: str, table: SourceTable, present: Mapping[str, str]) -> list[Check]:
+    return [relationship(name, key, present[parent]) for key, parent in table.parents.items() if parent in present]
+
+
 def _malformed_periods(tables: Tables) -> DataFrame:
     raw = tables[SOURCES["metas_ventas"].raw_name]
     return raw.where(~F.trim("periodo").rlike(r"^([0-9]{4}-(0[1-9]|1[0-2]))?\z"))
@@ -63,7 +77,9 @@ def reconciliation_checks(sources: Collection[str]) -> list[Check]:
     return [
         *(same_rows(table.raw_name, table.name) for table in tables),
         *(_file_lineage(table) for table in tables if table.is_file),
-        *(same_rows(model, staged) for model, staged in {_FACT: LINES, _SNAPSHOT: INVENTORY, _RETURNS: RETURNS}.items()),
+        same_rows(SALE_FACT, LINES),
+        same_rows(SNAPSHOT, INVENTORY),
+        same_rows(ENRICHED_RETURNS, RETURNS),
     ]
 
 
@@ -116,18 +132,18 @@ def _sale_checks() -> list[Check]:
     parents = {"id_venta": HEADERS, "id_producto": PRODUCTS}
     dimensions = {"id_cliente": CUSTOMERS, "id_sucursal": BRANCHES, "fecha": "dim_fecha"}
     return [
-        *_filled(_SALE_LINES, "id_detalle", *parents, *header, *models.PRODUCT_ATTRIBUTES),
-        unique(_SALE_LINES, "id_detalle"),
-        *(relationship(_SALE_LINES, key, parent) for key, parent in parents.items()),
-        same_rows(_SALE_LINES, LINES),
-        same_totals(_SALE_LINES, LINES, *_LINE_TOTALS),
-        agrees_with(_SALE_LINES, HEADERS, "id_venta", header),
-        agrees_with(_SALE_LINES, PRODUCTS, "id_producto", models.PRODUCT_ATTRIBUTES),
-        *_filled(_FACT, *models.LINE_COLUMNS, *dimensions, *_DATABASE_LINEAGE),
-        unique(_FACT, "id_detalle"),
-        *(relationship(_FACT, key, parent) for key, parent in (parents | dimensions).items()),
-        same_rows(_FACT, _SALE_LINES),
-        same_totals(_FACT, _SALE_LINES, *_LINE_TOTALS),
+        *_filled(ENRICHED_LINES, "id_detalle", *parents, *header, *models.PRODUCT_ATTRIBUTES),
+        unique(ENRICHED_LINES, "id_detalle"),
+        *(relationship(ENRICHED_LINES, key, parent) for key, parent in parents.items()),
+        same_rows(ENRICHED_LINES, LINES),
+        same_totals(ENRICHED_LINES, LINES, *_LINE_TOTALS),
+        agrees_with(ENRICHED_LINES, HEADERS, "id_venta", header),
+        agrees_with(ENRICHED_LINES, PRODUCTS, "id_producto", models.PRODUCT_ATTRIBUTES),
+        *_filled(SALE_FACT, *models.LINE_COLUMNS, *dimensions, *_DATABASE_LINEAGE),
+        unique(SALE_FACT, "id_detalle"),
+        *(relationship(SALE_FACT, key, parent) for key, parent in (parents | dimensions).items()),
+        same_rows(SALE_FACT, ENRICHED_LINES),
+        same_totals(SALE_FACT, ENRICHED_LINES, *_LINE_TOTALS),
     ]
 
 
@@ -135,49 +151,50 @@ def _inventory_checks() -> list[Check]:
     expiry = """fecha_vencimiento <=> date_add(fecha_corte, dias_para_vencer)
                 AND es_vencido_en_corte <=> (dias_para_vencer < 0)"""
     return [
-        *_filled(_SNAPSHOT, *models.INVENTORY_KEY, *models.PRODUCT_NAMES, *models.BRANCH_NAME),
-        unique(_SNAPSHOT, *models.INVENTORY_KEY),
-        relationship(_SNAPSHOT, "id_sucursal", BRANCHES),
-        relationship(_SNAPSHOT, "id_producto", PRODUCTS),
-        same_rows(_SNAPSHOT, INVENTORY),
-        same_totals(_SNAPSHOT, INVENTORY, "count(*)", *(f"sum({stock})" for stock in models.STOCK_COLUMNS)),
-        agrees_with(_SNAPSHOT, PRODUCTS, "id_producto", models.PRODUCT_NAMES),
-        agrees_with(_SNAPSHOT, BRANCHES, "id_sucursal", models.BRANCH_NAME),
-        Check(_SNAPSHOT, "derivation", "expiry", expiry),
+        *_filled(SNAPSHOT, *models.INVENTORY_KEY, *models.PRODUCT_NAMES, *models.BRANCH_NAME),
+        unique(SNAPSHOT, *models.INVENTORY_KEY),
+        relationship(SNAPSHOT, "id_sucursal", BRANCHES),
+        relationship(SNAPSHOT, "id_producto", PRODUCTS),
+        same_rows(SNAPSHOT, INVENTORY),
+        same_totals(SNAPSHOT, INVENTORY, "count(*)", *(f"sum({stock})" for stock in models.STOCK_COLUMNS)),
+        agrees_with(SNAPSHOT, PRODUCTS, "id_producto", models.PRODUCT_NAMES),
+        agrees_with(SNAPSHOT, BRANCHES, "id_sucursal", models.BRANCH_NAME),
+        Check(SNAPSHOT, "derivation", "expiry", expiry),
     ]
 
 
 def _return_checks() -> list[Check]:
     header = {"fecha_venta": "fecha", **models.HEADER_ATTRIBUTES}
     return [
-        *_filled(_RETURNS, *SOURCES["devoluciones"].columns, *_FILE_LINEAGE, *header, *models.PRODUCT_ATTRIBUTES),
-        unique(_RETURNS, "id_devolucion"),
-        relationship(_RETURNS, "id_venta", HEADERS),
-        relationship(_RETURNS, "id_producto", PRODUCTS),
-        same_rows(_RETURNS, RETURNS),
-        same_totals(_RETURNS, RETURNS, "count(*)", "sum(cantidad)"),
-        agrees_with(_RETURNS, HEADERS, "id_venta", header),
-        agrees_with(_RETURNS, PRODUCTS, "id_producto", models.PRODUCT_ATTRIBUTES),
+        *_filled(ENRICHED_RETURNS, *SOURCES["devoluciones"].columns, *_FILE_LINEAGE),
+        *_filled(ENRICHED_RETURNS, *header, *models.PRODUCT_ATTRIBUTES),
+        unique(ENRICHED_RETURNS, "id_devolucion"),
+        relationship(ENRICHED_RETURNS, "id_venta", HEADERS),
+        relationship(ENRICHED_RETURNS, "id_producto", PRODUCTS),
+        same_rows(ENRICHED_RETURNS, RETURNS),
+        same_totals(ENRICHED_RETURNS, RETURNS, "count(*)", "sum(cantidad)"),
+        agrees_with(ENRICHED_RETURNS, HEADERS, "id_venta", header),
+        agrees_with(ENRICHED_RETURNS, PRODUCTS, "id_producto", models.PRODUCT_ATTRIBUTES),
     ]
 
 
 def _monthly_checks() -> list[Check]:
     return [
-        *_filled(_MONTHLY, *models.MONTH_KEY, *MONTHLY_MEASURES),
-        unique(_MONTHLY, *models.MONTH_KEY),
-        relationship(_MONTHLY, "id_sucursal", BRANCHES),
-        relationship(_MONTHLY, "periodo", "dim_fecha", "fecha"),
-        Check(_MONTHLY, "derivation", "periodo", "day(periodo) = 1"),
-        Check(_MONTHLY, "recomputed", _SALE_LINES, _monthly_disagreements),
+        *_filled(MONTHLY, *models.MONTH_KEY, *MONTHLY_MEASURES),
+        unique(MONTHLY, *models.MONTH_KEY),
+        relationship(MONTHLY, "id_sucursal", BRANCHES),
+        relationship(MONTHLY, "periodo", "dim_fecha", "fecha"),
+        Check(MONTHLY, "derivation", "periodo", "day(periodo) = 1"),
+        Check(MONTHLY, "recomputed", ENRICHED_LINES, _monthly_disagreements),
     ]
 
 
 def _monthly_disagreements(tables: Tables) -> DataFrame:
     """The model sums per sale first; this takes the direct route from the enriched lines."""
-    months = tables[_SALE_LINES].groupBy(F.trunc("fecha", "month").alias("periodo"), "id_sucursal")
+    months = tables[ENRICHED_LINES].groupBy(F.trunc("fecha", "month").alias("periodo"), "id_sucursal")
     measures = ("count(*)", "count(DISTINCT id_venta)", "sum(cantidad)", money_sum("subtotal"))
     recomputed = months.agg(*named(dict(zip(MONTHLY_MEASURES, measures, strict=True))))
-    return monthly_differences(recomputed, tables[_MONTHLY])
+    return monthly_differences(recomputed, tables[MONTHLY])
 
 
 def _dimension_checks(source: str, staged: Mapping[str, str]) -> list[Check]:
@@ -187,10 +204,10 @@ def _dimension_checks(source: str, staged: Mapping[str, str]) -> list[Check]:
     return [
         *_filled(model, *required, *_DATABASE_LINEAGE),
         *(unique(model, name) for name in (key, "sku") if name in table.types),
-        *(relationship(model, SOURCES[parent].key[0], staged[parent]) for parent in PARENTS[source] if parent in staged),
+        *_relationships(model, table, staged),
         same_rows(model, table.staged_name),
         same_totals(model, table.staged_name, "count(*)", f"count(DISTINCT {key})"),
-        joins_once(_FACT, model, key),
+        joins_once(SALE_FACT, model, key),
     ]
 
 

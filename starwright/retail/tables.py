@@ -1,10 +1,15 @@
-"""The declared sources of the retail warehouse: columns in order, their types and the natural key."""
+"""The declared sources of the retail warehouse: columns in order, their types and their keys."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
+ID = "bigint"
+COUNT = "int"
+TEXT = "string"
+DATE = "date"
+PRICE = "decimal(12,2)"
 QUANTITY = "decimal(18,4)"
 # Text such as 2024-03, staged as the first day of that month.
 MONTH = "month"
@@ -12,11 +17,15 @@ MONTH = "month"
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A database table, which arrives typed, or a file, which arrives as text and is typed in staging."""
+    """A database table, which arrives typed, or a file, which arrives as text and is typed in staging.
+
+    ``parents`` maps each foreign key column to the source that it points to.
+    """
 
     name: str
     key: tuple[str, ...]
     types: Mapping[str, str]
+    parents: Mapping[str, str] = field(default_factory=dict)
     is_file: bool = False
     required: bool = True
 
@@ -42,72 +51,136 @@ class SourceTable:
         return f"refused_{self.raw_name}"
 
 
-def _types(declaration: str) -> dict[str, str]:
-    return dict(column.split() for column in declaration.split(", "))
-
-
-def _database_table(name: str, columns: str, required: bool = True) -> SourceTable:
-    types = _types(columns)
-    return SourceTable(name, (next(iter(types)),), types, required=required)
-
-
-def _file(name: str, key: str, columns: str, required: bool = True) -> SourceTable:
-    return SourceTable(name, tuple(key.split(", ")), _types(columns), is_file=True, required=required)
-
-
 _DECLARED = [
-    _database_table("sucursal", "id_sucursal bigint, nombre string, ciudad string, departamento string"),
-    _database_table("categoria", "id_categoria bigint, nombre string", required=False),
-    _database_table("marca", "id_marca bigint, nombre string", required=False),
-    _database_table(
+    SourceTable(
+        "sucursal",
+        key=("id_sucursal",),
+        types={"id_sucursal": ID, "nombre": TEXT, "ciudad": TEXT, "departamento": TEXT},
+    ),
+    SourceTable("categoria", key=("id_categoria",), types={"id_categoria": ID, "nombre": TEXT}, required=False),
+    SourceTable("marca", key=("id_marca",), types={"id_marca": ID, "nombre": TEXT}, required=False),
+    SourceTable(
         "producto",
-        "id_producto bigint, sku string, nombre string, id_categoria bigint, id_marca bigint, unidad_medida string, "
-        "costo_base decimal(12,2), precio_lista decimal(12,2), activo boolean",
+        key=("id_producto",),
+        types={
+            "id_producto": ID,
+            "sku": TEXT,
+            "nombre": TEXT,
+            "id_categoria": ID,
+            "id_marca": ID,
+            "unidad_medida": TEXT,
+            "costo_base": PRICE,
+            "precio_lista": PRICE,
+            "activo": "boolean",
+        },
+        parents={"id_categoria": "categoria", "id_marca": "marca"},
     ),
-    _database_table(
+    SourceTable(
         "cliente",
-        "id_cliente bigint, nit string, nombre string, tipo_cliente string, municipio string, departamento string, "
-        "fecha_alta date",
+        key=("id_cliente",),
+        types={
+            "id_cliente": ID,
+            "nit": TEXT,
+            "nombre": TEXT,
+            "tipo_cliente": TEXT,
+            "municipio": TEXT,
+            "departamento": TEXT,
+            "fecha_alta": DATE,
+        },
     ),
-    _database_table(
+    SourceTable(
         "venta",
-        "id_venta bigint, fecha date, id_cliente bigint, id_sucursal bigint, canal string, metodo_pago string, "
-        "estado string",
+        key=("id_venta",),
+        types={
+            "id_venta": ID,
+            "fecha": DATE,
+            "id_cliente": ID,
+            "id_sucursal": ID,
+            "canal": TEXT,
+            "metodo_pago": TEXT,
+            "estado": TEXT,
+        },
+        parents={"id_cliente": "cliente", "id_sucursal": "sucursal"},
     ),
-    _database_table(
+    SourceTable(
         "venta_detalle",
-        "id_detalle bigint, id_venta bigint, id_producto bigint, cantidad int, precio_unitario decimal(12,2), "
-        "descuento decimal(5,4), subtotal decimal(14,2)",
+        key=("id_detalle",),
+        types={
+            "id_detalle": ID,
+            "id_venta": ID,
+            "id_producto": ID,
+            "cantidad": COUNT,
+            "precio_unitario": PRICE,
+            "descuento": "decimal(5,4)",
+            "subtotal": "decimal(14,2)",
+        },
+        parents={"id_venta": "venta", "id_producto": "producto"},
     ),
-    _file(
+    SourceTable(
         "inventario_bodega",
-        key="fecha_corte, id_sucursal, id_producto, lote",
-        columns=f"fecha_corte date, id_sucursal bigint, id_producto bigint, stock_disponible {QUANTITY}, "
-        f"stock_minimo {QUANTITY}, stock_maximo {QUANTITY}, lote string, fecha_vencimiento date",
+        key=("fecha_corte", "id_sucursal", "id_producto", "lote"),
+        types={
+            "fecha_corte": DATE,
+            "id_sucursal": ID,
+            "id_producto": ID,
+            "stock_disponible": QUANTITY,
+            "stock_minimo": QUANTITY,
+            "stock_maximo": QUANTITY,
+            "lote": TEXT,
+            "fecha_vencimiento": DATE,
+        },
+        parents={"id_sucursal": "sucursal", "id_producto": "producto"},
+        is_file=True,
     ),
-    _file(
+    SourceTable(
         "devoluciones",
-        key="id_devolucion",
-        columns=f"id_devolucion bigint, fecha date, id_venta bigint, id_producto bigint, cantidad {QUANTITY}, "
-        "motivo string",
+        key=("id_devolucion",),
+        types={
+            "id_devolucion": ID,
+            "fecha": DATE,
+            "id_venta": ID,
+            "id_producto": ID,
+            "cantidad": QUANTITY,
+            "motivo": TEXT,
+        },
+        parents={"id_venta": "venta", "id_producto": "producto"},
+        is_file=True,
     ),
-    _file(
+    SourceTable(
         "metas_ventas",
-        key="periodo, id_sucursal",
-        columns=f"periodo {MONTH}, id_sucursal bigint, meta_ventas {QUANTITY}, meta_unidades {QUANTITY}",
+        key=("periodo", "id_sucursal"),
+        types={"periodo": MONTH, "id_sucursal": ID, "meta_ventas": QUANTITY, "meta_unidades": QUANTITY},
+        parents={"id_sucursal": "sucursal"},
+        is_file=True,
     ),
-    _file(
+    SourceTable(
         "promociones",
-        key="id_promocion",
-        columns="id_promocion bigint, nombre string, fecha_inicio date, fecha_fin date, id_categoria bigint, "
-        f"porcentaje_descuento {QUANTITY}",
+        key=("id_promocion",),
+        types={
+            "id_promocion": ID,
+            "nombre": TEXT,
+            "fecha_inicio": DATE,
+            "fecha_fin": DATE,
+            "id_categoria": ID,
+            "porcentaje_descuento": QUANTITY,
+        },
+        parents={"id_categoria": "categoria"},
+        is_file=True,
         required=False,
     ),
-    _file(
+    SourceTable(
         "proveedores_precios",
-        key="id_proveedor, id_producto, fecha_vigencia",
-        columns=f"id_proveedor bigint, proveedor string, id_producto bigint, costo_proveedor {QUANTITY}, "
-        "plazo_dias int, fecha_vigencia date",
+        key=("id_proveedor", "id_producto", "fecha_vigencia"),
+        types={
+            "id_proveedor": ID,
+            "proveedor": TEXT,
+            "id_producto": ID,
+            "costo_proveedor": QUANTITY,
+            "plazo_dias": COUNT,
+            "fecha_vigencia": DATE,
+        },
+        parents={"id_producto": "producto"},
+        is_file=True,
         required=False,
     ),
 ]
@@ -116,11 +189,3 @@ SOURCES = {table.name: table for table in _DECLARED}
 REQUIRED = [table.name for table in _DECLARED if table.required]
 DATABASE_TABLES = [name for name in REQUIRED if not SOURCES[name].is_file]
 FILES = [name for name in REQUIRED if SOURCES[name].is_file]
-
-# Each source and the database tables it points to, through a column named like their key.
-PARENTS = {
-    table.name: [
-        parent.name for parent in _DECLARED if not parent.is_file and parent is not table and parent.key[0] in table.types
-    ]
-    for table in _DECLARED
-}

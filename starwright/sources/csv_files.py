@@ -1,18 +1,17 @@
 """Strict, faithful CSV: every value stays the text it was, and a malformed delivery is refused whole."""
 
-import csv
 from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starwright.errors import SourceError
 from starwright.functions.columns import named
 from starwright.operators.joins import lookup, stack
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import checkpoint, materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FIRST_RECORD_ROW = 2
@@ -20,8 +19,6 @@ FIRST_RECORD_ROW = 2
 # RFC 4180: a quote inside a quoted field is doubled, a backslash means nothing, and padding is part of the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_PROBLEMS_SHOWN = 10
-
 
 def read_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
     """Extract the UTF-8 CSV files of a file, folder or glob as text; an empty field is the empty string.
@@ -32,10 +29,12 @@ def read_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFr
     Raises ``SourceError`` for a missing source, a header other than ``columns``, invalid UTF-8, a NUL character, a
     stray or unterminated quote, or a record with the wrong number of fields.
     """
-    by_line_end: dict[str | None, list[str]] = {}
-    for file in _inspect(spark, source, columns):
-        by_line_end.setdefault(file.line_end if file.multi_line else None, []).append(file.source_path)
-    parsed = stack(_parse(spark, source, columns, end, paths, len(by_line_end) > 1) for end, paths in by_line_end.items())
+    files = _inspect(spark, source, columns)
+    line_ends = _require_sound(files, source)
+    parsed = stack(
+        _parse(spark, source, columns, line_end, _paths_with(files, line_end) if len(line_ends) > 1 else None)
+        for line_end in line_ends
+    )
     try:
         records = materialize(parsed)
     except (Py4JJavaError, PySparkException) as error:
@@ -50,8 +49,8 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> None:
     rows.write.options(**DIALECT).csv(path, header=header, dateFormat="yyyy-MM-dd")
 
 
-def _inspect(spark: SparkSession, source: str, columns: Sequence[str]) -> list[Row]:
-    """Check all files in one splittable pass over their lines, and return one small summary per file."""
+def _inspect(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+    """One splittable pass over all lines: per file its ``problem``, and its ``line_end`` if records span lines."""
     try:
         lines = spark.read.text(source, lineSep="\n")
     except AnalysisException as error:
@@ -62,45 +61,52 @@ def _inspect(spark: SparkSession, source: str, columns: Sequence[str]) -> list[R
         "_metadata.file_block_start = 0 AS in_first_block",
         "monotonically_increasing_id() AS place",
         "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS open_quotes",
-    )
+    ).withColumn("is_header", F.col("in_first_block") & F.col("value").rlike(_header_pattern(columns)))
     summary = {
-        "header": "make_valid_utf8(min_by(value, place) FILTER (WHERE in_first_block))",
-        "line_end": r"IF(endswith(min_by(value, place) FILTER (WHERE in_first_block), '\r'), '\r\n', '\n')",
-        "is_utf8": "bool_and(is_valid_utf8(value))",
-        "has_nul": "bool_or(contains(value, char(0)))",
-        "quotes_close": "sum(open_quotes) % 2 = 0",
-        "multi_line": r"bool_or(open_quotes = 1 OR contains(rtrim('\r', value), '\r'))",
+        "problem": """
+            CASE WHEN NOT bool_and(is_valid_utf8(value)) THEN 'invalid UTF-8'
+                 WHEN bool_or(contains(value, char(0))) THEN 'NUL characters, which the parser would silently drop'
+                 WHEN NOT min(IF(is_header, place, NULL)) <=> min(IF(in_first_block, place, NULL)) THEN 'a wrong header'
+                 WHEN sum(open_quotes) % 2 = 1 THEN 'an unterminated quote' END""",
+        "line_end": r"""
+            CASE WHEN bool_or(open_quotes = 1 OR contains(rtrim('\r', value), '\r'))
+                 THEN IF(min_by(endswith(value, '\r'), IF(is_header, place, NULL)), '\r\n', '\n') END""",
     }
-    files = described.groupBy("source_path").agg(*named(summary)).collect()
-    problems = [f"{file.source_path} {problem}" for file in files if (problem := _problem(file, columns))]
-    if not files or len(files) < len(lines.inputFiles()):
-        problems.append("there is no file, or a file without even a header")
-    if problems:
-        raise SourceError(f"refused {source}: " + "; ".join(problems[:_PROBLEMS_SHOWN]))
+    # A file of no bytes has no lines, and shows only in the listing.
+    listed = len(lines.inputFiles())
+    files = checkpoint(described.groupBy("source_path").agg(*named(summary)))
+    if not listed or files.count() < listed:
+        raise SourceError(f"refused {source}: there is no file, or one without even a header")
     return files
 
 
-def _problem(file: Row, columns: Sequence[str]) -> str | None:
-    if not file.is_utf8:
-        return "is not valid UTF-8"
-    if file.has_nul:
-        return "holds NUL characters, which the CSV parser would silently drop"
-    header = next(csv.reader(file.header.removeprefix(BYTE_ORDER_MARK).splitlines()), [])
-    if header != list(columns):
-        return f"has the header {header}, not {list(columns)}"
-    return None if file.quotes_close else "has an unterminated quote"
+def _header_pattern(columns: Sequence[str]) -> str:
+    names = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in columns)
+    return rf"^{BYTE_ORDER_MARK}?{names}\r?\z"
+
+
+def _require_sound(files: DataFrame, source: str) -> list[str | None]:
+    """Raise if any file has a problem; else return the line ends that occur."""
+    kinds = files.groupBy("problem", "line_end").agg(F.min("source_path").alias("example")).collect()
+    if problems := [f"{kind.example} has {kind.problem}" for kind in kinds if kind.problem]:
+        raise SourceError(f"refused {source}: " + "; ".join(problems))
+    return [kind.line_end for kind in kinds]
+
+
+def _paths_with(files: DataFrame, line_end: str | None) -> list[str]:
+    return [file.source_path for file in files.where(F.col("line_end").eqNullSafe(line_end)).collect()]
 
 
 def _parse(
-    spark: SparkSession, source: str, columns: Sequence[str], line_end: str | None, paths: list[str], is_subset: bool
+    spark: SparkSession, source: str, columns: Sequence[str], line_end: str | None, only: list[str] | None
 ) -> DataFrame:
     """Files whose records span lines are streamed by one task each; all others are split into blocks."""
     schema = StructType([StructField(name, StringType()) for name in columns])
     reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
     # Naming the line end keeps the parser from normalizing the line breaks inside quoted fields.
     records = reader.csv(source, schema, multiLine=line_end is not None, lineSep=line_end)
-    if is_subset:
-        records = records.where(F.col("_metadata.file_path").isin(paths))
+    if only is not None:
+        records = records.where(F.col("_metadata.file_path").isin(only))
     return records.selectExpr(
         "_metadata.file_path AS source_path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_name",

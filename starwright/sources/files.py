@@ -1,9 +1,12 @@
 """Small files and listings on whatever file system Spark itself can reach (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from starwright.errors import OutputExistsError
+
 
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
@@ -19,8 +22,14 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        """Whether an entry exists; without a name, whether the folder itself does."""
         return self._fs.exists(self._at(name))
 
+    def refuse_existing(self, names: Iterable[str]) -> None:
+        """Raise if any of these entries exists, so that a job fails before its work and overwrites nothing."""
+        if existing := [name for name in names if self.exists(name)]:
+            raise OutputExistsError(f"{', '.join(existing)} already in {self.path}; choose a new output folder")
+
     def names(self, pattern: str) -> list[str]:
         """The last path segments of the entries that match a glob, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

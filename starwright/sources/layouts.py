@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from starwright.operators.sizing import ROW_GROUP_BYTES, estimated_bytes, shuffle_width
 
+# Even a small table has a file per day, and creating files one after another is slow.
+LEAST_WRITE_TASKS = 32
+
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows sorted by ``columns`` across files, the partition column first.
 
-    Range partitioning gives a quiet day one file and a busy day several with disjoint key ranges. A row's place
-    in the input breaks ties, so even one combination of all the columns can fill many tasks.
+    Range partitioning gives a quiet day one file and a busy day several with disjoint key ranges. Ties are broken by
+    content and then by input partition, so even identical rows can fill many tasks, and a retried task repeats its
+    choices.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * ROW_GROUP_BYTES
-    tasks = cores if is_small else max(cores, shuffle_width(rows.sparkSession))
-    ranges = rows.withColumn("_origin", F.monotonically_increasing_id()).repartitionByRange(tasks, *columns, "_origin")
-    return ranges.drop("_origin").sortWithinPartitions(*columns)
+    by_size = min(estimated_bytes(rows) // ROW_GROUP_BYTES, max(cores, shuffle_width(rows.sparkSession)))
+    tasks = max(by_size, min(cores, LEAST_WRITE_TASKS))
+    tie_breaks = {"_content": F.hash(*rows.columns), "_origin": F.spark_partition_id()}
+    ranges = rows.withColumns(tie_breaks).repartitionByRange(tasks, *columns, *tie_breaks)
+    return ranges.drop(*tie_breaks).sortWithinPartitions(*columns)

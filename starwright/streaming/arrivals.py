@@ -22,7 +22,7 @@ def once_per_batch(store: Store, load: BatchLoader) -> Callable[[DataFrame, int]
     def apply(batch: DataFrame, batch_id: int) -> None:
         stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"last_batch_of_{stream_id}"
-        if batch_id > store.current().properties.get(progress, -1) and not batch.isEmpty():
+        if batch_id > store.current().properties.get(progress, -1):
             load(batch, {progress: batch_id})
 
     return apply

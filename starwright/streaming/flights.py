@@ -16,10 +16,9 @@ def stream_flights(
     The stored facts are the only state, so there is no watermark and no record is ever too late. A batch takes all
     waiting files, because which row of a record comes first must not depend on where a delivery is cut.
     """
-    return load_arrivals(
-        warehouse.store,
-        arrivals,
-        RAW_SCHEMA,
-        lambda batch, progress: warehouse.load(batch, airlines, properties=progress),
-        every=every,
-    )
+
+    def load(batch: DataFrame, progress: dict[str, int]) -> None:
+        if not batch.isEmpty():
+            warehouse.load(batch, airlines, properties=progress)
+
+    return load_arrivals(warehouse.store, arrivals, RAW_SCHEMA, load, every=every)

@@ -28,7 +28,8 @@ def append_trips(store: Store, trips: DataFrame, properties: dict[str, Any]) ->
     contributions = base.selectExpr(DAY, "1L AS trips", *(f"{column} AS {name}" for name, column in _SUMS.items()))
     if DAILY_TOTALS in draft:
         contributions = contributions.unionByName(draft[DAILY_TOTALS])
-    totals = contributions.groupBy(DAY).agg(*named({"trips": "sum(trips)", **{name: money_sum(name) for name in _SUMS}}))
+    sums = {"trips": "sum(trips)", **{name: money_sum(name) for name in _SUMS}}
+    totals = contributions.groupBy(DAY).agg(*named(sums))
     run_together(
         store.spark,
         lambda: draft.append(BY_DAY, by_day_and_zone(base), day_column=DAY),

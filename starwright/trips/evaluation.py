@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import named
 from starwright.functions.numbers import rounded_mean, rounded_quotient
 from starwright.operators import timeseries
+from starwright.operators.joins import labelled
 from starwright.operators.metrics import confusion_metrics, probability_metrics, regression_metrics
 from starwright.sources.scratch import checkpoint
 from starwright.trips.learners import HIGH_FARE
@@ -23,11 +24,9 @@ _FORECASTERS = {"LINEAL": "linear_forecast", "LOGISTICA": "logistic_forecast", "
 
 def score_metrics(scored: DataFrame) -> DataFrame:
     """One row per model: regression errors for the estimates, ROC area and log loss for the probabilities."""
-    linear = scored.agg(*named({"model": "'LINEAL'", "trips": "count(*)"}), *regression_metrics("fare_amount", "estimate"))
-    logistic = probability_metrics(scored, IS_HIGH["actual"], "probability")
-    return linear.unionByName(
-        logistic.selectExpr("'LOGISTICA' AS model", "scored AS trips", "roc_auc", "log_loss"), allowMissingColumns=True
-    )
+    linear = scored.agg(F.count("*").alias("trips"), *regression_metrics("fare_amount", "estimate"))
+    logistic = probability_metrics(scored, IS_HIGH["actual"], "probability").withColumnRenamed("scored", "trips")
+    return labelled(linear, model="LINEAL").unionByName(labelled(logistic, model="LOGISTICA"), allowMissingColumns=True)
 
 
 def decision_metrics(scored: DataFrame) -> DataFrame:

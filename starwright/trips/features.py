@@ -43,9 +43,9 @@ def feature_rows(base: DataFrame) -> DataFrame:
 
 
 def with_trip_ids(trips: DataFrame) -> DataFrame:
-    """Lead with a ``trip_id``. Trips have no key and may repeat exactly, so an id is a place in the input.
+    """Lead with a ``trip_id``. Trips have no key and may repeat exactly, so an id is a place in the output.
 
-    It holds for the table it is written to, and must not be derived a second time for a join.
+    Add it as the last step before a write: then it is unique however tasks are retried, and fixed once stored.
     """
     return trips.selectExpr("lpad(hex(monotonically_increasing_id()), 16, '0') AS trip_id", "*")
 
@@ -53,7 +53,7 @@ def with_trip_ids(trips: DataFrame) -> DataFrame:
 def sample_features(base: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:
     """The feature rows of one trip in ``one_in``, chosen by pickup second, distance and zones."""
     identity = F.concat_ws("|", F.expr("left(string(pickup_datetime), 19)"), "trip_distance", *ZONES)
-    return with_trip_ids(hash_sample(feature_rows(base), identity, one_in).drop("dropoff_datetime"))
+    return hash_sample(feature_rows(base), identity, one_in).drop("dropoff_datetime")
 
 
 def write_sample(
@@ -65,7 +65,7 @@ def write_sample(
         draft.refuse_existing(SAMPLE)
     # Range partitioning reads its input twice, and the sample is far cheaper to read than to draw.
     sample = checkpoint(sample_features(base_trips(read_trips(spark, source)), one_in))
-    draft.replace(SAMPLE, by_day_and_zone(sample), day_column=DAY)
+    draft.replace(SAMPLE, with_trip_ids(by_day_and_zone(sample)), day_column=DAY)
     return draft.publish().read_days(SAMPLE, *COMPLETE_MONTHS)
 
 

@@ -84,13 +84,14 @@ def _one_hot_encoding(training: DataFrame) -> list:
 
 
 def _category_indexer(training: DataFrame) -> StringIndexerModel:
-    """Number the common values of each category alphabetically; all other values share one further index."""
-    counts = breakdowns(training, {name: name for name in CATEGORIES}, {"trips": "count(*)"}).where("member <> ''")
-    common = top_k(counts, [F.desc("trips"), "member"], MAX_CATEGORY_VALUES, by=["dimension"])
+    """Number the recurring values of each category alphabetically; all other values share one further index."""
+    counts = breakdowns(training, {name: name for name in CATEGORIES}, {"trips": "count(*)"})
+    recurring = counts.where("member <> '' AND trips > 1")
+    common = top_k(recurring, [F.desc("trips"), "member"], MAX_CATEGORY_VALUES, by=["dimension"])
     values = common.selectExpr(*(f"IF(dimension = '{name}', member, NULL) AS {name}" for name in CATEGORIES))
     indexer = StringIndexer(
         inputCols=list(CATEGORIES), outputCols=_INDEXES, handleInvalid="keep", stringOrderType="alphabetAsc"
     ).fit(values)
-    if not any(indexer.labelsArray):
+    if not any(indexer.labelsArray) and training.isEmpty():
         raise SourceError("there are no trips to train on")
     return indexer

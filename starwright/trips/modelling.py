@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import named
 from starwright.operators.breakdowns import top_k
-from starwright.operators.joins import stack
+from starwright.operators.joins import labelled, stack
 from starwright.operators.metrics import confusion_matrix, regression_metrics, row_log_loss
 from starwright.plans.concurrency import for_each, run_together
+from starwright.plans.models import Catalog, Model
 from starwright.plans.stages import Stage, run_stages
 from starwright.sources.store import Draft, Store, Version
 from starwright.sources.tables import Source
@@ -107,8 +108,8 @@ def run_modelling(
     """Run the stages features, linear, logistic, predictions and metrics, or only the named one."""
 
     def write_features(draft: Draft) -> None:
-        rows = with_trip_ids(feature_rows(base_trips(read_trips(spark, source))))
-        draft.replace(FEATURES, by_day_and_zone(rows), day_column=DAY)
+        rows = feature_rows(base_trips(read_trips(spark, source)))
+        draft.replace(FEATURES, with_trip_ids(by_day_and_zone(rows)), day_column=DAY)
 
     stages = [
         Stage("features", (FEATURES,), write_features),
@@ -126,7 +127,7 @@ def run_experiments(spark: SparkSession, source: Source, output: str, *, force:
         results = for_each(spark, VARIANTS, lambda label: _test_result(draft, label, features(draft, *TEST_DAYS)))
         draft.replace(EXPERIMENTS, top_k(stack(results.values()), ["mae", "model"], len(VARIANTS)))
 
-    stages = [*(_training(recipe, features) for recipe in VARIANTS.values()), Stage("compare", (EXPERIMENTS,), compare)]
+    stages = [[_training(recipe, features) for recipe in VARIANTS.values()], Stage("compare", (EXPERIMENTS,), compare)]
     return run_stages(Store(spark, output), stages, force=force)[EXPERIMENTS]
 
 
@@ -147,6 +148,15 @@ def run_forecast(spark: SparkSession, source: Source, output: str) -> Version:
     return run_stages(Store(spark, output), stages)
 
 
+def prediction_views(outputs: Version) -> Catalog:
+    """The dashboard's views of the stored predictions: ``daily_predictions`` and ``rolling_rates``."""
+    views = [
+        Model("daily_predictions", (PAIRED,), evaluation.daily_predictions, (DAY,)),
+        Model("rolling_rates", (PAIRED,), evaluation.rolling_rates, (DAY,)),
+    ]
+    return Catalog({PAIRED: outputs[PAIRED]}, views)
+
+
 def _derived_features(spark: SparkSession, source: Source) -> Features:
     rows = feature_rows(base_trips(read_trips(spark, source)))
     return lambda _, first, last: rows.where(picked_up(first, last))
@@ -170,7 +180,7 @@ def _training(recipe: Recipe, features: Features) -> Stage:
     return Stage(recipe.name, (recipe.name, recipe.validation), train)
 
 
-def _scoring_stages(features: Features) -> list[Stage]:
+def _scoring_stages(features: Features) -> list[Stage | list[Stage]]:
     def predict(draft: Draft) -> None:
         """Both models score the same rows in one pass, so pairing needs no join and repeats cannot multiply."""
         spark, trips = draft.store.spark, features(draft, *TEST_DAYS)
@@ -184,12 +194,12 @@ def _scoring_stages(features: Features) -> list[Stage]:
         )
 
     predictions = Stage("predictions", (PAIRED, LINEAR.predictions, LOGISTIC.predictions), predict)
-    return [_training(LINEAR, features), _training(LOGISTIC, features), predictions]
+    return [[_training(LINEAR, features), _training(LOGISTIC, features)], predictions]
 
 
 def _write_metrics(draft: Draft) -> None:
     sizes = stack(
-        draft[recipe.validation].selectExpr(f"'{model}' AS model", f"'{task}' AS task", "train_rows", "validation_rows")
+        labelled(draft[recipe.validation].select("train_rows", "validation_rows"), model=model, task=task)
         for recipe, model, task in [(LINEAR, "LINEAL", "REGRESION"), (LOGISTIC, "LOGISTICA", "CLASIFICACION")]
     )
     scores = evaluation.score_metrics(draft[PAIRED]).drop("trips")
@@ -208,5 +218,6 @@ def _test_result(store: Version, label: str, test_trips: DataFrame) -> DataFrame
     recipe = VARIANTS[label]
     scored = recipe.score(recipe.load(store), test_trips)
     errors = scored.agg(F.count("*").alias("test_rows"), *regression_metrics("fare_amount", "estimate"))
-    setup = {"model": F.lit(label), "l2": F.lit(recipe.l2), "train_rows": store[recipe.validation].select("train_rows").scalar()}
+    train_rows = store[recipe.validation].select("train_rows").scalar()
+    setup = {"model": F.lit(label), "l2": F.lit(recipe.l2), "train_rows": train_rows}
     return errors.select(*named(setup), "test_rows", *(F.round(name, 5).alias(name) for name in ("mae", "rmse", "r2")))

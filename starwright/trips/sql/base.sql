@@ -5,4 +5,5 @@ SELECT pickup_datetime::DATE AS pickup_date, pickup_datetime, dropoff_datetime,
        date_sub('second', pickup_datetime, dropoff_datetime) AS duration_seconds
 FROM taxi_trips
 WHERE year(pickup_datetime) = 2022 AND dropoff_datetime > pickup_datetime
-  AND COLUMNS('trip_distance|fare_amount|total_amount') > 0 AND length(pickup_location_id) * length(dropoff_location_id) > 0
+  AND COLUMNS('trip_distance|fare_amount|total_amount') > 0
+  AND length(pickup_location_id) * length(dropoff_location_id) > 0

@@ -9,7 +9,7 @@ from starwright.errors import DataQualityError
 from starwright.functions.columns import named
 from starwright.functions.numbers import money_sum, rounded_mean
 from starwright.operators.compare import side_by_side
-from starwright.operators.joins import stack
+from starwright.operators.joins import labelled, stack
 from starwright.plans.concurrency import run_together
 from starwright.sources.layouts import clustered
 from starwright.sources.scratch import checkpoint
@@ -76,6 +76,6 @@ def zone_trips(tables: Version, zone: str, first: date, last: date) -> dict[str,
 
 def zone_fares(tables: Version, zone: str, first: date, last: date) -> DataFrame:
     """Trips, mean fare and fare total of one pickup zone within a date range: one row per layout."""
-    measures = named({"trips": "count(*)", "avg_fare": rounded_mean("fare_amount"), "fare_sum": money_sum("fare_amount")})
+    measures = {"trips": "count(*)", "avg_fare": rounded_mean("fare_amount"), "fare_sum": money_sum("fare_amount")}
     layouts = zone_trips(tables, zone, first, last)
-    return stack(trips.agg(F.lit(layout).alias("layout"), *measures) for layout, trips in layouts.items())
+    return stack(labelled(trips.agg(*named(measures)), layout=layout) for layout, trips in layouts.items())

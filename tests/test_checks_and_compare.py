@@ -31,7 +31,13 @@ def test_fingerprint_sees_content_but_not_order(spark):
         return frame(spark, "a string, b string", rows).agg(fingerprint(["a", "b"])).first()[0]
 
     rows = [("x", None), ("ab", "c")]
-    others = [[(None, "x"), ("ab", "c")], [("x", ""), ("ab", "c")], [("x", None), ("a", "bc")], rows + [("p", "q")] * 2, []]
+    others = [
+        [(None, "x"), ("ab", "c")],
+        [("x", ""), ("ab", "c")],
+        [("x", None), ("a", "bc")],
+        rows + [("p", "q")] * 2,
+        [],
+    ]
     assert digest(rows) == digest(rows[::-1])
     assert len({digest(variant) for variant in [rows, *others]}) == 6
 
@@ -40,12 +46,17 @@ def test_an_unknown_outcome_breaks_a_rule_but_not_a_constraint(spark):
     rows = frame(spark, "pos int, x int", [(1, 5), (2, None), (3, -1)])
     rules = {"positive": "x > 0", "small": "x < 9"}
     assert rows_of(violations(rows, rules), "pos", "rule_name") == [(2, "positive"), (2, "small"), (3, "positive")]
-    assert rows_of(violation_counts(rows, rules, "pos", unknown_passes=True)) == [("positive", 3, 1, 3), ("small", 3, 0, None)]
+    assert rows_of(violation_counts(rows, rules, "pos", unknown_passes=True)) == [
+        ("positive", 3, 1, 3),
+        ("small", 3, 0, None),
+    ]
 
 
 def test_every_kind_of_test_finds_its_planted_violations(spark, tmp_path):
     tables = {
-        "child": frame(spark, "id int, p int, name string", [(1, 1, "a"), (1, 2, "wrong"), (None, 9, None), (None, None, None)]),
+        "child": frame(
+            spark, "id int, p int, name string", [(1, 1, "a"), (1, 2, "wrong"), (None, 9, None), (None, None, None)]
+        ),
         "origin": frame(spark, "id int, p int", [(1, 1), (1, 2), (None, 9)]),
         "parent": frame(spark, "p int, label string", [(1, "a"), (2, "b")]),
     }

@@ -31,9 +31,16 @@ def awkward_rows(values, count=300):
     return [*zip(values, values, strict=True), tuple(COLUMNS), *mixed]
 
 
-@pytest.mark.parametrize("values", [ONE_LINE_VALUES, ONE_LINE_VALUES + MULTI_LINE_VALUES], ids=["one_line", "multi_line"])
 @pytest.mark.parametrize(
-    "dialect", [("\n", "utf-8", csv.QUOTE_MINIMAL), ("\r\n", "utf-8-sig", csv.QUOTE_MINIMAL), ("\r\n", "utf-8-sig", csv.QUOTE_ALL)]
+    "values", [ONE_LINE_VALUES, ONE_LINE_VALUES + MULTI_LINE_VALUES], ids=["one_line", "multi_line"]
+)
+@pytest.mark.parametrize(
+    "dialect",
+    [
+        ("\n", "utf-8", csv.QUOTE_MINIMAL),
+        ("\r\n", "utf-8-sig", csv.QUOTE_MINIMAL),
+        ("\r\n", "utf-8-sig", csv.QUOTE_ALL),
+    ],
 )
 def test_every_value_comes_back_exactly_with_its_row_number(spark, tmp_path, values, dialect):
     rows = awkward_rows(values)

@@ -1,7 +1,6 @@
 """The customer cleaning job. The names and the typing errors are made up."""
 
 import csv
-from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -48,7 +47,8 @@ def test_the_job_cleans_a_csv_file_and_writes_its_reports(spark, tmp_path):
         ",X,No especificado,2024-01-05,191.92,Cobán,No especificado",
     ]
     report = dict(line.split(",") for line in lines_of(output / "cleaning_report")[1:])
-    assert (len(report), report["rows_removed"], report["empty_cells_before"], report["empty_cells_after"]) == (13, "3", "11", "1")
+    assert len(report) == 13
+    assert (report["rows_removed"], report["empty_cells_before"], report["empty_cells_after"]) == ("3", "11", "1")
     assert lines_of(output / "crosstab_before")[0] == "categoria,<ESPACIO EN BLANCO>,M,f [con espacios],Total"
     assert lines_of(output / "crosstab_after")[1:] == ["Retail,1,1,1,3", "Total,1,1,1,3"]
     with pytest.raises(OutputExistsError):
@@ -80,4 +80,9 @@ def test_segments_rank_by_spend_with_ties_by_name_and_nulls_last(spark):
     rows = [("b", Decimal(5)), ("a", Decimal(4)), ("a", Decimal(6)), ("c", None), ("d", Decimal(-1))]
     cleaned = frame(spark, "ciudad string, gasto_q decimal(18,2)", rows).selectExpr("*", "'x' categoria", "'x' genero")
     cities = reports.segments(cleaned).where("dimension = 'ciudad'")
-    assert rows_of(cities, "spend_place", "member", "avg_spend") == [(1, "a", 5), (2, "b", 5), (3, "d", -1), (4, "c", None)]
+    assert rows_of(cities, "spend_place", "member", "avg_spend") == [
+        (1, "a", 5),
+        (2, "b", 5),
+        (3, "d", -1),
+        (4, "c", None),
+    ]

@@ -63,8 +63,12 @@ def test_each_broken_row_is_rejected_by_exactly_its_rules(spark, tmp_path):
 
 
 def test_values_are_conformed(spark):
-    untidy = flight("\t007", airline_code=" a1", airline_name="ÑANDÚ AIR", passenger_gender="NoBinario", ticket_price="77,605")
-    row = only_row(transform.facts(flights(spark, untidy | {"sales_channel": " ", "aircraft_type": None}), airlines(spark)))
+    untidy = flight(
+        "\t007", airline_code=" a1", airline_name="ÑANDÚ AIR", passenger_gender="NoBinario", ticket_price="77,605"
+    )
+    row = only_row(
+        transform.facts(flights(spark, untidy | {"sales_channel": " ", "aircraft_type": None}), airlines(spark))
+    )
     assert (row["record_id"], row["airline_name"], row["passenger_gender"]) == (7, "Ñandú Air", "X")
     assert (row["ticket_price"], row["sales_channel"], row["aircraft_type"]) == (Decimal("77.60"), "DESCONOCIDO", "")
 
@@ -82,7 +86,8 @@ def readings(text):
 def try_every_combination(row):
     fits = []
     arrivals = [(None, 0)] if row["status"] == "CANCELLED" else readings(row["arrival_datetime"])
-    for (start, s), (end, e), (booked, b) in product(readings(row["departure_datetime"]), arrivals, readings(row["booking_datetime"])):
+    departures, bookings = readings(row["departure_datetime"]), readings(row["booking_datetime"])
+    for (start, s), (end, e), (booked, b) in product(departures, arrivals, bookings):
         residual = (end - start) / timedelta(minutes=1) - int(row["duration_min"]) if end else 0
         if -10 <= residual <= 25 and 1 <= (start - booked) / timedelta(days=1) <= 121:
             fits.append(((abs(residual), s + e + b, s, b, e), (start, end, booked)))
@@ -116,7 +121,11 @@ def test_acceptance_reports_every_failed_check(spark, tmp_path):
     assert only_row(sound.figures)["accepted"] and sound.checks.where("NOT passed").isEmpty()
     source = write_delivery(tmp_path / "repeats.csv", flight(1), flight("01"))
     refused = check_delivery(spark, source, airlines(spark), {"gender_F": 1}, digest)
-    assert rows_of(refused.checks.where("NOT passed"), "check_name") == [("accepted",), ("gender_F",), ("source_sha256",)]
+    assert rows_of(refused.checks.where("NOT passed"), "check_name") == [
+        ("accepted",),
+        ("gender_F",),
+        ("source_sha256",),
+    ]
 
 
 def test_extraction_reports_file_hashes_and_refuses_a_delivery_without_records(spark, tmp_path):
@@ -143,7 +152,9 @@ def test_constraints_pass_unknown_outcomes_and_keep_violating_rows(spark, tmp_pa
 def test_the_traffic_light_changes_exactly_at_its_thresholds(spark):
     shares = {"a": (4, 5), "b": (7, 10), "c": (2, 3), "d": (1, 32), "e": (0, 1)}
     rows = [(name, "ON_TIME" if n < good else "DELAYED") for name, (good, all_) in shares.items() for n in range(all_)]
-    lights = kpis.MEASURES.evaluate(frame(spark, "airline string, status string", rows), ["kpi_label", "colour"], ["airline"])
+    lights = kpis.MEASURES.evaluate(
+        frame(spark, "airline string, status string", rows), ["kpi_label", "colour"], ["airline"]
+    )
     assert [row[1:] for row in rows_of(lights)] == [
         ("80.00 % - VERDE", "#2E7D32"),
         ("70.00 % - AMARILLO", "#F9A825"),

@@ -18,7 +18,11 @@ from tests.helpers import only_row, plan_of, rows_of
 from tests.samples import CANCELLED, airlines, flight, flights
 
 FIRST = [flight(1, passenger=9, passenger_age=""), flight(2, currency="?"), flight("01", ticket_price="5")]
-SECOND = [flight(1, ticket_price="7"), flight(2, passenger=9), flight(3, passenger=2, origin_airport="AA0", **CANCELLED)]
+SECOND = [
+    flight(1, ticket_price="7"),
+    flight(2, passenger=9),
+    flight(3, passenger=2, origin_airport="AA0", **CANCELLED),
+]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +45,10 @@ def test_every_delivered_row_is_accounted_for(loaded):
     ]
     assert rows_of(warehouse.quarantined(), "run_id", "currency", "broken_rules") == [(1, "?", ["currency"])]
     assert rows_of(warehouse.staging(1), "run_id", "record_id") == [(1, "01"), (1, "1"), (1, "2")]
-    assert rows_of(warehouse.audit.runs(), "run_id", "state", "transformed", "loaded") == [(1, "EXITOSO", 2, 1), (2, "EXITOSO", 3, 2)]
+    assert rows_of(warehouse.audit.runs(), "run_id", "state", "transformed", "loaded") == [
+        (1, "EXITOSO", 2, 1),
+        (2, "EXITOSO", 3, 2),
+    ]
 
 
 def test_stored_facts_and_passengers_are_never_updated(warehouse):
@@ -91,7 +98,9 @@ def test_each_damaged_fact_violates_exactly_its_named_constraint(warehouse):
         "ConsistenciaLlegada": ("arrival_date_key", "NULL"),
     }
     sound = warehouse.star().table("fact_flight").where("record_id = 1")
-    damaged = stack(sound.withColumns({column: F.expr(value), "aim": F.lit(name)}) for name, (column, value) in damage.items())
+    damaged = stack(
+        sound.withColumns({column: F.expr(value), "aim": F.lit(name)}) for name, (column, value) in damage.items()
+    )
     constraints = TABLE_CONSTRAINTS["fact_flight"]
     found = violations(damaged, constraints, unknown_passes=True)
     assert rows_of(found, "aim", "rule_name") == sorted((name, name) for name in constraints)
@@ -100,7 +109,9 @@ def test_each_damaged_fact_violates_exactly_its_named_constraint(warehouse):
 def test_a_dangling_key_and_bad_passengers_are_found(warehouse):
     tables = star_tables(warehouse)
     tables["fact_flight"] = tables["fact_flight"].withColumn("airline_code_key", F.lit(99))
-    tables["dim_passenger"] = tables["dim_passenger"].withColumns({"passenger_gender": F.lit("Z"), "passenger_age": F.lit(150)})
+    tables["dim_passenger"] = tables["dim_passenger"].withColumns(
+        {"passenger_gender": F.lit("Z"), "passenger_age": F.lit(150)}
+    )
     found = find_violations(tables, [check for check in STAR_CHECKS if check.test_name != "unique"])
     assert rows_of(found.select("subject").distinct()) == [("Edad",), ("Genero",), ("airline_code_key",)]
 
@@ -109,7 +120,10 @@ def test_the_report_writes_24_tables(warehouse, tmp_path):
     tables = write_report(warehouse.star(), str(tmp_path))
     assert len(list(tmp_path.glob("*/*.csv"))) == len(tables) == 24
     assert rows_of(tables["07_airline_volume"]) == [("A1", "Ñandú Air", 3, 100)]
-    assert rows_of(tables["21_age_bands"]) == [("00. DESCONOCIDA", 2, Decimal("66.67")), ("03. 26-35", 1, Decimal("33.33"))]
+    assert rows_of(tables["21_age_bands"]) == [
+        ("00. DESCONOCIDA", 2, Decimal("66.67")),
+        ("03. 26-35", 1, Decimal("33.33")),
+    ]
     assert tables["09_airline_delays"].isEmpty()
     (statuses,) = tmp_path.glob("03_status_shares/*.csv")
     assert statuses.read_text().splitlines() == ["status,records,pct", "ON_TIME,2,66.67", "CANCELLED,1,33.33"]
@@ -129,7 +143,8 @@ def test_failed_runs_publish_nothing_and_a_restart_finishes(spark, tmp_path, mon
         patch.setattr(warehouse, "write_facts", lambda *_: 1 / 0)
         warehouse.load(records, airlines(spark))
     assert [warehouse.star().table(name).count() for name in SCHEMAS] == [0] * 4
-    assert (warehouse.staging(4).count(), warehouse.quarantined(3).count(), warehouse.quarantined().count()) == (3, 1, 0)
+    assert warehouse.staging(4).count() == 3
+    assert (warehouse.quarantined(3).count(), warehouse.quarantined().count()) == (1, 0)
     phases = [phase for _, phase in rows_of(warehouse.audit.errors(), "run_id", "phase")]
     assert phases == ["EXTRACCION", "EXTRACCION", "TRANSFORMACION", "CARGA"]
 

@@ -52,7 +52,11 @@ def test_uuid_spellings_become_canonical(spark):
 
 def test_integers_are_strict(spark):
     unreadable = ["1.0", "1e2", " 1", "1\n", "1_000", "٣", "-", "", None, "2147483648"]
-    check(spark, parse_integer, {"007": 7, "+5": 5, "-2147483648": -(2**31), "0" * 40 + "1": 1} | dict.fromkeys(unreadable))
+    check(
+        spark,
+        parse_integer,
+        {"007": 7, "+5": 5, "-2147483648": -(2**31), "0" * 40 + "1": 1} | dict.fromkeys(unreadable),
+    )
 
 
 @pytest.mark.parametrize("scale", [0, 2])
@@ -60,7 +64,8 @@ def test_integers_are_strict(spark):
 def test_decimals_are_rounded_once_from_all_their_digits(spark, scale, rounding):
     draw = random.Random(1)
     texts = [".5", "5.", "-.125", "1.005" + "0" * 40 + "1", "1.005" + "0" * 40, "2.5", "3.5"]
-    texts += [f"{draw.choice('+-')}{draw.randrange(99)}.{''.join(draw.choices('0155', k=draw.randrange(6)))}" for _ in range(300)]
+    fractions = ["".join(draw.choices("0155", k=draw.randrange(6))) for _ in range(300)]
+    texts += [f"{draw.choice('+-')}{draw.randrange(99)}.{fraction}" for fraction in fractions]
     expected = {text: Decimal(text).quantize(Decimal(10) ** -scale, rounding) for text in texts}
     unreadable = dict.fromkeys([".", "1.2.3", "1e3", "NaN", "1,5", "9" * 50, ""])
     parse = partial(parse_decimal, precision=12, scale=scale, half_even=rounding == ROUND_HALF_EVEN)
@@ -80,10 +85,19 @@ def test_quotients_are_not_rounded_twice(spark):
 
 def test_mean_ignores_nulls_and_key_count_does_not(spark):
     rows = frame(spark, "x decimal(12,2), y int", [(Decimal("0.01"), None), (Decimal("0.02"), None), (None, None)])
-    result = rows.select(rounded_mean("x"), rounded_mean("y"), *(F.expr(count_keys(key)) for key in (["y"], ["x", "y"])))
+    result = rows.select(
+        rounded_mean("x"), rounded_mean("y"), *(F.expr(count_keys(key)) for key in (["y"], ["x", "y"]))
+    )
     assert rows_of(result) == [(Decimal("0.02"), None, 1, 3)]
 
 
+def test_bands_include_their_bounds_and_leave_the_rest_to_the_default(spark):
+    def label(text):
+        return band(f"int({text})", {"week": (0, 7), "month": (8, 30)}, "other")
+
+    check(spark, label, {"0": "week", "7": "week", "8": "month", "31": "other", "-1": "other", None: "other"})
+
+
 def test_dates_must_be_real_and_match_a_layout(spark):
     lenient = partial(parse_date, layouts=(YEAR_MONTH_DAY, DAY_MONTH_YEAR))
     unreadable = dict.fromkeys(["31/02/2024", "2023-02-29", "24-01-05", "0000-01-01", "2024-01-05 10:00", "2024", ""])
@@ -93,7 +107,9 @@ def test_dates_must_be_real_and_match_a_layout(spark):
 
 
 def test_wall_clock_arithmetic_ignores_daylight_saving(spark):
-    times = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 4, 0, 0, 900))])
+    times = frame(
+        spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 4, 0, 0, 900))]
+    )
     result = times.select(elapsed("a", "b", "MINUTE").alias("minutes"), date_key("a").alias("key"))
     assert only_row(result) == {"minutes": 180, "key": 20240310}
 
@@ -109,5 +125,13 @@ def test_ambiguous_timestamps_give_every_reading(spark):
         "3-10-2024 02:30 AM": [(0, datetime(2024, 3, 10, 2, 30))],
         "3-10-2024 1:12 Pm": [(0, datetime(2024, 3, 10, 13, 12))],
     }
-    unreadable = ["31/02/2024 10:30", "1/1/2024 24:00", "1-1-2024 0:10 AM", "1-1-2024 10:10", "1/1/2024 1:1:1", "", None]
+    unreadable = [
+        "31/02/2024 10:30",
+        "1/1/2024 24:00",
+        "1-1-2024 0:10 AM",
+        "1-1-2024 10:10",
+        "1/1/2024 1:1:1",
+        "",
+        None,
+    ]
     check(spark, timestamp_readings, expected | {text: [] for text in [*unreadable, "2024-01-01 10:00"]})

@@ -35,6 +35,16 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, skewed, settings)
     assert "Broadcast" not in plan_of(lookup(skewed, large, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_filter_a_large_table_before_it_is_shuffled(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    few = frame(spark, "key bigint", [(1,), (1,), (-5,), (None,)])
+    large = spark.range(100_000).selectExpr("id AS key", "-id AS value")
+    joined = lookup(few, large, ["key"], how)
+    assert "LeftSemi" in plan_of(joined)
+    assert rows_of(joined) == rows_of(few.join(large, "key", how))
+
+
 def test_a_lookup_cannot_keep_unmatched_table_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, skewed, ["key"], "full")
@@ -56,7 +66,11 @@ def test_orphans_and_fanout(spark):
 
 
 def test_the_first_row_stays_whole_and_null_is_a_key(spark):
-    rows = frame(spark, "pos int, key int, value string", [(4, 1, "b"), (2, 1, None), (9, None, "y"), (3, None, "x"), (5, 1, "b")])
+    rows = frame(
+        spark,
+        "pos int, key int, value string",
+        [(4, 1, "b"), (2, 1, None), (9, None, "y"), (3, None, "x"), (5, 1, "b")],
+    )
     assert rows_of(keep_first(rows, ["key"], "pos")) == [(2, 1, None), (3, None, "x")]
     assert rows_of(later_copies(rows, ["key"], "pos"), "pos", "kept_pos") == [(4, 2), (5, 2), (9, 3)]
     assert rows_of(conflicting_copies(rows, ["key"], ["value"], "pos")) == [(None, 2, 2, 3, 9), (1, 3, 2, 2, 5)]

@@ -46,20 +46,27 @@ def test_one_class_has_no_roc_area_and_certainty_a_finite_loss(spark):
 def test_regression_metrics(spark):
     rows = frame(spark, "y int, e double", [(1, 2.0), (3, 3.0), (8, 5.0)])
     result = only_row(rows.agg(*metrics.regression_metrics("y", "e")))
-    assert result == pytest.approx({"mae": 4 / 3, "mse": 10 / 3, "rmse": math.sqrt(10 / 3), "r2": 1 - 10 / 3 / pvariance([1, 3, 8])})
+    assert result == pytest.approx(
+        {"mae": 4 / 3, "mse": 10 / 3, "rmse": math.sqrt(10 / 3), "r2": 1 - 10 / 3 / pvariance([1, 3, 8])}
+    )
     assert only_row(rows.agg(*metrics.regression_metrics("0.1", "e")))["r2"] is None
 
 
 def test_confusion_metrics_divide_safely(spark):
     rows = frame(spark, "y boolean, p boolean", [(True, True), (True, False), (True, False), (False, True)])
     result = metrics.confusion_metrics(rows, "y", {"model": "p", "never": "false"})
-    assert rows_of(result) == [("model", 4, 1, 0, 1, 2, 0.25, 0.5, 1 / 3, 0.4), ("never", 4, 0, 1, 0, 3, 0.25, None, 0, 0)]
+    assert rows_of(result) == [
+        ("model", 4, 1, 0, 1, 2, 0.25, 0.5, 1 / 3, 0.4),
+        ("never", 4, 0, 1, 0, 3, 0.25, None, 0, 0),
+    ]
     assert rows_of(metrics.confusion_matrix(result))[:2] == [("model", 0, 0, 1), ("model", 1, 2, 1)]
 
 
 def test_hash_sample_can_be_repeated_outside_spark(spark):
     kept = hash_sample(spark.range(500), F.expr("'ñ' || id"), 7)
-    assert rows_of(kept) == [(n,) for n in range(500) if int(hashlib.md5(f"ñ{n}".encode()).hexdigest()[:8], 16) % 7 == 0]
+    assert rows_of(kept) == [
+        (n,) for n in range(500) if int(hashlib.md5(f"ñ{n}".encode()).hexdigest()[:8], 16) % 7 == 0
+    ]
 
 
 def test_gaps_lie_between_the_days_of_one_group(spark):
@@ -70,7 +77,9 @@ def test_gaps_lie_between_the_days_of_one_group(spark):
 def test_a_moving_rate_weighs_days_and_a_moving_mean_does_not(spark):
     daily = frame(spark, "d date, part int, whole int", [(day(1), 1, 1), (day(20), 0, 9)])
     week = timeseries.latest_rows("d")
-    smoothed = daily.select("d", timeseries.moving_mean("part", week, 5, 4), timeseries.moving_rate("part", "whole", week))
+    smoothed = daily.select(
+        "d", timeseries.moving_mean("part", week, 5, 4), timeseries.moving_rate("part", "whole", week)
+    )
     assert rows_of(smoothed)[1] == (day(20), Decimal("0.5"), Decimal("0.1"))
 
 

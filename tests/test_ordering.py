@@ -28,7 +28,11 @@ def test_rows_are_numbered_across_ranges(spark):
 
 
 def test_numbers_restart_in_each_group(spark):
-    rows = frame(spark, "g string, x int", [(group, x) for group, size in [("a", 200), (None, 50), ("b", 1)] for x in range(size)])
+    rows = frame(
+        spark,
+        "g string, x int",
+        [(group, x) for group, size in [("a", 200), (None, 50), ("b", 1)] for x in range(size)],
+    )
     numbered = number_rows(rows, [F.desc("x")], "n", by=["g"])
     assert rows_of(numbered.selectExpr("g", "n + x").distinct()) == [(None, 50), ("a", 200), ("b", 1)]
 
@@ -36,23 +40,37 @@ def test_numbers_restart_in_each_group(spark):
 def test_running_total(spark):
     weights = random.Random(3).choices(range(5), k=300)
     totals = running_total(frame(spark, "x int, w int", enumerate(weights)), ["x"], "w")
-    assert rows_of(totals, "x", "running_total", "group_total") == [(x, s, sum(weights)) for x, s in enumerate(accumulate(weights))]
+    assert rows_of(totals, "x", "running_total", "group_total") == [
+        (x, s, sum(weights)) for x, s in enumerate(accumulate(weights))
+    ]
 
 
 def test_medians_are_exact_beyond_double_precision(spark):
     draw, groups = random.Random(4), defaultdict(list)
     for _ in range(601):
-        groups[draw.choice(["hot"] * 4 + [None, "a", "b"])].append(Decimal(10**11) + Decimal(draw.randrange(90)) / 10**6)
-    rows = frame(spark, "g string, x decimal(18,6)", [("empty", None), *((g, x) for g, xs in groups.items() for x in xs)])
+        groups[draw.choice(["hot"] * 4 + [None, "a", "b"])].append(
+            Decimal(10**11) + Decimal(draw.randrange(90)) / 10**6
+        )
+    rows = frame(
+        spark, "g string, x decimal(18,6)", [("empty", None), *((g, x) for g, xs in groups.items() for x in xs)]
+    )
     assert dict(exact_median(rows, "x", ["g"]).collect()) == {g: statistics.median(xs) for g, xs in groups.items()}
 
 
 def test_filling_by_mode_and_median(spark):
-    rows = frame(spark, "g string, x int", [("a", 9), ("a", 9), ("a", 2), ("a", 2), ("a", None), ("b", None), (None, 1), (None, None)])
+    rows = frame(
+        spark,
+        "g string, x int",
+        [("a", 9), ("a", 9), ("a", 2), ("a", 2), ("a", None), ("b", None), (None, 1), (None, None)],
+    )
     gaps = rows.withColumn("was_null", F.isnull("x"))
     assert rows_of(fill_with_mode(gaps, "x").where("was_null"), "x") == [(2,)] * 3
     assert rows_of(fill_with_median(gaps, "x").where("was_null"), "x") == [(2,)] * 3
-    assert rows_of(fill_with_median(gaps, "x", ["g"]).where("was_null"), "g", "x") == [(None, 1), ("a", 5.5), ("b", None)]
+    assert rows_of(fill_with_median(gaps, "x", ["g"]).where("was_null"), "g", "x") == [
+        (None, 1),
+        ("a", 5.5),
+        ("b", None),
+    ]
 
 
 def test_nothing_to_fill_from(spark):

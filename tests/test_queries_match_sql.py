@@ -1,5 +1,9 @@
 """Each query against the plain SQL statement of its result, on whole tables."""
 
+import json
+from collections import defaultdict
+from decimal import Decimal
+
 import pytest
 
 from starwright.customers import queries as customers
@@ -103,3 +107,45 @@ def test_monthly_means_are_exact_and_the_median_is_close(spark, data_dir):
 
 def test_two_raw_loads_give_identical_fingerprints(spark, data_dir):
     assert rows_of(retail.table_fingerprints(spark, str(data_dir)), "identical") == [(True,)] * 8
+
+
+def test_the_raw_load_recounts_every_table(spark, data_dir):
+    report = retail.raw_load(spark, str(data_dir))
+    assert_matches_sql(report.drop("load_id"), data_dir, load_sql("starwright.retail", "raw_counts"))
+    assert report.select("load_id").distinct().count() == 1
+
+
+def test_cardinality_estimates_are_within_five_percent(spark, data_dir):
+    columns, profile = run_sql(data_dir, load_sql("starwright.flights", "column_profile"))
+    exact = [dict(zip(columns, row, strict=True)) for row in sorted(profile)]
+    assert rows_of(flights.cardinality_approx(spark, str(data_dir))) == [
+        (row["column_name"], row["total_rows"] - row["blanks"], pytest.approx(row["distinct_values"], rel=0.05))
+        for row in exact
+    ]
+
+
+def test_the_report_from_the_stored_star_matches_the_sql(spark, data_dir):
+    report = defaultdict(list)
+    for section, _, line in rows_of(flights.analytics_report(spark, str(data_dir))):
+        report[section].append(tuple(json.loads(line, parse_float=Decimal).values()))
+    assert len(report) == 24
+    for section in ("06_top_routes", "16_monthly_trend", "17_booking_lead", "18_baggage", "24_quality_control"):
+        _, expected = run_sql(data_dir, load_sql("starwright.flights", section.partition("_")[2]))
+        assert report[section] == sorted(expected)
+    _, mix = run_sql(data_dir, load_sql("starwright.flights", "passenger_mix"))
+    assert report["21_age_bands"] == sorted(row[1:] for row in mix if row[0] == "age")
+
+
+def test_a_star_loaded_from_dirty_records_passes_its_constraints(spark, data_dir):
+    assert rows_of(flights.star_checks(spark, str(data_dir)).select("passed").distinct()) == [(True,)]
+
+
+def test_the_full_suite_fails_only_for_faults_of_the_sources(spark, data_dir):
+    failed = retail.full_test_suite(spark, str(data_dir)).where("NOT passed")
+    assert rows_of(failed.select("test_name").distinct()) == [("format",), ("not_null",), ("relationships",)]
+    _, source_tests = run_sql(data_dir, load_sql("starwright.retail", "key_tests"))
+    malformed = [(failures,) for _, test_name, _, failures, _ in source_tests if test_name == "format"]
+    assert rows_of(failed.where("test_name = 'format'"), "failures") == malformed
+    _, orphans = run_sql(data_dir, load_sql("starwright.retail", "orphan_keys"))
+    found = failed.where("source = 'int_inventario_snapshot' AND test_name = 'relationships'").collect()
+    assert sum(test.failures for test in found) == sum(row[-1] for row in orphans if row[0] == "inventario_bodega") > 0

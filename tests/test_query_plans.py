@@ -43,7 +43,9 @@ def test_the_flight_transform_stays_small_enough_to_be_compiled(spark, data_dir,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_METHOD_LIMIT
 
 
-@pytest.mark.parametrize("query", [flights.shares, flights.top_airports, flights.kpi_drilldown, flights.kpi_irregular_flights])
+@pytest.mark.parametrize(
+    "query", [flights.shares, flights.top_airports, flights.kpi_drilldown, flights.kpi_irregular_flights]
+)
 def test_several_breakdowns_and_filter_contexts_share_one_scan(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("flight_records.parquet") == 1
 

@@ -39,7 +39,11 @@ def test_breakdowns_keep_a_null_member_in_its_dimension(facts):
 def test_top_k_overall_and_per_group(facts):
     counts = facts.groupBy("year", "person").count()
     assert rows_of(top_k(counts, [F.desc("count"), "person"], 2), "place", "person") == [(1, "a"), (2, "b")]
-    assert rows_of(top_k(counts, [F.desc("person")], 1, by=["year"]), "year", "person") == [(1, "b"), (2, "a"), (3, "c")]
+    assert rows_of(top_k(counts, [F.desc("person")], 1, by=["year"]), "year", "person") == [
+        (1, "b"),
+        (2, "a"),
+        (3, "c"),
+    ]
 
 
 def test_crosstab_fills_empty_cells_and_tells_a_real_total_apart(spark):
@@ -54,7 +58,9 @@ def test_crosstab_fills_empty_cells_and_tells_a_real_total_apart(spark):
 
 
 def test_crosstab_of_nothing_is_its_grand_total(spark):
-    assert rows_of(crosstab(frame(spark, "r string, c string", []), "r", "c").cells()) == [(True, True, "Total", "Total", 0)]
+    assert rows_of(crosstab(frame(spark, "r string, c string", []), "r", "c").cells()) == [
+        (True, True, "Total", "Total", 0)
+    ]
 
 
 def test_crosstab_refuses_more_columns_than_a_pivot_may_have(facts, settings):

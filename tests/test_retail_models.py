@@ -101,7 +101,12 @@ def test_the_calendar_knows_iso_years_and_leap_days(spark):
 def test_the_calendar_tests_find_a_gap_and_a_wrong_attribute(views):
     damaged = views["dim_fecha"].where("fecha <> '2021-01-04'").withColumn("anio_iso", F.col("anio"))
     found = find_violations({"days": views[models.SALE_DAYS], "calendar": damaged}, calendar_checks("calendar", "days"))
-    assert rows_of(found.groupBy("test_name").count()) == [("attributes", 3), ("covers", 1), ("gapless", 1), ("same_range", 2)]
+    assert rows_of(found.groupBy("test_name").count()) == [
+        ("attributes", 3),
+        ("covers", 1),
+        ("gapless", 1),
+        ("same_range", 2),
+    ]
 
 
 def test_reconciliation_names_all_mismatches_at_once(sources, views):

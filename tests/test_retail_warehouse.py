@@ -91,7 +91,10 @@ def test_reloading_changes_the_load_id_but_not_the_fingerprints(spark, layer, ca
     first = layer.tables()
     layer.refresh(extraction(spark, sucursal=[(3, "Sur", "C", "D")]))
     assert layer.tables().properties["load_id"] != first.properties["load_id"]
-    assert rows_of(raw.compare_loads(first, layer.tables()), "source", "identical") == [("metas_ventas", True), ("sucursal", False)]
+    assert rows_of(raw.compare_loads(first, layer.tables()), "source", "identical") == [
+        ("metas_ventas", True),
+        ("sucursal", False),
+    ]
 
 
 def test_a_refused_refresh_leaves_the_published_version(spark, layer, monkeypatch):

@@ -70,10 +70,11 @@ def test_a_day_partitioned_table_is_read_only_by_range(spark, store):
         version.read_days("t", None, None)
 
 
-def test_clustering_splits_a_group_of_identical_rows(spark):
-    copies = spark.range(0, 8_000, numPartitions=1).selectExpr("IF(id < 4000, -1, id) AS key")
-    sizes = clustered(copies, ["key"]).groupBy(F.spark_partition_id()).count()
-    assert max(size for _, size in sizes.collect()) < 2 * 8_000 / spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize(("inputs", "detail"), [(1, "id"), (64, "0")], ids=["one_input", "identical_rows"])
+def test_clustering_splits_a_hot_key(spark, inputs, detail):
+    rows = spark.range(0, 8_000, numPartitions=inputs).selectExpr("IF(id < 4000, -1, id) AS key", f"{detail} AS detail")
+    sizes = [size for _, size in clustered(rows, ["key"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * 8_000 / len(sizes)
 
 
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
@@ -116,7 +117,12 @@ def test_models_are_stored_after_their_inputs_and_views_are_not_stored(spark, st
     def doubled(name, source, stored):
         return Model(name, (source,), lambda rows: rows.selectExpr("2 * id AS id"), ("id",), stored)
 
-    models = [doubled("m1", "raw", True), doubled("m2", "m1", False), doubled("m3", "m2", True), doubled("m4", "absent", True)]
+    models = [
+        doubled("m1", "raw", True),
+        doubled("m2", "m1", False),
+        doubled("m3", "m2", True),
+        doubled("m4", "absent", True),
+    ]
     catalog, draft = Catalog({"raw": spark.range(1, 2)}, models), store.draft()
     catalog.store(draft)
     catalog.register_views()
@@ -140,7 +146,10 @@ def test_the_audit_log_records_a_run_before_its_work_and_after_its_failure(spark
     with pytest.raises(ValueError), log.run("second") as run:
         run.phase = Phase.LOAD
         raise ValueError("x" * 5000)
-    assert rows_of(log.runs(), "run_id", "state", "phase", "loaded") == [(1, "EXITOSO", None, 3), (2, "ERROR", "CARGA", 0)]
+    assert rows_of(log.runs(), "run_id", "state", "phase", "loaded") == [
+        (1, "EXITOSO", None, 3),
+        (2, "ERROR", "CARGA", 0),
+    ]
     error = only_row(log.errors())
     assert (error["error_type"], len(error["detail"]), log.last_success()) == ("ValueError", MAX_ERROR_DETAIL, 1)
     assert log.runs().where("finished_at >= started_at").count() == 2

@@ -35,7 +35,8 @@ def test_a_replayed_flight_batch_is_loaded_and_quarantined_once(spark, tmp_path,
 
     flights(spark, flight(1), flight(2, currency="?")).write.parquet(f"{arrivals}/first")
     crash(monkeypatch, start, after_publishing=True)
-    flights(spark, flight(1, ticket_price="1"), flight(2, ticket_price="2"), first_pos=3).write.parquet(f"{arrivals}/second")
+    resent = flights(spark, flight(1, ticket_price="1"), flight(2, ticket_price="2"), first_pos=3)
+    resent.write.parquet(f"{arrivals}/second")
     start().awaitTermination()
     start().awaitTermination()
     assert rows_of(warehouse.star().facts("record_id", "ticket_price")) == [(1, 100), (2, 2)]

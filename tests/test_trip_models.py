@@ -69,6 +69,13 @@ def test_forecasts_and_experiments_leave_existing_models_intact(spark, source, o
     assert before.items() <= Store(spark, output).current().entries.items()
 
 
+def test_the_dashboard_views_have_a_row_per_test_day(spark, output):
+    views = modelling.prediction_views(Store(spark, output).current())
+    daily = rows_of(views["daily_predictions"], "avg_fare", "avg_estimate")
+    assert len(daily) == views["rolling_rates"].count() == 9
+    assert all(abs(fare - estimate) < 0.1 for fare, estimate in daily)
+
+
 def test_a_stage_cannot_run_before_its_inputs_exist(spark, source, tmp_path):
     with pytest.raises(MissingOutputError, match="features"):
         modelling.run_modelling(spark, source, str(tmp_path), stage="linear")
@@ -79,14 +86,17 @@ def test_test_month_fares_never_influence_the_trees(spark, tmp_path):
         scored = modelling.run_model(spark, trips(spark, rows), str(tmp_path / name), modelling.BOOSTED_TREES)
         return [estimate for _, estimate in rows_of(scored, "pickup_datetime", "estimate")]
 
-    repriced = [row | {"fare_amount": Decimal(99)} if row["pickup_datetime"].month == 11 else row for row in metered_trips()]
+    repriced = [
+        row | {"fare_amount": Decimal(99)} if row["pickup_datetime"].month == 11 else row for row in metered_trips()
+    ]
     assert estimates(repriced, "repriced") == pytest.approx(estimates(metered_trips(), "original"))
 
 
 @pytest.mark.parametrize("vendor", [None, ""])
 def test_models_cope_with_one_class_and_a_category_without_values(spark, vendor):
     split = split_of(spark, [trip(datetime(2022, month, 1), miles=month, vendor_id=vendor) for month in (1, 2, 3, 9)])
-    assert rows_of(learners.with_probabilities(learners.fit_logistic(split, 0.1), split), "predicted_class") == [(0,)] * 4
+    classifier = learners.fit_logistic(split, 0.1)
+    assert rows_of(learners.with_probabilities(classifier, split), "predicted_class") == [(0,)] * 4
     for model in (learners.fit_linear(split, 0.1), learners.fit_boosted_trees(split)):
         assert rows_of(learners.with_estimates(model, split), "estimate") == [(pytest.approx(10),)] * 4
 
@@ -100,7 +110,8 @@ def test_training_without_trips_is_refused(spark):
 def test_held_out_error_is_near_that_of_a_line_on_distance(spark, data_root, query):
     data_dir = str(data_root / "sf0.01")
     training = features.calendar_split(features.feature_rows(queries.base(spark, data_dir))).where("NOT is_validation")
-    slope, intercept = training.selectExpr(*(f"regr_{part}(fare_amount, trip_distance)" for part in ("slope", "intercept"))).first()
+    points = ("fare_amount", "trip_distance")
+    slope, intercept = training.agg(F.regr_slope(*points), F.regr_intercept(*points)).first()
     line_error = F.abs(F.col("trip_distance") * slope + intercept - F.col("fare_amount"))
     model, line = query(spark, data_dir).agg(F.avg("abs_error"), F.avg(line_error)).first()
     assert model < 1.5 * line
@@ -109,6 +120,7 @@ def test_held_out_error_is_near_that_of_a_line_on_distance(spark, data_root, que
 def test_held_out_ranking_is_near_that_by_distance(spark, data_root):
     scored = queries.high_fare_logistic(spark, str(data_root / "sf0.01"))
     model, distance = (
-        only_row(probability_metrics(scored, "actual_class = 1", score))["roc_auc"] for score in ("probability", "trip_distance")
+        only_row(probability_metrics(scored, "actual_class = 1", score))["roc_auc"]
+        for score in ("probability", "trip_distance")
     )
     assert model > distance - 0.03

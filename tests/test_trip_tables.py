@@ -16,7 +16,12 @@ NOON = datetime(2022, 6, 1, 12)
 
 def test_only_plausible_trips_are_kept_and_times_are_taken_as_stored(spark):
     in_clock_change = datetime(2022, 3, 13, 2, 30)
-    kept = trip(in_clock_change, passenger_count=None, pickup_location_id=" ", dropoff_datetime=datetime(2022, 3, 13, 3, 30, 0, 999))
+    kept = trip(
+        in_clock_change,
+        passenger_count=None,
+        pickup_location_id=" ",
+        dropoff_datetime=datetime(2022, 3, 13, 3, 30, 0, 999),
+    )
     dropped = [
         trip(datetime(2021, 12, 31, 23, 59)),
         trip(datetime(2023, 1, 1)),
@@ -27,7 +32,8 @@ def test_only_plausible_trips_are_kept_and_times_are_taken_as_stored(spark):
         trip(NOON, dropoff_location_id=""),
     ]
     base = base_trips(trips(spark, [kept, kept, *dropped]))
-    assert rows_of(base, "pickup_hour", "pickup_weekday", "passenger_count", "duration_seconds") == [(2, 1, 0, 3600)] * 2
+    derived = rows_of(base, "pickup_hour", "pickup_weekday", "passenger_count", "duration_seconds")
+    assert derived == [(2, 1, 0, 3600)] * 2
 
 
 def test_both_layouts_agree_and_are_replaced_only_when_forced(spark, tmp_path):
