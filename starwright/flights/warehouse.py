@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.errors import DataQualityError, SourceError
@@ -12,6 +13,7 @@ from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA, conform_fields
 from starwright.flights.star import Star, extend_dimensions, seed_dimensions
 from starwright.flights.times import RESOLUTION_COLUMNS
 from starwright.flights.transform import FACT_COLUMNS, IS_VALID, quarantine, require_no_rejects, transform
+from starwright.functions.columns import named
 from starwright.operators.dedup import keep_first
 from starwright.operators.joins import narrowed_to
 from starwright.operators.sizing import spread
@@ -21,8 +23,13 @@ from starwright.sources.scratch import materialize
 from starwright.sources.store import Draft, Store
 from starwright.sources.tables import Source, read_delivery, require_columns
 
-_IS_NEW = "is_valid AND is_stored IS NULL"
-_OUTCOME_COUNTS = ("count_if(NOT is_valid)", "sum(IF(is_valid AND is_stored, copies, 0))", f"count_if({_IS_NEW})")
+_IS_NEW = f"{IS_VALID} AND is_stored IS NULL"
+_OUTCOMES = {
+    "rejected": f"count_if(NOT {IS_VALID})",
+    "existing": "sum(IF(is_stored, copies, 0))",
+    "inserted": f"count_if({_IS_NEW})",
+    "repeated": f"sum(IF({_IS_NEW}, copies - 1, 0))",
+}
 
 
 @dataclass(frozen=True)
@@ -75,27 +82,21 @@ class FlightWarehouse:
         """
         with self.audit.run(source if isinstance(source, str) else "DataFrame") as run:
             staged = self.extract(run, source)
+
             run.phase = Phase.TRANSFORM
             draft = self.store.draft()
-            sorted_out = materialize(_sort_out(staged, airlines, Star(draft)))
-            (run.rejected, existing, inserted), rejects = run_together(
-                self.spark,
-                sorted_out.selectExpr(*_OUTCOME_COUNTS).first,
-                lambda: quarantine(sorted_out, self._run_folder("quarantine", run.run_id)),
-            )
-            if strict:
-                require_no_rejects(rejects)
-            run.transformed = run.extracted - run.rejected
+            rows = materialize(_sort_out(staged, airlines, Star(draft)))
+            report = self._account_for(run, rows, strict)
+
             run.phase = Phase.LOAD
             seed_dimensions(draft)
-            if inserted:
-                new_facts = sorted_out.where(_IS_NEW).selectExpr(*FACT_COLUMNS)
+            if report.inserted:
+                new_facts = rows.where(_IS_NEW).selectExpr(*FACT_COLUMNS)
                 extend_dimensions(draft, new_facts, run.run_id)
                 self.write_facts(draft, new_facts, run.run_id)
             draft.publish(runs=[*draft.properties.get("runs", []), run.run_id], **(properties or {}))
-            run.loaded = inserted
-        repeated = run.transformed - existing - inserted
-        return LoadReport(run.run_id, run.extracted, run.rejected, existing, inserted, repeated)
+            run.loaded = report.inserted
+        return report
 
     def extract(self, run: Run, source: Source) -> DataFrame:
         """Copy the delivery to staging and recount it. All later steps read that copy."""
@@ -114,6 +115,19 @@ class FlightWarehouse:
         """Add the facts to a draft whose dimensions hold their members already."""
         draft.append("fact_flight", Star(draft).keyed_facts(new_facts, run_id))
 
+    def _account_for(self, run: Run, rows: DataFrame, strict: bool) -> LoadReport:
+        """Quarantine the invalid rows, and count what becomes of every row."""
+        outcomes, rejects = run_together(
+            self.spark,
+            rows.agg(*named(_OUTCOMES)).first,
+            lambda: quarantine(rows, self._run_folder("quarantine", run.run_id)),
+        )
+        run.rejected = outcomes.rejected
+        if strict:
+            require_no_rejects(rejects)
+        run.transformed = run.extracted - run.rejected
+        return LoadReport(run.run_id, run.extracted, **outcomes.asDict())
+
     def _run_folder(self, table: str, run_id: int) -> str:
         return self.store.root.child(f"{table}/run_id={run_id}")
 
@@ -129,9 +143,9 @@ def _sort_out(staged: DataFrame, airlines: DataFrame, star: Star) -> DataFrame:
 
     Both kinds travel together, each invalid row as a group of its own, so that the transform runs only once.
     """
-    grouped = transform(staged, airlines).drop(*RESOLUTION_COLUMNS).selectExpr(
-        "*", f"{IS_VALID} AS is_valid", f"IF({IS_VALID}, record_id, file_pos) AS id"
-    )
-    stored_ids = narrowed_to(star.facts("record_id"), conform_fields(staged).select("record_id"))
-    stored = stored_ids.selectExpr("record_id AS id", "true AS is_stored")
-    return keep_first(grouped, ["id", "is_valid"], "file_pos", {"copies": "count(*)"}).join(stored, "id", "left")
+    transformed = transform(staged, airlines).drop(*RESOLUTION_COLUMNS)
+    grouped = transformed.withColumn("identity", F.expr(f"IF({IS_VALID}, string(record_id), 'row ' || file_pos)"))
+    stored_ids = narrowed_to(star.facts("record_id"), conform_fields(staged), ["record_id"])
+    stored = stored_ids.selectExpr("string(record_id) AS identity", "true AS is_stored")
+    first_rows = keep_first(grouped, ["identity"], "file_pos", {"copies": "count(*)"})
+    return first_rows.join(stored, "identity", "left").drop("identity")

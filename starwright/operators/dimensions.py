@@ -11,7 +11,7 @@ from starwright.operators.ordering import number_rows
 
 def missing_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet. Both sides have one row per key, so the join cannot skew."""
-    return incoming.join(narrowed_to(existing.select(*key), incoming.select(*key)), list(key), "left_anti")
+    return incoming.join(narrowed_to(existing.select(*key), incoming, key), list(key), "left_anti")
 
 
 def new_members(

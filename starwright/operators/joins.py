@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, named
-from starwright.operators.sizing import fits_broadcast, shuffle_width
+from starwright.operators.sizing import fits_broadcast, has_small_inputs, shuffle_width
 
 # A key is salted once it holds this share of the rows. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.01
@@ -37,8 +37,8 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     keyed = rows if keys_from is None else keys_from
-    if fits_broadcast(keyed):
-        return rows.join(narrowed_to(table, keyed.select(*on)), list(on), how)
+    if has_small_inputs(keyed):
+        return rows.join(narrowed_to(table, keyed, on), list(on), how)
     is_hot = _is_hot_key(keyed.select(*on))
     salts = shuffle_width(rows.sparkSession)
     # The input partition serves as the salt: it also separates identical rows, and a retried task repeats it.
@@ -47,11 +47,11 @@ def lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A large table cut down to the rows that a few keys can match. In any other case, the whole table."""
-    if fits_broadcast(table) or not fits_broadcast(keys):
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of a small delivery of ``rows``. In any other case, the whole table."""
+    if fits_broadcast(table) or not has_small_inputs(rows):
         return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    return table.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
 
 
 def _is_hot_key(keys: DataFrame) -> Column:

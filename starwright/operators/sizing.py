@@ -15,8 +15,18 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether all tables that the frame reads are together within that threshold, unread columns included."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    return size <= _broadcast_limit(rows.sparkSession)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_width(spark: SparkSession) -> int:
