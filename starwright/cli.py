@@ -110,13 +110,13 @@ def _check_flights(spark: SparkSession, args: Namespace) -> None:
 @_job("flights", "report", "warehouse", "output")
 def _report_flights(spark: SparkSession, args: Namespace) -> None:
     """Write the 24 tables of the analytics report."""
-    write_report(FlightWarehouse(spark, args.warehouse).star(), args.output)
+    write_report(FlightWarehouse(spark, args.warehouse).loaded_star(), args.output)
 
 
 @_job("flights", "kpis", "warehouse", "--by", "--slicers")
 def _flight_kpis(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard measures."""
-    facts = FlightWarehouse(spark, args.warehouse).star().facts()
+    facts = FlightWarehouse(spark, args.warehouse).loaded_star().facts()
     _show(kpis.sliced(facts, args.by, args.slicers, kpis.DASHBOARD_MEASURES))
 
 
@@ -205,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starwright").setLevel(logging.INFO)

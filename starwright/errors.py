@@ -5,6 +5,10 @@ class StarwrightError(Exception):
     """Base class of every refusal raised by this library."""
 
 
+class UsageError(StarwrightError, ValueError):
+    """An argument names something that doesn't exist, or asks for something that isn't offered."""
+
+
 class SourceError(StarwrightError):
     """A source is missing, empty or not shaped as declared."""
 

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.errors import UsageError
 from starwright.flights.analytics import FAULT_COUNTS
 from starwright.flights.conform import GENDERS, RAW_COLUMNS, UNKNOWN_CHANNEL
 from starwright.flights.times import LEAD_DAYS, RESIDUAL_MINUTES
@@ -83,7 +84,7 @@ def check_delivery(
     if expected_sha256 is not None:
         wanted["source_sha256"], actual["source_sha256"] = expected_sha256.lower(), _sole_digest(spark, source)
     if unknown := wanted.keys() - actual.keys():
-        raise ValueError(f"no such figures: {', '.join(sorted(unknown))}")
+        raise UsageError(f"no such figures: {', '.join(sorted(unknown))}")
     checks = [(name, str(value), str(actual[name]), value == actual[name]) for name, value in wanted.items()]
     schema = "check_name string, expected string, actual string, passed boolean"
     return Acceptance(measured.select(*FIGURES), literal_table(spark, checks, schema))
@@ -104,5 +105,5 @@ def _measure(records: DataFrame, airlines: DataFrame) -> DataFrame:
 def _sole_digest(spark: SparkSession, source: Source) -> str:
     digests = file_digests(spark, source).take(2) if isinstance(source, str) else []
     if len(digests) != 1:
-        raise ValueError("an expected SHA-256 needs a source that is the path of exactly one file")
+        raise UsageError("an expected SHA-256 needs a source that is the path of exactly one file")
     return digests[0].source_sha256

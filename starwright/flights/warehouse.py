@@ -1,6 +1,7 @@
 """The audited, incremental, all-or-nothing load of flight deliveries into the star."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.errors import DataQualityError, SourceError
+from starwright.errors import DataQualityError, MissingOutputError, SourceError
 from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA, conform_fields
 from starwright.flights.star import Star, extend_dimensions, seed_dimensions
 from starwright.flights.times import RESOLUTION_COLUMNS
@@ -19,7 +20,7 @@ from starwright.operators.joins import narrowed_to
 from starwright.operators.sizing import spread
 from starwright.plans.audit import AuditLog, Phase, Run
 from starwright.plans.concurrency import run_together
-from starwright.sources.scratch import materialize
+from starwright.sources.scratch import temporary_table
 from starwright.sources.store import Draft, Store
 from starwright.sources.tables import Source, read_delivery, require_columns
 
@@ -63,6 +64,13 @@ class FlightWarehouse:
         """The star as readers see it now."""
         return Star(self.store.current())
 
+    def loaded_star(self) -> Star:
+        """The same, but refusing a folder that was never loaded, so that a mistyped path gives no empty report."""
+        star = self.star()
+        if not star.version:
+            raise MissingOutputError(f"no load has been published in {self.store.root.path}")
+        return star
+
     def staging(self, run_id: int) -> DataFrame:
         """The rows that a run extracted, as they were delivered."""
         return self._read_runs("staging", RAW_SCHEMA, [run_id])
@@ -80,12 +88,12 @@ class FlightWarehouse:
         Invalid rows are quarantined, and end the run if it is ``strict``. Any failure is audited and raised; simply
         load again. ``properties`` are published in the same step as the data.
         """
-        with self.audit.run(source if isinstance(source, str) else "DataFrame") as run:
+        with self.audit.run(source if isinstance(source, str) else "DataFrame") as run, ExitStack() as scratch:
             staged = self.extract(run, source)
 
             run.phase = Phase.TRANSFORM
             draft = self.store.draft()
-            rows = materialize(_sort_out(staged, airlines, Star(draft)))
+            rows = scratch.enter_context(temporary_table(_sort_out(staged, airlines, Star(draft))))
             report = self._account_for(run, rows, strict)
 
             run.phase = Phase.LOAD

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.errors import UsageError
 from starwright.functions.columns import ColumnLike, named
 from starwright.operators.sizing import fits_broadcast, has_small_inputs, shuffle_width
 
@@ -33,18 +34,16 @@ def lookup(
     many tasks, each with a copy of the matching table row. ``keys_from`` offers a cheaper frame with the same keys.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+        raise UsageError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     keyed = rows if keys_from is None else keys_from
     if has_small_inputs(keyed):
         return rows.join(narrowed_to(table, keyed, on), list(on), how)
-    is_hot = _is_hot_key(keyed.select(*on))
-    salts = shuffle_width(rows.sparkSession)
-    # The input partition serves as the salt: it also separates identical rows, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # A key hashes differently in each type, so sides of different types would disagree on which keys are hot.
+    if rows.select(*on).dtypes != table.select(*on).dtypes:
+        return rows.join(table, list(on), how)
+    return _salted_join(rows, table, on, how, _is_hot_key(keyed.select(*on)))
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -54,6 +53,14 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     return table.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
 
 
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column) -> DataFrame:
+    """The input partition serves as the salt: it also separates identical rows, and a retried task repeats it."""
+    salts = shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def _is_hot_key(keys: DataFrame) -> Column:
     """True for every key above the hot share, and for at most ``1 / HOT_KEY_SHARE`` keys in all."""
     key_hash = F.xxhash64(*keys.columns)

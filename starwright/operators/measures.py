@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.errors import UsageError
+
 Slicers = Mapping[str, Collection]
 
 
@@ -105,7 +107,7 @@ class MeasureSet:
     def _needed(self, names: Sequence[str]) -> dict[str, Measure]:
         """The named measures and all they are computed from, in declared order."""
         if unknown := [name for name in names if name not in self.measures]:
-            raise ValueError(f"unknown measures: {', '.join(unknown)}")
+            raise UsageError(f"unknown measures: {', '.join(unknown)}")
         wanted = set(names)
         for name, measure in reversed(self.measures.items()):
             if name in wanted and isinstance(measure, Formula):

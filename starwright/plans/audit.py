@@ -23,12 +23,16 @@ _END = (
 
 
 class State(StrEnum):
+    """How far a run got, as the log spells it."""
+
     STARTED = "INICIADO"
     SUCCEEDED = "EXITOSO"
     FAILED = "ERROR"
 
 
 class Phase(StrEnum):
+    """What a run was doing when it failed, as the log spells it."""
+
     EXTRACT = "EXTRACCION"
     TRANSFORM = "TRANSFORMACION"
     LOAD = "CARGA"

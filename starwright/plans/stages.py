@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from starwright.errors import UsageError
 from starwright.plans.concurrency import for_each
 from starwright.sources.store import Draft, Store, Version
 
@@ -31,7 +32,7 @@ def run_stages(
     groups = [[step] if isinstance(step, Stage) else step for step in steps]
     names = [stage.name for group in groups for stage in group]
     if only is not None and only not in names:
-        raise ValueError(f"no stage {only!r}; choose from {', '.join(names)}")
+        raise UsageError(f"no stage {only!r}; choose from {', '.join(names)}")
     publishing = threading.Lock()
 
     def run(stage: Stage) -> None:

@@ -49,7 +49,7 @@ def elt_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table of a full refresh of the raw layer, as recounted."""
-    return raw.load_report(spark, _new_warehouse(spark).raw.refresh(_extraction(spark, data_dir)))
+    return _new_warehouse(spark).raw.refresh(_extraction(spark, data_dir))
 
 
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

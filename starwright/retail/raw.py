@@ -3,29 +3,31 @@
 import logging
 import uuid
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError, SourceError
-from starwright.functions.columns import count_keys
+from starwright.functions.columns import count_keys, named
 from starwright.operators.compare import fingerprint
 from starwright.operators.dedup import later_copies
-from starwright.operators.joins import lookup, stack
+from starwright.operators.joins import labelled, lookup, stack
 from starwright.operators.ordering import number_rows
 from starwright.plans.concurrency import for_each
 from starwright.retail.tables import SOURCES, SourceTable
 from starwright.sources.csv_files import FIRST_RECORD_ROW, read_csv
 from starwright.sources.digests import file_digests
-from starwright.sources.literals import literal_table
 from starwright.sources.scratch import materialize
 from starwright.sources.store import Draft, Store, Version
 from starwright.sources.tables import Source, is_csv, read_delivery, read_parquet, require_columns, require_structure
 
 logger = logging.getLogger(__name__)
 
+# Published with every refresh: one row per table, as recounted after writing.
+LOAD_REPORT = "load_report"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -36,19 +38,6 @@ class Extraction:
     extracted_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
 
-@dataclass(frozen=True)
-class TableLoad:
-    """One table of a refresh, as recounted after writing. ``repeated_keys`` is rows minus distinct natural keys."""
-
-    source: str
-    raw_table: str
-    source_rows: int
-    loaded_rows: int
-    repeated_keys: int
-    last_row_number: int | None
-    load_id: str
-
-
 def extract(spark: SparkSession, sources: Mapping[str, Source]) -> Extraction:
     """Open every source by its declared columns, refusing any that lacks one or has it with another type."""
     if unknown := sources.keys() - SOURCES.keys():
@@ -100,8 +89,8 @@ class RawLayer:
 
     def refresh(
         self, extraction: Extraction, *, expected_rows: Mapping[str, int] | None = None, strict: bool = False
-    ) -> list[TableLoad]:
-        """Replace the raw tables of the extracted sources, all of them or none.
+    ) -> DataFrame:
+        """Replace the raw tables of the extracted sources, all of them or none, and return the ``LOAD_REPORT``.
 
         A count that differs from ``expected_rows`` only logs a warning. If ``strict``, a repeated natural key
         refuses the load.
@@ -112,17 +101,17 @@ class RawLayer:
         def prepare(name: str) -> DataFrame:
             return _fitted_to_target(_stamped(extraction, SOURCES[name], loaded_at), SOURCES[name], draft)
 
-        def load(name: str) -> TableLoad:
+        def load(name: str) -> DataFrame:
             self.write_table(draft, SOURCES[name], prepared[name])
             return _recount(extraction, SOURCES[name], draft)
 
         prepared = for_each(self.spark, extraction.tables, prepare)
-        loads = list(for_each(self.spark, prepared, load).values())
-        _judge(loads, expected_rows or {}, strict)
-        draft.publish(load_id=extraction.load_id)
-        return loads
+        draft.replace(LOAD_REPORT, stack(for_each(self.spark, prepared, load).values()))
+        _judge(draft[LOAD_REPORT], expected_rows or {}, strict)
+        return draft.publish(load_id=extraction.load_id)[LOAD_REPORT]
 
     def write_table(self, draft: Draft, table: SourceTable, rows: DataFrame) -> None:
+        """Write one stamped source to the unpublished version."""
         draft.replace(table.raw_name, rows)
 
 
@@ -135,16 +124,21 @@ def _fitted_to_target(rows: DataFrame, table: SourceTable, draft: Draft) -> Data
     return rows.withColumns({extra.name: F.lit(None).cast(extra.dataType) for extra in target[len(rows.columns) :]})
 
 
-def _recount(extraction: Extraction, table: SourceTable, draft: Draft) -> TableLoad:
-    repeated = f"count(*) - {count_keys(table.key)}"
-    stored = draft[table.raw_name].selectExpr("count(*)", repeated, "max(_etl_row_number)" if table.is_file else "NULL")
-    source_rows = extraction.tables[table.name].count()
-    return TableLoad(table.name, table.raw_name, source_rows, *stored.first(), extraction.load_id)
+def _recount(extraction: Extraction, table: SourceTable, draft: Draft) -> DataFrame:
+    """One row: the source's count beside what is measured on the written table."""
+    measures = {
+        "source_rows": extraction.tables[table.name].selectExpr("count(*)").scalar(),
+        "loaded_rows": "count(*)",
+        "repeated_keys": f"count(*) - {count_keys(table.key)}",
+        "last_row_number": "max(_etl_row_number)" if table.is_file else "bigint(NULL)",
+        "load_id": F.lit(extraction.load_id),
+    }
+    return labelled(draft[table.raw_name].agg(*named(measures)), source=table.name, raw_table=table.raw_name)
 
 
-def _judge(loads: list[TableLoad], expected_rows: Mapping[str, int], strict: bool) -> None:
+def _judge(report: DataFrame, expected_rows: Mapping[str, int], strict: bool) -> None:
     problems = []
-    for load in loads:
+    for load in report.collect():
         expected = expected_rows.get(load.source, load.source_rows)
         if load.source_rows != expected:
             logger.warning("%s has %d rows, not the expected %d", load.source, load.source_rows, expected)
@@ -156,13 +150,6 @@ def _judge(loads: list[TableLoad], expected_rows: Mapping[str, int], strict: boo
         raise DataQualityError("the raw load is refused: " + "; ".join(problems))
 
 
-def load_report(spark: SparkSession, loads: list[TableLoad]) -> DataFrame:
-    """The outcome of a refresh as a table."""
-    schema = """source string, raw_table string, source_rows bigint, loaded_rows bigint, repeated_keys bigint,
-                last_row_number bigint, load_id string"""
-    return literal_table(spark, map(astuple, loads), schema)
-
-
 def ingest_csv(layer: RawLayer, name: str, source: str, *, strict: bool = False) -> DataFrame:
     """Replace one raw table from CSV files, and return its records with their file, row number and file hash.
 

@@ -35,19 +35,23 @@ class SourceTable:
 
     @property
     def delivered_schema(self) -> StructType:
+        """The columns as they arrive: typed from the database, all text from a file."""
         types = dict.fromkeys(self.types, "string") if self.is_file else self.types
         return StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in types.items()))
 
     @property
     def raw_name(self) -> str:
+        """The table that holds the source unchanged."""
         return f"{'csv' if self.is_file else 'oltp'}_{self.name}"
 
     @property
     def staged_name(self) -> str:
+        """The model that holds its typed rows."""
         return f"stg_{self.raw_name}"
 
     @property
     def refused_name(self) -> str:
+        """The model that holds the rows of a file that staging refused."""
         return f"refused_{self.raw_name}"
 
 

@@ -1,28 +1,30 @@
 """The retail warehouse end to end: precheck, raw load, models, data tests and reconciliation."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import MissingOutputError, SourceError
+from starwright.functions.columns import named
 from starwright.operators.checks import Tables, require_passed
+from starwright.operators.joins import stack
 from starwright.plans.audit import AuditLog, Phase
 from starwright.plans.concurrency import for_each
 from starwright.plans.data_tests import SuiteResult, run_suite
 from starwright.plans.models import Catalog
 from starwright.retail.models import MODELS, ROW_LEVEL_MODELS, STAGING
-from starwright.retail.raw import Extraction, RawLayer, TableLoad, extract
+from starwright.retail.raw import LOAD_REPORT, Extraction, RawLayer, extract
 from starwright.retail.staging import readable_rows, require_no_refusals
 from starwright.retail.suites import key_checks, model_checks, reconciliation_checks
 from starwright.retail.tables import REQUIRED, SOURCES
 from starwright.sources.files import Folder
-from starwright.sources.literals import literal_table
 from starwright.sources.scratch import materialize, shared_folder
 from starwright.sources.store import Draft, Store
 from starwright.sources.tables import Source
 
+RUN_SUMMARY = "run_summary"
+
 
 def find_sources(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each declared source that a folder holds as ``<name>.parquet`` or ``<name>.csv``."""
@@ -96,7 +98,7 @@ class RetailWarehouse:
     def run(
         self, sources: Mapping[str, Source], *, expected_rows: Mapping[str, int] | None = None, strict: bool = False
     ) -> DataFrame:
-        """Rebuild the warehouse from its sources, and return each source's row counts by layer.
+        """Rebuild the warehouse from its sources, and return the ``RUN_SUMMARY``: each source's rows by layer.
 
         Refused rows and failed key tests are reported, and stop the run only if it is ``strict``. The models are
         published, and the run audited as a success, only after they reconcile. After any failure, just run again.
@@ -104,21 +106,22 @@ class RetailWarehouse:
         extraction = self.precheck(sources)
         with self.audit.run(extraction.load_id) as run:
             loads = self.raw.refresh(extraction, expected_rows=expected_rows, strict=strict)
-            run.extracted = sum(load.source_rows for load in loads)
+            (run.extracted,) = loads.agg(F.sum("source_rows")).first()
+
             run.phase = Phase.TRANSFORM
             draft, catalog = self._draft_models()
             keys = check_keys(self.suite_store("keys"), self.raw.tables())
             if strict:
                 require_no_refusals(catalog)
                 require_passed(keys.results, "key tests")
+
             run.phase = Phase.LOAD
             self.reconcile(extraction, catalog)
-            counts = for_each(self.spark, loads, lambda load: _count_layers(load, catalog)).values()
-            draft.publish()
-            run.rejected = sum(count.rejected_rows for count in counts)
-            run.transformed = run.loaded = sum(count.staged_rows for count in counts)
-        failed = keys.results.groupBy("source").agg(F.expr("count_if(NOT passed) AS failed_tests"))
-        return literal_table(self.spark, counts, _LAYER_COUNTS).join(failed, "source")
+            draft.replace(RUN_SUMMARY, _summarize_run(catalog, keys.results))
+            run.rejected, run.transformed = draft[RUN_SUMMARY].agg(F.sum("rejected_rows"), F.sum("staged_rows")).first()
+            published = draft.publish()
+            run.loaded = run.transformed
+        return published[RUN_SUMMARY]
 
     def precheck(self, sources: Mapping[str, Source]) -> Extraction:
         """Make sure that the session has a shared folder and that every required source is there as declared."""
@@ -138,34 +141,29 @@ class RetailWarehouse:
         if not raw:
             raise MissingOutputError(f"no raw layer has been published in {self.root}")
         draft = self._models.draft()
+        draft.unlist(RUN_SUMMARY)
         draft.properties["raw_version"] = raw.number
         catalog = Catalog(raw, MODELS)
         catalog.store(draft)
         return draft, catalog
 
 
-class _LayerCounts(NamedTuple):
-    source: str
-    source_rows: int
-    raw_rows: int
-    rejected_rows: int
-    staged_rows: int
-    model: str | None
-    model_rows: int | None
-
+def _summarize_run(catalog: Catalog, key_tests: DataFrame) -> DataFrame:
+    """One row per source: its rows in every layer, and how many of its key tests failed."""
 
-_LAYER_COUNTS = """source string, source_rows bigint, raw_rows bigint, rejected_rows bigint, staged_rows bigint,
-                   model string, model_rows bigint"""
+    def rows_of(relation: str) -> Column:
+        return catalog[relation].selectExpr("count(*)").scalar()
 
+    def layer_counts(source: str) -> DataFrame:
+        table, model = SOURCES[source], ROW_LEVEL_MODELS.get(source)
+        counts = {
+            "raw_rows": "loaded_rows",
+            "rejected_rows": rows_of(table.refused_name) if table.is_file else "0L",
+            "staged_rows": rows_of(table.staged_name),
+            "model": F.lit(model).cast("string"),
+            "model_rows": rows_of(model) if model else "bigint(NULL)",
+        }
+        return catalog[LOAD_REPORT].where(F.col("source") == source).select("source", "source_rows", *named(counts))
 
-def _count_layers(load: TableLoad, catalog: Catalog) -> _LayerCounts:
-    table, model = SOURCES[load.source], ROW_LEVEL_MODELS.get(load.source)
-    return _LayerCounts(
-        source=load.source,
-        source_rows=load.source_rows,
-        raw_rows=load.loaded_rows,
-        rejected_rows=catalog[table.refused_name].count() if table.is_file else 0,
-        staged_rows=catalog[table.staged_name].count(),
-        model=model,
-        model_rows=catalog[model].count() if model else None,
-    )
+    failed = key_tests.groupBy("source").agg(F.expr("count_if(NOT passed) AS failed_tests"))
+    return stack(map(layer_counts, _sources_in(catalog))).join(failed, "source")

@@ -30,7 +30,7 @@ def read_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFr
     stray or unterminated quote, or a record with the wrong number of fields.
     """
     files = _inspect(spark, source, columns)
-    line_ends = _require_sound(files, source)
+    line_ends = _require_sound(files, source, columns)
     parsed = stack(
         _parse(spark, source, columns, line_end, _paths_with(files, line_end) if len(line_ends) > 1 else None)
         for line_end in line_ends
@@ -85,11 +85,11 @@ def _header_pattern(columns: Sequence[str]) -> str:
     return rf"^{BYTE_ORDER_MARK}?{names}\r?\z"
 
 
-def _require_sound(files: DataFrame, source: str) -> list[str | None]:
+def _require_sound(files: DataFrame, source: str, columns: Sequence[str]) -> list[str | None]:
     """Raise if any file has a problem; else return the line ends that occur."""
     kinds = files.groupBy("problem", "line_end").agg(F.min("source_path").alias("example")).collect()
     if problems := [f"{kind.example} has {kind.problem}" for kind in kinds if kind.problem]:
-        raise SourceError(f"refused {source}: " + "; ".join(problems))
+        raise SourceError(f"{source} is not UTF-8 CSV headed {','.join(columns)}: " + "; ".join(problems))
     return [kind.line_end for kind in kinds]
 
 

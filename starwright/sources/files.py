@@ -1,7 +1,8 @@
 """Small files and listings on whatever file system Spark itself can reach (local, HDFS, object stores)."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,7 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
+        """The whole content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -64,11 +66,24 @@ class Folder:
 
     def new_scratch(self, purpose: str) -> str:
         """Make a uniquely named subfolder that goes away with the application, and return its path."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        name = self._make_unique(purpose)
         self._fs.deleteOnExit(self._at(name))
         return self.child(name)
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """The path of a new, uniquely named subfolder that is removed again when the block ends."""
+        name = self._make_unique(purpose)
+        try:
+            yield self.child(name)
+        finally:
+            self._fs.delete(self._at(name), True)
+
+    def _make_unique(self, purpose: str) -> str:
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        return name
+
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 

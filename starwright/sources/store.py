@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starwright.errors import ConcurrentWriteError, MissingOutputError, OutputExistsError, SourceError
+from starwright.errors import ConcurrentWriteError, MissingOutputError, OutputExistsError, SourceError, UsageError
 from starwright.sources.files import Folder
 
 
@@ -87,7 +87,7 @@ class Version(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         entry = self._entry(name)
         if entry.day_column:
-            raise ValueError(f"{name} is partitioned by {entry.day_column}; read it with a date range")
+            raise UsageError(f"{name} is partitioned by {entry.day_column}; read it with a date range")
         return self.store.open(name, entry)
 
     def __contains__(self, name: object) -> bool:
@@ -106,9 +106,9 @@ class Version(Mapping[str, DataFrame]):
         """
         entry = self._entry(name)
         if not entry.day_column:
-            raise ValueError(f"{name} is not partitioned by day")
+            raise UsageError(f"{name} is not partitioned by day")
         if first is None or last is None:
-            raise ValueError(f"reading {name} needs a first and a last {entry.day_column}")
+            raise UsageError(f"reading {name} needs a first and a last {entry.day_column}")
         days = tuple(
             f"{folder}/{day}"
             for folder in entry.folders

@@ -18,6 +18,7 @@ _CSV_LINEAGE = ("source_path", "source_name", "source_row")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder; a missing one is a ``SourceError``."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -53,32 +54,33 @@ class Recipe:
     """How a named model is made and applied. ``loss`` is SQL for the error on one scored trip."""
 
     name: str
-    fit: Callable[..., PipelineModel]
-    l2: float | None = None
+    fit: Callable[[DataFrame], PipelineModel]
     split: Callable[[DataFrame], DataFrame] = calendar_split
     score: Callable[[PipelineModel, DataFrame], DataFrame] = learners.with_estimates
     loss: str = "abs_error"
 
     @property
     def validation(self) -> str:
+        """The table with the model's training and validation sizes and its validation loss."""
         return f"{self.name}_validation"
 
     @property
     def predictions(self) -> str:
+        """The table with the model's scored test trips."""
         return f"{self.name}_predictions"
 
     def load(self, store: Version) -> PipelineModel:
+        """The saved model, feature encoding included."""
         return PipelineModel.load(store.path(self.name))
 
 
-LINEAR = Recipe("linear", learners.fit_linear, l2=0.1)
-STRONGER_L2 = Recipe("linear_stronger_l2", learners.fit_linear, l2=1.0)
-SEQUENTIAL = Recipe("linear_sequential", learners.fit_linear, l2=0.1, split=sequential_split)
+LINEAR = Recipe("linear", partial(learners.fit_linear, l2=0.1))
+STRONGER_L2 = Recipe("linear_stronger_l2", partial(learners.fit_linear, l2=1.0))
+SEQUENTIAL = Recipe("linear_sequential", partial(learners.fit_linear, l2=0.1), split=sequential_split)
 BOOSTED_TREES = Recipe("boosted_trees", learners.fit_boosted_trees, split=sequential_split)
 LOGISTIC = Recipe(
     "logistic",
-    learners.fit_logistic,
-    l2=0.1,
+    partial(learners.fit_logistic, l2=0.1),
     score=learners.with_probabilities,
     loss=row_log_loss("actual_class = 1", "probability"),
 )
@@ -165,7 +167,7 @@ def _derived_features(spark: SparkSession, source: Source) -> Features:
 def _training(recipe: Recipe, features: Features) -> Stage:
     def train(draft: Draft) -> None:
         split = recipe.split(features(draft, *LEARNING_DAYS))
-        model = recipe.fit(split) if recipe.l2 is None else recipe.fit(split, recipe.l2)
+        model = recipe.fit(split)
         report = recipe.score(model, split.where("is_validation")).agg(
             F.count("*").alias("validation_rows"), F.expr(f"avg({recipe.loss}) AS validation_loss")
         )
@@ -216,8 +218,9 @@ def _write_metrics(draft: Draft) -> None:
 
 def _test_result(store: Version, label: str, test_trips: DataFrame) -> DataFrame:
     recipe = VARIANTS[label]
-    scored = recipe.score(recipe.load(store), test_trips)
+    model = recipe.load(store)
+    scored = recipe.score(model, test_trips)
     errors = scored.agg(F.count("*").alias("test_rows"), *regression_metrics("fare_amount", "estimate"))
     train_rows = store[recipe.validation].select("train_rows").scalar()
-    setup = {"model": F.lit(label), "l2": F.lit(recipe.l2), "train_rows": train_rows}
+    setup = {"model": F.lit(label), "l2": F.lit(model.stages[-1].getRegParam()), "train_rows": train_rows}
     return errors.select(*named(setup), "test_rows", *(F.round(name, 5).alias(name) for name in ("mae", "rmse", "r2")))

@@ -23,6 +23,11 @@ def test_existing_outputs_are_replaced_only_with_force(spark, tmp_path):
     assert [main(command), main(command), main([*command, "--force"])] == [0, 1, 0]
 
 
+def test_a_warehouse_that_was_never_loaded_gives_no_report(spark, tmp_path, capsys):
+    assert main(["flights", "report", str(tmp_path / "mistyped"), str(tmp_path / "out")]) == 1
+    assert "no load has been published" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("domain", ["customers", "flights", "retail", "trips"])
 def test_every_domain_lists_its_jobs(domain, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -79,9 +79,9 @@ def test_files_of_different_dialects_form_one_delivery(spark, tmp_path):
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
-        (b"note,id\n1,x\n", "header"),
-        (b"ID,note\n1,x\n", "header"),
-        (b"id,note,more\n1,x,y\n", "header"),
+        (b"note,id\n1,x\n", "wrong header"),
+        (b"ID,note\n1,x\n", "wrong header"),
+        (b"id,note,more\n1,x,y\n", "wrong header"),
         (b"", "header"),
         (b"id,note\n1\n", "2 fields"),
         (b"id,note\n1,x,y\n", "2 fields"),

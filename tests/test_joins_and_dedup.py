@@ -22,6 +22,11 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert rows_of(lookup(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
 
 
+def test_keys_of_different_integer_types_still_match(spark, skewed, as_if_large):
+    table = spark.range(5_000).selectExpr("int(id) AS key")
+    assert lookup(skewed, table, ["key"], "inner").count() == skewed.join(table, "key").count()
+
+
 def test_salting_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     table = spark.range(5_000).selectExpr("id AS key", "-id AS value")
     assert largest_partition(skewed.join(table, "key", "left")) > 8_000

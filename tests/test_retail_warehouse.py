@@ -99,7 +99,7 @@ def test_reloading_changes_the_load_id_but_not_the_fingerprints(spark, layer, ca
 
 def test_a_refused_refresh_leaves_the_published_version(spark, layer, monkeypatch):
     repeated = extraction(spark, metas_ventas=[("2021-01", "1", None, None)])
-    assert [(load.repeated_keys, load.last_row_number) for load in layer.refresh(repeated)] == [(0, None), (1, 4)]
+    assert rows_of(layer.refresh(repeated), "repeated_keys", "last_row_number") == [(0, None), (1, 4)]
     with pytest.raises(DataQualityError, match="metas_ventas repeats"):
         layer.refresh(repeated, strict=True)
     monkeypatch.setattr(layer, "write_table", lambda draft, table, rows: draft.replace(table.raw_name, rows.limit(1)))

@@ -9,8 +9,9 @@ from starwright.plans.audit import MAX_ERROR_DETAIL, AuditLog, Phase
 from starwright.plans.concurrency import run_together
 from starwright.plans.models import Catalog, Model
 from starwright.plans.stages import Stage, run_stages
+from starwright.sources.files import Folder
 from starwright.sources.layouts import clustered
-from starwright.sources.scratch import materialize, shared_folder
+from starwright.sources.scratch import materialize, shared_folder, temporary_table
 from starwright.sources.store import Store
 from tests.helpers import frame, only_row, rows_of
 
@@ -83,6 +84,14 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_temporary_table_removes_itself_and_nothing_else(spark):
+    kept, shared = materialize(spark.range(2)), Folder(spark, shared_folder(spark))
+    before = shared.names("table-*")
+    with temporary_table(spark.range(3)) as rows:
+        assert rows.count() == 3
+    assert shared.names("table-*") == before and kept.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(StarwrightError, match="spark.checkpoint.dir"):
@@ -113,6 +122,17 @@ def test_stages_resume_after_a_failure_and_rerun_only_when_forced(spark, store):
         run_stages(store, stages, only="c")
 
 
+def test_a_stage_adds_its_missing_outputs_and_keeps_the_others(spark, store):
+    publish(store, a=spark.range(1))
+
+    def build(draft):
+        for name in "ab":
+            draft.replace(name, spark.range(5))
+
+    side_by_side = [Stage("both", ("a", "b"), build), Stage("c", ("c",), lambda draft: draft.replace("c", draft["a"]))]
+    assert {name: rows.count() for name, rows in run_stages(store, [side_by_side]).items()} == {"a": 1, "b": 5, "c": 1}
+
+
 def test_models_are_stored_after_their_inputs_and_views_are_not_stored(spark, store):
     def doubled(name, source, stored):
         return Model(name, (source,), lambda rows: rows.selectExpr("2 * id AS id"), ("id",), stored)
