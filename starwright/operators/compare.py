@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, as_column
+from starwright.operators.joins import stack
+from starwright.sources.literals import literal_table
 
 
 def multiset_diff(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -56,6 +58,14 @@ def totals_diff(expected: DataFrame, actual: DataFrame, measures: Mapping[str, C
     return differences.selectExpr("measure", "expected.amount AS expected", "actual.amount AS actual")
 
 
+def row_counts(tables: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
+    """Each table's name as ``label`` and its rows as ``count``, empty tables included, from a single stage."""
+    spark = next(iter(tables.values())).sparkSession
+    zeros = literal_table(spark, [(name, 0) for name in tables], f"{label} string, {count} int")
+    ones = (rows.select(F.lit(name).alias(label), F.lit(1).alias(count)) for name, rows in tables.items())
+    return stack([zeros, *ones]).groupBy(label).agg(F.sum(count).alias(count))
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     combined = summaries[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError, SourceError
 from starwright.functions.columns import count_keys, named
-from starwright.operators.compare import fingerprint
+from starwright.operators.compare import fingerprint, row_counts
 from starwright.operators.dedup import later_copies
 from starwright.operators.joins import labelled, lookup, stack
 from starwright.operators.ordering import number_rows
@@ -103,10 +103,11 @@ class RawLayer:
 
         def load(name: str) -> DataFrame:
             self.write_table(draft, SOURCES[name], prepared[name])
-            return _recount(extraction, SOURCES[name], draft)
+            return _recount(SOURCES[name], draft)
 
         prepared = for_each(self.spark, extraction.tables, prepare)
-        draft.replace(LOAD_REPORT, stack(for_each(self.spark, prepared, load).values()))
+        recounts = stack(for_each(self.spark, prepared, load).values())
+        draft.replace(LOAD_REPORT, _load_report(extraction, recounts))
         _judge(draft[LOAD_REPORT], expected_rows or {}, strict)
         return draft.publish(load_id=extraction.load_id)[LOAD_REPORT]
 
@@ -124,18 +125,22 @@ def _fitted_to_target(rows: DataFrame, table: SourceTable, draft: Draft) -> Data
     return rows.withColumns({extra.name: F.lit(None).cast(extra.dataType) for extra in target[len(rows.columns) :]})
 
 
-def _recount(extraction: Extraction, table: SourceTable, draft: Draft) -> DataFrame:
-    """One row: the source's count beside what is measured on the written table."""
+def _recount(table: SourceTable, draft: Draft) -> DataFrame:
     measures = {
-        "source_rows": extraction.tables[table.name].selectExpr("count(*)").scalar(),
         "loaded_rows": "count(*)",
         "repeated_keys": f"count(*) - {count_keys(table.key)}",
         "last_row_number": "max(_etl_row_number)" if table.is_file else "bigint(NULL)",
-        "load_id": F.lit(extraction.load_id),
     }
     return labelled(draft[table.raw_name].agg(*named(measures)), source=table.name, raw_table=table.raw_name)
 
 
+def _load_report(extraction: Extraction, recounts: DataFrame) -> DataFrame:
+    """Each source's own count beside what was measured on its written table."""
+    both = recounts.join(row_counts(extraction.tables, "source", "source_rows"), "source")
+    report = both.select("source", "raw_table", "source_rows", "loaded_rows", "repeated_keys", "last_row_number")
+    return report.withColumn("load_id", F.lit(extraction.load_id))
+
+
 def _judge(report: DataFrame, expected_rows: Mapping[str, int], strict: bool) -> None:
     problems = []
     for load in report.collect():

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import MissingOutputError, SourceError
-from starwright.functions.columns import named
+from starwright.functions.text import map_codes
 from starwright.operators.checks import Tables, require_passed
-from starwright.operators.joins import stack
+from starwright.operators.compare import row_counts
 from starwright.plans.audit import AuditLog, Phase
 from starwright.plans.concurrency import for_each
 from starwright.plans.data_tests import SuiteResult, run_suite
@@ -150,20 +150,16 @@ class RetailWarehouse:
 
 def _summarize_run(catalog: Catalog, key_tests: DataFrame) -> DataFrame:
     """One row per source: its rows in every layer, and how many of its key tests failed."""
-
-    def rows_of(relation: str) -> Column:
-        return catalog[relation].selectExpr("count(*)").scalar()
-
-    def layer_counts(source: str) -> DataFrame:
-        table, model = SOURCES[source], ROW_LEVEL_MODELS.get(source)
-        counts = {
-            "raw_rows": "loaded_rows",
-            "rejected_rows": rows_of(table.refused_name) if table.is_file else "0L",
-            "staged_rows": rows_of(table.staged_name),
-            "model": F.lit(model).cast("string"),
-            "model_rows": rows_of(model) if model else "bigint(NULL)",
-        }
-        return catalog[LOAD_REPORT].where(F.col("source") == source).select("source", "source_rows", *named(counts))
-
+    tables = [SOURCES[source] for source in _sources_in(catalog)]
+    layers = {
+        "rejected_rows": {table.name: catalog[table.refused_name] for table in tables if table.is_file},
+        "staged_rows": {table.name: catalog[table.staged_name] for table in tables},
+        "model_rows": {source: catalog[model] for source, model in ROW_LEVEL_MODELS.items()},
+    }
+    summary = catalog[LOAD_REPORT].selectExpr("source", "source_rows", "loaded_rows AS raw_rows")
+    for count, relations in layers.items():
+        summary = summary.join(row_counts(relations, "source", count), "source", "left")
     failed = key_tests.groupBy("source").agg(F.expr("count_if(NOT passed) AS failed_tests"))
-    return stack(map(layer_counts, _sources_in(catalog))).join(failed, "source")
+    model = map_codes("source", ROW_LEVEL_MODELS).alias("model")
+    counts = summary.select("source", "source_rows", "raw_rows", "rejected_rows", "staged_rows", model, "model_rows")
+    return counts.fillna({"rejected_rows": 0}).join(failed, "source")

@@ -2,7 +2,7 @@ import pytest
 
 from starwright.errors import DataQualityError
 from starwright.operators import checks
-from starwright.operators.compare import fingerprint, keyed_diff, multiset_diff
+from starwright.operators.compare import fingerprint, keyed_diff, multiset_diff, row_counts
 from starwright.operators.rules import violation_counts, violations
 from starwright.plans.data_tests import run_suite
 from starwright.sources.store import Store
@@ -26,6 +26,11 @@ def test_keyed_diff_names_columns_and_matches_null_keys(spark):
     ]
 
 
+def test_row_counts_include_empty_tables(spark):
+    counts = row_counts({"three": spark.range(3), "none": spark.range(0)}, "name", "size")
+    assert rows_of(counts) == [("none", 0), ("three", 3)]
+
+
 def test_fingerprint_sees_content_but_not_order(spark):
     def digest(rows):
         return frame(spark, "a string, b string", rows).agg(fingerprint(["a", "b"])).first()[0]
