@@ -34,7 +34,7 @@ ROWS_SHOWN = 50
 _ARGUMENTS = {
     "source": {"help": "a Parquet table, or CSV files where the job takes them"},
     "sources": {"help": "a folder with <table>.parquet or <table>.csv for each source"},
-    "arrivals": {"help": "the folder that Parquet files arrive in"},
+    "arrivals": {"help": "the folder that files arrive in"},
     "airlines": {"help": "the Parquet table of known carriers"},
     "warehouse": {"help": "the warehouse folder"},
     "output": {"help": "the folder to write to"},
@@ -42,6 +42,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on any rejected row or failed test"},
     "--force": {"action": "store_true", "help": "replace outputs that exist"},
     "--stage": {"help": "run only this stage: features, linear, logistic, predictions or metrics"},
+    "--csv": {"action": "store_true", "help": "the arriving files are CSV, not Parquet"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--expect": {"type": json.loads, "help": 'expected figures as JSON, such as {"received": 10000}'},
     "--sha256": {"help": "the expected SHA-256 of the source file"},
@@ -92,11 +93,11 @@ def _load_flights(spark: SparkSession, args: Namespace) -> None:
     print(warehouse.load(args.source, read_parquet(spark, args.airlines), strict=args.strict))
 
 
-@_job("flights", "stream", "arrivals", "airlines", "warehouse", "--every")
+@_job("flights", "stream", "arrivals", "airlines", "warehouse", "--csv", "--every")
 def _stream_flights(spark: SparkSession, args: Namespace) -> None:
     """Load the files that have arrived since the last run."""
-    warehouse = FlightWarehouse(spark, args.warehouse)
-    stream_flights(warehouse, args.arrivals, read_parquet(spark, args.airlines), every=args.every).awaitTermination()
+    warehouse, airlines = FlightWarehouse(spark, args.warehouse), read_parquet(spark, args.airlines)
+    stream_flights(warehouse, args.arrivals, airlines, csv=args.csv, every=args.every).awaitTermination()
 
 
 @_job("flights", "check", "warehouse", "output")

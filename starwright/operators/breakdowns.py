@@ -81,10 +81,11 @@ class Crosstab:
 def crosstab(rows: DataFrame, row: str, column: str, labels: Sequence[str] | None = None) -> Crosstab:
     """Count rows by two non-null text columns, with totals both ways.
 
-    Without ``labels`` the values of ``column`` that occur are used. As in Spark's own pivot, there may be at most
-    ``spark.sql.pivotMaxValues`` of them; the number of row labels is not limited.
+    Only rows with one of the ``labels`` in ``column`` count; by default these are the values that occur. As in Spark's
+    own pivot, there may be at most ``spark.sql.pivotMaxValues`` of those. The number of row labels is not limited.
     """
-    cells = checkpoint(rows.groupBy(row, column).agg(F.count("*").alias("count")))
+    counted = rows if labels is None else rows.where(F.col(column).isin(list(labels)))
+    cells = checkpoint(counted.groupBy(row, column).agg(F.count("*").alias("count")))
     if labels is None:
         labels = _column_labels(cells, column)
     line = named({"by_label": f"map_from_entries(collect_list((`{column}`, count)))", "total": "nvl(sum(count), 0)"})

@@ -76,12 +76,9 @@ def enrich(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return enriched.select(*rows.columns, *(name for name in enriched.columns if name not in rows.columns))
 
 
-def orphan_keys(child: DataFrame, parent: DataFrame, key: str, weight: str | None = None) -> DataFrame:
-    """Each ``key_value`` of the child that the parent lacks, null included, with its ``orphan_rows``.
-
-    ``weight`` names the column that holds the row count of a child that is already aggregated.
-    """
-    uses = child.groupBy(key).agg((F.sum(weight) if weight else F.count("*")).alias("orphan_rows"))
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Each ``key_value`` of the child that the parent lacks, null included, with its ``orphan_rows``."""
+    uses = child.groupBy(key).agg(F.count("*").alias("orphan_rows"))
     return uses.join(parent.select(key), key, "left_anti").withColumnRenamed(key, "key_value")
 
 

@@ -10,7 +10,16 @@ from starwright.operators.checks import Tables, require_passed
 from starwright.operators.compare import keyed_diff, multiset_diff, side_by_side, totals
 from starwright.operators.dedup import repeated_keys
 from starwright.operators.joins import join_fanout, labelled, orphan_keys, stack, with_matches
-from starwright.retail.models import HEADERS, LINE_COLUMNS, LINES, MONTH_KEY, ROW_LEVEL_MODELS, monthly_sales
+from starwright.retail.models import (
+    HEADERS,
+    INVENTORY,
+    LINE_COLUMNS,
+    LINES,
+    MONTH_KEY,
+    RETURNS,
+    ROW_LEVEL_MODELS,
+    monthly_sales,
+)
 from starwright.retail.tables import SOURCES
 from starwright.sources.scratch import checkpoint
 
@@ -18,26 +27,28 @@ MONTHLY_MEASURES = ("line_count", "sale_count", "quantity", "amount")
 _HEADER_KEYS = ("fecha", "id_cliente", "id_sucursal")
 
 
-def _staged(tables: Tables, source: str) -> DataFrame:
-    return tables[SOURCES[source].staged_name]
-
-
 def orphans(tables: Tables) -> DataFrame:
     """Each key of sale lines, inventory or returns that its parent lacks, with the number of rows that use it."""
     sales = tables[LINES].groupBy("id_venta").agg(F.count("*").alias("lines")).join(tables[HEADERS], "id_venta", "left")
-    relations = [
-        ("venta_detalle", "id_producto", "producto", tables[LINES], None),
-        *(("venta_detalle", key, parent, sales, "lines") for key, parent in SOURCES["venta"].parents.items()),
-        *(
-            (child, key, parent, _staged(tables, child), None)
-            for child in ("inventario_bodega", "devoluciones")
-            for key, parent in SOURCES[child].parents.items()
-        ),
+    pointers = [
+        _pointers("venta_detalle", tables[LINES], {"id_producto": "producto"}),
+        _pointers("venta_detalle", sales, SOURCES["venta"].parents, weight="lines"),
+        _pointers("inventario_bodega", tables[INVENTORY], SOURCES["inventario_bodega"].parents),
+        _pointers("devoluciones", tables[RETURNS], SOURCES["devoluciones"].parents),
     ]
-    return stack(
-        labelled(orphan_keys(rows, _staged(tables, parent), key, weight), child=child, parent=parent)
-        for child, key, parent, rows, weight in relations
+    uses = stack(pointers).groupBy("child", "parent", "key_value").agg(F.sum("weight").alias("orphan_rows"))
+    parents = [SOURCES[name] for name in ("sucursal", "producto", "cliente", "venta")]
+    known = stack(
+        labelled(tables[parent.staged_name].select(*parent.key).toDF("key_value"), parent=parent.name)
+        for parent in parents
     )
+    return uses.join(known, ["parent", "key_value"], "left_anti").select(*uses.columns)
+
+
+def _pointers(child: str, rows: DataFrame, parents: Mapping[str, str], weight: str = "1L") -> DataFrame:
+    """One row per child row and foreign key, so that a child is read once however many parents it has."""
+    keys = rows.select(*named({"weight": weight, **{parent: key for key, parent in parents.items()}}))
+    return labelled(keys.unpivot("weight", None, "parent", "key_value"), child=child)
 
 
 def fact_coverage(tables: Tables) -> DataFrame:
@@ -88,18 +99,13 @@ def recheck_monthly(lines: DataFrame, headers: DataFrame, stored: DataFrame) ->
 def models_vs_sources(tables: Tables) -> DataFrame:
     """Rows and distinct keys of each row-level model beside those of the staged source it must preserve."""
 
-    def counts(side: str, relations: Mapping[str, str]) -> DataFrame:
-        return stack(
-            tables[relation].selectExpr(
-                f"'{ROW_LEVEL_MODELS[source]}' AS model",
-                f"count(*) AS {side}_rows",
-                f"{count_keys(SOURCES[source].key)} AS {side}_keys",
-            )
-            for source, relation in relations.items()
-        )
-
-    staged = {source: SOURCES[source].staged_name for source in ROW_LEVEL_MODELS}
-    pairs = counts("model", ROW_LEVEL_MODELS).join(counts("source", staged), "model")
+    def size(side: str, source: str, relation: str) -> DataFrame:
+        counts = {f"{side}_rows": "count(*)", f"{side}_keys": count_keys(SOURCES[source].key)}
+        return labelled(tables[relation].agg(*named(counts)), model=ROW_LEVEL_MODELS[source])
+
+    of_models = stack(size("model", source, model) for source, model in ROW_LEVEL_MODELS.items())
+    of_sources = stack(size("source", source, SOURCES[source].staged_name) for source in ROW_LEVEL_MODELS)
+    pairs = of_models.join(of_sources, "model")
     return pairs.withColumn("agree", F.expr("model_rows = source_rows AND model_keys = source_keys"))
 
 

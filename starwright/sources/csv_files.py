@@ -15,13 +15,17 @@ from starwright.sources.scratch import checkpoint, materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 FIRST_RECORD_ROW = 2
+CSV_FILES = "*.{csv,csv.gz}"
+
+# A file, a folder or a glob, or a list of them.
+Paths = str | list[str]
 
 # RFC 4180: a quote inside a quoted field is doubled, a backslash means nothing, and padding is part of the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
-    """Extract the UTF-8 CSV files of a file, folder or glob as text; an empty field is the empty string.
+def read_csv(spark: SparkSession, source: Paths, columns: Sequence[str]) -> DataFrame:
+    """Extract UTF-8 CSV files as text; an empty field is the empty string.
 
     Besides ``columns``, each record gets its ``source_path`` and ``source_name``, its ``source_row`` (the header is
     row 1, and a record counts once however many lines it spans) and ``file_pos``, its place in the whole delivery.
@@ -49,7 +53,7 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> None:
     rows.write.options(**DIALECT).csv(path, header=header, dateFormat="yyyy-MM-dd")
 
 
-def _inspect(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
+def _inspect(spark: SparkSession, source: Paths, columns: Sequence[str]) -> DataFrame:
     """One splittable pass over all lines: per file its ``problem``, and its ``line_end`` if records span lines."""
     try:
         lines = spark.read.text(source, lineSep="\n")
@@ -85,7 +89,7 @@ def _header_pattern(columns: Sequence[str]) -> str:
     return rf"^{BYTE_ORDER_MARK}?{names}\r?\z"
 
 
-def _require_sound(files: DataFrame, source: str, columns: Sequence[str]) -> list[str | None]:
+def _require_sound(files: DataFrame, source: Paths, columns: Sequence[str]) -> list[str | None]:
     """Raise if any file has a problem; else return the line ends that occur."""
     kinds = files.groupBy("problem", "line_end").agg(F.min("source_path").alias("example")).collect()
     if problems := [f"{kind.example} has {kind.problem}" for kind in kinds if kind.problem]:
@@ -98,7 +102,7 @@ def _paths_with(files: DataFrame, line_end: str | None) -> list[str]:
 
 
 def _parse(
-    spark: SparkSession, source: str, columns: Sequence[str], line_end: str | None, only: list[str] | None
+    spark: SparkSession, source: Paths, columns: Sequence[str], line_end: str | None, only: list[str] | None
 ) -> DataFrame:
     """Files whose records span lines are streamed by one task each; all others are split into blocks."""
     schema = StructType([StructField(name, StringType()) for name in columns])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starwright.errors import SourceError
 from starwright.plans.concurrency import for_each
-from starwright.sources.csv_files import read_csv
+from starwright.sources.csv_files import CSV_FILES, read_csv
 from starwright.sources.files import Folder
 
 # A frame, the path of a Parquet table, or the path of CSV files.
@@ -37,7 +37,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 def is_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path names CSV files or a folder that holds some."""
-    return path.endswith((".csv", ".csv.gz")) or Folder(spark, path).last_name("*.{csv,csv.gz}") is not None
+    return path.endswith((".csv", ".csv.gz")) or Folder(spark, path).last_name(CSV_FILES) is not None
 
 
 def read_delivery(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:

@@ -3,14 +3,20 @@
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starwright.sources.csv_files import CSV_FILES
 from starwright.sources.store import Store
 
 # Given a batch and the properties that it must publish in the same step as the batch's data.
 BatchLoader = Callable[[DataFrame, dict[str, Any]], Any]
 
+# CSV files per batch; the others wait for the next one.
+MAX_CSV_FILES = 10_000
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def once_per_batch(store: Store, load: BatchLoader) -> Callable[[DataFrame, int], None]:
     """Make a ``foreachBatch`` function that skips the batches which the store has already taken in.
@@ -28,22 +34,26 @@ def once_per_batch(store: Store, load: BatchLoader) -> Callable[[DataFrame, int]
     return apply
 
 
-def load_arrivals(
-    store: Store,
-    arrivals: str,
-    schema: str,
-    load: BatchLoader,
-    *,
-    every: str | None = None,
-    max_files_per_batch: int | None = None,
-) -> StreamingQuery:
-    """Start loading the Parquet files under ``arrivals``, oldest first, resuming from the progress kept in the store.
+def arriving_rows(spark: SparkSession, folder: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear under a folder, oldest first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(folder)
+
+
+def arriving_csv_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each CSV file that appears under a folder, for a strict reader to open."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=CSV_FILES, maxFilesPerTrigger=MAX_CSV_FILES)
+    return files.select("path")
+
+
+def load_arrivals(store: Store, arrivals: DataFrame, load: BatchLoader, every: str | None = None) -> StreamingQuery:
+    """Start loading a stream batch by batch, resuming from the progress kept in the store.
 
     The stream ends once it has caught up, unless it is told to look again ``every`` interval, such as "5 minutes".
     """
-    reader = store.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    writer = reader.parquet(arrivals).writeStream.foreachBatch(once_per_batch(store, load))
+    writer = arrivals.writeStream.foreachBatch(once_per_batch(store, load))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=store.root.child("stream_progress"))

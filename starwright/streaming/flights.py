@@ -1,24 +1,32 @@
-"""The flight load as a stream."""
+"""The flight load as a stream: one audited load for each batch of arriving files.
+
+The stored facts are the only state, so there is no watermark and no record is ever too late.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starwright.flights.conform import RAW_SCHEMA
+from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA
 from starwright.flights.warehouse import FlightWarehouse
-from starwright.streaming.arrivals import load_arrivals
+from starwright.sources.csv_files import read_csv
+from starwright.streaming.arrivals import arriving_csv_paths, arriving_rows, load_arrivals
 
 
 def stream_flights(
-    warehouse: FlightWarehouse, arrivals: str, airlines: DataFrame, *, every: str | None = None
+    warehouse: FlightWarehouse, folder: str, airlines: DataFrame, *, csv: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Run one audited load for each batch of arriving files.
+    """Load the Parquet files, or the ``csv`` files, that arrive in a folder.
 
-    The stored facts are the only state, so there is no watermark and no record is ever too late. A batch takes all
-    waiting files, because which row of a record comes first must not depend on where a delivery is cut.
+    A Parquet batch takes all waiting files, because which row of a record comes first must not depend on where a
+    delivery is cut. The CSV files of a batch count in the order of their paths, and a malformed one stops the stream.
     """
+    spark = warehouse.spark
 
     def load(batch: DataFrame, progress: dict[str, int]) -> None:
+        if csv and (paths := [file.path for file in batch.collect()]):
+            batch = read_csv(spark, paths, RAW_COLUMNS)
         if not batch.isEmpty():
             warehouse.load(batch, airlines, properties=progress)
 
-    return load_arrivals(warehouse.store, arrivals, RAW_SCHEMA, load, every=every)
+    arrivals = arriving_csv_paths(spark, folder) if csv else arriving_rows(spark, folder, RAW_SCHEMA)
+    return load_arrivals(warehouse.store, arrivals, load, every)

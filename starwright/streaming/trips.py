@@ -1,5 +1,6 @@
 """The day-partitioned trip table and its daily totals, kept current as trip files arrive."""
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from starwright.functions.columns import named
 from starwright.functions.numbers import money_sum
 from starwright.plans.concurrency import run_together
 from starwright.sources.store import Store
-from starwright.streaming.arrivals import load_arrivals
+from starwright.streaming.arrivals import arriving_rows, load_arrivals
 from starwright.trips.base import RAW_SCHEMA, base_trips
 from starwright.trips.tables import BY_DAY, DAY, by_day_and_zone
 
@@ -39,14 +40,8 @@ def append_trips(store: Store, trips: DataFrame, properties: dict[str, Any]) ->
 
 
 def stream_trips(
-    store: Store, arrivals: str, *, every: str | None = None, max_files_per_batch: int | None = None
+    store: Store, folder: str, *, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append each batch of arriving files once. There is no watermark: a trip counts for its day however late it is."""
-    return load_arrivals(
-        store,
-        arrivals,
-        RAW_SCHEMA,
-        lambda batch, progress: append_trips(store, batch, progress),
-        every=every,
-        max_files_per_batch=max_files_per_batch,
-    )
+    arrivals = arriving_rows(store.spark, folder, RAW_SCHEMA, max_files_per_batch)
+    return load_arrivals(store, arrivals, partial(append_trips, store), every)

@@ -11,6 +11,8 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -3,9 +3,11 @@
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.flights.conform import RAW_COLUMNS
 from starwright.flights.conform import RAW_SCHEMA as FLIGHT_SCHEMA
 from starwright.retail.tables import SOURCES
 from starwright.trips.base import RAW_SCHEMA as TRIP_SCHEMA
@@ -51,6 +53,13 @@ def flights(spark: SparkSession, *rows: dict, first_pos: int = 1) -> DataFrame:
     return frame(spark, FLIGHT_SCHEMA, [{"file_pos": pos, **row} for pos, row in enumerate(rows, start=first_pos)])
 
 
+def write_delivery(path: Path, *rows: dict) -> str:
+    """Write flight rows as a CSV file with a byte-order mark."""
+    lines = [RAW_COLUMNS, *([row[name] or "" for name in RAW_COLUMNS] for row in rows)]
+    path.write_text("".join(",".join(line) + "\n" for line in lines), encoding="utf-8-sig")
+    return str(path)
+
+
 def airlines(spark: SparkSession) -> DataFrame:
     return frame(spark, "airline_code string, airline_name string", [("A1", "Ñandú Air"), ("B2", "Other")])
 

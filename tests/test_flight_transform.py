@@ -9,13 +9,13 @@ import pytest
 from starwright.errors import DataQualityError, SourceError
 from starwright.flights import kpis, transform
 from starwright.flights.acceptance import check_delivery
-from starwright.flights.conform import RAW_COLUMNS, conform_fields
+from starwright.flights.conform import conform_fields
 from starwright.flights.constraints import check_unvalidated
 from starwright.flights.extract import extract_csv
 from starwright.flights.profile import REPORTS, run_profile
 from starwright.flights.times import TIME_COLUMNS, resolve_times
 from tests.helpers import frame, only_row, rows_of
-from tests.samples import CANCELLED, airlines, flight, flights
+from tests.samples import CANCELLED, airlines, flight, flights, write_delivery
 
 BROKEN = [
     (flight(), []),
@@ -46,12 +46,6 @@ BROKEN = [
 ]
 
 
-def write_delivery(path, *rows):
-    lines = [RAW_COLUMNS, *([row[name] or "" for name in RAW_COLUMNS] for row in rows)]
-    path.write_text("".join(",".join(line) + "\n" for line in lines), encoding="utf-8-sig")
-    return str(path)
-
-
 def test_each_broken_row_is_rejected_by_exactly_its_rules(spark, tmp_path):
     transformed = transform.transform(flights(spark, *(row for row, _ in BROKEN)), airlines(spark))
     assert [rules for _, rules in rows_of(transformed, "file_pos", "broken_rules")] == [rules for _, rules in BROKEN]

@@ -10,7 +10,7 @@ from starwright.streaming.trips import DAILY_TOTALS, stream_trips
 from starwright.trips.base import WHOLE_YEAR
 from starwright.trips.tables import BY_DAY
 from tests.helpers import rows_of
-from tests.samples import airlines, flight, flights, trip, trips
+from tests.samples import airlines, flight, flights, trip, trips, write_delivery
 
 
 def crash(monkeypatch, start_stream, *, after_publishing: bool) -> None:
@@ -44,6 +44,18 @@ def test_a_replayed_flight_batch_is_loaded_and_quarantined_once(spark, tmp_path,
     assert warehouse.store.current().number == 2
 
 
+def test_a_malformed_csv_file_holds_up_the_stream_until_it_is_mended(spark, tmp_path):
+    warehouse, arrivals = FlightWarehouse(spark, tmp_path / "warehouse"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    write_delivery(arrivals / "day 1.csv", flight(1))
+    (arrivals / "day 2.csv").write_text("not,the,header\n")
+    with pytest.raises(StreamingQueryException, match="wrong header"):
+        stream_flights(warehouse, str(arrivals), airlines(spark), csv=True).awaitTermination()
+    write_delivery(arrivals / "day 2.csv", flight(1, ticket_price="1"), flight(2, ticket_price="2"))
+    stream_flights(warehouse, str(arrivals), airlines(spark), csv=True).awaitTermination()
+    assert rows_of(warehouse.star().facts("record_id", "ticket_price")) == [(1, 100), (2, 2)]
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_late_and_repeated_trips_count_but_replayed_batches_do_not(spark, tmp_path, monkeypatch, after_publishing):
     store, arrivals = Store(spark, tmp_path / "trips"), str(tmp_path / "arrivals")
