@@ -25,25 +25,34 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, keys_from: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, row_key: Sequence[str] = ()
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is left, inner, left_semi or left_anti.
 
     A table that is known to be small is broadcast. If the rows are few instead, their keys filter the table, so that
     it is scanned but not shuffled. Otherwise one pass over the keys finds the hot ones, whose rows are then spread over
-    many tasks, each with a copy of the matching table row. ``keys_from`` offers a cheaper frame with the same keys.
+    many tasks, each with a copy of the matching table row.
+
+    They are spread by a hash of ``row_key``, columns that tell the rows apart. Being deterministic, it survives
+    retries and lets later filters reach the scan. Without it all columns are hashed, so none can be pruned.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise UsageError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    keyed = rows if keys_from is None else keys_from
-    if has_small_inputs(keyed):
-        return rows.join(narrowed_to(table, keyed, on), list(on), how)
-    # A key hashes differently in each type, so sides of different types would disagree on which keys are hot.
-    if rows.select(*on).dtypes != table.select(*on).dtypes:
-        return rows.join(table, list(on), how)
-    return _salted_join(rows, table, on, how, _is_hot_key(keyed.select(*on)))
+    return _join_each(rows, [(table, list(on))], how, row_key)
+
+
+def enrich(rows: DataFrame, tables: Mapping[str, DataFrame], row_key: Sequence[str] = ()) -> DataFrame:
+    """Add the columns of each table, found by the key column it is listed under. Every row stays.
+
+    It works like ``lookup``, and a single pass finds the hot keys for all tables whose key the rows bring along.
+    """
+    enriched, waiting = rows, dict(tables)
+    while waiting:
+        ready = [key for key in waiting if key in enriched.columns]
+        if not ready:
+            raise UsageError(f"the rows lack the key columns {', '.join(waiting)}")
+        enriched = _join_each(enriched, [(waiting.pop(key), [key]) for key in ready], "left", row_key)
+    return enriched.select(*rows.columns, *(name for name in enriched.columns if name not in rows.columns))
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -53,27 +62,44 @@ def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFra
     return table.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column) -> DataFrame:
-    """The input partition serves as the salt: it also separates identical rows, and a retried task repeats it."""
+def _join_each(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, row_key: Sequence[str]
+) -> DataFrame:
+    large = {place for place, (table, _) in enumerate(tables) if not fits_broadcast(table)}
+    salted = large if large and not has_small_inputs(rows) else ()
+    is_hot = _hot_key_tests(rows, {place: _key_hash(rows, *tables[place]) for place in salted})
+    row_hash = F.xxhash64(*(row_key or [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]))
+    joined = rows
+    for place, (table, on) in enumerate(tables):
+        if place in salted:
+            joined = _salted_join(joined, table, on, how, is_hot[place], row_hash)
+        else:
+            joined = joined.join(narrowed_to(table, rows, on) if place in large else F.broadcast(table), on, how)
+    return joined
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str, is_hot: Column, row_hash: Column
+) -> DataFrame:
     salts = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(keys: DataFrame) -> Column:
-    """True for every key above the hot share, and for at most ``1 / HOT_KEY_SHARE`` keys in all."""
-    key_hash = F.xxhash64(*keys.columns)
-    frequent = keys.select(key_hash.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return key_hash.isin(frequent)
+def _key_hash(rows: DataFrame, table: DataFrame, on: list[str]) -> Column:
+    """A value hashes differently in each type, so the key is first cast to the type that holds both sides."""
+    common = rows.select(*on).union(table.select(*on)).schema
+    return F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common))
 
 
-def enrich(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the columns of each table, found by the key column it is listed under. Every row stays."""
-    enriched = rows
-    for key, table in tables.items():
-        enriched = lookup(enriched, table, [key], keys_from=rows if key in rows.columns else None)
-    return enriched.select(*rows.columns, *(name for name in enriched.columns if name not in rows.columns))
+def _hot_key_tests(rows: DataFrame, key_hashes: Mapping[int, Column]) -> dict[int, Column]:
+    """Per key, a test that is true for every value above the hot share and for at most ``1 / HOT_KEY_SHARE``."""
+    if not key_hashes:
+        return {}
+    hashes = rows.select(*(key_hash.alias(f"key_{place}") for place, key_hash in key_hashes.items()))
+    frequent = hashes.stat.freqItems(hashes.columns, HOT_KEY_SHARE).first()
+    return {place: key_hashes[place].isin(values) for place, values in zip(key_hashes, frequent, strict=True)}
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -82,10 +108,12 @@ def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return uses.join(parent.select(key), key, "left_anti").withColumnRenamed(key, "key_value")
 
 
-def with_matches(rows: DataFrame, parents: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+def with_matches(
+    rows: DataFrame, parents: Mapping[str, tuple[DataFrame, str]], row_key: Sequence[str] = ()
+) -> DataFrame:
     """Add one flag per ``name: (parent, unique key)`` that tells whether the parent has the row's key."""
     flags = {key: parent.select(key, F.lit(True).alias(name)) for name, (parent, key) in parents.items()}
-    return enrich(rows, flags).fillna(False, list(parents))
+    return enrich(rows, flags, row_key).fillna(False, list(parents))
 
 
 def join_fanout(facts: DataFrame, dimension: DataFrame, key: str, totals: Mapping[str, ColumnLike]) -> DataFrame:
