@@ -49,13 +49,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """``create_bytes`` for a UTF-8 file."""
+        return self.create_bytes(name, text.encode("utf-8"))
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Make a file appear whole, by renaming it into place. False if the name is taken."""
         if self.exists(name):
             return False
         pending = f"_pending-{uuid.uuid4().hex}"
         stream = self._fs.create(self._at(pending), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         return self.rename(pending, name)
