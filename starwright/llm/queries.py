@@ -1,15 +1,22 @@
 """Every corpus operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.llm import settings
 from starwright.llm.bpe import BytePairEncoding
 from starwright.llm.language import train_identifier
+from starwright.llm.packing import pack_pieces
+from starwright.llm.quality import judge_quality
 from starwright.llm.repetition import RepetitionRules, with_repetition
+from starwright.llm.scoring import score_documents
+from starwright.llm.search import quantized, top_inner_products
+from starwright.llm.secret_scan import BASE_RULES, SecretLedger
 from starwright.llm.simhash import near_duplicate_classes
+from starwright.llm.urls import judge_urls, mine_rules
 from starwright.operators.sizing import spread
+from starwright.sources.literals import literal_table
+from starwright.sources.scratch import scratch_folder
 from starwright.sources.tables import read_table
 
 
@@ -21,6 +28,12 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.select("doc_id", *counts, "base_failed", "kept", *rules.limits)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = settings.training_pieces(_documents(spark, data_dir), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), settings.SEQUENCE_TOKENS)
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     classes = near_duplicate_classes(_documents(spark, data_dir))
@@ -35,9 +48,32 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Whether each page is allowed, by the host list or else by rules mined from a ``url`` and ``blocked`` table."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    listed = literal_table(spark, settings.HOST_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, listed, mine_rules(labelled)).drop("url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product at eight fractional bits."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under models that never saw the held-out fifth."""
+    return score_documents(_documents(spark, data_dir), held_out=_in_fold(1, of=5))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the documents labelled good, and whether it is kept."""
+    return judge_quality(_documents(spark, data_dir), settings.trusted_ids(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    encoding = BytePairEncoding(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    encoding = BytePairEncoding(settings.tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     return encoding.round_trip(_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
@@ -46,6 +82,21 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The secrets of each document as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    With a ``ledger_dir`` that lasts, later calls scan only new content.
+    """
+    ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger"))
+    kinds = [rule.kind for rule in BASE_RULES]
+    return ledger.scan(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(_spans_of([kind])).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_as_text(_spans_of(kinds)), 256).alias("base_sha256"),
+        _as_text(F.col("spans")).alias("spans"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
@@ -55,5 +106,9 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+def _spans_of(kinds: list[str]) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(kinds))
+
+
+def _as_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

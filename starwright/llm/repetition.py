@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike
+from starwright.llm.words import byte_runs, is_word_byte, word_bounds
 from starwright.llm.workers import offsets_of, over_texts, struct_array
 
 SYMBOLS = b"#*$%&|<>"
@@ -86,11 +87,11 @@ class _Words:
     def __init__(self, texts: list[bytes]):
         self.bytes = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
         self.text_offsets = offsets_of([len(text) + 1 for text in texts])
-        in_word = (self.bytes != 0x20) & ((self.bytes < 0x09) | (self.bytes > 0x0D))
-        self.starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+        in_word = is_word_byte(self.bytes)
+        self.starts, offsets = word_bounds(in_word)
         self.per_text = np.diff(np.searchsorted(self.starts, self.text_offsets))
         self.owner = np.repeat(np.arange(len(texts)), self.per_text)
-        letters, offsets = self.bytes[in_word], offsets_of(ends - self.starts)
+        letters = self.bytes[in_word]
         self.hashes = _scrambled(_identities(letters, offsets, self.owner))
         continuation_bytes = np.flatnonzero((letters & 0xC0) == 0x80)
         self.chars_before = offsets - np.searchsorted(continuation_bytes, offsets)
@@ -177,8 +178,7 @@ def _stops_without_overlap(starts: np.ndarray, n: int) -> np.ndarray:
 
 def _identities(content: np.ndarray, offsets: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Numbers that are equal exactly for equal runs of bytes in the same text."""
-    runs = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-    return owner << 32 | runs.dictionary_encode().indices.to_numpy()
+    return owner << 32 | byte_runs(content, offsets).dictionary_encode().indices.to_numpy()
 
 
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
