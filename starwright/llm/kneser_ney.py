@@ -1,8 +1,9 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) over bytes, held in sharded tables."""
 
+from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.ngrams import join_contexts, last_bytes
@@ -31,10 +32,9 @@ class KneserNey:
     def __init__(self, counts: DataFrame, order: int):
         self._contexts = {}
         for length in reversed(range(order)):
-            seen = Observation()
-            tallies = [F.count_if(F.col("count") == times).alias(str(times)) for times in (1, 2, 3, 4)]
-            counts = materialize(counts.observe(seen, *tallies))
-            discounts = estimate_discounts({int(times): ngrams for times, ngrams in seen.get.items()})
+            counts = materialize(counts)
+            seen = counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect()
+            discounts = estimate_discounts(Counter(dict(seen)))
             self._contexts[length] = _by_context(counts, discounts)
             counts = counts.groupBy(last_bytes("unit", length).alias("unit")).count()
 
