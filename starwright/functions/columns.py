@@ -13,6 +13,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark reads literally, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(expressions: Mapping[str, ColumnLike]) -> list[Column]:
     """Each expression under its name, ready for ``select`` or ``agg``."""
     return [

@@ -26,8 +26,8 @@ def run_stages(
 ) -> Version:
     """Run the steps in order, or ``only`` one stage. A step is a stage, or several independent ones to run together.
 
-    Outputs that exist are kept unless forced, and a stage that has all of them is skipped. Forcing a single stage does
-    not rebuild the later ones.
+    Outputs that exist are kept unless forced, and a stage that has all of them is skipped. Whatever was built from
+    an output, by this job or another, is withdrawn in the step that replaces it, and built again when its stage runs.
     """
     groups = [[step] if isinstance(step, Stage) else step for step in steps]
     names = [stage.name for group in groups for stage in group]
@@ -44,9 +44,19 @@ def run_stages(
         stage.build(work)
         with publishing:
             latest = store.draft()
+            _withdraw_dependents(latest, wanted)
             latest.entries.update({output: work.entries[output] for output in wanted})
-            latest.publish()
+            inputs = dict.fromkeys(wanted, sorted(work.consulted.difference(stage.outputs)))
+            latest.publish(built_from=latest.properties.get("built_from", {}) | inputs)
 
     for group in groups:
         for_each(store.spark, [stage for stage in group if only in (None, stage.name)], run)
     return store.current()
+
+
+def _withdraw_dependents(draft: Draft, replaced: Sequence[str]) -> None:
+    built_from = draft.properties.get("built_from", {})
+    while replaced:
+        replaced = [name for name in draft if not set(replaced).isdisjoint(built_from.get(name, ()))]
+        for name in replaced:
+            draft.unlist(name)

@@ -25,16 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.errors import ConcurrentWriteError, MissingOutputError, OutputExistsError, SourceError, UsageError
+from starwright.functions.columns import quoted
 from starwright.sources.files import Folder
 
 
 @dataclass(frozen=True)
 class Entry:
-    """Where a table, or a saved model, lies. Folders are relative to the store's root."""
+    """Where a table, or a saved model, lies. Folders are relative to the store's root.
+
+    A table with a ``day_column`` lists the folder of each of its days, so that a reader need not search for them.
+    """
 
     folders: tuple[str, ...]
     schema_json: str | None = None
     day_column: str | None = None
+    partition_column: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -70,19 +75,26 @@ class Store:
     def open(self, name: str, entry: Entry) -> DataFrame:
         """The rows in an entry's folders. These never change, so their files are listed only once."""
         if entry not in self._opened:
-            reader = self.spark.read.schema(entry.schema).option("basePath", self.root.child(name))
-            self._opened[entry] = reader.parquet(*map(self.root.child, entry.folders)).select(*entry.schema.names)
+            reader = self.spark.read.schema(entry.schema)
+            if entry.day_column or entry.partition_column:
+                reader = reader.option("basePath", self.root.child(name))
+            rows = reader.parquet(*map(self.root.child, entry.folders))
+            self._opened[entry] = rows.select(*map(quoted, entry.schema.names))
         return self._opened[entry]
 
 
 class Version(Mapping[str, DataFrame]):
-    """One consistent state of a store: its tables by name, and the properties it was published with."""
+    """One consistent state of a store: its tables by name, and the properties it was published with.
+
+    ``consulted`` names the tables and models that have been asked for so far.
+    """
 
     def __init__(self, store: Store, number: int, entries: Mapping[str, Entry], properties: Mapping[str, Any]):
         self.store = store
         self.number = number
         self.entries = dict(entries)
         self.properties = dict(properties)
+        self.consulted: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         entry = self._entry(name)
@@ -109,13 +121,8 @@ class Version(Mapping[str, DataFrame]):
             raise UsageError(f"{name} is not partitioned by day")
         if first is None or last is None:
             raise UsageError(f"reading {name} needs a first and a last {entry.day_column}")
-        days = tuple(
-            f"{folder}/{day}"
-            for folder in entry.folders
-            for day in self.store.root.names(f"{folder}/{entry.day_column}=*")
-            if first.isoformat() <= day.partition("=")[2] <= last.isoformat()
-        )
-        rows = self.store.open(name, Entry(days, entry.schema_json))
+        days = tuple(day for day in entry.folders if first.isoformat() <= day.rpartition("=")[2] <= last.isoformat())
+        rows = self.store.open(name, Entry(days, entry.schema_json, entry.day_column))
         return rows.where(F.col(entry.day_column).between(first, last))
 
     def path(self, name: str) -> str:
@@ -130,6 +137,7 @@ class Version(Mapping[str, DataFrame]):
     def _entry(self, name: str) -> Entry:
         if name not in self.entries:
             raise MissingOutputError(f"{name} has not been published in {self.store.root.path}")
+        self.consulted.add(name)
         return self.entries[name]
 
 
@@ -145,17 +153,22 @@ class Draft(Version):
 
     def replace(self, name: str, rows: DataFrame, *, day_column: str | None = None) -> None:
         """Make ``rows`` the whole table, optionally partitioned by a date column."""
-        self.entries[name] = self._write(name, rows, day_column)
+        self.entries[name] = self._write(name, rows, day_column, None)
+
+    def append(
+        self, name: str, rows: DataFrame, *, day_column: str | None = None, partition_column: str | None = None
+    ) -> None:
+        """Add ``rows`` to a table, creating it if need be.
 
-    def append(self, name: str, rows: DataFrame, *, day_column: str | None = None) -> None:
-        """Add ``rows`` to a table, creating it if need be."""
-        before = self.entries.get(name)
-        if before and (before.schema.simpleString(), before.day_column) != (rows.schema.simpleString(), day_column):
+        A ``partition_column`` lets filters skip files as a ``day_column`` does, but readers need not filter on it.
+        """
+        before, shape = self.entries.get(name), (rows.schema.simpleString(), day_column, partition_column)
+        if before and (before.schema.simpleString(), before.day_column, before.partition_column) != shape:
             raise SourceError(f"the rows offered to {name} differ from it in columns, types or partitioning")
-        added = self._write(name, rows, day_column)
+        added = self._write(name, rows, day_column, partition_column)
         with self._appending:
             earlier = self.entries[name].folders if name in self else ()
-            self.entries[name] = Entry(earlier + added.folders, added.schema_json, day_column)
+            self.entries[name] = Entry(earlier + added.folders, added.schema_json, day_column, partition_column)
 
     def unlist(self, name: str) -> None:
         """Leave a table out of this version. Its files stay for the readers of earlier ones."""
@@ -176,10 +189,13 @@ class Draft(Version):
             raise ConcurrentWriteError(f"another run published version {self.number} of {self.store.root.path}")
         return Version(self.store, self.number, self.entries, self.properties)
 
-    def _write(self, name: str, rows: DataFrame, day_column: str | None) -> Entry:
+    def _write(self, name: str, rows: DataFrame, day_column: str | None, partition_column: str | None) -> Entry:
         folder = self._new_folder(name)
-        rows.write.parquet(self.store.root.child(folder), partitionBy=day_column)
-        return Entry((folder,), rows.schema.json(), day_column)
+        rows.write.parquet(self.store.root.child(folder), partitionBy=day_column or partition_column)
+        folders = [folder]
+        if day_column:
+            folders = [f"{folder}/{day}" for day in self.store.root.names(f"{folder}/{day_column}=*")]
+        return Entry(tuple(folders), rows.schema.json(), day_column, partition_column)
 
     @staticmethod
     def _new_folder(name: str) -> str:

@@ -173,3 +173,22 @@ def test_the_audit_log_records_a_run_before_its_work_and_after_its_failure(spark
     error = only_row(log.errors())
     assert (error["error_type"], len(error["detail"]), log.last_success()) == ("ValueError", MAX_ERROR_DETAIL, 1)
     assert log.runs().where("finished_at >= started_at").count() == 2
+
+
+def test_replacing_an_output_withdraws_all_that_was_built_from_it(spark, store):
+    def derived(name, source):
+        return Stage(name, (name,), lambda draft: draft.replace(name, draft[source]))
+
+    def root(name, rows):
+        return Stage(name, (name,), lambda draft: draft.replace(name, spark.range(rows)))
+
+    run_stages(store, [root("model", 1), root("unrelated", 1), derived("scores", "model")])
+    run_stages(store, [derived("of_another_job", "scores")])
+    stages = [root("model", 2), root("unrelated", 2), derived("scores", "model")]
+    assert set(run_stages(store, stages, only="model", force=True)) == {"model", "unrelated"}
+    sizes = {name: rows.count() for name, rows in run_stages(store, stages).items()}
+    assert sizes == {"model": 2, "unrelated": 1, "scores": 2}
+
+
+def test_columns_may_have_any_name(spark, store):
+    assert rows_of(publish(store, a=frame(spark, "`x.y` int, write string", [(1, "own")]))["a"]) == [(1, "own")]
