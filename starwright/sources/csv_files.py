@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starwright.errors import SourceError
 from starwright.functions.columns import named
 from starwright.operators.joins import lookup, stack
+from starwright.operators.ordering import running_total
+from starwright.plans.concurrency import for_each
+from starwright.sources.files import Folder
 from starwright.sources.scratch import checkpoint, materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -21,36 +24,50 @@ CSV_FILES = "*.{csv,csv.gz}"
 Paths = str | list[str]
 
 # RFC 4180: a quote inside a quoted field is doubled, a backslash means nothing, and padding is part of the value.
-DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Unless the quote is also named as the escape of escapes, the parser gives that role to NUL and drops it from values.
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
-def read_csv(spark: SparkSession, source: Paths, columns: Sequence[str]) -> DataFrame:
+def read_csv(spark: SparkSession, source: Paths, columns: Sequence[str], *, oldest_first: bool = False) -> DataFrame:
     """Extract UTF-8 CSV files as text; an empty field is the empty string.
 
     Besides ``columns``, each record gets its ``source_path`` and ``source_name``, its ``source_row`` (the header is
     row 1, and a record counts once however many lines it spans) and ``file_pos``, its place in the whole delivery.
+    Files count in the order of their paths. With ``oldest_first`` their time of modification comes before that, and
+    among equally old ones the shorter path, so that ``day9`` precedes ``day10``.
 
-    Raises ``SourceError`` for a missing source, a header other than ``columns``, invalid UTF-8, a NUL character, a
-    stray or unterminated quote, or a record with the wrong number of fields.
+    Raises ``SourceError`` for a missing source, a header other than ``columns``, invalid UTF-8, a stray or
+    unterminated quote, or a record with the wrong number of fields.
     """
     files = _inspect(spark, source, columns)
     line_ends = _require_sound(files, source, columns)
-    parsed = stack(
-        _parse(spark, source, columns, line_end, _paths_with(files, line_end) if len(line_ends) > 1 else None)
-        for line_end in line_ends
-    )
+    parsed = stack(_parse(spark, source, columns, *dialect) for dialect in _file_filters(files, line_ends).items())
     try:
         records = materialize(parsed)
     except (Py4JJavaError, PySparkException) as error:
         if not any(sign in str(error) for sign in ("MALFORMED_", "TextParsingException")):
             raise
         raise SourceError(f"{source} has a record with a stray quote or without {len(columns)} fields") from error
-    return _numbered(records).select("file_pos", "source_path", "source_name", "source_row", *columns)
+    order = ["_modified", F.length("source_path")] if oldest_first else []
+    return _numbered(records, order).select("file_pos", "source_path", "source_name", "source_row", *columns)
 
 
-def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files with ISO dates to a new folder, in the dialect that ``read_csv`` reads."""
-    rows.write.options(**DIALECT).csv(path, header=header, dateFormat="yyyy-MM-dd")
+    rows.write.options(**DIALECT).csv(path, header=True, dateFormat="yyyy-MM-dd")
+
+
+def write_csv_lines(lines: DataFrame, path: str) -> None:
+    """Write one column of finished CSV lines to a new folder. The text writer's files are given their true suffix."""
+    lines.write.text(path)
+    folder = Folder(lines.sparkSession, path)
+    for_each(folder.spark, folder.names("*.txt"), lambda name: folder.rename(name, name.removesuffix("txt") + "csv"))
 
 
 def _inspect(spark: SparkSession, source: Paths, columns: Sequence[str]) -> DataFrame:
@@ -69,7 +86,6 @@ def _inspect(spark: SparkSession, source: Paths, columns: Sequence[str]) -> Data
     summary = {
         "problem": """
             CASE WHEN NOT bool_and(is_valid_utf8(value)) THEN 'invalid UTF-8'
-                 WHEN bool_or(contains(value, char(0))) THEN 'NUL characters, which the parser would silently drop'
                  WHEN NOT min(IF(is_header, place, NULL)) <=> min(IF(in_first_block, place, NULL)) THEN 'a wrong header'
                  WHEN sum(open_quotes) % 2 = 1 THEN 'an unterminated quote' END""",
         "line_end": r"""
@@ -90,49 +106,51 @@ def _header_pattern(columns: Sequence[str]) -> str:
 
 
 def _require_sound(files: DataFrame, source: Paths, columns: Sequence[str]) -> list[str | None]:
-    """Raise if any file has a problem; else return the line ends that occur."""
-    kinds = files.groupBy("problem", "line_end").agg(F.min("source_path").alias("example")).collect()
+    """Raise if any file has a problem; else return the line ends that occur, that of most files last."""
+    kinds = files.groupBy("problem", "line_end").agg(*named({"example": "min(source_path)", "n": "count(*)"})).collect()
     if problems := [f"{kind.example} has {kind.problem}" for kind in kinds if kind.problem]:
         raise SourceError(f"{source} is not UTF-8 CSV headed {','.join(columns)}: " + "; ".join(problems))
-    return [kind.line_end for kind in kinds]
+    return [kind.line_end for kind in sorted(kinds, key=lambda kind: kind.n)]
 
 
-def _paths_with(files: DataFrame, line_end: str | None) -> list[str]:
-    return [file.source_path for file in files.where(F.col("line_end").eqNullSafe(line_end)).collect()]
+def _file_filters(files: DataFrame, line_ends: list[str | None]) -> dict[str | None, Column]:
+    """For each line end, the filter that keeps Spark from opening the files of another.
 
+    Only files that differ from the majority are named, so a delivery in one dialect collects no path.
+    """
+    *rarer, commonest = line_ends
+    others = files.where(~F.col("line_end").eqNullSafe(commonest)).collect() if rarer else []
+    path = F.col("_metadata.file_path")
+    filters = {end: path.isin([file.source_path for file in others if file.line_end == end]) for end in rarer}
+    return filters | {commonest: ~path.isin([file.source_path for file in others])}
 
-def _parse(
-    spark: SparkSession, source: Paths, columns: Sequence[str], line_end: str | None, only: list[str] | None
-) -> DataFrame:
+
+def _parse(spark: SparkSession, source: Paths, columns: Sequence[str], line_end: str | None, only: Column) -> DataFrame:
     """Files whose records span lines are streamed by one task each; all others are split into blocks."""
     schema = StructType([StructField(name, StringType()) for name in columns])
     reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
     # Naming the line end keeps the parser from normalizing the line breaks inside quoted fields.
     records = reader.csv(source, schema, multiLine=line_end is not None, lineSep=line_end)
-    if only is not None:
-        records = records.where(F.col("_metadata.file_path").isin(only))
-    return records.selectExpr(
+    return records.where(only).selectExpr(
         "_metadata.file_path AS source_path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_name",
+        "_metadata.file_modification_time AS _modified",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _place",
         *(f"nvl(`{name}`, '') AS `{name}`" for name in columns),
     )
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """Turn each record's place in its block into places in its file and in the delivery, without sorting records.
-
-    The windows run over one row per file block.
-    """
+def _numbered(records: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Turn each record's place in its block into places in its file and in the delivery, without sorting records."""
     block = ["source_path", "_block"]
-    sizes = records.groupBy(*block).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    sizes = records.groupBy(*block, "_modified").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
     start = F.col("size") + F.col("first")
-    shifts = sizes.select(
+    shifts = running_total(sizes, [*order, *block], "size").select(
         *block,
         (F.sum("size").over(Window.partitionBy("source_path").orderBy("_block")) - start).alias("_in_file"),
-        (F.sum("size").over(Window.orderBy(*block)) - start).alias("_in_delivery"),
+        (F.col("running_total") - start).alias("_in_delivery"),
     )
-    return lookup(records, materialize(shifts), block, "inner").selectExpr(
+    return lookup(records, materialize(shifts), block, "inner", row_key=["_place"]).selectExpr(
         "*", f"_place + _in_file + {FIRST_RECORD_ROW} AS source_row", "_place + _in_delivery + 1 AS file_pos"
     )

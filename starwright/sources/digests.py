@@ -1,30 +1,62 @@
-"""SHA-256 of delivered files, computed on the executors."""
+"""SHA-256 of delivered files of any size, streamed through Spark's own readers on the executors."""
 
+import codecs
+import hashlib
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark reads a binary file as one value, so only files up to this size are hashed that way.
-IN_MEMORY_BYTES = 64 * 1024 * 1024
-
+from starwright.sources.scratch import scratch_folder
+
+_DIGESTS = "source_path string, source_sha256 string"
+# Makes Hadoop hand over the bytes of a gzip file as they are stored. Its shaded client renames the second setting.
+_UNDECOMPRESSED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
+
+
+def file_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Each non-empty plain or gzip file under ``source``: ``source_path``, ``source_bytes`` and ``source_sha256``.
+
+    Each file is read line by line in one task, since a digest cannot be split. The line reader hides a leading
+    byte-order mark and whether the last line was ended; the file's size gives both away.
+    """
+
+    def digest_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain, marked, read, file = hashlib.sha256(), hashlib.sha256(codecs.BOM_UTF8), 0, None
+        for batch in batches:
+            content = (b"\n" if file else b"") + b"\n".join(batch["line"].to_pylist())
+            plain.update(content)
+            marked.update(content)
+            read += len(content)
+            file = batch["file"][0].as_py()
+        if file:
+            has_mark, last_line_ends = divmod(file["file_size"] - read, len(codecs.BOM_UTF8))
+            digest = marked if has_mark else plain
+            digest.update(b"\n" * last_line_ends)
+            yield pa.record_batch({"source_path": [file["file_path"]], "source_sha256": [digest.hexdigest()]})
 
-def file_digests(spark: SparkSession, source: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
-    """One row per file under ``source``: its ``source_path``, ``source_bytes`` and ``source_sha256``."""
     files = spark.read.format("binaryFile").load(source)
-    described = files.selectExpr("_metadata.file_path AS source_path", "length AS source_bytes", "content")
-    is_small = F.col("source_bytes") <= in_memory_bytes
-    digests = described.where(is_small).withColumn("source_sha256", F.sha2("content", 256)).drop("content")
-    large = described.where(~is_small).drop("content")
-    if large.isEmpty():
-        return digests
-
-    @F.udf("string", useArrow=True)
-    def streamed_sha256(uri: str) -> str:
-        import hashlib
-
-        from pyarrow import fs
-
-        file_system, path = fs.FileSystem.from_uri(uri)
-        with file_system.open_input_stream(path, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
-
-    return digests.union(large.withColumn("source_sha256", streamed_sha256("source_path")))
+    files = files.selectExpr("_metadata.file_path AS source_path", "length AS source_bytes")
+    reader = _with_one_file_per_task(spark, files.agg(F.max("source_bytes")).first()[0] or 1).read
+    lines = reader.options(**_UNDECOMPRESSED).text(source, lineSep="\n")
+    lines = lines.selectExpr("(_metadata.file_path, _metadata.file_size) AS file", "binary(value) AS line")
+    path = f"{scratch_folder(spark, 'digests')}/rows"
+    lines.mapInArrow(digest_lines, _DIGESTS).write.parquet(path)
+    digests = files.join(spark.read.schema(_DIGESTS).parquet(path), "source_path", "left")
+    # A file without lines holds just a byte-order mark.
+    return digests.fillna({"source_sha256": hashlib.sha256(codecs.BOM_UTF8).hexdigest()})
+
+
+def _with_one_file_per_task(spark: SparkSession, largest_file: int) -> SparkSession:
+    """A session like this one, except that its scans neither split files nor combine them."""
+    session = spark.newSession()
+    sizes = {"spark.sql.files.maxPartitionBytes": largest_file, "spark.sql.files.openCostInBytes": largest_file}
+    for name, value in (dict(spark.conf.getAll.items() - session.conf.getAll.items()) | sizes).items():
+        session.conf.set(name, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session

@@ -12,9 +12,6 @@ from starwright.sources.store import Store
 # Given a batch and the properties that it must publish in the same step as the batch's data.
 BatchLoader = Callable[[DataFrame, dict[str, Any]], Any]
 
-# CSV files per batch; the others wait for the next one.
-MAX_CSV_FILES = 10_000
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -45,8 +42,7 @@ def arriving_rows(spark: SparkSession, folder: str, schema: str, max_files_per_b
 def arriving_csv_paths(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the ``path`` of each CSV file that appears under a folder, for a strict reader to open."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=CSV_FILES, maxFilesPerTrigger=MAX_CSV_FILES)
-    return files.select("path")
+    return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=CSV_FILES).select("path")
 
 
 def load_arrivals(store: Store, arrivals: DataFrame, load: BatchLoader, every: str | None = None) -> StreamingQuery:

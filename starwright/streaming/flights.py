@@ -17,14 +17,14 @@ def stream_flights(
 ) -> StreamingQuery:
     """Load the Parquet files, or the ``csv`` files, that arrive in a folder.
 
-    A Parquet batch takes all waiting files, because which row of a record comes first must not depend on where a
-    delivery is cut. The CSV files of a batch count in the order of their paths, and a malformed one stops the stream.
+    Which row of a record comes first must not depend on where batches are cut. So a batch takes all waiting files, and
+    CSV files count in the order in which they arrived. A malformed one stops the stream.
     """
     spark = warehouse.spark
 
     def load(batch: DataFrame, progress: dict[str, int]) -> None:
         if csv and (paths := [file.path for file in batch.collect()]):
-            batch = read_csv(spark, paths, RAW_COLUMNS)
+            batch = read_csv(spark, paths, RAW_COLUMNS, oldest_first=True)
         if not batch.isEmpty():
             warehouse.load(batch, airlines, properties=progress)
 

@@ -11,10 +11,8 @@ from starwright.functions.numbers import money_sum
 from starwright.plans.concurrency import run_together
 from starwright.sources.store import Store
 from starwright.streaming.arrivals import arriving_rows, load_arrivals
-from starwright.trips.base import RAW_SCHEMA, base_trips
-from starwright.trips.tables import BY_DAY, DAY, by_day_and_zone
-
-DAILY_TOTALS = "daily_totals"
+from starwright.trips.base import RAW_SCHEMA, WHOLE_YEAR, base_trips
+from starwright.trips.tables import BY_DAY, DAILY_TOTALS, DAY, by_day_and_zone
 
 _SUMS = {"fare_sum": "fare_amount", "total_sum": "total_amount", "miles_sum": "trip_distance"}
 
@@ -22,13 +20,16 @@ _SUMS = {"fare_sum": "fare_amount", "total_sum": "total_amount", "miles_sum": "t
 def append_trips(store: Store, trips: DataFrame, properties: dict[str, Any]) -> None:
     """Add the plausible ones of these raw trips to ``BY_DAY`` and to ``DAILY_TOTALS``, in one publish.
 
-    Totals are additive, so they are updated from the new trips alone, however large the table has grown.
+    Totals are additive, so they are updated from the new trips alone, however large the table has grown. Only the
+    first batch after a bulk load reads the stored trips.
     """
     draft = store.draft()
     base = base_trips(trips)
-    contributions = base.selectExpr(DAY, "1L AS trips", *(f"{column} AS {name}" for name, column in _SUMS.items()))
+    contributions = _contributions(base)
     if DAILY_TOTALS in draft:
         contributions = contributions.unionByName(draft[DAILY_TOTALS])
+    elif BY_DAY in draft:
+        contributions = contributions.unionByName(_contributions(draft.read_days(BY_DAY, *WHOLE_YEAR)))
     sums = {"trips": "sum(trips)", **{name: money_sum(name) for name in _SUMS}}
     totals = contributions.groupBy(DAY).agg(*named(sums))
     run_together(
@@ -39,6 +40,10 @@ def append_trips(store: Store, trips: DataFrame, properties: dict[str, Any]) ->
     draft.publish(**properties)
 
 
+def _contributions(base: DataFrame) -> DataFrame:
+    return base.selectExpr(DAY, "1L AS trips", *(f"{column} AS {name}" for name, column in _SUMS.items()))
+
+
 def stream_trips(
     store: Store, folder: str, *, every: str | None = None, max_files_per_batch: int | None = None
 ) -> StreamingQuery:

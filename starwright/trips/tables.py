@@ -20,6 +20,8 @@ from starwright.trips.base import WHOLE_YEAR, ZONES, base_trips, read_trips
 PLAIN = "trips_plain"
 BY_DAY = "trips_by_day"
 DAY = "pickup_date"
+# Kept beside ``BY_DAY`` by the streaming load.
+DAILY_TOTALS = "daily_totals"
 
 
 def by_day_and_zone(base: DataFrame) -> DataFrame:
@@ -28,7 +30,8 @@ def by_day_and_zone(base: DataFrame) -> DataFrame:
 
 
 def write_layouts(draft: Draft, base: DataFrame) -> None:
-    """Write the trips as both ``PLAIN`` and ``BY_DAY``."""
+    """Write the trips as both ``PLAIN`` and ``BY_DAY``, and withdraw any totals of the tables that they replace."""
+    draft.unlist(DAILY_TOTALS)
     run_together(
         base.sparkSession,
         lambda: draft.replace(PLAIN, base),

@@ -1,9 +1,11 @@
 """Strict CSV reading. The malformed files are made up for these tests."""
 
+import codecs
 import csv
 import gzip
 import hashlib
 import io
+import os
 import random
 
 import pytest
@@ -16,6 +18,7 @@ from tests.helpers import frame, rows_of
 
 COLUMNS = ["id", "note"]
 ONE_LINE_VALUES = ["", " ", " padded\t", "007", "NULL", "NA", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "#x", "ñ"]
+ONE_LINE_VALUES += ["\0", "a\0b", '\0"\0', "\0,\0\0"]
 MULTI_LINE_VALUES = ["a\nb", "a\r\nb", "a\rb", "\n", '"\r\n"', "id,note\n", "\n\n#"]
 
 
@@ -89,7 +92,6 @@ def test_files_of_different_dialects_form_one_delivery(spark, tmp_path):
         (b'id,note\n1,"x\n2,y\n', "unterminated"),
         (b'id,note\n1,"x"y"z"\n', "stray quote"),
         (b"id,note\n1,\xff\n", "UTF-8"),
-        (b'id,note\n1,"\0"\n', "NUL"),
     ],
 )
 def test_one_malformed_file_refuses_the_delivery(spark, tmp_path, content, complaint):
@@ -105,10 +107,29 @@ def test_a_missing_source_is_refused(spark, tmp_path, name):
         read_delivery(spark, str(tmp_path / name), COLUMNS)
 
 
-def test_small_files_are_hashed_whole_and_large_ones_as_a_stream(spark, tmp_path):
-    contents = {"small.csv": b"abc", "large one.csv": b"x" * 5000}
+def test_files_of_every_kind_and_size_are_hashed_as_stored(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 2048, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    bodies = [b"", b"\n", b"abc", b"a\r\n\r\n", b"\xef\xbb", b"\0\xff\n\n\rx", random.Random(1).randbytes(90_000)]
+    marked = [mark + body for mark in (b"", codecs.BOM_UTF8, codecs.BOM_UTF8 * 2) for body in bodies]
+    contents = {f"file {number}.csv": content for number, content in enumerate(marked)}
+    contents |= {"packed.csv.gz": gzip.compress(bodies[-1]), "unnamed": bodies[-1] + b"\n"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    digests = file_digests(spark, str(tmp_path), in_memory_bytes=100)
-    expected = [(len(content), hashlib.sha256(content).hexdigest()) for content in contents.values()]
-    assert rows_of(digests, "source_bytes", "source_sha256") == expected
+    expected = [(len(content), hashlib.sha256(content).hexdigest()) for content in contents.values() if content]
+    assert rows_of(file_digests(spark, str(tmp_path)), "source_bytes", "source_sha256") == sorted(expected)
+
+
+def test_files_are_hashed_on_a_file_system_that_only_the_session_knows(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"abc")
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
+    digests = file_digests(session, "viewfs://deliveries/in/a.csv")
+    assert rows_of(digests, "source_sha256") == [(hashlib.sha256(b"abc").hexdigest(),)]
+
+
+def test_many_files_are_numbered_in_order_of_age_and_then_of_name(spark, tmp_path, as_if_large):
+    for day in range(40):
+        (tmp_path / f"day{day}.csv").write_bytes(csv_bytes([(str(day), "")]))
+        os.utime(tmp_path / f"day{day}.csv", (0, 2_000 if day else 3_000))
+    records = read_csv(spark, str(tmp_path), COLUMNS, oldest_first=True)
+    assert rows_of(records, "file_pos", "id") == [(day, str(day % 40)) for day in range(1, 41)]

@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 import pytest
@@ -6,9 +7,9 @@ from pyspark.errors import StreamingQueryException
 from starwright.flights.warehouse import FlightWarehouse
 from starwright.sources.store import Draft, Store
 from starwright.streaming.flights import stream_flights
-from starwright.streaming.trips import DAILY_TOTALS, stream_trips
+from starwright.streaming.trips import stream_trips
 from starwright.trips.base import WHOLE_YEAR
-from starwright.trips.tables import BY_DAY
+from starwright.trips.tables import BY_DAY, DAILY_TOTALS, build_tables
 from tests.helpers import rows_of
 from tests.samples import airlines, flight, flights, trip, trips, write_delivery
 
@@ -67,3 +68,26 @@ def test_late_and_repeated_trips_count_but_replayed_batches_do_not(spark, tmp_pa
     stored = store.current()
     assert rows_of(stored[DAILY_TOTALS]) == [(date(2022, 1, 1), 3, 30, 33, 6), (date(2022, 6, 1), 1, 10, 11, 2)]
     assert stored.read_days(BY_DAY, *WHOLE_YEAR).count() == 4
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 60])
+@pytest.mark.parametrize("batch_after", [[10], [9, 10]], ids=["one_batch", "two_batches"])
+def test_the_csv_file_that_arrived_first_wins_wherever_batches_are_cut(spark, tmp_path, batch_after, seconds_apart):
+    warehouse, arrivals = FlightWarehouse(spark, tmp_path / "warehouse"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    for day in (9, 10):
+        os.utime(write_delivery(arrivals / f"day{day}.csv", flight(ticket_price=str(day))), (0, 1 + day * seconds_apart))
+        if day in batch_after:
+            stream_flights(warehouse, str(arrivals), airlines(spark), csv=True).awaitTermination()
+    assert rows_of(warehouse.star().facts("ticket_price")) == [(9,)]
+
+
+def test_streamed_totals_include_the_trips_of_a_bulk_load(spark, tmp_path):
+    store, arrivals, june = Store(spark, tmp_path / "trips"), str(tmp_path / "arrivals"), trip(datetime(2022, 6, 1))
+    for bulk in (5, 2):
+        build_tables(spark, trips(spark, [june] * bulk), store.root.path, force=True)
+        assert DAILY_TOTALS not in store.current()
+        trips(spark, [june]).write.parquet(f"{arrivals}/after_{bulk}")
+        stream_trips(store, arrivals).awaitTermination()
+        assert rows_of(store.current()[DAILY_TOTALS], "trips") == [(bulk + 1,)]
+        assert store.current().read_days(BY_DAY, *WHOLE_YEAR).count() == bulk + 1

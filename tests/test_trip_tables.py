@@ -81,3 +81,19 @@ def test_repeats_are_sampled_together_but_get_their_own_ids(spark, tmp_path):
     assert rows_of(sample.groupBy("pickup_datetime").count().select("count").distinct()) == [(2,)]
     with pytest.raises(OutputExistsError):
         features.write_sample(spark, source, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("flag", "other_trips"),
+    [
+        ("counts_equal", [trip(NOON, fare=5), trip(NOON, fare=5, total_amount=Decimal(5))]),
+        ("fares_equal", [trip(NOON, fare=9, total_amount=Decimal(11))]),
+        ("totals_equal", [trip(NOON, total_amount=Decimal(12))]),
+    ],
+)
+def test_each_layout_flag_falls_for_its_own_kind_of_mismatch(spark, tmp_path, flag, other_trips):
+    draft = Store(spark, tmp_path).draft()
+    tables.write_layouts(draft, base_trips(trips(spark, [trip(NOON)])))
+    draft.replace(tables.PLAIN, base_trips(trips(spark, other_trips)))
+    comparison = only_row(tables.compare_layouts(draft))
+    assert [name for name, value in comparison.items() if name.endswith("_equal") and not value] == [flag]
