@@ -52,8 +52,8 @@ def clean(customers: DataFrame) -> DataFrame:
     A missing date becomes the most frequent one. A missing amount becomes the median of its category, and failing
     that the median of all amounts, the ones just filled included.
     """
-    filled = fill_with_median(materialize(kept_customers(customers)), "gasto_q", by=["categoria"])
-    filled = fill_with_mode(fill_with_median(filled, "gasto_q"), "fecha_registro")
+    filled = fill_with_median(materialize(kept_customers(customers)), "gasto_q", by=["categoria"], then_overall=True)
+    filled = fill_with_mode(filled, "fecha_registro")
     return filled.withColumn("gasto_q", F.bround("gasto_q", 2).cast("decimal(18,2)"))
 
 

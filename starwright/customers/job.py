@@ -9,7 +9,7 @@ from starwright.errors import SourceError
 from starwright.functions.numbers import parse_integer
 from starwright.functions.text import is_blank, strip
 from starwright.plans.concurrency import run_together
-from starwright.sources.csv_files import write_csv
+from starwright.sources.csv_files import write_csv, write_csv_lines
 from starwright.sources.files import Folder
 from starwright.sources.scratch import materialize
 from starwright.sources.tables import Source, read_delivery
@@ -37,12 +37,12 @@ def run_cleaning(spark: SparkSession, source: Source, output: str) -> DataFrame:
     cleaned, _ = run_together(
         spark,
         lambda: materialize(clean(customers)),
-        lambda: write_csv(raw_crosstab(customers).sheet(), before_path, header=False),
+        lambda: write_csv_lines(raw_crosstab(customers).sheet(), before_path),
     )
     run_together(
         spark,
         lambda: write_csv(cleaned.orderBy("file_pos").select(*FIELDS), clean_path),
         lambda: write_csv(cleaning_report(customers, cleaned), report_path),
-        lambda: write_csv(clean_crosstab(cleaned).sheet(), after_path, header=False),
+        lambda: write_csv_lines(clean_crosstab(cleaned).sheet(), after_path),
     )
     return cleaned

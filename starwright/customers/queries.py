@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.customers import cleaning, reports
 from starwright.customers.job import run_cleaning
 from starwright.operators.sizing import spread
-from starwright.sources.csv_files import write_csv
+from starwright.sources.csv_files import write_csv_lines
 from starwright.sources.scratch import scratch_folder
 from starwright.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw category against raw gender, one row per cell, after writing the grid as CSV."""
     table = reports.raw_crosstab(_customers(spark, data_dir))
-    write_csv(table.sheet(), f"{scratch_folder(spark, 'customers')}/crosstab_before", header=False)
+    write_csv_lines(table.sheet(), f"{scratch_folder(spark, 'customers')}/crosstab_before")
     return reports.labelled_cells(table)
 
 

@@ -3,16 +3,20 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.errors import DataQualityError
 from starwright.functions.columns import ColumnLike, as_column, named
 from starwright.functions.numbers import percent
-from starwright.sources.scratch import checkpoint
+from starwright.operators.joins import lookup
+from starwright.operators.ordering import number_rows
+from starwright.sources.literals import literal_table
+from starwright.sources.scratch import checkpoint, materialize
 
 TOTAL = "Total"
 
+_HEADINGS = "label string, place bigint"
+
 
 def breakdowns(rows: DataFrame, dimensions: Mapping[str, ColumnLike], measures: Mapping[str, ColumnLike]) -> DataFrame:
     """The measures by each dimension on its own, in one scan: one row per ``dimension`` and ``member`` (as text)."""
@@ -25,9 +29,14 @@ def breakdowns(rows: DataFrame, dimensions: Mapping[str, ColumnLike], measures:
     )
 
 
-def with_percentage(members: DataFrame, count: str, within: str = "dimension") -> DataFrame:
-    """Add ``pct``, each member's share of its dimension. Meant for the few aggregated rows of a breakdown."""
-    return members.withColumn("pct", percent(count, F.sum(count).over(Window.partitionBy(within))))
+def with_percentage(members: DataFrame, count: str) -> DataFrame:
+    """Add ``pct``, each member's share of its dimension, to the result of ``breakdowns``.
+
+    A dimension may have any number of members. Only the totals, one per dimension, are broadcast.
+    """
+    members = checkpoint(members)
+    totals = members.groupBy("dimension").agg(F.sum(count).alias("_total"))
+    return members.join(F.broadcast(totals), "dimension").withColumn("pct", percent(count, "_total")).drop("_total")
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnLike], k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -39,69 +48,68 @@ def top_k(rows: DataFrame, order: Sequence[ColumnLike], k: int, by: Sequence[str
 
 @dataclass(frozen=True)
 class Crosstab:
-    """Row counts by two labels. ``lines`` has ``is_total``, the row label, ``counts`` per label and their ``total``."""
+    """Row counts by two labels, either of which may have any number of values.
+
+    ``headings`` lists each ``label`` of the columns with its ``place`` from 1 to ``width``, where the total stands.
+    ``counts`` has the non-empty cells and the totals: ``is_total``, the row's ``name``, a ``place`` and its ``count``.
+    """
 
     row: str
     column: str
-    labels: Sequence[str]
-    lines: DataFrame
+    width: int
+    headings: DataFrame
+    counts: DataFrame
 
     def wide(self, names: Sequence[str]) -> DataFrame:
-        """One column per label, under the given names."""
-        counts = [F.expr(f"counts[{place}]").alias(name) for place, name in enumerate(names)]
-        return self.lines.select("is_total", self.row, *counts, "total")
+        """One column per label, under the given names, and the ``total``."""
+        places = {name: place for place, name in enumerate(names, start=1)} | {"total": self.width}
+        cells = {name: f"sum(IF(place = {place}, count, 0))" for name, place in places.items()}
+        return self.counts.groupBy("is_total", F.col("name").alias(self.row)).agg(*named(cells))
 
     def cells(self) -> DataFrame:
         """One row per cell, empty ones and totals included; ``all_rows`` and ``all_columns`` mark the totals."""
-        cells = self.lines.select("*", F.posexplode(F.array_append("counts", F.col("total"))).alias("place", "count"))
-        return cells.select(
-            F.col("is_total").alias("all_rows"),
-            (F.col("place") == len(self.labels)).alias("all_columns"),
-            self.row,
-            F.lit([*self.labels, TOTAL])[F.col("place")].alias(self.column),
-            "count",
-        )
+        lines = self.counts.where(F.col("place") == self.width)
+        zeros = lines.selectExpr("is_total", "name", f"explode(sequence(1L, {self.width})) AS place", "0L AS count")
+        grid = self.counts.unionByName(zeros).groupBy("is_total", "name", "place").agg(F.sum("count").alias("count"))
+        shown = {"all_rows": "is_total", "all_columns": f"place = {self.width}", self.row: "name", self.column: "label"}
+        return lookup(grid, self.headings, ["place"]).select(*named(shown), "count")
 
     def sheet(self) -> DataFrame:
-        """The table as text in reading order: a heading line, the rows, and the totals last.
-
-        The heading is a row because Spark refuses column names that differ only in case, as raw labels do.
-        """
-        heading = self.lines.sparkSession.range(1).select(
-            F.lit(-1).alias("section"), F.lit([self.row, *self.labels, TOTAL]).alias("fields")
-        )
-        body = self.lines.selectExpr(
-            "int(is_total) AS section",
-            f"concat(array(`{self.row}`), CAST(array_append(counts, total) AS array<string>)) AS fields",
-        )
-        fields = [f"fields[{place}] AS field_{place}" for place in range(len(self.labels) + 2)]
-        return heading.union(body).orderBy("section", "fields").selectExpr(*fields)
+        """The table as lines of CSV in reading order: the heading, the rows, and the totals last."""
+        labels = F.sort_array(F.collect_list(F.struct("place", _csv_field("label").alias("text"))))["text"]
+        heading = self.headings.agg(F.lit(-1), F.lit(""), F.concat_ws(",", _csv_field(F.lit(self.row)), labels))
+        skipped = F.col("place") - F.lag("place", 1, 0).over(Window.partitionBy("is_total", "name").orderBy("place")) - 1
+        runs = self.counts.withColumn("text", F.concat(F.repeat(F.lit("0,"), skipped.cast("int")), "count"))
+        line = F.concat_ws(",", _csv_field("name"), F.expr("sort_array(collect_list((place, text))).text"))
+        body = runs.groupBy("is_total", "name").agg(line.alias("line")).selectExpr("int(is_total)", "name", "line")
+        return body.union(heading).toDF("section", "name", "line").orderBy("section", "name").select("line")
 
 
 def crosstab(rows: DataFrame, row: str, column: str, labels: Sequence[str] | None = None) -> Crosstab:
     """Count rows by two non-null text columns, with totals both ways.
 
-    Only rows with one of the ``labels`` in ``column`` count; by default these are the values that occur. As in Spark's
-    own pivot, there may be at most ``spark.sql.pivotMaxValues`` of those. The number of row labels is not limited.
+    Only rows with one of the ``labels`` in ``column`` count; by default these are the values that occur, in order.
     """
-    counted = rows if labels is None else rows.where(F.col(column).isin(list(labels)))
-    cells = checkpoint(counted.groupBy(row, column).agg(F.count("*").alias("count")))
+    spark = rows.sparkSession
+    cells = rows.groupBy(F.col(row).alias("name"), F.col(column).alias("label")).count()
     if labels is None:
-        labels = _column_labels(cells, column)
-    line = named({"by_label": f"map_from_entries(collect_list((`{column}`, count)))", "total": "nvl(sum(count), 0)"})
-    per_row = cells.groupBy(row).agg(F.lit(False).alias("is_total"), *line)
-    per_column = cells.groupBy(column).agg(F.sum("count").alias("count"))
-    overall = per_column.agg(F.lit(TOTAL).alias(row), F.lit(True).alias("is_total"), *line)
-    counts = F.transform(
-        F.lit(list(labels)).cast("array<string>"), lambda label: F.nvl(F.try_element_at("by_label", label), F.lit(0))
+        cells = materialize(cells)
+        headings = materialize(number_rows(cells.select("label").distinct(), ["label"], "place"))
+        width = headings.count() + 1
+    else:
+        headings = literal_table(spark, [(label, place) for place, label in enumerate(labels, start=1)], _HEADINGS)
+        width = len(labels) + 1
+    # Each cell counts for itself, its row's total, its column's total and the grand total, which always exists.
+    shares = lookup(cells, headings, ["label"], "inner").selectExpr(
+        f"stack(2, false, name, true, '{TOTAL}') AS (is_total, name)", f"array(place, {width}) AS places", "count"
     )
-    lines = per_row.union(overall).select("is_total", row, counts.alias("counts"), "total")
-    return Crosstab(row, column, labels, lines)
+    shares = shares.selectExpr("is_total", "name", "explode(places) AS place", "count")
+    nothing = literal_table(spark, [(True, TOTAL, width, 0)], shares.schema.toDDL())
+    counts = shares.union(nothing).groupBy("is_total", "name", "place").agg(F.sum("count").alias("count"))
+    headings = headings.union(literal_table(spark, [(TOTAL, width)], _HEADINGS))
+    return Crosstab(row, column, width, headings, materialize(counts))
 
 
-def _column_labels(cells: DataFrame, column: str) -> list[str]:
-    most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    labels = [label for (label,) in cells.select(column).distinct().orderBy(column).take(most + 1)]
-    if len(labels) > most:
-        raise DataQualityError(f"{column} has more than spark.sql.pivotMaxValues = {most} values to make columns of")
-    return labels
+def _csv_field(text: ColumnLike) -> Column:
+    text, quote = as_column(text), F.lit('"')
+    return F.when(text.rlike('[",\\r\\n]'), F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)

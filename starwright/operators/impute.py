@@ -20,13 +20,25 @@ def fill_with_mode(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.coalesce(column, mode.scalar()))
 
 
-def fill_with_median(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Fill nulls with the exact median of the row's ``by`` group, or of all rows. Null is a group too."""
-    medians = exact_median(rows, column, by)
+def fill_with_median(rows: DataFrame, column: str, by: Sequence[str] = (), *, then_overall: bool = False) -> DataFrame:
+    """Fill nulls with the exact median of the row's ``by`` group, or of all rows. Null is a group too.
+
+    With ``then_overall``, a group that has no value gets the median of all values, the ones just filled included.
+    Both medians come from one histogram, and the second is computed only if some group needs it.
+    """
     if not by:
-        return rows.withColumn(column, F.coalesce(column, medians.scalar()))
-    group = F.struct(*by).alias("_group")
+        return rows.withColumn(column, F.coalesce(column, exact_median(rows, column).scalar()))
+    grouped = rows.withColumn("_of", F.struct(*by))
+    histogram = materialize(grouped.groupBy("_of", column).agg(F.count("*").alias("_rows")))
     # Once stored, the medians have a known size, which tells the lookup whether it may broadcast them.
-    fills = materialize(medians.select(group, F.col("median").alias("_fill")))
-    filled = lookup(rows.select("*", group), fills, ["_group"])
-    return filled.withColumn(column, F.coalesce(column, "_fill")).select(*rows.columns)
+    medians = materialize(exact_median(histogram, column, ["_of"], "_rows").withColumnRenamed("median", "_fill"))
+
+    def filled(gaps: DataFrame) -> DataFrame:
+        return lookup(gaps, medians, ["_of"]).withColumn(column, F.coalesce(column, "_fill"))
+
+    completed = filled(grouped).select(*rows.columns)
+    if then_overall and not (counts := filled(histogram)).where(F.isnull(column)).isEmpty():
+        overall = exact_median(counts, column, copies="_rows")
+        fill = F.lit(overall.first().median).cast(overall.schema["median"].dataType)
+        return completed.withColumn(column, F.coalesce(column, fill))
+    return completed

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.errors import UsageError
-from starwright.functions.columns import ColumnLike, named
+from starwright.functions.columns import ColumnLike, named, quoted
 from starwright.operators.sizing import fits_broadcast, has_small_inputs, shuffle_width
 
 # A key is salted once it holds this share of the rows. Milder skew is left to adaptive execution.
@@ -68,7 +68,7 @@ def _join_each(
     large = {place for place, (table, _) in enumerate(tables) if not fits_broadcast(table)}
     salted = large if large and not has_small_inputs(rows) else ()
     is_hot = _hot_key_tests(rows, {place: _key_hash(rows, *tables[place]) for place in salted})
-    row_hash = F.xxhash64(*(row_key or [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]))
+    row_hash = F.xxhash64(*(row_key or [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]))
     joined = rows
     for place, (table, on) in enumerate(tables):
         if place in salted:

@@ -70,6 +70,18 @@ class MeasureSet:
         depth = (len(hierarchy) - F.bit_count("_level")).alias("depth")
         return self._evaluate(facts, names, hierarchy, levels, slicers or {}).select(depth, *hierarchy, *names)
 
+    def by_each(
+        self, facts: DataFrame, names: Sequence[str], columns: Sequence[str], slicers: Slicers | None = None
+    ) -> DataFrame:
+        """The measures by each column on its own, as its ``dimension`` and a ``member`` in text.
+
+        A row with both null has the grand total, if there are facts.
+        """
+        rows = self._evaluate(facts, names, columns, [[], *([column] for column in columns)], slicers or {})
+        grouped_by = [F.when(F.expr(f"getbit(_level, {bit}) = 0"), name) for bit, name in enumerate(reversed(columns))]
+        member = F.coalesce(*(F.col(column).cast("string") for column in columns))
+        return rows.select(F.coalesce(*grouped_by).alias("dimension"), member.alias("member"), *names)
+
     def _evaluate(
         self,
         facts: DataFrame,

@@ -42,6 +42,23 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str, by: Seq
     return _join_slices(ranges, shifts, by).select(*rows.columns, F.expr("_place + _shift + 1").alias(name))
 
 
+def number_by_position(rows: DataFrame, position: str, name: str) -> DataFrame:
+    """Like ``number_rows`` for a unique integer ``position``, but with one shuffle of the rows and no checkpoint.
+
+    The 64 bits of a position name one of at most 4 million regions, one of as many slices in it, and one of a million
+    places in that. So no window is larger than those figures, however many rows there are and wherever they lie.
+    """
+    sliced = rows.withColumn("_slice", F.shiftright(F.col(position).cast("bigint"), 20))
+    slices = sliced.groupBy("_slice").count().withColumn("_region", F.shiftright("_slice", 22))
+    regions = slices.groupBy("_region").agg(F.sum("count").alias("_rows"))
+    regions = regions.selectExpr("_region", "sum(_rows) OVER (ORDER BY _region) - _rows AS _before")
+    shifts = slices.join(regions, "_region").selectExpr(
+        "_slice", "_before + sum(count) OVER (PARTITION BY _region ORDER BY _slice) - count AS _shift"
+    )
+    placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy("_slice").orderBy(position)))
+    return placed.join(shifts, "_slice", "left").select(*rows.columns, F.expr("_shift + _place").alias(name))
+
+
 def running_total(rows: DataFrame, order: Sequence[ColumnLike], weight: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to and including each row, and its ``group_total``."""
     ranges = _sorted_ranges(rows, order, by)
@@ -56,19 +73,23 @@ def running_total(rows: DataFrame, order: Sequence[ColumnLike], weight: str, by:
     return _join_slices(ranges, shifts, by).select(*rows.columns, running, "group_total")
 
 
-def values_at_ranks(rows: DataFrame, value: str, ranks: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+def values_at_ranks(
+    rows: DataFrame, value: str, ranks: dict[str, str], by: Sequence[str] = (), copies: str = "1"
+) -> DataFrame:
     """Per group, the non-null values at the given places in ascending order, counting from 1.
 
     Each rank is a SQL expression over ``group_total``, the number of values. Only distinct values are sorted.
+    ``copies`` says how many values a row stands for.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.expr(f"sum({copies}) AS _copies"))
     reached = running_total(histogram, [value], "_copies", by)
     return reached.groupBy(*by).agg(
         *(F.expr(f"min(`{value}`) FILTER (WHERE running_total >= {rank})").alias(name) for name, rank in ranks.items())
     )
 
 
-def exact_median(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def exact_median(rows: DataFrame, value: str, by: Sequence[str] = (), copies: str = "1") -> DataFrame:
     """Per group, the ``median`` of the non-null values. A decimal gains one place, so that it stays exact."""
-    middle = values_at_ranks(rows, value, {"low": "(group_total + 1) DIV 2", "high": "group_total DIV 2 + 1"}, by)
+    ranks = {"low": "(group_total + 1) DIV 2", "high": "group_total DIV 2 + 1"}
+    middle = values_at_ranks(rows, value, ranks, by, copies)
     return middle.select(*by, F.expr("(low + high) * 0.5 AS median"))

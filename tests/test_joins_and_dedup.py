@@ -27,6 +27,20 @@ def test_keys_of_different_integer_types_still_match(spark, skewed, as_if_large)
     assert lookup(skewed, table, ["key"], "inner").count() == skewed.join(table, "key").count()
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_hot_key_is_split_even_if_it_arrives_in_one_partition(spark, skewed, as_if_large, key_type):
+    table = spark.range(5_000).selectExpr(f"{key_type}(id) AS key", "-id AS value")
+    assert largest_partition(lookup(skewed.repartition("key"), table, ["key"], row_key=["id"])) < 6_000
+
+
+def test_one_pass_finds_the_hot_keys_for_all_tables(spark, skewed, as_if_large, monkeypatch):
+    passes, frequent_items = [], type(skewed).freqItems
+    monkeypatch.setattr(type(skewed), "freqItems", lambda *given: passes.append(given) or frequent_items(*given))
+    tables = {key: spark.range(9).selectExpr(f"id AS {key}", f"-id AS of_{key}") for key in ("id", "key")}
+    assert rows_of(enrich(skewed, tables).where("id < 2")) == [(0, 7, 0, -7), (1, None, -1, None)]
+    assert len(passes) == 1
+
+
 def test_salting_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     table = spark.range(5_000).selectExpr("id AS key", "-id AS value")
     assert largest_partition(skewed.join(table, "key", "left")) > 8_000

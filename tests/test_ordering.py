@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from starwright.operators.dimensions import new_members, observed_days, spanned_days
 from starwright.operators.impute import fill_with_median, fill_with_mode
-from starwright.operators.ordering import exact_median, number_rows, running_total
+from starwright.operators.intervals import with_overlap_counts
+from starwright.operators.ordering import exact_median, number_by_position, number_rows, running_total
 from starwright.operators.sampling import latest_share
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -97,3 +98,28 @@ def test_observed_days_have_gaps_and_spanned_days_do_not(spark):
     assert observed_days(rows, ["a", "b"], "day").count() == 2
     assert rows_of(spanned_days(rows, "a"))[1] == (date(2024, 2, 29),)
     assert spanned_days(rows.limit(0), "a").count() == 0
+
+
+def test_positions_anywhere_in_64_bits_are_numbered_without_a_checkpoint(spark):
+    draw = random.Random(9)
+    positions = {draw.randrange(-(2**bits), 2**bits) for bits in (8, 22, 44, 63) for _ in range(200)}
+    positions = sorted(positions | {-(2**63), 2**63 - 1})
+    numbered = number_by_position(frame(spark, "at bigint", [(at,) for at in reversed(positions)]), "at", "n")
+    assert "ExistingRDD" not in plan_of(numbered)
+    assert rows_of(numbered, "n", "at") == list(enumerate(positions, start=1))
+
+
+def test_a_group_without_values_gets_the_median_of_all_values_after_filling(spark):
+    rows = [("a", Decimal(1)), ("a", None), ("a", None), ("b", Decimal(8)), ("b", Decimal(9)), ("c", None)]
+    filled = fill_with_median(frame(spark, "g string, x decimal(5,2)", rows), "x", ["g"], then_overall=True)
+    assert rows_of(filled) == [("a", 1)] * 3 + [("b", 8), ("b", 9), ("c", 1)]
+
+
+def test_overlap_counts_equal_those_from_all_pairs(spark):
+    draw, days = random.Random(10), [None, *(date(2024, 1, day) for day in range(1, 13))]
+    rows = [(n, draw.choice([1, 1, 2, None]), draw.choice(days), draw.choice(days)) for n in range(150)]
+    running = {n: {(group, day) for day in days[1:] if group and a and b and a <= day <= b} for n, group, a, b in rows}
+    counted = with_overlap_counts(frame(spark, "n int, g int, a date, b date", rows), "a", "b", "g", "others")
+    assert rows_of(counted, "n", "others") == [
+        (n, sum(bool(own & other) for m, other in running.items() if m != n)) for n, own in running.items()
+    ]

@@ -1,13 +1,13 @@
+import csv
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.errors import DataQualityError
 from starwright.operators.breakdowns import breakdowns, crosstab, top_k, with_percentage
 from starwright.operators.measures import Aggregate, CountAcross, Formula, MeasureSet
 from starwright.operators.profile import estimate_cardinalities, profile_columns
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 MEASURES = MeasureSet(
     {
@@ -48,12 +48,7 @@ def test_top_k_overall_and_per_group(facts):
 
 def test_crosstab_fills_empty_cells_and_tells_a_real_total_apart(spark):
     table = crosstab(frame(spark, "r string, c string", [("Total", "f"), ("x", "F"), ("x", "F")]), "r", "c")
-    assert [tuple(line) for line in table.sheet().collect()] == [
-        ("r", "F", "f", "Total"),
-        ("Total", "0", "1", "1"),
-        ("x", "2", "0", "2"),
-        ("Total", "2", "1", "3"),
-    ]
+    assert [line for (line,) in table.sheet().collect()] == ["r,F,f,Total", "Total,0,1,1", "x,2,0,2", "Total,2,1,3"]
     assert rows_of(table.cells().where("r = 'Total' AND all_columns"), "all_rows", "count") == [(False, 1), (True, 3)]
 
 
@@ -63,10 +58,32 @@ def test_crosstab_of_nothing_is_its_grand_total(spark):
     ]
 
 
-def test_crosstab_refuses_more_columns_than_a_pivot_may_have(facts, settings):
-    settings({"spark.sql.pivotMaxValues": 2})
-    with pytest.raises(DataQualityError, match="pivotMaxValues"):
-        crosstab(facts.dropna(), "state", "person").sheet()
+def test_crosstab_takes_any_number_of_labels_and_quotes_awkward_ones(spark):
+    rows = spark.range(10_001).selectExpr(r"""IF(id = 5, 'a,"b"\n', 'z') AS r""", "printf('%05d,', id) AS c")
+    table = crosstab(rows, "r", "c")
+    heading, awkward, plain, totals = csv.reader(line for (line,) in table.sheet().collect())
+    assert heading == ["r", *(f"{number:05d}," for number in range(10_001)), "Total"]
+    assert awkward == ['a,"b"\n', *"000001", *"0" * 9_995, "1"]
+    assert plain == ["z", *"111110", *"1" * 9_995, "10000"]
+    assert totals == ["Total", *"1" * 10_001, "10001"]
+    assert table.cells().count() == 3 * 10_002
+
+
+def test_shares_of_very_many_members_need_no_window(spark):
+    members = with_percentage(breakdowns(spark.range(20_000), {"many": "id", "two": "id % 2"}, {"n": "count(*)"}), "n")
+    assert rows_of(members.groupBy("dimension", "pct").count()) == [("many", Decimal("0.01"), 20_000), ("two", 50, 2)]
+    assert "Window" not in plan_of(members)
+
+
+def test_measures_by_each_column_lift_only_that_columns_own_value(facts):
+    assert rows_of(MEASURES.by_each(facts, ["n", "good"], ["year", "state"], {"person": ["a", "c"]})) == [
+        (None, None, 4, 3),
+        ("state", "good", 3, 3),
+        ("state", "late", 1, 3),
+        ("year", "1", 2, 2),
+        ("year", "2", 1, 1),
+        ("year", "3", 1, 0),
+    ]
 
 
 def test_a_lifted_filter_drops_both_the_slicer_and_the_rows_own_value(facts):
