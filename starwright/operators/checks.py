@@ -1,5 +1,6 @@
 """Declared data tests. A test names its violating rows; it passes when there are none."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,16 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError
+from starwright.functions.columns import quoted
 from starwright.operators.compare import multiset_diff, totals, totals_diff
 from starwright.operators.dedup import repeated_keys
 from starwright.operators.joins import join_fanout, lookup, stack
 from starwright.operators.rules import violations
+from starwright.operators.screens import Screen, alarmed
+from starwright.operators.sizing import fits_broadcast
 from starwright.sources.literals import literal_table
+from starwright.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
 _IDENTITY = ["source", "test_name", "subject"]
 _ROWS = {"rows": "count(*)"}
+_REPEATED, _UNMATCHED, _UNEQUAL = "here > 1 AND NOT has_null", "here > 0 AND there = 0", "here <> there"
 
 
 @dataclass(frozen=True)
@@ -24,13 +30,14 @@ class Check:
     """A test of the table ``source``.
 
     ``demand`` is either a SQL predicate that every row must satisfy, where unknown passes, or a function that is
-    given all tables and returns the violating rows.
+    given all tables and returns the violating rows. A test with ``screens`` can fail only if one raises its alarm.
     """
 
     source: str
     test_name: str
     subject: str
     demand: str | Callable[[Tables], DataFrame]
+    screens: tuple[Screen, ...] = ()
 
 
 def not_null(source: str, *columns: str, subject: str | None = None) -> Check:
@@ -38,23 +45,33 @@ def not_null(source: str, *columns: str, subject: str | None = None) -> Check:
     return Check(source, "not_null", subject or ",".join(columns), _all_present(columns))
 
 
-def unique(source: str, *columns: str, subject: str | None = None) -> Check:
-    """No fully non-null value of the columns occurs twice. Each repeated value is one violation."""
+def unique(source: str, *columns: str, subject: str | None = None, every_row: bool = False) -> Check:
+    """No fully non-null value of the columns occurs twice. A violation is a repeated value, or ``every_row`` with one."""
 
     def repeated(tables: Tables) -> DataFrame:
-        return repeated_keys(tables[source].where(_all_present(columns)), columns)
+        values = repeated_keys(tables[source].where(_all_present(columns)), columns)
+        return lookup(tables[source], materialize(values), columns, "inner") if every_row else values
 
-    return Check(source, "unique", subject or ",".join(columns), repeated)
+    screen = Screen(_REPEATED, source, columns)
+    return Check(source, "unique", subject or ",".join(columns), repeated, (screen,))
 
 
-def relationship(source: str, column: str, parent: str, parent_key: str | None = None) -> Check:
+def relationship(
+    source: str, column: str, parent: str, parent_key: str | None = None, *, subject: str | None = None
+) -> Check:
     """Every non-null value of the column is a key of the parent table."""
 
     def orphans(tables: Tables) -> DataFrame:
+        rows = tables[source].where(_all_present([column]))
         keys = tables[parent].select(F.col(parent_key or column).alias(column))
-        return lookup(tables[source].where(_all_present([column])), keys, [column], "left_anti")
+        if fits_broadcast(keys):
+            return lookup(rows, keys, [column], "left_anti")
+        # Distinct values cannot skew, and the missing ones are usually few enough to be sent to the rows.
+        missing = materialize(rows.select(column).distinct().join(keys, column, "left_anti"))
+        return lookup(rows, missing, [column], "left_semi")
 
-    return Check(source, "relationships", column, orphans)
+    screen = Screen(f"{_UNMATCHED} AND NOT has_null", source, (column,), parent, (parent_key or column,))
+    return Check(source, "relationships", subject or column, orphans, (screen,))
 
 
 def same_rows(source: str, origin: str) -> Check:
@@ -64,13 +81,25 @@ def same_rows(source: str, origin: str) -> Check:
         rows, original = tables[source], tables[origin]
         return multiset_diff(original.select(*(name for name in original.columns if name in rows.columns)), rows)
 
-    return Check(source, "same_rows", origin, differences)
+    return Check(source, "same_rows", origin, differences, (Screen(_UNEQUAL, source, other=origin),))
 
 
 def same_totals(source: str, origin: str, *aggregates: str) -> Check:
     """SQL aggregates give the same result on the table and on its origin."""
-    measures = {aggregate: aggregate for aggregate in aggregates}
-    return Check(source, "same_totals", origin, lambda tables: totals_diff(tables[origin], tables[source], measures))
+
+    def differences(tables: Tables) -> DataFrame:
+        return totals_diff(tables[origin], tables[source], {aggregate: aggregate for aggregate in aggregates})
+
+    return Check(source, "same_totals", origin, differences, (Screen(_UNEQUAL, source, other=origin),))
+
+
+def same_count(source: str, origin: str, set_aside: str | None = None) -> Check:
+    """The table has as many rows as its origin, once those of a table ``set_aside`` are added."""
+
+    def difference(tables: Tables) -> DataFrame:
+        return totals_diff(tables[origin], stack(tables[name].select() for name in (source, set_aside) if name), _ROWS)
+
+    return Check(source, "row_count", origin, difference, () if set_aside else (Screen(_UNEQUAL, source, (), origin),))
 
 
 def agrees_with(source: str, parent: str, key: str, copied: Mapping[str, str]) -> Check:
@@ -81,14 +110,19 @@ def agrees_with(source: str, parent: str, key: str, copied: Mapping[str, str]) -
         pairs = lookup(tables[source], originals, [key])
         return pairs.where(" OR ".join(f"NOT {name} <=> expected_{name}" for name in copied))
 
-    return Check(source, "agrees_with", parent, disagreeing)
+    unmatched = Screen(_UNMATCHED, source, (key, *copied), parent, (key, *copied.values()))
+    ambiguous = Screen("here > 1 OR has_null", parent, (key,))
+    return Check(source, "agrees_with", parent, disagreeing, (unmatched, ambiguous))
 
 
 def joins_once(source: str, dimension: str, key: str) -> Check:
     """Every key of the table matches exactly one dimension row, so a join neither drops nor multiplies rows."""
-    return Check(
-        source, "joins_once", dimension, lambda tables: join_fanout(tables[source], tables[dimension], key, _ROWS)
-    )
+
+    def other_keys(tables: Tables) -> DataFrame:
+        return join_fanout(tables[source], tables[dimension], key, _ROWS)
+
+    screen = Screen("here > 0 AND (there <> 1 OR has_null)", source, (key,), dimension)
+    return Check(source, "joins_once", dimension, other_keys, (screen,))
 
 
 def has_rows(source: str, expected: int) -> Check:
@@ -99,38 +133,41 @@ def has_rows(source: str, expected: int) -> Check:
 
 
 def _all_present(columns: Sequence[str]) -> str:
-    return " AND ".join(f"`{name}` IS NOT NULL" for name in columns)
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+
+
+def not_cleared(tables: Tables, checks: Sequence[Check]) -> list[Check]:
+    """The tests that may fail: those without screens, and those with a screen that raises its alarm."""
+    raised = alarmed(tables, (screen for check in checks for screen in check.screens))
+    return [check for check in checks if not check.screens or raised.intersection(check.screens)]
 
 
 def find_violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per test and violation, with the violating ``row`` as JSON. A table's predicates share one scan."""
     predicates: dict[str, dict[str, str]] = {}
-    found = []
-    for number, check in enumerate(checks):
+    found = [literal_table(next(iter(tables.values())).sparkSession, [], "test string, row string")]
+    for check in checks:
+        test = json.dumps([check.source, check.test_name, check.subject])
         if isinstance(check.demand, str):
-            predicates.setdefault(check.source, {})[str(number)] = check.demand
+            predicates.setdefault(check.source, {})[test] = check.demand
         else:
-            found.append(check.demand(tables).selectExpr(f"{number} AS number", "to_json(struct(*)) AS row"))
+            found.append(check.demand(tables).select(F.lit(test).alias("test"), F.expr("to_json(struct(*)) AS row")))
     for source, rules in predicates.items():
-        rows = tables[source]
-        as_json = F.to_json(F.struct(*rows.columns)).alias("row")
-        found.append(violations(rows, rules, unknown_passes=True).select(F.expr("int(rule_name) AS number"), as_json))
-    violating = stack(found)
-    return violating.join(F.broadcast(_declared(violating, checks)), "number").select(*_IDENTITY, "row")
+        as_json = f"to_json(struct({', '.join(map(quoted, tables[source].columns))})) AS row"
+        found.append(violations(tables[source], rules, unknown_passes=True).selectExpr("rule_name AS test", as_json))
+    identity = [f"from_json(test, 'array<string>')[{place}] AS {name}" for place, name in enumerate(_IDENTITY)]
+    return stack(found).selectExpr(*identity, "row")
 
 
 def summarize(checks: Sequence[Check], violating: DataFrame) -> DataFrame:
     """One row per declared test, with its number of ``failures`` and whether it ``passed``."""
+    identities = [(check.source, check.test_name, check.subject) for check in checks]
+    declared = literal_table(violating.sparkSession, identities, "source string, test_name string, subject string")
     failures = violating.groupBy(*_IDENTITY).agg(F.count("*").alias("failures"))
-    results = _declared(violating, checks).join(failures, _IDENTITY, "left")
+    results = declared.join(failures, _IDENTITY, "left")
     return results.selectExpr(*_IDENTITY, "nvl(failures, 0) AS failures", "failures IS NULL AS passed")
 
 
-def _declared(violating: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    rows = [(number, check.source, check.test_name, check.subject) for number, check in enumerate(checks)]
-    return literal_table(violating.sparkSession, rows, "number int, source string, test_name string, subject string")
-
-
 def require_passed(results: DataFrame, what: str) -> None:
     """Raise once, naming every row of a per-check result table that has not ``passed``."""
     failed = results.where("passed IS NOT TRUE").drop("passed").collect()

@@ -1,11 +1,12 @@
 """Comparing tables: as multisets, by key, by totals and by fingerprint."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnLike, as_column
+from starwright.functions.columns import ColumnLike, as_column, named, quoted
 from starwright.operators.joins import stack
 from starwright.sources.literals import literal_table
 
@@ -66,6 +67,27 @@ def row_counts(tables: Mapping[str, DataFrame], label: str, count: str) -> DataF
     return stack([zeros, *ones]).groupBy(label).agg(F.sum(count).alias(count))
 
 
+def key_counts(keys: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """For frames of key columns, each one's name as ``label``, its ``row_count`` and its ``distinct_keys``.
+
+    Null counts as a value and empty frames are included. All of them share one aggregation.
+    """
+
+    def uniform(name: str, rows: DataFrame) -> DataFrame:
+        columns = [quoted(column) for column in rows.columns]
+        if [kind for _, kind in rows.dtypes] == ["bigint"]:
+            key = [columns[0], "CAST(NULL AS array<string>)"]
+        else:
+            key = ["bigint(NULL)", f"array({', '.join(f'string({column})' for column in columns)})"]
+        return rows.selectExpr(f"'{name}'", *key, "1")
+
+    schema = f"{label} string, number bigint, parts array<string>, copies int"
+    zeros = literal_table(next(iter(keys.values())).sparkSession, [(name, None, None, 0) for name in keys], schema)
+    listed = reduce(DataFrame.union, (uniform(name, rows) for name, rows in keys.items()), zeros)
+    per_key = listed.groupBy(label, "number", "parts").agg(F.sum("copies").alias("copies"))
+    return per_key.groupBy(label).agg(*named({"row_count": "sum(copies)", "distinct_keys": "count_if(copies > 0)"}))
+
+
 def side_by_side(*summaries: DataFrame) -> DataFrame:
     """One row with the columns of several one-row frames."""
     combined = summaries[0]
@@ -74,11 +96,14 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return combined.selectExpr(*(f"max(`{name}`) AS `{name}`" for name in combined.columns))
 
 
+def row_hash(columns: Sequence[str]) -> str:
+    """SQL for a 64-bit hash of the columns. ``xxhash64`` skips nulls, so each also contributes whether it is null."""
+    return f"xxhash64({', '.join(f'{quoted(name)} IS NULL, {quoted(name)}' for name in columns) or 0})"
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """Aggregate: a digest of a multiset of rows that is blind to their order and layout.
 
-    Row hashes are added, not XORed, so that a pair of equal rows still shows. ``xxhash64`` skips nulls, so each
-    column also contributes whether it is null.
+    Row hashes are added, not XORed, so that a pair of equal rows still shows.
     """
-    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in columns)
-    return F.expr(f"md5(concat_ws(':', count(*), sum(CAST(xxhash64({fields}) AS decimal(28,0)))))")
+    return F.expr(f"md5(concat_ws(':', count(*), sum(CAST({row_hash(columns)} AS decimal(28,0)))))")

@@ -77,6 +77,11 @@ class AuditLog:
         failed = self._events("end", _END).where(F.col("state") == State.FAILED.value)
         return failed.select("run_id", "finished_at", "phase", "error_type", F.col("message").alias("detail"))
 
+    def state(self, run_id: int) -> State:
+        """How far one run got."""
+        end = f"{run_id:08d}.end.json"
+        return State(json.loads(self._folder.read_text(end))["state"]) if self._folder.exists(end) else State.STARTED
+
     def last_success(self) -> int | None:
         """The id of the latest run that succeeded."""
         for name in reversed(self._folder.names("*.end.json")):

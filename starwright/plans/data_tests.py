@@ -5,8 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starwright.operators.checks import Check, Tables, find_violations, summarize
-from starwright.plans.concurrency import for_each
+from starwright.operators.checks import Check, Tables, find_violations, not_cleared, summarize
+from starwright.plans.concurrency import for_each, run_together
 from starwright.sources.store import Store
 
 
@@ -23,14 +23,27 @@ class SuiteResult:
 
 
 def run_suite(store: Store, tables: Tables, checks: Sequence[Check]) -> SuiteResult:
-    """Run every test, whichever fail, and publish ``results`` and ``violations`` to the store."""
+    """Run every test, whichever fail, and publish ``results`` and ``violations`` to the store.
+
+    All row rules share one scan of their table, and all screens another. Only the tests that these leave in doubt,
+    and those that have neither, run a query of their own.
+    """
     draft = store.draft()
     draft.unlist("violations")
 
-    def test_table(source: str) -> None:
-        draft.append("violations", find_violations(tables, [check for check in checks if check.source == source]))
+    def search(some: Sequence[Check]) -> None:
+        draft.append("violations", find_violations(tables, some))
+
+    def search_each(some: Sequence[Check]) -> None:
+        for_each(store.spark, some, lambda check: search([check]))
 
-    for_each(store.spark, dict.fromkeys(check.source for check in checks), test_table)
+    row_rules = [check for check in checks if isinstance(check.demand, str)]
+    run_together(
+        store.spark,
+        lambda: search(row_rules),
+        lambda: search_each([check for check in checks if callable(check.demand) and not check.screens]),
+        lambda: search_each(not_cleared(tables, [check for check in checks if check.screens])),
+    )
     draft.replace("results", summarize(checks, draft["violations"]))
     published = draft.publish()
     return SuiteResult(published["results"], published["violations"])

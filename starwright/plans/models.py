@@ -32,6 +32,7 @@ class Catalog(Mapping[str, DataFrame]):
 
     def __init__(self, tables: Mapping[str, DataFrame], models: Iterable[Model]):
         self._tables = dict(tables)
+        self._views: dict[str, DataFrame] = {}
         self.models: dict[str, Model] = {}
         for model in models:
             if all(name in self for name in model.inputs):
@@ -43,8 +44,10 @@ class Catalog(Mapping[str, DataFrame]):
             return self._tables[name]
         if name not in self.models:
             raise MissingOutputError(f"there is no table or model {name}")
-        model = self.models[name]
-        return model.build(*(self[source] for source in model.inputs))
+        if name not in self._views:
+            model = self.models[name]
+            self._views[name] = model.build(*(self[source] for source in model.inputs))
+        return self._views[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables or name in self.models
@@ -65,6 +68,7 @@ class Catalog(Mapping[str, DataFrame]):
         while waiting := [model for model in self.models.values() if model.stored and model.name not in self._tables]:
             ready = [model.name for model in waiting if all(map(self._is_ready, model.inputs))]
             self._tables.update(for_each(draft.store.spark, ready, write))
+            self._views.clear()
 
     def register_views(self) -> None:
         """Make every name available to ``spark.sql``."""

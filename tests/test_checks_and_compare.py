@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from starwright.errors import DataQualityError
@@ -86,3 +88,26 @@ def test_every_kind_of_test_finds_its_planted_violations(spark, tmp_path):
         checks.require_passed(suite.results, "tests")
     rerun = run_suite(store, tables, [checks.unique("parent", "p")])
     assert rerun.passed() and rerun.violations.isEmpty()
+
+
+def test_screens_never_clear_a_test_that_would_fail(spark):
+    contents = {
+        "sound": [(1, "a"), (2, None)],
+        "repeated": [(1, "a"), (1, "b"), (2, None)],
+        "null_key": [(1, "a"), (2, None), (None, "c")],
+        "changed": [(1, None), (2, "a")],
+        "empty": [],
+    }
+    tables = {name: frame(spark, "k int, v string", rows) for name, rows in contents.items()}
+    declared = [checks.unique(name, "k") for name in tables]
+    for name, other in product(tables, repeat=2):
+        declared += [
+            checks.same_rows(name, other),
+            checks.same_count(name, other),
+            checks.joins_once(name, other, "k"),
+            checks.relationship(name, "k", other, subject=other),
+            checks.agrees_with(name, other, "k", {"v": "v"}),
+        ]
+    doubted = checks.not_cleared(tables, declared)
+    assert checks.find_violations(tables, [check for check in declared if check not in doubted]).collect() == []
+    assert not [check for check in doubted if check.source == "sound" and check.subject in ("sound", "k")]
