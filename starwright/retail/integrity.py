@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import count_keys, named
+from starwright.functions.columns import named
 from starwright.operators.checks import Tables, require_passed
-from starwright.operators.compare import keyed_diff, multiset_diff, side_by_side, totals
-from starwright.operators.dedup import repeated_keys
-from starwright.operators.joins import join_fanout, labelled, orphan_keys, stack, with_matches
+from starwright.operators.compare import key_counts, keyed_diff, side_by_side
+from starwright.operators.joins import join_fanout, labelled, stack, with_matches
+from starwright.plans.concurrency import run_together
 from starwright.retail.models import (
     HEADERS,
     INVENTORY,
@@ -21,10 +21,17 @@ from starwright.retail.models import (
     monthly_sales,
 )
 from starwright.retail.tables import SOURCES
-from starwright.sources.scratch import checkpoint
+from starwright.sources.literals import literal_table
 
 MONTHLY_MEASURES = ("line_count", "sale_count", "quantity", "amount")
 _HEADER_KEYS = ("fecha", "id_cliente", "id_sucursal")
+# What one line id adds to each total, given the ``copies`` of each of its distinct rows.
+_LINE_TOTALS = {
+    "row_count": "sum({copies})",
+    "distinct_ids": "int(id_detalle IS NOT NULL AND sum({copies}) > 0)",
+    "cantidad_sum": "sum(cantidad * {copies})",
+    "subtotal_sum": "sum(subtotal * {copies})",
+}
 
 
 def orphans(tables: Tables) -> DataFrame:
@@ -61,8 +68,8 @@ def fact_coverage(tables: Tables) -> DataFrame:
     }
     # Three of the four keys belong to the header, so they are looked up once per sale rather than once per line.
     of_header = {flag: parent for flag, parent in dimensions.items() if parent[1] in _HEADER_KEYS}
-    headers = with_matches(tables[HEADERS], of_header).select("id_venta", *of_header)
-    lines = with_matches(tables[LINES], {"with_product": dimensions["with_product"]})
+    headers = with_matches(tables[HEADERS], of_header, ["id_venta"]).select("id_venta", *of_header)
+    lines = with_matches(tables[LINES], {"with_product": dimensions["with_product"]}, ["id_detalle"])
     sales = lines.groupBy("id_venta", "with_product").count().join(headers, "id_venta", "left")
     conditions = {**{flag: flag for flag in dimensions}, "with_all": " AND ".join(dimensions)}
     return side_by_side(
@@ -99,56 +106,60 @@ def recheck_monthly(lines: DataFrame, headers: DataFrame, stored: DataFrame) ->
 def models_vs_sources(tables: Tables) -> DataFrame:
     """Rows and distinct keys of each row-level model beside those of the staged source it must preserve."""
 
-    def size(side: str, source: str, relation: str) -> DataFrame:
-        counts = {f"{side}_rows": "count(*)", f"{side}_keys": count_keys(SOURCES[source].key)}
-        return labelled(tables[relation].agg(*named(counts)), model=ROW_LEVEL_MODELS[source])
+    def sizes(side: str, relations: Mapping[str, str]) -> DataFrame:
+        keys = {ROW_LEVEL_MODELS[source]: tables[name].select(*SOURCES[source].key) for source, name in relations.items()}
+        return key_counts(keys, "model").toDF("model", f"{side}_rows", f"{side}_keys")
 
-    of_models = stack(size("model", source, model) for source, model in ROW_LEVEL_MODELS.items())
-    of_sources = stack(size("source", source, SOURCES[source].staged_name) for source in ROW_LEVEL_MODELS)
-    pairs = of_models.join(of_sources, "model")
+    staged = {source: SOURCES[source].staged_name for source in ROW_LEVEL_MODELS}
+    pairs = sizes("model", ROW_LEVEL_MODELS).join(sizes("source", staged), "model")
     return pairs.withColumn("agree", F.expr("model_rows = source_rows AND model_keys = source_keys"))
 
 
 def reconcile_sale_fact(fact: DataFrame, sources: Tables, *, strict: bool = False) -> DataFrame:
     """Audit a sale fact against the source tables by counts, sums, content and parents: one row per check.
 
-    All checks run before any verdict. If ``strict``, the mismatches are then raised together.
+    The fact is scanned twice. All checks run before any verdict. If ``strict``, the mismatches are raised together.
     """
-    lines = sources["venta_detalle"].select(*LINE_COLUMNS)
-    sums = {
-        "row_count": "count(*)",
-        "distinct_ids": "count(DISTINCT id_detalle)",
-        "cantidad_sum": "sum(cantidad)",
-        "subtotal_sum": "sum(subtotal)",
-    }
-    expected = totals(lines, sums).selectExpr("measure", "amount AS expected")
-    actual = stack([totals(fact, sums), *_faults(fact, lines, sources)]).selectExpr("measure", "amount AS actual")
-    amounts = [f"CAST(nvl({side}, 0) AS decimal(28,2)) AS {side}" for side in ("expected", "actual")]
-    checks = actual.join(expected, "measure", "left").selectExpr("measure AS check_name", *amounts)
-    results = checkpoint(checks.withColumn("passed", F.expr("expected = actual")))
+    spark = fact.sparkSession
+    content, parents = run_together(
+        spark, _content_figures(fact, sources["venta_detalle"]).first, _parent_figures(fact, sources).first
+    )
+    figures = {name: amount or 0 for name, amount in (content.asDict() | parents.asDict()).items()}
+    expected = {name: figures.pop(f"source_{name}") for name in _LINE_TOTALS}
+    checks = [(name, expected.get(name, 0), actual) for name, actual in figures.items()]
+    results = literal_table(spark, checks, "check_name string, expected decimal(28,2), actual decimal(28,2)")
+    results = results.withColumn("passed", F.expr("expected = actual"))
     if strict:
         require_passed(results, "reconciliation of the sale fact")
     return results
 
 
-def _faults(fact: DataFrame, lines: DataFrame, sources: Tables) -> list[DataFrame]:
-    """Counts that should all be 0."""
-    content = {
-        "missing_rows": "sum(surplus) FILTER (WHERE direction = 'source_only')",
-        "extra_rows": "sum(surplus) FILTER (WHERE direction = 'copy_only')",
+def _content_figures(fact: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row with the totals of both sides and their differences, from how often each holds every distinct row."""
+    both = lines.selectExpr(*LINE_COLUMNS, "1 AS in_source", "0 AS in_fact").union(fact.selectExpr(*LINE_COLUMNS, "0", "1"))
+    rows = both.groupBy(*LINE_COLUMNS).agg(*named({side: f"sum({side})" for side in ("in_source", "in_fact")}))
+    per_id = {
+        **{name: total.format(copies="in_fact") for name, total in _LINE_TOTALS.items()},
+        **{f"source_{name}": total.format(copies="in_source") for name, total in _LINE_TOTALS.items()},
+        "missing_rows": "sum(greatest(in_source - in_fact, 0))",
+        "extra_rows": "sum(greatest(in_fact - in_source, 0))",
+        "duplicate_ids": "int(sum(in_fact) > 1)",
     }
-    claimed = fact.groupBy("id_venta", F.struct(*_HEADER_KEYS).alias("claimed")).count()
-    recorded = sources["venta"].select("id_venta", F.struct(*_HEADER_KEYS).alias("recorded"))
-    headers = {
-        "missing_header": "sum(count) FILTER (WHERE recorded IS NULL)",
-        "header_mismatch": "sum(count) FILTER (WHERE claimed <> recorded)",
+    return rows.groupBy("id_detalle").agg(*named(per_id)).agg(*named({name: f"sum({name})" for name in per_id}))
+
+
+def _parent_figures(fact: DataFrame, sources: Tables) -> DataFrame:
+    """One row that counts the fact rows without each parent, and those that contradict their header."""
+    parents = {"id_venta": "venta", "id_producto": "producto", **SOURCES["venta"].parents}
+    no_header = f"CAST(NULL AS {sources['venta'].select(*_HEADER_KEYS).schema.simpleString()})"
+    header = {key: f"struct({', '.join(_HEADER_KEYS)})" if key == "id_venta" else no_header for key in parents}
+    entries = {key: f"('{name}' AS parent, {key} AS key_value, {header[key]} AS header)" for key, name in parents.items()}
+    claims = fact.selectExpr(f"inline(array({', '.join(entries.values())}))").groupBy("parent", "key_value", "header")
+    known = stack(sources[name].selectExpr(f"{entries[key]} AS known") for key, name in parents.items())
+    matched = claims.count().join(known, F.expr("parent = known.parent AND key_value = known.key_value"), "left")
+    faults = {
+        "missing_header": "parent = 'venta' AND known IS NULL",
+        "header_mismatch": "header <> known.header",
+        **{f"missing_{name}": f"parent = '{name}' AND known IS NULL" for name in parents.values() if name != "venta"},
     }
-    return [
-        totals(multiset_diff(lines, fact), content),
-        totals(repeated_keys(fact, ["id_detalle"]), {"duplicate_ids": "count(*)"}),
-        totals(claimed.join(recorded, "id_venta", "left"), headers),
-        *(
-            totals(orphan_keys(fact, sources[parent], key), {f"missing_{parent}": "sum(orphan_rows)"})
-            for key, parent in {"id_producto": "producto", **SOURCES["venta"].parents}.items()
-        ),
-    ]
+    return matched.agg(*named({name: f"sum(count) FILTER (WHERE {fault})" for name, fault in faults.items()}))

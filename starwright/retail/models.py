@@ -5,13 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starwright.functions.columns import ColumnLike, count_keys, named
+from starwright.functions.columns import ColumnLike, named
 from starwright.functions.numbers import money_sum
-from starwright.operators.joins import enrich, labelled, stack
+from starwright.operators.compare import key_counts
+from starwright.operators.joins import enrich
 from starwright.plans.models import Catalog, Model
 from starwright.retail.calendar import calendar, source_days
 from starwright.retail.staging import lineage_of, refused_rows, staged_rows
 from starwright.retail.tables import SOURCES, SourceTable
+from starwright.sources.literals import literal_table
 
 BRANCHES = SOURCES["sucursal"].staged_name
 PRODUCTS = SOURCES["producto"].staged_name
@@ -48,6 +50,7 @@ def sale_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) -> Dat
             "id_venta": headers.select("id_venta", "fecha", *HEADER_ATTRIBUTES),
             "id_producto": products.select("id_producto", *named(PRODUCT_ATTRIBUTES)),
         },
+        row_key=["id_detalle"],
     )
 
 
@@ -72,7 +75,7 @@ def inventory_snapshot(inventory: DataFrame, products: DataFrame, branches: Data
         "id_producto": products.select("id_producto", *named(PRODUCT_NAMES)),
         "id_sucursal": branches.select("id_sucursal", *named(BRANCH_NAME)),
     }
-    return with_expiry(enrich(lots, names))
+    return with_expiry(enrich(lots, names, row_key=INVENTORY_KEY))
 
 
 def enriched_returns(returns: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
@@ -83,6 +86,7 @@ def enriched_returns(returns: DataFrame, headers: DataFrame, products: DataFrame
             "id_venta": headers.selectExpr("id_venta", "fecha AS fecha_venta", *HEADER_ATTRIBUTES),
             "id_producto": products.select("id_producto", *named(PRODUCT_ATTRIBUTES)),
         },
+        row_key=["id_devolucion"],
     )
 
 
@@ -152,10 +156,7 @@ ROW_LEVEL_MODELS = {
 
 def describe_models(catalog: Catalog) -> DataFrame:
     """Each intermediate and mart model with its layer, grain, rows and distinct keys, which should be as many."""
-
-    def describe(model: Model, layer: str) -> DataFrame:
-        size = catalog[model.name].agg(*named({"row_count": "count(*)", "distinct_keys": count_keys(model.grain)}))
-        return labelled(size, model=model.name, layer=layer, grain=",".join(model.grain))
-
     layers = {"intermediate": INTERMEDIATE, "marts": MARTS}
-    return stack(describe(model, layer) for layer, models in layers.items() for model in models)
+    declared = [(model.name, layer, ",".join(model.grain)) for layer, models in layers.items() for model in models]
+    sizes = key_counts({model.name: catalog[model.name].select(*model.grain) for model in INTERMEDIATE + MARTS}, "model")
+    return literal_table(sizes.sparkSession, declared, "model string, layer string, grain string").join(sizes, "model")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright.operators.timeseries import gaps
 from starwright.plans.models import Catalog
-from starwright.retail import analytics, integrity, models, raw, staging
+from starwright.retail import analytics, integrity, models, profile, raw, staging
 from starwright.retail.calendar import verified_calendar
 from starwright.retail.models import BRANCHES, CUSTOMERS, HEADERS, INVENTORY, LINES, PRODUCTS, TARGETS
 from starwright.retail.tables import DATABASE_TABLES, FILES, REQUIRED, SOURCES
@@ -42,6 +42,12 @@ def _built_warehouse(spark: SparkSession, data_dir: str) -> RetailWarehouse:
     return warehouse
 
 
+def _loaded_and_staged(spark: SparkSession, data_dir: str, file: str) -> DataFrame:
+    layer = _new_warehouse(spark).raw
+    layer.refresh(raw.extract(spark, {file: read_table(spark, data_dir, file)}))
+    return stage_files(Store(spark, scratch_folder(spark, "staging")), layer.tables())[SOURCES[file].staged_name]
+
+
 def elt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's rows by layer, and its failed tests, after a whole warehouse run."""
     return _new_warehouse(spark).run(read_tables(spark, data_dir, REQUIRED))
@@ -165,5 +171,25 @@ def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def models_vs_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and keys of each row-level model beside those of its source."""
-    return integrity.models_vs_sources(_views(spark, data_dir, *DATABASE_TABLES, "inventario_bodega", "devoluciones"))
+    """Rows and keys of each row-level model of a freshly built warehouse, beside those of its source."""
+    return integrity.models_vs_sources(_built_warehouse(spark, data_dir).tables())
+
+
+def supplier_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staged price per supplier, product and first valid day, with the row of the file that it came from."""
+    prices = _loaded_and_staged(spark, data_dir, "proveedores_precios")
+    return prices.selectExpr(*SOURCES["proveedores_precios"].columns, "_etl_row_number AS source_row")
+
+
+def promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged promotion, with how many others of its category it overlaps."""
+    staged = _loaded_and_staged(spark, data_dir, "promociones")
+    return profile.promotion_overlaps(staged.select(*SOURCES["promociones"].columns))
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subtotals off their formula, stock above its maximum, expired lots and overlapping promotions, counted."""
+    files = _as_raw(spark, data_dir, "inventario_bodega", "promociones")
+    staged = stage_files(Store(spark, scratch_folder(spark, "staging")), files)
+    lines = read_table(spark, data_dir, "venta_detalle")
+    return profile.source_profile(lines, staged[INVENTORY], staged[SOURCES["promociones"].staged_name])

@@ -2,23 +2,24 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError, SourceError
-from starwright.functions.columns import count_keys, named
-from starwright.operators.compare import fingerprint, row_counts
+from starwright.functions.columns import named
+from starwright.operators.compare import fingerprint, key_counts, multiset_diff
 from starwright.operators.dedup import later_copies
 from starwright.operators.joins import labelled, lookup, stack
-from starwright.operators.ordering import number_rows
-from starwright.plans.concurrency import for_each
+from starwright.operators.ordering import number_by_position
+from starwright.plans.concurrency import for_each, run_together
 from starwright.retail.tables import SOURCES, SourceTable
 from starwright.sources.csv_files import FIRST_RECORD_ROW, read_csv
 from starwright.sources.digests import file_digests
+from starwright.sources.literals import literal_table
 from starwright.sources.scratch import materialize
 from starwright.sources.store import Draft, Store, Version
 from starwright.sources.tables import Source, is_csv, read_delivery, read_parquet, require_columns, require_structure
@@ -27,6 +28,20 @@ logger = logging.getLogger(__name__)
 
 # Published with every refresh: one row per table, as recounted after writing.
 LOAD_REPORT = "load_report"
+_REPORT_SCHEMA = """source string, raw_table string, source_rows bigint, loaded_rows bigint, repeated_keys bigint,
+                    last_row_number bigint, load_id string"""
+
+
+@dataclass(frozen=True)
+class TableLoad:
+    """The rows read from one source, beside what was then measured on its written table."""
+
+    source: str
+    raw_table: str
+    source_rows: int
+    loaded_rows: int
+    repeated_keys: int
+    last_row_number: int | None
 
 
 @dataclass(frozen=True)
@@ -37,6 +52,17 @@ class Extraction:
     load_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     extracted_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
+    def pinned(self, spark: SparkSession) -> "Extraction":
+        """The same, but safe to read repeatedly: a live source, such as a database table, is now read once and kept.
+
+        A source made of files needs no copy, because Spark goes on reading the files that it listed at first.
+        """
+
+        def pin(name: str) -> DataFrame:
+            return self.tables[name] if self.tables[name].inputFiles() else materialize(self.tables[name])
+
+        return replace(self, tables=for_each(spark, self.tables, pin))
+
 
 def extract(spark: SparkSession, sources: Mapping[str, Source]) -> Extraction:
     """Open every source by its declared columns, refusing any that lacks one or has it with another type."""
@@ -48,7 +74,7 @@ def extract(spark: SparkSession, sources: Mapping[str, Source]) -> Extraction:
 def _open(spark: SparkSession, table: SourceTable, source: Source) -> DataFrame:
     if table.is_file and isinstance(source, str) and is_csv(spark, source):
         records = read_csv(spark, source, table.columns)
-        return lookup(records, materialize(file_digests(spark, source)), ["source_path"])
+        return lookup(records, materialize(file_digests(spark, source)), ["source_path"], row_key=["file_pos"])
     rows = read_parquet(spark, source) if isinstance(source, str) else source
     require_columns(table.name, rows.schema, table.delivered_schema)
     return read_delivery(spark, rows, table.columns).fillna("") if table.is_file else rows.select(*table.columns)
@@ -62,7 +88,7 @@ def _stamped(extraction: Extraction, table: SourceTable, loaded_at: datetime) ->
         lineage |= {"_etl_source_table": F.lit(table.name), "_etl_extracted_at": F.lit(extraction.extracted_at)}
         return rows.withColumns(lineage)
     if "source_row" not in rows.columns:
-        rows = number_rows(rows, ["file_pos"], "_number").selectExpr(
+        rows = number_by_position(rows, "file_pos", "_number").selectExpr(
             "*",
             f"'{table.name}' AS source_name",
             "string(NULL) AS source_sha256",
@@ -77,44 +103,66 @@ def _stamped(extraction: Extraction, table: SourceTable, loaded_at: datetime) ->
 
 
 class RawLayer:
-    """The folder of a raw layer. Readers get all tables of one refresh, never a mix."""
+    """The folder of a raw layer. Readers get all tables of a load or none of them."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.store = Store(spark, root)
 
     def tables(self) -> Version:
-        """The raw tables of the last complete refresh; its ``load_id`` is among the properties."""
+        """The raw tables as the last complete load left them; its ``load_id`` is among the properties."""
         return self.store.current()
 
     def refresh(
         self, extraction: Extraction, *, expected_rows: Mapping[str, int] | None = None, strict: bool = False
     ) -> DataFrame:
-        """Replace the raw tables of the extracted sources, all of them or none, and return the ``LOAD_REPORT``.
+        """Make the extracted sources the whole raw layer, all of them or none, and return the ``LOAD_REPORT``.
 
-        A count that differs from ``expected_rows`` only logs a warning. If ``strict``, a repeated natural key
-        refuses the load.
+        Tables of other sources are withdrawn, so all rows carry one load id. A database table is read exactly once,
+        and counted as it passes. A count that differs from ``expected_rows`` only logs a warning. If ``strict``, a
+        repeated natural key refuses the load.
         """
         draft = self.store.draft()
+        for omitted in SOURCES.keys() - extraction.tables.keys():
+            draft.unlist(SOURCES[omitted].raw_name)
+        return self._load(draft, extraction, expected_rows or {}, strict)
+
+    def replace_tables(self, extraction: Extraction) -> DataFrame:
+        """Like ``refresh``, for a delivery of single tables: the others stay as their own loads left them."""
+        return self._load(self.store.draft(), extraction, {}, strict=False)
+
+    def write_table(self, draft: Draft, table: SourceTable, rows: DataFrame) -> None:
+        """Write one stamped source to the unpublished version."""
+        draft.replace(table.raw_name, rows)
+
+    def recount(self, draft: Draft, source_rows: Mapping[str, int]) -> list[TableLoad]:
+        """Measure all written tables together, without going back to their sources."""
+        tables = [SOURCES[name] for name in source_rows]
+        keys = key_counts({table.name: draft[table.raw_name].select(*table.key) for table in tables}, "source")
+        counts, last_rows = run_together(self.spark, keys.collect, lambda: _last_row_numbers(draft, tables))
+        return [
+            TableLoad(name, SOURCES[name].raw_name, source_rows[name], rows, rows - distinct, last_rows.get(name))
+            for name, rows, distinct in sorted(counts)
+        ]
+
+    def _load(self, draft: Draft, extraction: Extraction, expected_rows: Mapping[str, int], strict: bool) -> DataFrame:
         loaded_at = datetime.now(UTC)
 
         def prepare(name: str) -> DataFrame:
             return _fitted_to_target(_stamped(extraction, SOURCES[name], loaded_at), SOURCES[name], draft)
 
-        def load(name: str) -> DataFrame:
-            self.write_table(draft, SOURCES[name], prepared[name])
-            return _recount(SOURCES[name], draft)
+        def write(name: str) -> int:
+            passing = Observation()
+            self.write_table(draft, SOURCES[name], prepared[name].observe(passing, F.count("*").alias("rows")))
+            return passing.get["rows"]
 
         prepared = for_each(self.spark, extraction.tables, prepare)
-        recounts = stack(for_each(self.spark, prepared, load).values())
-        draft.replace(LOAD_REPORT, _load_report(extraction, recounts))
-        _judge(draft[LOAD_REPORT], expected_rows or {}, strict)
+        loads = self.recount(draft, for_each(self.spark, prepared, write))
+        _judge(loads, expected_rows, strict)
+        report = [(*astuple(load), extraction.load_id) for load in loads]
+        draft.replace(LOAD_REPORT, literal_table(self.spark, report, _REPORT_SCHEMA))
         return draft.publish(load_id=extraction.load_id)[LOAD_REPORT]
 
-    def write_table(self, draft: Draft, table: SourceTable, rows: DataFrame) -> None:
-        """Write one stamped source to the unpublished version."""
-        draft.replace(table.raw_name, rows)
-
 
 def _fitted_to_target(rows: DataFrame, table: SourceTable, draft: Draft) -> DataFrame:
     """Check the structure of the table being replaced, and keep any nullable columns it has beyond ours."""
@@ -125,25 +173,15 @@ def _fitted_to_target(rows: DataFrame, table: SourceTable, draft: Draft) -> Data
     return rows.withColumns({extra.name: F.lit(None).cast(extra.dataType) for extra in target[len(rows.columns) :]})
 
 
-def _recount(table: SourceTable, draft: Draft) -> DataFrame:
-    measures = {
-        "loaded_rows": "count(*)",
-        "repeated_keys": f"count(*) - {count_keys(table.key)}",
-        "last_row_number": "max(_etl_row_number)" if table.is_file else "bigint(NULL)",
-    }
-    return labelled(draft[table.raw_name].agg(*named(measures)), source=table.name, raw_table=table.raw_name)
-
+def _last_row_numbers(draft: Draft, tables: Sequence[SourceTable]) -> dict[str, int]:
+    files = [table for table in tables if table.is_file]
+    numbers = [labelled(draft[table.raw_name].select("_etl_row_number"), source=table.name) for table in files]
+    return dict(stack(numbers).groupBy("source").max().collect()) if files else {}
 
-def _load_report(extraction: Extraction, recounts: DataFrame) -> DataFrame:
-    """Each source's own count beside what was measured on its written table."""
-    both = recounts.join(row_counts(extraction.tables, "source", "source_rows"), "source")
-    report = both.select("source", "raw_table", "source_rows", "loaded_rows", "repeated_keys", "last_row_number")
-    return report.withColumn("load_id", F.lit(extraction.load_id))
 
-
-def _judge(report: DataFrame, expected_rows: Mapping[str, int], strict: bool) -> None:
+def _judge(loads: Sequence[TableLoad], expected_rows: Mapping[str, int], strict: bool) -> None:
     problems = []
-    for load in report.collect():
+    for load in loads:
         expected = expected_rows.get(load.source, load.source_rows)
         if load.source_rows != expected:
             logger.warning("%s has %d rows, not the expected %d", load.source, load.source_rows, expected)
@@ -167,11 +205,29 @@ def ingest_csv(layer: RawLayer, name: str, source: str, *, strict: bool = False)
     repeats = later_copies(records, ["source_path", *table.key], "file_pos")
     if strict and (repeat := repeats.first()):
         raise DataQualityError(f"row {repeat.source_row} of {repeat.source_name} repeats an earlier key")
-    layer.refresh(extraction)
+    layer.replace_tables(extraction)
     flagged = records.join(repeats.selectExpr("file_pos", "true AS repeated_key"), "file_pos", "left")
     return flagged.fillna(False).select("source_name", "source_row", *table.columns, "repeated_key", "source_sha256")
 
 
+def drift(tables: Version, live: Mapping[str, Source]) -> DataFrame:
+    """How far each source has moved since it was loaded, as multisets over all its columns. Nothing is changed.
+
+    Beside the load's ``extracted_rows`` and ``raw_rows`` stand the rows that are ``live_only`` and ``raw_only``; a
+    changed row counts as both.
+    """
+    sides = {"live_only": "source_only", "raw_only": "copy_only"}
+    surplus = named({side: f"sum(IF(direction = '{direction}', surplus, 0))" for side, direction in sides.items()})
+    differences = stack(
+        labelled(multiset_diff(rows.select(*SOURCES[name].columns), tables[SOURCES[name].raw_name]), source=name)
+        .select("source", "direction", "surplus")
+        for name, rows in extract(tables.store.spark, live).tables.items()
+    )
+    loads = tables[LOAD_REPORT].where(F.col("source").isin(list(live)))
+    loads = loads.selectExpr("source", "source_rows AS extracted_rows", "loaded_rows AS raw_rows")
+    return loads.join(differences.groupBy("source").agg(*surplus), "source", "left").fillna(0)
+
+
 def fingerprints(tables: Version) -> DataFrame:
     """Per ``source`` of a raw version: its ``rows`` and a ``fingerprint`` of its business columns."""
     return stack(

@@ -8,19 +8,29 @@ WITH cells AS (
     UNION ALL
     SELECT 'metas_ventas', * FROM metas_ventas
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
+    UNION ALL
+    SELECT 'promociones', * FROM promociones
+    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
+    UNION ALL
+    SELECT 'proveedores_precios', * FROM proveedores_precios
+    UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (file_pos))))
 )
 SELECT source, file_pos, column_name, nullif(trim(raw, ' '), '') AS text,
        CASE WHEN column_name LIKE 'id%' THEN TRY_CAST(regexp_extract(text, '^[+-]?\d+$') AS BIGINT)::VARCHAR
-            WHEN column_name IN ('lote', 'motivo') THEN text
-            WHEN column_name SIMILAR TO 'stock.*|meta.*|cantidad'
+            WHEN column_name = 'plazo_dias' THEN TRY_CAST(regexp_extract(text, '^[+-]?\d+$') AS INT)::VARCHAR
+            WHEN column_name IN ('lote', 'motivo', 'nombre', 'proveedor') THEN text
+            WHEN column_name SIMILAR TO 'stock.*|meta.*|cantidad|costo.*|porcentaje.*'
                 THEN TRY_CAST(regexp_extract(text, '^[+-]?(\d+\.?\d*|\.\d+)$') AS DECIMAL(18, 4))::VARCHAR
             WHEN text NOT LIKE '0000%'
                 THEN TRY_CAST(regexp_extract(text || if(column_name = 'periodo', '-01', ''),
                        '^\d{4}-\d\d-\d\d$') AS DATE)::VARCHAR
        END AS value,
-       column_name IN ('fecha_corte', 'periodo', 'id_sucursal', 'lote', 'id_devolucion')
-           OR (source, column_name) = ('inventario_bodega', 'id_producto') AS in_key,
-       list_position(['fecha_corte', 'periodo', 'id_devolucion', 'fecha', 'id_sucursal', 'id_venta', 'id_producto',
+       column_name IN ('fecha_corte', 'periodo', 'id_sucursal', 'lote', 'id_devolucion', 'id_promocion', 'id_proveedor',
+                       'fecha_vigencia') OR column_name = 'id_producto' AND source <> 'devoluciones' AS in_key,
+       list_position(['id_promocion', 'nombre', 'fecha_inicio', 'fecha_fin', 'id_categoria', 'porcentaje_descuento',
+                      'id_proveedor', 'proveedor',
+                      'fecha_corte', 'periodo', 'id_devolucion', 'fecha', 'id_sucursal', 'id_venta', 'id_producto',
                       'cantidad', 'motivo', 'stock_disponible', 'stock_minimo', 'stock_maximo', 'lote',
-                      'fecha_vencimiento', 'meta_ventas', 'meta_unidades'], column_name) AS place
+                      'fecha_vencimiento', 'meta_ventas', 'meta_unidades', 'costo_proveedor', 'plazo_dias',
+                      'fecha_vigencia'], column_name) AS place
 FROM cells

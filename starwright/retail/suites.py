@@ -15,11 +15,13 @@ from starwright.operators.checks import (
     joins_once,
     not_null,
     relationship,
+    same_count,
     same_rows,
     same_totals,
     unique,
 )
-from starwright.operators.compare import multiset_diff, totals_diff
+from starwright.operators.compare import multiset_diff
+from starwright.operators.screens import Screen
 from starwright.retail import models
 from starwright.retail.analytics import customers_without_sales
 from starwright.retail.calendar import ATTRIBUTES, calendar_checks
@@ -98,6 +100,7 @@ def _file_lineage(table: SourceTable) -> Check:
 def model_checks(sources: Collection[str], expected_rows: Mapping[str, int] | None = None) -> list[Check]:
     """The whole suite over staging, intermediate and mart models; ``expected_rows`` pins the sizes of a snapshot."""
     staged = {source: SOURCES[source].staged_name for source in sources}
+    other_customers = Screen("here <> there", "dim_cliente", ("id_cliente",), CUSTOMERS)
     return [
         *key_checks(staged),
         *(_nothing_lost(SOURCES[source]) for source in sources),
@@ -107,7 +110,7 @@ def model_checks(sources: Collection[str], expected_rows: Mapping[str, int] | No
         *_return_checks(),
         *_monthly_checks(),
         *(check for source in ("sucursal", "producto", "cliente") for check in _dimension_checks(source, staged)),
-        Check("dim_cliente", "keeps", "customers_without_sales", _dropped_idle_customers),
+        Check("dim_cliente", "keeps", "customers_without_sales", _dropped_idle_customers, (other_customers,)),
         *_filled("dim_fecha", "fecha", *ATTRIBUTES),
         *calendar_checks("dim_fecha", models.SALE_DAYS),
     ]
@@ -118,13 +121,7 @@ def _filled(model: str, *columns: str) -> list[Check]:
 
 
 def _nothing_lost(table: SourceTable) -> Check:
-    def other_count(tables: Tables) -> DataFrame:
-        accounted = tables[table.staged_name].select()
-        if table.is_file:
-            accounted = accounted.union(tables[table.refused_name].select())
-        return totals_diff(tables[table.raw_name], accounted, {"rows": "count(*)"})
-
-    return Check(table.staged_name, "row_count", table.raw_name, other_count)
+    return same_count(table.staged_name, table.raw_name, table.refused_name if table.is_file else None)
 
 
 def _sale_checks() -> list[Check]:

@@ -9,11 +9,11 @@ from starwright.errors import MissingOutputError, SourceError
 from starwright.functions.text import map_codes
 from starwright.operators.checks import Tables, require_passed
 from starwright.operators.compare import row_counts
-from starwright.plans.audit import AuditLog, Phase
-from starwright.plans.concurrency import for_each
+from starwright.plans.audit import AuditLog, Phase, State
+from starwright.plans.concurrency import for_each, run_together
 from starwright.plans.data_tests import SuiteResult, run_suite
 from starwright.plans.models import Catalog
-from starwright.retail.models import MODELS, ROW_LEVEL_MODELS, STAGING
+from starwright.retail.models import INTERMEDIATE, MARTS, MODELS, ROW_LEVEL_MODELS, STAGING
 from starwright.retail.raw import LOAD_REPORT, Extraction, RawLayer, extract
 from starwright.retail.staging import readable_rows, require_no_refusals
 from starwright.retail.suites import key_checks, model_checks, reconciliation_checks
@@ -24,6 +24,9 @@ from starwright.sources.store import Draft, Store
 from starwright.sources.tables import Source
 
 RUN_SUMMARY = "run_summary"
+# Kept with a run's model tests: each gated model with its rows and its failed tests.
+BUILT_MODELS = "built_models"
+GATED_MODELS = [model.name for model in INTERMEDIATE + MARTS]
 
 
 def find_sources(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -80,9 +83,12 @@ class RetailWarehouse:
             raise MissingOutputError(f"no models have been published in {self.root}")
         return Catalog({**self.raw.store.version(models.properties["raw_version"]), **models}, MODELS)
 
-    def suite_store(self, suite: str) -> Store:
-        """Where the results and violating rows of the ``keys``, ``reconciliation`` or ``models`` suite are kept."""
-        return Store(self.spark, f"{self.root}/tests/{suite}")
+    def suite_store(self, suite: str, run_id: int | None = None) -> Store:
+        """Where a run keeps the findings of the ``keys``, ``models`` or ``reconciliation`` suite, published or not.
+
+        Without a run, it is the place for tests made on demand.
+        """
+        return Store(self.spark, f"{self.root}/tests/{suite}/{'on_demand' if run_id is None else f'run_{run_id}'}")
 
     def build_models(self) -> Catalog:
         """Build and publish all models from the current raw layer, without testing them."""
@@ -96,33 +102,63 @@ class RetailWarehouse:
         return run_suite(self.suite_store("models"), tables, model_checks(_sources_in(tables), expected_rows))
 
     def run(
-        self, sources: Mapping[str, Source], *, expected_rows: Mapping[str, int] | None = None, strict: bool = False
+        self,
+        sources: Mapping[str, Source],
+        *,
+        expected_rows: Mapping[str, int] | None = None,
+        gated: bool = False,
+        strict: bool = False,
     ) -> DataFrame:
-        """Rebuild the warehouse from its sources, and return the ``RUN_SUMMARY``: each source's rows by layer.
+        """Rebuild the warehouse from one read of its sources; return the ``RUN_SUMMARY``, each one's rows by layer.
 
-        Refused rows and failed key tests are reported, and stop the run only if it is ``strict``. The models are
-        published, and the run audited as a success, only after they reconcile. After any failure, just run again.
+        The new models are tested and reconciled before any reader can see them, and published all at once. Refused
+        rows and failed tests are only reported, unless the run is ``gated``, when one failed test of an intermediate
+        or mart model withholds all models, or ``strict``, when any finding does. After a failure, just run again.
         """
         extraction = self.precheck(sources)
         with self.audit.run(extraction.load_id) as run:
+            extraction = extraction.pinned(self.spark)
             loads = self.raw.refresh(extraction, expected_rows=expected_rows, strict=strict)
             (run.extracted,) = loads.agg(F.sum("source_rows")).first()
 
             run.phase = Phase.TRANSFORM
             draft, catalog = self._draft_models()
-            keys = check_keys(self.suite_store("keys"), self.raw.tables())
+            keys, tests = run_together(
+                self.spark,
+                lambda: check_keys(self.suite_store("keys", run.run_id), self.raw.tables()),
+                lambda: self._test_new_models(catalog, run.run_id),
+            )
             if strict:
                 require_no_refusals(catalog)
                 require_passed(keys.results, "key tests")
+                require_passed(tests.results, "model tests")
+            elif gated:
+                require_passed(tests.results.where(F.col("source").isin(GATED_MODELS)), "model tests")
 
             run.phase = Phase.LOAD
-            self.reconcile(extraction, catalog)
-            draft.replace(RUN_SUMMARY, _summarize_run(catalog, keys.results))
+            run_together(
+                self.spark,
+                lambda: self.reconcile(extraction, catalog, run.run_id),
+                lambda: draft.replace(RUN_SUMMARY, _summarize_run(catalog, keys.results)),
+            )
             run.rejected, run.transformed = draft[RUN_SUMMARY].agg(F.sum("rejected_rows"), F.sum("staged_rows")).first()
-            published = draft.publish()
+            published = draft.publish(run_id=run.run_id)
             run.loaded = run.transformed
         return published[RUN_SUMMARY]
 
+    def release_report(self, run_id: int) -> DataFrame:
+        """Per gated model: what a run built, how many of its tests failed, and what readers are given right now.
+
+        ``outcome`` is published or withheld. ``visible_rows`` and ``visible_run`` are null while nothing is published.
+        """
+        succeeded = self.audit.state(run_id) == State.SUCCEEDED
+        report = self.suite_store("models", run_id).current()[BUILT_MODELS]
+        report = report.withColumn("outcome", F.lit("published" if succeeded else "withheld"))
+        if not (published := self._models.current()):
+            return report.selectExpr("*", "bigint(NULL) AS visible_rows", "int(NULL) AS visible_run")
+        visible = report.join(_gated_sizes(self.tables(), "visible_rows"), "model")
+        return visible.withColumn("visible_run", F.lit(published.properties["run_id"]).cast("int"))
+
     def precheck(self, sources: Mapping[str, Source]) -> Extraction:
         """Make sure that the session has a shared folder and that every required source is there as declared."""
         shared_folder(self.spark)
@@ -130,24 +166,41 @@ class RetailWarehouse:
             raise SourceError(f"missing sources: {', '.join(missing)}")
         return extract(self.spark, sources)
 
-    def reconcile(self, extraction: Extraction, catalog: Catalog) -> None:
+    def reconcile(self, extraction: Extraction, catalog: Catalog, run_id: int) -> None:
         """Raise unless raw equals the sources and the fact models hold exactly the staged rows."""
         tables = {**extraction.tables, **catalog}
-        suite = run_suite(self.suite_store("reconciliation"), tables, reconciliation_checks(extraction.tables))
+        suite = run_suite(self.suite_store("reconciliation", run_id), tables, reconciliation_checks(extraction.tables))
         require_passed(suite.results, "reconciliation")
 
+    def _test_new_models(self, catalog: Catalog, run_id: int) -> SuiteResult:
+        store = self.suite_store("models", run_id)
+        suite = run_suite(store, catalog, model_checks(_sources_in(catalog)))
+        failed = _failed_tests(suite.results).withColumnRenamed("source", "model")
+        findings = store.draft()
+        findings.replace(BUILT_MODELS, _gated_sizes(catalog, "built_rows").join(failed, "model"))
+        findings.publish()
+        return suite
+
     def _draft_models(self) -> tuple[Draft, Catalog]:
         raw = self.raw.tables()
         if not raw:
             raise MissingOutputError(f"no raw layer has been published in {self.root}")
         draft = self._models.draft()
         draft.unlist(RUN_SUMMARY)
-        draft.properties["raw_version"] = raw.number
+        draft.properties.update(raw_version=raw.number, run_id=None)
         catalog = Catalog(raw, MODELS)
         catalog.store(draft)
         return draft, catalog
 
 
+def _gated_sizes(catalog: Catalog, count: str) -> DataFrame:
+    return row_counts({name: catalog[name] for name in GATED_MODELS}, "model", count)
+
+
+def _failed_tests(results: DataFrame) -> DataFrame:
+    return results.groupBy("source").agg(F.expr("count_if(NOT passed) AS failed_tests"))
+
+
 def _summarize_run(catalog: Catalog, key_tests: DataFrame) -> DataFrame:
     """One row per source: its rows in every layer, and how many of its key tests failed."""
     tables = [SOURCES[source] for source in _sources_in(catalog)]
@@ -159,7 +212,6 @@ def _summarize_run(catalog: Catalog, key_tests: DataFrame) -> DataFrame:
     summary = catalog[LOAD_REPORT].selectExpr("source", "source_rows", "loaded_rows AS raw_rows")
     for count, relations in layers.items():
         summary = summary.join(row_counts(relations, "source", count), "source", "left")
-    failed = key_tests.groupBy("source").agg(F.expr("count_if(NOT passed) AS failed_tests"))
     model = map_codes("source", ROW_LEVEL_MODELS).alias("model")
     counts = summary.select("source", "source_rows", "raw_rows", "rejected_rows", "staged_rows", model, "model_rows")
-    return counts.fillna({"rejected_rows": 0}).join(failed, "source")
+    return counts.fillna({"rejected_rows": 0}).join(_failed_tests(key_tests), "source")

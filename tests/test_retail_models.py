@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starwright.errors import DataQualityError
 from starwright.operators.checks import find_violations
 from starwright.plans.models import Catalog
-from starwright.retail import analytics, integrity, models, staging
+from starwright.retail import analytics, integrity, models, profile, staging
 from starwright.retail.calendar import calendar, calendar_checks
 from starwright.retail.tables import SOURCES
 from starwright.retail.warehouse import stage_files
@@ -126,3 +126,20 @@ def test_reconciliation_names_all_mismatches_at_once(sources, views):
     ]
     with pytest.raises(DataQualityError, match=r"(?s)9 failed.*distinct_ids, expected=5.00, actual=4.00"):
         integrity.reconcile_sale_fact(damaged, sources, strict=True)
+
+
+def test_the_profile_tells_the_two_roundings_and_the_two_expiries_apart(spark):
+    half_cents = [(n, 1, 1, 1, Decimal("0.25"), Decimal("0.5"), Decimal("0.13")) for n in (4, 5)]
+    later_lot = [("2021-02-28", "1", "1", "9.0001", "1", "9", "L1", "2021-02-28")]
+    promotions = [("2", "Touching", "2021-01-31", "2021-02-05", "1", ""), ("3", "Next", "2021-02-06", "2021-02-07", "1", "")]
+    sources = retail_sources(spark, venta_detalle=half_cents, inventario_bodega=later_lot, promociones=promotions)
+    staged = Catalog({SOURCES[name].raw_name: rows for name, rows in sources.items()}, models.STAGING)
+    findings = profile.source_profile(staged[models.LINES], staged[models.INVENTORY], staged["stg_csv_promociones"])
+    assert rows_of(findings) == [
+        ("expired_at_last_snapshot", 4, 2),
+        ("expired_at_own_snapshot", 4, 1),
+        ("promotion_overlaps", 3, 1),
+        ("stock_above_maximum", 4, 1),
+        ("subtotal_half_even", 5, 5),
+        ("subtotal_half_up", 5, 3),
+    ]

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError, MissingOutputError, SourceError
-from starwright.operators.checks import find_violations
-from starwright.retail import raw
+from starwright.operators.checks import find_violations, not_cleared
+from starwright.retail import integrity, raw
 from starwright.retail.suites import model_checks
 from starwright.retail.tables import SOURCES
-from starwright.retail.warehouse import RetailWarehouse
+from starwright.retail.warehouse import GATED_MODELS, RetailWarehouse
 from tests.helpers import rows_of
-from tests.samples import RETAIL_ROWS, retail_sources
+from tests.samples import RETAIL_ROWS, retail_sources, retail_table
 
 
 @pytest.fixture
@@ -53,7 +53,8 @@ def test_the_suite_finds_a_model_that_drifted_from_its_inputs(built):
     for name, (column, value) in drifted.items():
         tables[name] = tables[name].withColumn(column, F.lit(value).cast(tables[name].schema[column].dataType))
     kinds = {"derivation", "recomputed", "agrees_with", "keeps", "joins_once"}
-    found = find_violations(tables, [check for check in model_checks(SOURCES) if check.test_name in kinds])
+    checks = [check for check in model_checks(SOURCES) if check.test_name in kinds]
+    found = find_violations(tables, not_cleared(tables, checks))
     assert {kind for (kind,) in rows_of(found, "test_name")} == kinds
 
 
@@ -102,7 +103,11 @@ def test_a_refused_refresh_leaves_the_published_version(spark, layer, monkeypatc
     assert rows_of(layer.refresh(repeated), "repeated_keys", "last_row_number") == [(0, None), (1, 4)]
     with pytest.raises(DataQualityError, match="metas_ventas repeats"):
         layer.refresh(repeated, strict=True)
-    monkeypatch.setattr(layer, "write_table", lambda draft, table, rows: draft.replace(table.raw_name, rows.limit(1)))
+
+    def lose_a_branch(draft, table, rows):
+        draft.replace(table.raw_name, rows.where("id_sucursal = 1"))
+
+    monkeypatch.setattr(layer, "write_table", lose_a_branch)
     with pytest.raises(DataQualityError, match="holds 1 of 2 rows"):
         layer.refresh(repeated)
     assert layer.tables().number == 1
@@ -144,3 +149,53 @@ def test_csv_records_get_their_file_row_and_hash(layer, tmp_path):
     ]
     stored = layer.tables()["csv_devoluciones"].select("_etl_source_name", "_etl_source_sha256")
     assert dict(stored.collect()) == {name: hashlib.sha256(text.encode()).hexdigest() for name, text in files.items()}
+
+
+def test_a_full_refresh_withdraws_omitted_sources_but_a_single_delivery_does_not(spark, layer):
+    sources = retail_sources(spark)
+    layer.refresh(raw.extract(spark, {name: sources[name] for name in ("marca", "sucursal")}))
+    layer.refresh(extraction(spark))
+    assert set(layer.tables()) == {"oltp_sucursal", "csv_metas_ventas", raw.LOAD_REPORT}
+    layer.replace_tables(raw.extract(spark, {"marca": sources["marca"]}))
+    assert set(layer.tables()) == {"oltp_marca", "oltp_sucursal", "csv_metas_ventas", raw.LOAD_REPORT}
+
+
+def test_drift_counts_added_removed_and_changed_rows(spark, layer):
+    layer.refresh(extraction(spark))
+    branches = retail_table(spark, "sucursal", [(1, "Centro", "C", None), (3, "Sur", "C", "D"), (3, "Sur", "C", "D")])
+    live = {"sucursal": branches, "metas_ventas": retail_sources(spark)["metas_ventas"]}
+    assert rows_of(raw.drift(layer.tables(), live)) == [("metas_ventas", 2, 2, 0, 0), ("sucursal", 2, 2, 3, 2)]
+
+
+def test_one_failed_model_test_withholds_all_models_and_failed_source_tests_none(spark, tmp_path):
+    warehouse = RetailWarehouse(spark, tmp_path)
+    orphan_lot = retail_sources(spark, inventario_bodega=[("2021-01-31", "1", "99", "5", "1", "9", "L1", None)])
+    faulty_target = retail_sources(spark, metas_ventas=[("2021-13", "1", "1", "1"), ("2021-03", "99", "1", "1")])
+    # This source answers differently every time it is read, as a live database may.
+    faulty_target["marca"] = faulty_target["marca"].withColumn("nombre", F.current_timestamp().cast("string"))
+
+    def inventory_report(run_id):
+        report = warehouse.release_report(run_id)
+        assert report.count() == len(GATED_MODELS) == 9
+        return rows_of(report.where("model = 'int_inventario_snapshot'").drop("model"))
+
+    with pytest.raises(DataQualityError, match="(?s)model tests: 3 failed.*nombre_producto.*sku.*id_producto"):
+        warehouse.run(orphan_lot, gated=True)
+    assert inventory_report(1) == [(4, 3, "withheld", None, None)]
+    warehouse.run(faulty_target, gated=True)
+    assert inventory_report(2) == [(3, 0, "published", 3, 2)]
+    with pytest.raises(DataQualityError):
+        warehouse.run(orphan_lot, strict=True)
+    assert inventory_report(3) == [(4, 3, "withheld", 3, 2)]
+    assert warehouse.audit.last_success() == 2
+    assert all('"id_producto":99' in row for (row,) in rows_of(warehouse.suite_store("models", 1).current()["violations"], "row"))
+
+
+def test_a_model_with_lost_or_merged_keys_disagrees_with_its_source(built):
+    tables = dict(built[0].tables())
+    tables["dim_cliente"] = tables["dim_cliente"].withColumn("id_cliente", F.lit(1))
+    tables["fct_ventas_detalle"] = tables["fct_ventas_detalle"].where("id_detalle > 1")
+    assert rows_of(integrity.models_vs_sources(tables).where("NOT agree")) == [
+        ("dim_cliente", 2, 1, 2, 2, False),
+        ("fct_ventas_detalle", 2, 2, 3, 3, False),
+    ]
