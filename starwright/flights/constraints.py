@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.errors import DataQualityError
 from starwright.flights.conform import CONFORMED_COLUMNS, conform_fields
 from starwright.flights.star import CODE_KEYS, CODE_ROLES, DATE_KEYS, SCHEMAS
 from starwright.flights.times import EVENTS, with_time_readings
 from starwright.flights.warehouse import FlightWarehouse
 from starwright.functions.readings import preferred_reading
-from starwright.operators.checks import Check, not_null, relationship, unique
+from starwright.operators.checks import Check, Tables, not_null, relationship, unique
+from starwright.operators.compare import multiset_diff, row_counts
 from starwright.operators.rules import Rules, violations
 from starwright.plans.audit import State
 from starwright.plans.data_tests import SuiteResult, run_suite
+from starwright.sources.files import Folder
 from starwright.sources.literals import literal_table
 from starwright.sources.store import Store
 
@@ -51,16 +54,23 @@ TABLE_CONSTRAINTS: dict[str, Rules] = {
     },
 }
 
+# The two key constraints that have a name of their own: a known airline, and one fact per record.
+_KEY_NAMES = {"airline_code": "Aerolinea", "record_id": "RecordIdFuente"}
+NAMED_CONSTRAINTS = (*TABLE_CONSTRAINTS["fact_flight"], *TABLE_CONSTRAINTS["dim_passenger"], *_KEY_NAMES.values())
+
 _REQUIRED_FACT_KEYS = ("record_id", "run_id", "departure_date_key", "booking_date_key", "passenger_key", *CODE_KEYS)
 
 STAR_CHECKS = [
     *(Check(table, "check", name, rule) for table, rules in TABLE_CONSTRAINTS.items() for name, rule in rules.items()),
     *(not_null("fact_flight", key) for key in _REQUIRED_FACT_KEYS),
     *(relationship("fact_flight", key, "dim_date", "id_fecha") for key in DATE_KEYS),
-    *(relationship("fact_flight", f"{role}_key", name, "surrogate_key") for role, name in CODE_ROLES.items()),
+    *(
+        relationship("fact_flight", f"{role}_key", name, "surrogate_key", subject=_KEY_NAMES.get(role))
+        for role, name in CODE_ROLES.items()
+    ),
     relationship("fact_flight", "passenger_key", "dim_passenger"),
     relationship("fact_flight", "run_id", "audit"),
-    unique("fact_flight", "record_id"),
+    unique("fact_flight", "record_id", subject=_KEY_NAMES["record_id"], every_row=True),
     unique("dim_date", "id_fecha"),
     unique("dim_passenger", "passenger_id"),
     unique("dim_passenger", "passenger_key"),
@@ -81,6 +91,26 @@ def check_star(warehouse: FlightWarehouse, output: str) -> SuiteResult:
     return run_suite(Store(warehouse.spark, output), star_tables(warehouse), STAR_CHECKS)
 
 
+def prove_checks(warehouse: FlightWarehouse, damaged: Tables, output: str) -> DataFrame:
+    """Show that the checks catch faults, by running all of them with ``damaged`` tables in place of the stored ones.
+
+    One row for each of the ``NAMED_CONSTRAINTS``: the rows ``checked`` and their ``violations`` with the damage, and
+    the ``control_violations`` without it. The violating rows are kept under ``output``. The stored star is checked
+    once more at the end, and must be as it was.
+    """
+    spark, folder, tables = warehouse.spark, Folder(warehouse.spark, output), {**star_tables(warehouse), **damaged}
+    control = check_star(warehouse, folder.child("before")).results
+    found = run_suite(Store(spark, folder.child("damaged")), tables, STAR_CHECKS).results
+    if not multiset_diff(control, check_star(warehouse, folder.child("after")).results).isEmpty():
+        raise DataQualityError("the stored star no longer gives the results that it gave before the damage")
+    sizes = row_counts({name: tables[name] for name in ("fact_flight", "dim_passenger")}, "source", "checked")
+    before = control.selectExpr("source", "test_name", "subject", "failures AS control_violations")
+    both = found.where(F.col("subject").isin(*NAMED_CONSTRAINTS)).join(before, ["source", "test_name", "subject"])
+    return both.join(sizes, "source").selectExpr(
+        "subject AS constraint_name", "checked", "failures AS violations", "control_violations"
+    )
+
+
 def check_unvalidated(records: DataFrame, path: str) -> DataFrame:
     """What loading a file as it is, with each date in its preferred reading, would violate: one row per constraint.
 

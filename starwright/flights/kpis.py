@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.flights.star import MONTH, Star
 from starwright.operators.measures import Aggregate, CountAcross, Formula, MeasureSet, Slicers
 
 # Punctuality thresholds of the traffic light.
@@ -53,12 +54,27 @@ SLICED_MEASURES = (
 )
 PERIOD_MEASURES = ("records", "revenue_usd", "passengers", "avg_delay_min", "punctuality", "cancellation")
 
+_MEASURED_COLUMNS = (MONTH, "departure_ts", "status", "ticket_price_usd_est", "delay_min", "bags_total", "bags_checked")
 _HIERARCHY = {"anio": "year", "trimestre": "quarter", "mes": "month", "dia": "day"}
 
 
 def with_periods(facts: DataFrame) -> DataFrame:
-    """Add the date hierarchy of the departure: ``anio``, ``trimestre``, ``mes`` and ``dia``."""
-    return facts.withColumns({name: F.expr(f"{part}(departure_ts)") for name, part in _HIERARCHY.items()})
+    """Add the date hierarchy of the departure: ``anio``, ``trimestre``, ``mes`` and ``dia``.
+
+    For stored facts the first three come from the partition column, so that slicers on them skip files.
+    """
+    periods = {name: f"{part}(departure_ts)" for name, part in _HIERARCHY.items()}
+    if MONTH in facts.columns:
+        periods |= {"anio": f"{MONTH} DIV 100", "trimestre": f"({MONTH} % 100 + 2) DIV 3", "mes": f"{MONTH} % 100"}
+    return facts.withColumns({name: F.expr(f"int({period})") for name, period in periods.items()})
+
+
+def stored_facts(star: Star, slicers: Slicers, by: Sequence[str] = ()) -> DataFrame:
+    """The facts of a loaded star for any measure, joined only to the dimensions that are sliced or grouped by."""
+    wanted = [name for name in (*by, *slicers) if name not in _HIERARCHY]
+    # Passengers are only counted, which their key is as good for.
+    passengers = [] if "passenger_id" in wanted else ["passenger_key AS passenger_id"]
+    return star.of_years(slicers.get("anio")).facts(*dict.fromkeys([*_MEASURED_COLUMNS, *wanted, *passengers]))
 
 
 def sliced(

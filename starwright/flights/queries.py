@@ -6,7 +6,7 @@ they need no warehouse. Whatever a job writes goes to a scratch folder; call the
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.flights import analytics, constraints, kpis, profile, report, star, times, transform
+from starwright.flights import analytics, constraints, executive, kpis, profile, report, star, times, transform
 from starwright.flights.acceptance import check_delivery
 from starwright.flights.conform import CONFORMED_COLUMNS, RAW_COLUMNS, conform_fields, with_known_airlines
 from starwright.flights.reconciliation import reconcile
@@ -34,7 +34,8 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.facts(_records_to_parse(spark, data_dir), _airlines(spark, data_dir))
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str) -> FlightWarehouse:
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> FlightWarehouse:
+    """A warehouse in scratch space, freshly loaded with all records."""
     warehouse = FlightWarehouse(spark, scratch_folder(spark, "flights"))
     warehouse.load(_records(spark, data_dir), _airlines(spark, data_dir))
     return warehouse
@@ -106,22 +107,22 @@ def transform_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of a freshly loaded warehouse, read back through its dimensions."""
-    return _loaded_warehouse(spark, data_dir).star().facts()
+    return loaded_warehouse(spark, data_dir).star().facts()
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh load, reconciled with its staging."""
-    return reconcile(_loaded_warehouse(spark, data_dir))
+    return reconcile(loaded_warehouse(spark, data_dir))
 
 
 def star_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every primary key, foreign key and check constraint, tested on a freshly loaded warehouse."""
-    return constraints.check_star(_loaded_warehouse(spark, data_dir), scratch_folder(spark, "checks")).results
+    return constraints.check_star(loaded_warehouse(spark, data_dir), scratch_folder(spark, "checks")).results
 
 
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the 24 report tables, after writing them from a freshly loaded warehouse."""
-    tables = report.write_report(_loaded_warehouse(spark, data_dir).star(), scratch_folder(spark, "report"))
+    tables = report.write_report(loaded_warehouse(spark, data_dir).star(), scratch_folder(spark, "report"))
     return report.as_one_table(tables)
 
 
@@ -204,3 +205,8 @@ def kpi_irregular_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delayed and diverted flights of 2024 by airline and cabin, beside those cabins' overall punctuality."""
     slicers = {"anio": [2024], "status": ["DELAYED", "DIVERTED"]}
     return kpis.sliced(_facts(spark, data_dir), ["airline_code", "cabin_class", "status"], slicers)
+
+
+def executive_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards and charts of the executive page for 2024, answered from a freshly loaded warehouse."""
+    return executive.write_page(loaded_warehouse(spark, data_dir), 2024, scratch_folder(spark, "page"))

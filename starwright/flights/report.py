@@ -14,6 +14,7 @@ from starwright.flights.analytics import FLIGHT_IDENTITY, USD
 from starwright.flights.star import Star
 from starwright.flights.times import TIME_COLUMNS
 from starwright.operators.joins import stack
+from starwright.operators.ordering import number_rows
 from starwright.plans.concurrency import for_each
 from starwright.sources.csv_files import write_csv
 from starwright.sources.files import Folder
@@ -133,8 +134,7 @@ def write_report(star: Star, output: str) -> dict[str, DataFrame]:
     spark, folder = star.spark, Folder(star.spark, output)
     sections = {f"{number:02d}_{name}": sql for number, (name, sql) in enumerate(SECTIONS.items(), start=1)}
     folder.refuse_existing(sections)
-    # A finished analysis has a few rows. In one partition, each section is sorted without a shuffle into one file.
-    analyses = for_each(spark, _ANALYSES, lambda name: checkpoint(_ANALYSES[name](star)).coalesce(1))
+    analyses = for_each(spark, _ANALYSES, lambda name: checkpoint(_ANALYSES[name](star)))
     tables = {name: spark.sql(sql, **analyses) for name, sql in sections.items()}
     for_each(spark, tables, lambda name: write_csv(tables[name], folder.child(name)))
     return tables
@@ -142,5 +142,6 @@ def write_report(star: Star, output: str) -> dict[str, DataFrame]:
 
 def as_one_table(tables: dict[str, DataFrame]) -> DataFrame:
     """The whole report as rows of ``section``, ``line`` and the line's values as JSON."""
-    line, values = "int(monotonically_increasing_id()) + 1 AS line", "to_json(struct(*)) AS result"
-    return stack(table.selectExpr(f"'{name}' AS section", line, values) for name, table in tables.items())
+    place, values = "monotonically_increasing_id() AS place", "to_json(struct(*)) AS result"
+    lines = checkpoint(stack(table.selectExpr(f"'{name}' AS section", place, values) for name, table in tables.items()))
+    return number_rows(lines, ["place"], "line", by=["section"]).selectExpr("section", "int(line) AS line", "result")

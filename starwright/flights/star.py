@@ -3,7 +3,7 @@
 The eight code dimensions are small and alike, so they share the table ``dim_codes`` and one pass maintains them all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,9 @@ PASSENGER_COLUMNS = ("passenger_id", "passenger_gender", "passenger_age", "passe
 DATE_KEYS = tuple(f"{event}_date_key" for event in EVENTS)
 CODE_KEYS = tuple(f"{role}_key" for role in CODE_ROLES)
 
+# The month of departure as YYYYMM, by which the facts are partitioned.
+MONTH = "departure_month"
+
 DIMENSION_TABLES = ("dim_date", "dim_codes", "dim_passenger")
 SCHEMAS = {
     "dim_date": """id_fecha int, fecha date, anio int, semestre int, trimestre int, mes int, nombre_mes string, dia int,
@@ -55,7 +58,7 @@ SCHEMAS = {
         passenger_key bigint, flight_number string, seat string,
         departure_ts timestamp_ntz, arrival_ts timestamp_ntz, booking_ts timestamp_ntz,
         duration_min int, delay_min int, ticket_price decimal(12,2), ticket_price_usd_est decimal(12,2),
-        bags_total int, bags_checked int, record_count int""",
+        bags_total int, bags_checked int, record_count int, {MONTH} int""",
 }
 
 # A fact as people read it, with every key resolved.
@@ -88,13 +91,21 @@ def date_dimension(facts: DataFrame) -> DataFrame:
 class Star:
     """One version of the star: its tables, and the translation between values and keys."""
 
-    def __init__(self, version: Version):
+    def __init__(self, version: Version, years: Collection[int] | None = None):
         self.version = version
         self.spark = version.store.spark
+        self.years = years
+
+    def of_years(self, years: Collection[int] | None) -> "Star":
+        """The star with just the facts that depart in these years, if any are named. No other fact file is opened."""
+        return Star(self.version, years)
 
     def table(self, name: str) -> DataFrame:
         """A table of ``SCHEMAS``; empty before the first load."""
-        return self.version[name] if name in self.version else literal_table(self.spark, [], SCHEMAS[name])
+        rows = self.version[name] if name in self.version else literal_table(self.spark, [], SCHEMAS[name])
+        if name == "fact_flight" and self.years is not None:
+            return rows.where(F.expr(f"{MONTH} DIV 100").isin(list(self.years)))
+        return rows
 
     def codes(self, dimension: str) -> DataFrame:
         """One of the eight code dimensions."""
@@ -108,7 +119,7 @@ class Star:
             dimensions["airline_code_key"] = self._role("airline_code", "label AS airline_name")
         if set(PASSENGER_COLUMNS) & set(columns):
             dimensions["passenger_key"] = self.table("dim_passenger").drop("first_run")
-        return enrich(self.table("fact_flight"), dimensions).selectExpr(*columns)
+        return enrich(self.table("fact_flight"), dimensions, ["record_id"]).selectExpr(*columns)
 
     def keyed_facts(self, facts: DataFrame, run_id: int) -> DataFrame:
         """Fact rows with their thirteen keys. A value that its dimension lacks fails the task that meets it."""
@@ -121,8 +132,9 @@ class Star:
             key: F.expr(f"IF({key} IS NULL AND {value} IS NOT NULL, raise_error('no {key} for ' || {value}), {key})")
             for value, key in (dimension.columns for dimension in dimensions.values())
         }
-        stamps = {"run_id": F.lit(run_id), "record_count": F.lit(1)}
-        return _shaped(enrich(facts.withColumns(days), dimensions).withColumns(found | stamps), "fact_flight")
+        stamps = {"run_id": F.lit(run_id), "record_count": F.lit(1), MONTH: F.expr("int(departure_date_key DIV 100)")}
+        keyed = enrich(facts.withColumns(days), dimensions, ["record_id"])
+        return _shaped(keyed.withColumns(found | stamps), "fact_flight")
 
     def _role(self, role: str, *attributes: str) -> DataFrame:
         return self.codes(CODE_ROLES[role]).selectExpr(f"member AS {role}", f"surrogate_key AS {role}_key", *attributes)

@@ -5,13 +5,13 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starwright.errors import DataQualityError, MissingOutputError, SourceError
 from starwright.flights.conform import RAW_COLUMNS, RAW_SCHEMA, conform_fields
-from starwright.flights.star import Star, extend_dimensions, seed_dimensions
+from starwright.flights.star import MONTH, Star, extend_dimensions, seed_dimensions
 from starwright.flights.times import RESOLUTION_COLUMNS
 from starwright.flights.transform import FACT_COLUMNS, IS_VALID, quarantine, require_no_rejects, transform
 from starwright.functions.columns import named
@@ -107,21 +107,23 @@ class FlightWarehouse:
         return report
 
     def extract(self, run: Run, source: Source) -> DataFrame:
-        """Copy the delivery to staging and recount it. All later steps read that copy."""
+        """Copy the delivery to staging in a single read, and recount it. All later steps read that copy."""
         records = read_delivery(self.spark, source, RAW_COLUMNS)
         require_columns("the flight source", records.schema, StructType.fromDDL(RAW_SCHEMA))
-        run.extracted = records.count()
+        passing = Observation()
+        spread(records).observe(passing, F.count("*").alias("rows")).write.parquet(self._run_folder("staging", run.run_id))
+        run.extracted = passing.get["rows"]
         if not run.extracted:
             raise SourceError("the flight source has no records")
-        spread(records).write.parquet(self._run_folder("staging", run.run_id))
         staged = self.staging(run.run_id)
         if (stored := staged.count()) != run.extracted:
             raise DataQualityError(f"staging holds {stored} of {run.extracted} extracted rows")
         return staged
 
     def write_facts(self, draft: Draft, new_facts: DataFrame, run_id: int) -> None:
-        """Add the facts to a draft whose dimensions hold their members already."""
-        draft.append("fact_flight", Star(draft).keyed_facts(new_facts, run_id))
+        """Add the facts to a draft whose dimensions hold their members already. A busy month gets several files."""
+        by_month = Star(draft).keyed_facts(new_facts, run_id).hint("rebalance", MONTH)
+        draft.append("fact_flight", by_month, partition_column=MONTH)
 
     def _account_for(self, run: Run, rows: DataFrame, strict: bool) -> LoadReport:
         """Quarantine the invalid rows, and count what becomes of every row."""
@@ -152,8 +154,9 @@ def _sort_out(staged: DataFrame, airlines: DataFrame, star: Star) -> DataFrame:
     Both kinds travel together, each invalid row as a group of its own, so that the transform runs only once.
     """
     transformed = transform(staged, airlines).drop(*RESOLUTION_COLUMNS)
-    grouped = transformed.withColumn("identity", F.expr(f"IF({IS_VALID}, string(record_id), 'row ' || file_pos)"))
+    identity = {"is_valid": IS_VALID, "number": f"IF({IS_VALID}, record_id, file_pos)"}
+    grouped = transformed.select("*", *named(identity))
     stored_ids = narrowed_to(star.facts("record_id"), conform_fields(staged), ["record_id"])
-    stored = stored_ids.selectExpr("string(record_id) AS identity", "true AS is_stored")
-    first_rows = keep_first(grouped, ["identity"], "file_pos", {"copies": "count(*)"})
-    return first_rows.join(stored, "identity", "left").drop("identity")
+    stored = stored_ids.selectExpr("true AS is_valid", "record_id AS number", "true AS is_stored")
+    first_rows = keep_first(grouped, list(identity), "file_pos", {"copies": "count(*)"})
+    return first_rows.join(stored, list(identity), "left").drop(*identity)

@@ -1,3 +1,5 @@
+import re
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -5,8 +7,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError, OutputExistsError, SourceError
-from starwright.flights import transform
-from starwright.flights.constraints import STAR_CHECKS, TABLE_CONSTRAINTS, check_star, star_tables
+from starwright.flights import analytics, executive, kpis, transform
+from starwright.flights.constraints import STAR_CHECKS, TABLE_CONSTRAINTS, check_star, prove_checks, star_tables
 from starwright.flights.reconciliation import reconcile
 from starwright.flights.report import write_report
 from starwright.flights.star import SCHEMAS
@@ -113,7 +115,7 @@ def test_a_dangling_key_and_bad_passengers_are_found(warehouse):
         {"passenger_gender": F.lit("Z"), "passenger_age": F.lit(150)}
     )
     found = find_violations(tables, [check for check in STAR_CHECKS if check.test_name != "unique"])
-    assert rows_of(found.select("subject").distinct()) == [("Edad",), ("Genero",), ("airline_code_key",)]
+    assert rows_of(found.select("subject").distinct()) == [("Aerolinea",), ("Edad",), ("Genero",)]
 
 
 def test_the_report_writes_24_tables(warehouse, tmp_path):
@@ -152,3 +154,61 @@ def test_failed_runs_publish_nothing_and_a_restart_finishes(spark, tmp_path, mon
     stored = warehouse.store.current().entries
     assert warehouse.load(records, airlines(spark)).inserted == 0
     assert warehouse.store.current().entries == stored
+
+
+def test_planted_faults_are_reported_under_their_names_and_stay_out_of_the_star(warehouse, tmp_path):
+    facts = warehouse.star().table("fact_flight")
+    damaged = facts.union(facts.where("record_id = 1").withColumn("delay_min", F.lit(-1)))
+    report = prove_checks(warehouse, {"fact_flight": damaged}, str(tmp_path))
+    assert report.where("control_violations = 0").count() == 14
+    assert rows_of(report.where("violations > 0")) == [("RecordIdFuente", 4, 2, 0), ("Retraso", 4, 1, 0)]
+
+
+def test_every_fault_counter_counts_its_own_planted_fault(spark, warehouse, tmp_path):
+    damage = {
+        "arrival_before_departure": ("arrival_ts", "booking_ts"),
+        "booking_after_departure": ("booking_ts", "arrival_ts"),
+        "same_airports": ("origin_airport_key", "destination_airport_key"),
+        "checked_above_total": ("bags_checked", "9"),
+        "negative_prices": ("ticket_price_usd_est", "-ticket_price_usd_est"),
+        "flown_with_nulls": ("seat", "string(NULL)"),
+    }
+    expected = {fault: copies for copies, fault in enumerate(damage, start=1)}
+    copy = FlightWarehouse(spark, shutil.copytree(warehouse.store.root.path, tmp_path / "copy"))
+    sound, draft = copy.star().table("fact_flight").where("record_id = 1"), copy.store.draft()
+    faulty = [sound.withColumn(name, F.expr(value)) for fault, (name, value) in damage.items() for _ in range(expected[fault])]
+    draft.replace("fact_flight", stack([*faulty, sound.withColumn("record_id", F.lit(77))]))
+    draft.publish()
+    reconciled, controlled = only_row(reconcile(copy)), only_row(analytics.quality_control(copy.star().facts()))
+    assert {fault: reconciled[fault] for fault in damage} == expected
+    assert (reconciled["staging_without_fact"], reconciled["facts_without_staging"]) == (2, 1)
+    assert all(controlled[fault] == expected[fault] for fault in analytics.FAULT_COUNTS)
+
+
+def test_the_executive_page_opens_only_the_files_of_its_year(spark, tmp_path):
+    warehouse = FlightWarehouse(spark, tmp_path / "warehouse")
+    next_year = {name: value.replace("2024", "2025") for name, value in flight(4).items()}
+    warehouse.load(flights(spark, *SECOND, next_year), airlines(spark))
+    for file in tmp_path.glob("warehouse/fact_flight/*/departure_month=2025*/*.parquet"):
+        file.write_bytes(b"deliberately unreadable")
+    page = executive.write_page(warehouse, 2024, str(tmp_path / "page"), {"cabin_class": ["ECO"]})
+    assert rows_of(page, "visual", "member", "records", "kpi_label") == [
+        (visual, member, records, "66.67 % - ROJO")
+        for visual, member, records in [
+            ("airline", "A1", 3),
+            ("cards", "ALL", 3),
+            ("destination", "BBB", 3),
+            ("month", "2024-03", 3),
+            ("status", "CANCELLED", 1),
+            ("status", "ON_TIME", 2),
+        ]
+    ]
+    no_facts = executive.write_page(warehouse, 1999, str(tmp_path / "empty"))
+    assert rows_of(no_facts) == [("cards", "ALL", 0, None, None, 0, 0, 0.8, "0.00 % - ROJO")]
+
+
+def test_a_month_slicer_becomes_a_partition_filter(warehouse, settings):
+    settings({"spark.sql.maxMetadataStringLength": 2000})
+    sliced = kpis.sliced(kpis.stored_facts(warehouse.star(), {"mes": [3]}), ["trimestre"], {"mes": [3]}, ["passengers"])
+    assert re.search(r"PartitionFilters: \[[^\]]*departure_month#\d+ % 100", plan_of(sliced))
+    assert rows_of(sliced) == [(1, 2)]
