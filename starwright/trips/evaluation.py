@@ -35,23 +35,30 @@ def decision_metrics(scored: DataFrame) -> DataFrame:
     return confusion_metrics(scored, IS_HIGH["actual"], decisions).withColumnRenamed("scored", "trips")
 
 
-def daily_predictions(scored: DataFrame) -> DataFrame:
-    """Each day's mean fare, estimate and probability and its accuracy, with unweighted seven-day moving means."""
-    # Scores are summed as decimals, so that the order of the rows cannot move a mean across a rounding boundary.
+def daily_means(scored: DataFrame) -> DataFrame:
+    """Each day's trips, its mean fare, estimate and probability, and the classifier's accuracy."""
+    # Scores are summed as decimals, so that the order of the rows cannot move a mean across a rounding boundary. A
+    # double holds a fraction such as 1/3 only to 16 places, so that noise is rounded off before a tie is decided.
+    probability = rounded_mean("CAST(probability AS decimal(22,20))", 15, 14)
     measures = {
         "trips": "count(*)",
         "avg_fare": rounded_mean("fare_amount", 14, 2),
-        "avg_estimate": rounded_mean("CAST(estimate AS decimal(18,6))", 14, 2),
-        "avg_probability": rounded_mean("CAST(probability AS decimal(17,14))", 5, 4),
+        "avg_estimate": rounded_mean("CAST(estimate AS decimal(26,12))", 14, 2),
+        "avg_probability": probability.cast("decimal(5,4)"),
         "accuracy": rounded_mean(f"int(({IS_HIGH['logistic']}) = ({IS_HIGH['actual']}))", 5, 4),
     }
+    return scored.groupBy(DAY).agg(*named(measures))
+
+
+def with_moving_means(days: DataFrame) -> DataFrame:
+    """Add to ``daily_means`` their unweighted means over each day and the six days with trips before it."""
     week = timeseries.latest_rows(DAY)
     smoothed = {
         "fare_ma7": timeseries.moving_mean("avg_fare", week, 14, 2),
         "estimate_ma7": timeseries.moving_mean("avg_estimate", week, 14, 2),
         "probability_ma7": timeseries.moving_mean("avg_probability", week, 5, 4),
     }
-    return scored.groupBy(DAY).agg(*named(measures)).withColumns(smoothed)
+    return days.withColumns(smoothed)
 
 
 def _daily_counts(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Fitting and applying the fare models. Each model is a pipeline that carries its own feature encoding."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -9,39 +11,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.errors import SourceError
-from starwright.operators.breakdowns import breakdowns, top_k
+from starwright.operators.breakdowns import breakdowns
 from starwright.operators.sizing import spread
+from starwright.sources.scratch import checkpoint
 from starwright.trips.features import CATEGORIES, NUMERIC_FEATURES
 
 HIGH_FARE = 20
 
-# Values per category with a coefficient of their own, which bounds a model's size. Trips with a rarer value are still
-# learned from and scored, like those with a null or unseen one.
-MAX_CATEGORY_VALUES = 1000
+# Whether the L2 penalty falls on standardized coefficients, chosen for each model by its loss on the validation months.
+# Standardizing frees the indicators of rare zones from the penalty, which costs the linear model more than it gains.
+STANDARDIZE_LINEAR, STANDARDIZE_LOGISTIC = False, True
 
 _INDEXES = [f"_{name}_index" for name in CATEGORIES]
 _INDICATORS = [f"_{name}_indicator" for name in CATEGORIES]
 _SEED = 2022
 
 
-def fit_linear(split: DataFrame, l2: float) -> PipelineModel:
+class Fitted(NamedTuple):
+    """A model, and the number of trips that it learned from."""
+
+    model: PipelineModel
+    train_rows: int
+
+
+def fit_linear(split: DataFrame, l2: float) -> Fitted:
     """A ridge regression of the fare on the training side of a split."""
-    # Standardizing would scale up the indicators of rare zones, and so exempt them from the penalty.
-    regression = LinearRegression(labelCol="fare_amount", regParam=l2, maxIter=30, standardization=False)
-    training = _training_side(split)
-    return Pipeline(stages=[*_one_hot_encoding(training), regression]).fit(spread(training))
+    regression = LinearRegression(labelCol="fare_amount", regParam=l2, maxIter=30, standardization=STANDARDIZE_LINEAR)
+    return _fit_on_indicators(regression, _training_side(split))
 
 
-def fit_logistic(split: DataFrame, l2: float) -> PipelineModel:
+def fit_logistic(split: DataFrame, l2: float) -> Fitted:
     """A logistic regression of whether the fare is high, on the training side of a split."""
-    regression = LogisticRegression(labelCol="actual_class", family="binomial", regParam=l2, maxIter=20)
-    training = _with_actual_class(_training_side(split))
-    return Pipeline(stages=[*_one_hot_encoding(training), regression]).fit(spread(training))
+    regression = LogisticRegression(
+        labelCol="actual_class", family="binomial", regParam=l2, maxIter=20, standardization=STANDARDIZE_LOGISTIC
+    )
+    return _fit_on_indicators(regression, _with_actual_class(_training_side(split)))
 
 
-def fit_boosted_trees(split: DataFrame) -> PipelineModel:
+def fit_boosted_trees(split: DataFrame) -> Fitted:
     """Boosted regression trees for the fare, which stop early once the validation side no longer improves."""
-    indexer = _category_indexer(_training_side(split))
+    indexer, trips = _category_indexer(_training_side(split))
     trees = GBTRegressor(
         labelCol="fare_amount",
         maxDepth=5,
@@ -52,7 +61,7 @@ def fit_boosted_trees(split: DataFrame) -> PipelineModel:
         seed=_SEED,
     )
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *_INDEXES], outputCol="features")
-    return Pipeline(stages=[indexer, assembler, trees]).fit(spread(split))
+    return Fitted(Pipeline(stages=[indexer, assembler, trees]).fit(spread(split)), trips)
 
 
 def with_estimates(model: PipelineModel, trips: DataFrame) -> DataFrame:
@@ -75,23 +84,27 @@ def _with_actual_class(trips: DataFrame) -> DataFrame:
     return trips.withColumn("actual_class", (F.col("fare_amount") >= HIGH_FARE).cast("int"))
 
 
-def _one_hot_encoding(training: DataFrame) -> list:
-    return [
-        _category_indexer(training),
-        OneHotEncoder(inputCols=_INDEXES, outputCols=_INDICATORS, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, *_INDICATORS], outputCol="features"),
-    ]
+def _fit_on_indicators(regression: Estimator, training: DataFrame) -> Fitted:
+    indexer, trips = _category_indexer(training)
+    encoder = OneHotEncoder(inputCols=_INDEXES, outputCols=_INDICATORS, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *_INDICATORS], outputCol="features")
+    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(spread(training))
+    # The training summary holds the session, which Spark 4.1 cannot send to a task once any job has observed a metric.
+    model.stages[-1]._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
+    return Fitted(model, trips)
 
 
-def _category_indexer(training: DataFrame) -> StringIndexerModel:
-    """Number the recurring values of each category alphabetically; all other values share one further index."""
-    counts = breakdowns(training, {name: name for name in CATEGORIES}, {"trips": "count(*)"})
-    recurring = counts.where("member <> '' AND trips > 1")
-    common = top_k(recurring, [F.desc("trips"), "member"], MAX_CATEGORY_VALUES, by=["dimension"])
-    values = common.selectExpr(*(f"IF(dimension = '{name}', member, NULL) AS {name}" for name in CATEGORIES))
+def _category_indexer(training: DataFrame) -> tuple[StringIndexerModel, int]:
+    """Number every value of each category alphabetically, and count the trips in the same pass.
+
+    Null, empty and later unseen values share one further index.
+    """
+    counts = checkpoint(breakdowns(training, {name: name for name in CATEGORIES}, {"trips": "count(*)"}))
+    (trips,) = counts.selectExpr(f"sum(trips) DIV {len(CATEGORIES)}").first()
+    if not trips:
+        raise SourceError("there are no trips to train on")
+    values = [f"IF(dimension = '{name}', nullif(member, ''), NULL) AS {name}" for name in CATEGORIES]
     indexer = StringIndexer(
         inputCols=list(CATEGORIES), outputCols=_INDEXES, handleInvalid="keep", stringOrderType="alphabetAsc"
-    ).fit(values)
-    if not any(indexer.labelsArray) and training.isEmpty():
-        raise SourceError("there are no trips to train on")
-    return indexer
+    )
+    return indexer.fit(counts.selectExpr(*values)), trips

@@ -19,7 +19,6 @@ from starwright.operators.breakdowns import top_k
 from starwright.operators.joins import labelled, stack
 from starwright.operators.metrics import confusion_matrix, regression_metrics, row_log_loss
 from starwright.plans.concurrency import for_each, run_together
-from starwright.plans.models import Catalog, Model
 from starwright.plans.stages import Stage, run_stages
 from starwright.sources.store import Draft, Store, Version
 from starwright.sources.tables import Source
@@ -54,7 +53,7 @@ class Recipe:
     """How a named model is made and applied. ``loss`` is SQL for the error on one scored trip."""
 
     name: str
-    fit: Callable[[DataFrame], PipelineModel]
+    fit: Callable[[DataFrame], learners.Fitted]
     split: Callable[[DataFrame], DataFrame] = calendar_split
     score: Callable[[PipelineModel, DataFrame], DataFrame] = learners.with_estimates
     loss: str = "abs_error"
@@ -133,6 +132,11 @@ def run_experiments(spark: SparkSession, source: Source, output: str, *, force:
     return run_stages(Store(spark, output), stages, force=force)[EXPERIMENTS]
 
 
+def run_scoring(spark: SparkSession, source: Source, output: str) -> Version:
+    """Store the paired test predictions of both models. Models and predictions that exist are used as they are."""
+    return run_stages(Store(spark, output), _scoring_stages(_derived_features(spark, source)))
+
+
 def run_forecast(spark: SparkSession, source: Source, output: str) -> Version:
     """Backtest one-day forecasts over the test month. Models and outputs that exist are used as they are."""
 
@@ -150,15 +154,6 @@ def run_forecast(spark: SparkSession, source: Source, output: str) -> Version:
     return run_stages(Store(spark, output), stages)
 
 
-def prediction_views(outputs: Version) -> Catalog:
-    """The dashboard's views of the stored predictions: ``daily_predictions`` and ``rolling_rates``."""
-    views = [
-        Model("daily_predictions", (PAIRED,), evaluation.daily_predictions, (DAY,)),
-        Model("rolling_rates", (PAIRED,), evaluation.rolling_rates, (DAY,)),
-    ]
-    return Catalog({PAIRED: outputs[PAIRED]}, views)
-
-
 def _derived_features(spark: SparkSession, source: Source) -> Features:
     rows = feature_rows(base_trips(read_trips(spark, source)))
     return lambda _, first, last: rows.where(picked_up(first, last))
@@ -167,15 +162,14 @@ def _derived_features(spark: SparkSession, source: Source) -> Features:
 def _training(recipe: Recipe, features: Features) -> Stage:
     def train(draft: Draft) -> None:
         split = recipe.split(features(draft, *LEARNING_DAYS))
-        model = recipe.fit(split)
+        model, train_rows = recipe.fit(split)
         report = recipe.score(model, split.where("is_validation")).agg(
             F.count("*").alias("validation_rows"), F.expr(f"avg({recipe.loss}) AS validation_loss")
         )
-        train_rows = split.where("NOT is_validation").selectExpr("count(*)").scalar().alias("train_rows")
         run_together(
             split.sparkSession,
             lambda: draft.save(recipe.name, model.save),
-            lambda: draft.replace(recipe.validation, report.select(train_rows, "*")),
+            lambda: draft.replace(recipe.validation, report.selectExpr(f"{train_rows}L AS train_rows", "*")),
         )
         logger.info("trained %s: %s", recipe.name, draft[recipe.validation].first().asDict())
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright.sources.scratch import scratch_folder
 from starwright.sources.store import Store
 from starwright.sources.tables import read_table
-from starwright.trips import dashboard, exploration, features, modelling, tables
+from starwright.trips import dashboard, exploration, features, modelling, prediction_views, tables
 from starwright.trips.base import YEAR, ZONES, base_trips
 
 _TRIP_COLUMNS = ("pickup_datetime", "dropoff_datetime", *ZONES, "trip_distance", "fare_amount")
@@ -112,3 +112,11 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "forecast_date", "origin_date", "history_trips", "target_trips", "actual_rate", "baseline", "linear_forecast",
         "logistic_forecast",
     )
+
+
+def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily and seven-day views of both trained models' predictions for the test month, side by side."""
+    output = _output(spark)
+    modelling.run_scoring(spark, _trips(spark, data_dir), output)
+    prediction_views.publish_views(spark, output)
+    return prediction_views.overview(prediction_views.open_views(spark, output))

@@ -1,19 +1,22 @@
 import math
 from datetime import datetime
 from decimal import Decimal
+from statistics import fmean
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from starwright.errors import MissingOutputError, SourceError
+from starwright.errors import DataQualityError, MissingOutputError, SourceError
 from starwright.operators.metrics import probability_metrics
 from starwright.sources.store import Store
-from starwright.trips import features, learners, modelling, queries
+from starwright.trips import features, learners, modelling, prediction_views, queries
 from starwright.trips.base import base_trips
-from tests.helpers import only_row, rows_of
+from tests.helpers import frame, only_row, rows_of
 from tests.samples import metered_trips, trip, trips
 
 NOVEMBER = datetime(2022, 11, 9, 23)
+SCORED = "pickup_date date, fare_amount decimal(12,2), estimate double, probability double"
 ODD_TEST_TRIPS = [
     *[trip(NOVEMBER, vendor_id=None)] * 2,
     trip(NOVEMBER, vendor_id="new", pickup_location_id="new", passenger_count=None),
@@ -70,12 +73,65 @@ def test_forecasts_and_experiments_leave_existing_models_intact(spark, source, o
 
 
 def test_the_dashboard_views_have_a_row_per_test_day(spark, output):
-    views = modelling.prediction_views(Store(spark, output).current())
+    prediction_views.publish_views(spark, output)
+    views = prediction_views.open_views(spark, output)
     daily = rows_of(views["daily_predictions"], "avg_fare", "avg_estimate")
-    assert len(daily) == views["rolling_rates"].count() == 9
+    assert len(daily) == views["rolling_rates"].count() == views["moving_means"].count() == 9
     assert all(abs(fare - estimate) < 0.1 for fare, estimate in daily)
 
 
+def test_the_dashboard_agrees_with_the_stored_predictions(spark, source, output):
+    before = Store(spark, output).current()
+    assert modelling.run_scoring(spark, source, output).entries == before.entries
+    prediction_views.publish_views(spark, output)
+    days = sorted(prediction_views.overview(prediction_views.open_views(spark, output)).collect())
+    week = [row for row in before[modelling.PAIRED].collect() if row.pickup_date >= days[-7].pickup_date]
+    last = [row for row in week if row.pickup_date == days[-1].pickup_date]
+    expected = {
+        "trips": len(last),
+        "avg_probability": fmean(row.probability for row in last),
+        "accuracy": fmean(row.predicted_class == row.actual_class for row in last),
+        "linear_rate": fmean(row.estimate >= 20 for row in last),
+        "logistic_ma7": fmean(row.predicted_class for row in week),
+        "probability_ma7": fmean(day.avg_probability for day in days[-7:]),
+    }
+    assert {name: float(days[-1][name]) for name in expected} == pytest.approx(expected, abs=5.1e-5)
+
+
+def test_views_are_created_once_and_follow_replaced_predictions(spark, tmp_path):
+    store, folder = Store(spark, tmp_path), str(tmp_path)
+
+    def score(*miles):
+        rows = [(NOVEMBER.date(), Decimal(10), 10.0, mile / (mile + 5)) for mile in miles]
+        draft = store.draft()
+        draft.replace(modelling.PAIRED, frame(spark, SCORED, rows))
+        draft.publish()
+
+    with pytest.raises(MissingOutputError, match=modelling.PAIRED):
+        prediction_views.publish_views(spark, folder)
+    score(1)
+    assert len(prediction_views.publish_views(spark, folder)) == 3
+    score(2.5, 2.5, 2.5, 3)
+    assert prediction_views.publish_views(spark, folder) == []
+    # Three thirds and three eighths average exactly 0.34375, a tie that must round up.
+    moving = prediction_views.open_views(spark, folder)["moving_means"]
+    assert rows_of(moving, "avg_probability", "probability_ma7") == [(Decimal("0.3438"),) * 2]
+
+    store.draft().publish(views={"rolling_rates": store.current().properties["views"]["rolling_rates"]})
+    assert prediction_views.publish_views(spark, folder) == ["daily_predictions", "moving_means"]
+    store.draft().publish(views={"rolling_rates": "struct<other:int>"})
+    with pytest.raises(DataQualityError, match="rolling_rates"):
+        prediction_views.publish_views(spark, folder)
+
+
+def test_every_zone_of_the_training_months_is_encoded_however_rare(spark):
+    rows = [trip(datetime(2022, 1, 1), fare=10 + 50 * (n == 7), pickup_location_id=f"z{n}") for n in range(1_500)]
+    split = split_of(spark, rows)
+    model, train_rows = learners.fit_linear(split, 1e-6)
+    assert train_rows == len(model.stages[0].labelsArray[1]) == 1_500
+    assert rows_of(learners.with_estimates(model, split).where("estimate > 30"), "pickup_location_id") == [("z7",)]
+
+
 def test_a_stage_cannot_run_before_its_inputs_exist(spark, source, tmp_path):
     with pytest.raises(MissingOutputError, match="features"):
         modelling.run_modelling(spark, source, str(tmp_path), stage="linear")
@@ -95,12 +151,18 @@ def test_test_month_fares_never_influence_the_trees(spark, tmp_path):
 @pytest.mark.parametrize("vendor", [None, ""])
 def test_models_cope_with_one_class_and_a_category_without_values(spark, vendor):
     split = split_of(spark, [trip(datetime(2022, month, 1), miles=month, vendor_id=vendor) for month in (1, 2, 3, 9)])
-    classifier = learners.fit_logistic(split, 0.1)
+    classifier = learners.fit_logistic(split, 0.1).model
     assert rows_of(learners.with_probabilities(classifier, split), "predicted_class") == [(0,)] * 4
-    for model in (learners.fit_linear(split, 0.1), learners.fit_boosted_trees(split)):
+    for model, _ in (learners.fit_linear(split, 0.1), learners.fit_boosted_trees(split)):
         assert rows_of(learners.with_estimates(model, split), "estimate") == [(pytest.approx(10),)] * 4
 
 
+def test_models_score_in_a_session_that_has_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    split = split_of(spark, metered_trips())
+    assert learners.with_probabilities(learners.fit_logistic(split, 0.1).model, split).first().probability > 0
+
+
 def test_training_without_trips_is_refused(spark):
     with pytest.raises(SourceError, match="no trips"):
         learners.fit_linear(split_of(spark, [trip(NOVEMBER)]), 0.1)
