@@ -14,20 +14,23 @@ from starwright.errors import StarwrightError
 from starwright.flights import kpis
 from starwright.flights.acceptance import check_delivery
 from starwright.flights.constraints import check_star
+from starwright.flights.executive import write_page
 from starwright.flights.profile import run_profile
 from starwright.flights.reconciliation import reconcile
 from starwright.flights.report import write_report
 from starwright.flights.warehouse import FlightWarehouse
 from starwright.operators.checks import require_passed
+from starwright.retail.raw import drift
 from starwright.retail.warehouse import RetailWarehouse, find_sources
 from starwright.session import build_session
+from starwright.sources.files import Folder
 from starwright.sources.store import Store
 from starwright.sources.tables import read_parquet
 from starwright.streaming.flights import stream_flights
 from starwright.streaming.trips import stream_trips
-from starwright.trips import dashboard, modelling
+from starwright.trips import dashboard, modelling, prediction_views
 from starwright.trips.features import write_sample
-from starwright.trips.tables import build_tables
+from starwright.trips.tables import DAY, build_tables
 
 ROWS_SHOWN = 50
 
@@ -38,8 +41,11 @@ _ARGUMENTS = {
     "airlines": {"help": "the Parquet table of known carriers"},
     "warehouse": {"help": "the warehouse folder"},
     "output": {"help": "the folder to write to"},
+    "year": {"type": int, "help": "the year of departure"},
     "sql": {"help": "a Spark SQL query over the models"},
     "--strict": {"action": "store_true", "help": "fail on any rejected row or failed test"},
+    "--gated": {"action": "store_true", "help": "publish no model unless all model tests pass"},
+    "--output": {"help": "also write the whole result as the Parquet table <output>/result"},
     "--force": {"action": "store_true", "help": "replace outputs that exist"},
     "--stage": {"help": "run only this stage: features, linear, logistic, predictions or metrics"},
     "--csv": {"action": "store_true", "help": "the arriving files are CSV, not Parquet"},
@@ -62,7 +68,12 @@ def _job(domain: str, name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
-def _show(rows: DataFrame) -> None:
+def _show(rows: DataFrame, save_to: str | None = None) -> None:
+    """Print the first rows, after writing all of them if a folder is named."""
+    if save_to:
+        Folder(rows.sparkSession, save_to).refuse_existing(["result"])
+        rows.write.parquet(f"{save_to}/result")
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(f"{save_to}/result")
     rows.show(ROWS_SHOWN, truncate=False)
 
 
@@ -114,18 +125,30 @@ def _report_flights(spark: SparkSession, args: Namespace) -> None:
     write_report(FlightWarehouse(spark, args.warehouse).loaded_star(), args.output)
 
 
-@_job("flights", "kpis", "warehouse", "--by", "--slicers")
+@_job("flights", "kpis", "warehouse", "--by", "--slicers", "--output")
 def _flight_kpis(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard measures."""
-    facts = FlightWarehouse(spark, args.warehouse).loaded_star().facts()
-    _show(kpis.sliced(facts, args.by, args.slicers, kpis.DASHBOARD_MEASURES))
+    facts = kpis.stored_facts(FlightWarehouse(spark, args.warehouse).loaded_star(), args.slicers, args.by)
+    _show(kpis.sliced(facts, args.by, args.slicers, kpis.DASHBOARD_MEASURES), args.output)
 
 
-@_job("retail", "run", "sources", "warehouse", "--strict", "--expect")
+@_job("flights", "page", "warehouse", "year", "output", "--slicers")
+def _executive_page(spark: SparkSession, args: Namespace) -> None:
+    """Write the cards and charts of the executive page for one year."""
+    _show(write_page(FlightWarehouse(spark, args.warehouse), args.year, args.output, args.slicers))
+
+
+@_job("retail", "run", "sources", "warehouse", "--gated", "--strict", "--expect")
 def _run_retail(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the warehouse from its sources; --expect gives row counts by source."""
-    warehouse = RetailWarehouse(spark, args.warehouse)
-    _show(warehouse.run(find_sources(spark, args.sources), expected_rows=args.expect, strict=args.strict))
+    warehouse, sources = RetailWarehouse(spark, args.warehouse), find_sources(spark, args.sources)
+    _show(warehouse.run(sources, expected_rows=args.expect, gated=args.gated, strict=args.strict))
+
+
+@_job("retail", "drift", "sources", "warehouse")
+def _retail_drift(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows by which the sources have moved since the last load."""
+    _show(drift(RetailWarehouse(spark, args.warehouse).raw.tables(), find_sources(spark, args.sources)))
 
 
 @_job("retail", "test", "warehouse", "--expect")
@@ -134,11 +157,11 @@ def _test_retail(spark: SparkSession, args: Namespace) -> None:
     require_passed(RetailWarehouse(spark, args.warehouse).check_models(args.expect).results, "model tests")
 
 
-@_job("retail", "query", "warehouse", "sql")
+@_job("retail", "query", "warehouse", "sql", "--output")
 def _query_retail(spark: SparkSession, args: Namespace) -> None:
     """Query the published models by name."""
     RetailWarehouse(spark, args.warehouse).tables().register_views()
-    _show(spark.sql(args.sql))
+    _show(spark.sql(args.sql), args.output)
 
 
 @_job("trips", "tables", "source", "output", "--force")
@@ -191,6 +214,13 @@ def _trip_forecast(spark: SparkSession, args: Namespace) -> None:
     _show(modelling.run_forecast(spark, args.source, args.output)[modelling.FORECAST_ERRORS])
 
 
+@_job("trips", "views", "output")
+def _trip_views(spark: SparkSession, args: Namespace) -> None:
+    """Publish the daily and seven-day views of the predictions in a modelling job's folder."""
+    prediction_views.publish_views(spark, args.output)
+    _show(prediction_views.overview(prediction_views.open_views(spark, args.output)).orderBy(DAY))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starwright", description=__doc__)
     domains = parser.add_subparsers(dest="domain", required=True)

@@ -2,7 +2,8 @@ from datetime import datetime
 
 import pytest
 
-from starwright.cli import main
+from starwright.cli import ROWS_SHOWN, main
+from starwright.flights.warehouse import FlightWarehouse
 from tests.samples import airlines, flight, flights, trip, trips
 
 
@@ -15,6 +16,16 @@ def test_flights_are_loaded_and_sliced(spark, tmp_path, capsys):
     assert main(["flights", "load", source, carriers, warehouse]) == 0
     assert main(["flights", "kpis", warehouse, "--by", "airline_name", "--slicers", '{"anio": [2024]}']) == 0
     assert "100.00 % - VERDE" in capsys.readouterr().out
+    assert main(["flights", "page", warehouse, "2024", str(tmp_path / "page")]) == 0
+    assert "destination" in capsys.readouterr().out
+
+
+def test_a_result_longer_than_the_screen_is_written_whole(spark, tmp_path):
+    warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "out")
+    FlightWarehouse(spark, warehouse).load(flights(spark, *map(flight, range(1, ROWS_SHOWN + 9))), airlines(spark))
+    command = ["flights", "kpis", warehouse, "--by", "record_id", "--output", output]
+    assert [main(command), main(command)] == [0, 1]
+    assert spark.read.parquet(f"{output}/result").count() == ROWS_SHOWN + 8
 
 
 def test_existing_outputs_are_replaced_only_with_force(spark, tmp_path):

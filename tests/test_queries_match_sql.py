@@ -50,6 +50,10 @@ STATEMENTS = {
     flights.kpi_dashboard: "kpi_dashboard",
     flights.kpi_drilldown: "kpi_drilldown",
     flights.kpi_irregular_flights: "kpi_irregular_flights",
+    flights.executive_page: "executive_page",
+    retail.source_profile: "source_profile",
+    retail.supplier_prices: "supplier_prices",
+    retail.promotions: "promotions",
     retail.elt_job: "layer_counts",
     retail.model_build: "model_sizes",
     retail.staging_rejects: "staging_rejects",
@@ -79,6 +83,20 @@ STATEMENTS = {
     trips.split_report: "split_report",
     trips.sequential_split: "sequential_split",
 }
+JOINING = [
+    customers.cleaning_job,
+    customers.duplicates,
+    customers.pivot_before,
+    flights.warehouse_load,
+    flights.executive_page,
+    retail.sale_fact,
+    retail.inventory_snapshot,
+    retail.returns_enriched,
+    retail.key_tests,
+    retail.fact_coverage,
+    retail.supplier_prices,
+    retail.promotions,
+]
 
 
 @pytest.fixture
@@ -93,6 +111,12 @@ def test_query_matches_its_sql_without_a_cross_join_or_python(spark, data_dir, q
     assert not [operator for operator in ("Cartesian", "NestedLoop", "Python") if operator in plan_of(rows)]
 
 
+@pytest.mark.parametrize("query", JOINING, ids=lambda query: query.__name__)
+def test_query_gives_the_same_rows_when_nothing_is_broadcast(spark, data_root, as_if_large, query):
+    sql = load_sql(query.__module__.removesuffix(".queries"), STATEMENTS[query])
+    assert_matches_sql(query(spark, str(data_root / "sf0.001")), data_root / "sf0.001", sql)
+
+
 def test_the_hash_sample_holds_the_expected_trips(spark, data_dir):
     sample = trips.hash_sample(spark, str(data_dir))
     assert_matches_sql(sample.drop("trip_id"), data_dir, load_sql("starwright.trips", "sampled_trips"))

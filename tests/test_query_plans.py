@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starwright.flights import queries as flights
+from starwright.operators import breakdowns
 from starwright.retail import queries as retail
+from starwright.sources.scratch import checkpoint
 from starwright.trips import queries as trips
 from tests.helpers import plan_of
 
@@ -46,8 +48,16 @@ def test_the_flight_transform_stays_small_enough_to_be_compiled(spark, data_dir,
 @pytest.mark.parametrize(
     "query", [flights.shares, flights.top_airports, flights.kpi_drilldown, flights.kpi_irregular_flights]
 )
-def test_several_breakdowns_and_filter_contexts_share_one_scan(spark, data_dir, query):
-    assert plan_of(query(spark, data_dir)).count("flight_records.parquet") == 1
+def test_several_breakdowns_and_filter_contexts_share_one_scan(spark, data_dir, query, monkeypatch):
+    plans = []
+    monkeypatch.setattr(breakdowns, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    plans.append(plan_of(query(spark, data_dir)))
+    assert "".join(plans).count("flight_records.parquet") == 1
+
+
+def test_filters_and_pruning_pass_through_salted_joins_to_the_scan(spark, data_dir, as_if_large):
+    plan = plan_of(retail.sale_fact(spark, data_dir).where("id_detalle = 5").select("fecha", "sku"))
+    assert "_salt" in plan and "EqualTo(id_detalle,5)" in plan and "precio_unitario" not in plan
 
 
 def test_sale_lines_are_aggregated_before_they_are_joined(spark, data_dir, as_if_large):
