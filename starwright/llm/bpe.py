@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 
 from starwright.errors import SourceError
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.workers import offsets_of, over_texts, ship_library, struct_array
+from starwright.llm.workers import Memo, offsets_of, over_texts, ship_library, struct_array
 
 # The split pattern published with the GPT-2 vocabulary.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers the ids of this many short pieces, which takes about 150 MB.
-REMEMBERED_PIECES = 1_000_000
-REMEMBERED_PIECE_CHARS = 32
-
 _NO_PAIR = 1 << 62
 
 
@@ -69,22 +65,6 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-class _PieceIds(dict):
-    """The ids of each piece as packed 32-bit integers, merged on first use."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= REMEMBERED_PIECE_CHARS:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class _Codec:
     """A parsed vocabulary, working on one slice of rows at a time."""
 
@@ -94,13 +74,13 @@ class _Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise SourceError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.pattern = regex.compile(pattern)
-        self.piece_ids = _PieceIds(ranks)
+        self.piece_ids = Memo(lambda piece: array("i", merge_piece(piece.encode(), ranks)).tobytes())
         self.tokens = pa.array(list(ranks), pa.binary())
         self.token_ids = pa.array(list(ranks.values()), pa.int32())
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         pieces = (self.pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
-        packed = [b"".join(map(self.piece_ids.__getitem__, found)) for found in pieces]
+        packed = [self.piece_ids.joined(found) for found in pieces]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

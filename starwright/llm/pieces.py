@@ -1,9 +1,8 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
-import os
 from functools import lru_cache, partial
-from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 from struct import pack
 
 import pyarrow as pa
@@ -12,14 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.workers import over_texts
+from starwright.llm.workers import Memo, over_texts
 
 ID_BYTES = 4
-# What each worker may spend on remembering the ids of words, and what an entry costs besides its content.
-REMEMBERED_BYTES = 200 << 20
-_ENTRY_BYTES = 130
-# The tokenizer's results are far larger than the ids in them, so few are held at once.
-_TEXTS_AT_ONCE = 1024
+
+_PUNCTUATION = punctuation.encode()
 
 
 def token_pieces(
@@ -54,31 +50,42 @@ class _Encoder:
     """A tokenizer that returns packed ids."""
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.known_bytes = 0
-
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = [text.decode(errors="replace") for text in texts[first : first + _TEXTS_AT_ONCE]]
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-        return packed
-
-    def word_by_word(self, texts: list[bytes]) -> list[bytes]:
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.known_bytes = {}, 0
-        split = [text.split() for text in texts]
-        new_words = list(set(chain.from_iterable(split)).difference(self.known))
-        new_ids = self.whole(new_words)
-        self.known.update(zip(new_words, new_ids, strict=True))
-        self.known_bytes += _ENTRY_BYTES * len(new_words) + sum(map(len, chain(new_words, new_ids)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.model = self.tokenizer.model
+        self.word_ids = Memo(self._by_shortcut)
+        if not self._shortcut_is_sound():
+            self.word_ids = Memo(self.whole)
+
+    def whole(self, text: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def word_by_word(self, text: bytes) -> bytes:
+        return self.word_ids.joined(text.split())
+
+    def _by_shortcut(self, word: bytes) -> bytes:
+        """Most words are ASCII letters and closing punctuation. Skipping normalization makes them four times faster."""
+        letters = word.rstrip(_PUNCTUATION).lower()
+        if not letters.isalpha():
+            return self.whole(word)
+        if word == letters:
+            return _packed([token.id for token in self.model.tokenize(word.decode())])
+        return self.word_ids[letters] + self.word_ids[word[len(letters) :]]
+
+    def _shortcut_is_sound(self) -> bool:
+        """Whether the tokenizer just lower-cases such letters, parts them from punctuation, and adds no token for them."""
+        normalizer = self.tokenizer.normalizer
+        if normalizer is None or normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
+            return False
+        if any(token.content[0].isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return False
+        probes = [(ascii_letters + mark).encode() for mark in punctuation]
+        return all(self._by_shortcut(probe) == self.whole(probe) for probe in probes)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -89,6 +96,7 @@ def _encoder(definition: str) -> _Encoder:
 
 def _cut(definition: str, word_by_word: bool, max_tokens: int, end_id: int, texts: list[bytes]) -> pa.Array:
     encoder, size = _encoder(definition), max_tokens * ID_BYTES
-    documents = [ids + pack("<I", end_id) for ids in (encoder.word_by_word if word_by_word else encoder.whole)(texts)]
+    encode = encoder.word_by_word if word_by_word else encoder.whole
+    documents = [encode(text) + _packed([end_id]) for text in texts]
     pieces = [[ids[start : start + size] for start in range(0, len(ids), size)] for ids in documents]
     return pa.array(pieces, pa.list_(pa.binary()))

@@ -3,8 +3,9 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import AnyStr
 from weakref import WeakSet
 
 import numpy as np
@@ -25,6 +26,29 @@ _shipped_to = WeakSet()
 _shipping = threading.Lock()
 
 
+class Memo(dict):
+    """The packed token ids of words, computed on first use. It keeps only short words, and about 150 MB of them."""
+
+    MOST_WORDS = 1_000_000
+    LONGEST_WORD = 32
+
+    def __init__(self, compute: Callable[[AnyStr], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, word: AnyStr) -> bytes:
+        ids = self.compute(word)
+        if len(word) <= self.LONGEST_WORD:
+            if len(self) >= self.MOST_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def joined(self, words: Iterable[AnyStr]) -> bytes:
+        """The ids of all these words, end to end."""
+        return b"".join(map(self.__getitem__, words))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application, so that it need not be installed there."""
     with _shipping:

@@ -1,3 +1,4 @@
+import random
 import struct
 import zlib
 from collections import defaultdict
@@ -5,6 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from starwright.errors import UsageError
 from starwright.llm import queries
@@ -46,11 +49,20 @@ def perfect_triples(bins: int) -> np.ndarray:
 @pytest.mark.parametrize("word_by_word", [False, True])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, word_by_word):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 40_000), "x" * 5000]
+    texts.append("".join(random.Random(1).choices(["The", "cat", "s", "É", "7", " ", " ", *".,'!<|>-_"], k=20_000)))
     docs = with_clashing_columns(documents(spark, texts))
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), 64, 1, word_by_word=word_by_word)
     assert rows_of(pieces) == pieces_directly(list(enumerate(texts)), 64)
 
 
+def test_a_tokenizer_that_keeps_case_is_not_shortcut(spark, tmp_path):
+    cased = Tokenizer(WordLevel({"?": 0, "the": 2, "The": 3, ".": 4}, unk_token="?"))
+    cased.pre_tokenizer = Whitespace()
+    cased.save(str(tmp_path / "cased.json"))
+    pieces = token_pieces(documents(spark, ["The the."]), str(tmp_path / "cased.json"), 9, 1, word_by_word=True)
+    assert rows_of(pieces, "ids") == [(struct.pack("<4I", 3, 2, 4, 1),)]
+
+
 def test_every_child_packs_each_item_once_within_the_capacity():
     island = Island(perfect_triples(20), 1000, np.random.default_rng(0))
     host, donor = island.founders(2)
