@@ -70,9 +70,9 @@ class BlockedCorpus:
         return blocks.applyInArrow(lambda block, found: _sum_weights(units, names, block, found), schema)
 
 
-def training_counts(tally: DataFrame) -> DataFrame:
-    """Each ``unit`` of the training documents with its ``count`` over all blocks."""
-    return tally.where("count > 0").groupBy("unit").agg(F.sum("count").alias("count"))
+def corpus_counts(tally: DataFrame) -> DataFrame:
+    """Each ``unit`` of the corpus with its ``count`` over all blocks, which is 0 if training never met it."""
+    return materialize(tally.groupBy("unit").agg(F.sum("count").alias("count")))
 
 
 def _with_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, training_counts
+from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, corpus_counts
 from starwright.llm.kneser_ney import KneserNey
 from starwright.llm.ngrams import ByteNgrams
 from starwright.llm.workers import unused_name, utf8
@@ -85,7 +85,8 @@ def _judged(
     documents = materialize(corpus.documents.join(marks, "doc_id", "left"))
     training = documents.where("trusted").groupBy("text_hash").agg(F.expr("min(struct(block, row)) AS first"))
     tally = corpus.tally(ngrams, training.select("first.*"))
-    costs = KneserNey(training_counts(tally), method.order).code_lengths(tally.select("unit").distinct())
+    counts = corpus_counts(tally)
+    costs = KneserNey(counts.where("count > 0"), method.order).code_lengths(counts)
     sums = corpus.sum_weights(ngrams, tally.select("block", "unit").join(costs, "unit"))
     measures = ["struct(lang) AS language", "n_units > 1 AS has_text", "pow(2, bits / n_units) AS perplexity"]
     scored = materialize(documents.join(sums, "row").selectExpr(*identity, "trusted", *measures))

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, training_counts
+from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, corpus_counts
 from starwright.llm.context_tree import ContextTree
 from starwright.llm.ngrams import ByteNgrams
 from starwright.llm.words import byte_runs, is_word_byte, word_bounds
 from starwright.llm.workers import offsets_of
-from starwright.sources.scratch import materialize
 
 
 class WordTokens:
@@ -64,7 +63,7 @@ def score_documents(
 def _word_scores(corpus: BlockedCorpus, training: DataFrame) -> DataFrame:
     tokens = WordTokens()
     tally = corpus.tally(tokens, training)
-    counts = materialize(training_counts(tally))
+    counts = corpus_counts(tally).where("count > 0")
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     found = tally.select("block", "unit").join(counts, "unit", "left")
     weights = found.selectExpr(
@@ -82,6 +81,7 @@ def _word_scores(corpus: BlockedCorpus, training: DataFrame) -> DataFrame:
 def _byte_scores(corpus: BlockedCorpus, training: DataFrame, depth: int) -> DataFrame:
     ngrams = ByteNgrams(depth + 1, lower_case=True)
     tally = corpus.tally(ngrams, training)
-    costs = ContextTree(training_counts(tally), depth).code_lengths(tally.select("unit").distinct())
+    counts = corpus_counts(tally)
+    costs = ContextTree(counts.where("count > 0"), depth).code_lengths(counts)
     sums = corpus.sum_weights(ngrams, tally.select("block", "unit").join(costs, "unit"))
     return sums.selectExpr("row", "-bits * log10(2) AS score", "bits / n_units AS bits_per_byte")
