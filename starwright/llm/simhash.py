@@ -76,8 +76,10 @@ def drop_near_duplicates(
     )
     hashed = materialize(docs.select(identity.alias("identity"), _fingerprint(docs, method, text)))
     key, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    staying = _first_of_class(hashed, "identity", method).select(F.col("first").alias(key)).distinct()
-    numbered = docs.withColumn(key, identity).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    # As text, the key has one type on both sides, so that the window and the join share a single shuffle.
+    staying = _first_of_class(hashed, "identity", method).select(F.col("first").cast("string").alias(key)).distinct()
+    place = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    numbered = docs.withColumn(key, identity.cast("string")).withColumn(copy, place)
     return numbered.where(F.col(copy) == 1).join(staying, key, "left_semi").drop(key, copy)
 
 

@@ -9,7 +9,7 @@ from starwright.llm import queries
 from starwright.llm.components import smallest_reachable
 from starwright.llm.hamming import covering_masks, spanning_links
 from starwright.llm.simhash import drop_near_duplicates, near_duplicate_classes
-from tests.helpers import frame, rows_of, run_sql
+from tests.helpers import frame, plan_of, rows_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, labelled_documents, prose, with_clashing_columns
 
 UNSIGNED = (1 << 64) - 1
@@ -72,11 +72,11 @@ def test_odd_long_and_nearly_equal_texts_are_classed_like_brute_force(spark):
     assert [row.component_id for row in sorted(classes)] == [0, 0, 0, 3, 4, 5, 6, 4, 8, 8, 8, 11]
 
 
-def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, as_if_large):
     rows = [(5, prose(1), None)] * 3 + [(None, prose(1), None), (9, prose(1), None), (5, prose(2), None)]
     docs = with_clashing_columns(labelled_documents(spark, [*rows, (None, prose(3), None), (1, None, None)]))
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange hashpartitioning(_identity") == 2
     assert set(rows_of(kept, "doc_id", "text")) == {(5, prose(1)), (5, prose(2)), (None, prose(3)), (1, None)}
     assert kept.count() == 4
 
