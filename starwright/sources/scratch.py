@@ -42,21 +42,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_in(scratch_folder(rows.sparkSession, "table"), rows)
 
 
-def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Like ``materialize``, but compressed harder and bucketed, so that grouping or joining on ``key`` needs no shuffle.
-
-    Spark keeps a bucket layout only in the catalog. The entry is needed just until the frame has been resolved.
-    """
-    spark, name = rows.sparkSession, f"starwright_scratch_{uuid.uuid4().hex}"
-    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table lasts only for the block, so that a long-running stream piles up none."""
@@ -65,6 +50,21 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _stored_in(folder, rows)
 
 
+@contextmanager
+def temporary_buckets(rows: DataFrame, key: str, buckets: int) -> Iterator[DataFrame]:
+    """A ``temporary_table`` that is compressed harder and bucketed, so that grouping on ``key`` needs no shuffle.
+
+    Spark keeps a bucket layout only in the catalog. The entry is needed just until the frame has been resolved.
+    """
+    spark, name = rows.sparkSession, f"starwright_scratch_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with Folder(spark, shared_folder(spark)).temporary("table") as folder:
+        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{folder}/rows", compression="zstd")
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+        yield table
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
