@@ -6,6 +6,7 @@ costs one row per block, and the text itself is never shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from typing import Protocol
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from starwright.functions.columns import ColumnLike, named
 from starwright.llm.workers import offsets_of, ship_library, slices, utf8
 from starwright.operators.sizing import shuffle_width
-from starwright.sources.scratch import materialize, materialize_bucketed
+from starwright.sources.scratch import materialize, temporary_buckets
 
 # A task holds one block at a time. Larger blocks repeat fewer units among each other.
 BLOCK_BYTES = 32 << 20
@@ -36,20 +37,11 @@ class Units(Protocol):
 
 
 class BlockedCorpus:
-    """Documents on shared storage, in blocks of about ``block_bytes``.
+    """Documents on shared storage, in blocks. ``documents`` lists them, with a unique ``row`` and its ``block``."""
 
-    ``documents`` lists them without their text: the given ``columns``, a unique ``row`` and its ``block``.
-    """
-
-    def __init__(
-        self, docs: DataFrame, columns: Mapping[str, ColumnLike], text: ColumnLike, block_bytes: int = BLOCK_BYTES
-    ):
-        ship_library(docs.sparkSession)
-        rows = docs.select(*named({**columns, "text": utf8(text), "row": F.monotonically_increasing_id()}))
-        schema = rows.withColumn("block", F.col("row")).schema
-        blocked = rows.mapInArrow(partial(_with_blocks, block_bytes=block_bytes), schema)
-        self._table = materialize_bucketed(blocked, "block", shuffle_width(docs.sparkSession))
-        self.documents = self._table.drop("text")
+    def __init__(self, table: DataFrame):
+        self._table = table
+        self.documents = table.drop("text")
 
     def tally(self, units: Units, training: DataFrame) -> DataFrame:
         """Each ``block``'s distinct values of ``unit``, with their ``count`` in ``training``, a part of ``documents``."""
@@ -70,6 +62,22 @@ class BlockedCorpus:
         return blocks.applyInArrow(lambda block, found: _sum_weights(units, names, block, found), schema)
 
 
+@contextmanager
+def blocked_corpus(
+    docs: DataFrame, columns: Mapping[str, ColumnLike], text: ColumnLike, block_bytes: int = BLOCK_BYTES
+) -> Iterator[BlockedCorpus]:
+    """The texts and the given ``columns`` in blocks of about ``block_bytes``.
+
+    This copy of the corpus is removed when the ``with`` statement ends, so materialize results before that.
+    """
+    ship_library(docs.sparkSession)
+    rows = docs.select(*named({**columns, "text": utf8(text), "row": F.monotonically_increasing_id()}))
+    schema = rows.withColumn("block", F.col("row")).schema
+    blocked = rows.mapInArrow(partial(_with_blocks, block_bytes=block_bytes), schema)
+    with temporary_buckets(blocked, "block", shuffle_width(docs.sparkSession)) as table:
+        yield BlockedCorpus(table)
+
+
 def corpus_counts(tally: DataFrame) -> DataFrame:
     """Each ``unit`` of the corpus with its ``count`` over all blocks, which is 0 if training never met it."""
     return materialize(tally.groupBy("unit").agg(F.sum("count").alias("count")))

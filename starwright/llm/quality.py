@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, corpus_counts
+from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, blocked_corpus, corpus_counts
 from starwright.llm.kneser_ney import KneserNey
 from starwright.llm.ngrams import ByteNgrams
 from starwright.llm.workers import unused_name, utf8
@@ -80,18 +80,22 @@ def _identity(doc_id: ColumnLike, text: ColumnLike, lang: ColumnLike) -> dict[st
 def _judged(
     docs: DataFrame, trusted_ids: DataFrame, method: PerplexityFilter, identity: dict[str, Column], text: ColumnLike
 ) -> DataFrame:
-    corpus, ngrams = BlockedCorpus(docs, identity, text, method.block_bytes), ByteNgrams(method.order)
-    marks = trusted_ids.toDF("doc_id").distinct().withColumn("trusted", F.lit(True))
+    with blocked_corpus(docs, identity, text, method.block_bytes) as corpus:
+        scored = materialize(_with_perplexity(corpus, trusted_ids, method.order).withColumn("language", F.struct("lang")))
+    limited = lookup(scored, materialize(_limits(scored.where("has_text"), method)), ["language"], row_key=["row"])
+    return limited.withColumn("kept", F.expr("has_text AND perplexity <= max_perplexity"))
+
+
+def _with_perplexity(corpus: BlockedCorpus, trusted_ids: DataFrame, order: int) -> DataFrame:
+    """The corpus's documents, each with whether it is ``trusted``, whether it ``has_text``, and its ``perplexity``."""
+    ngrams, marks = ByteNgrams(order), trusted_ids.toDF("doc_id").distinct().withColumn("trusted", F.lit(True))
     documents = materialize(corpus.documents.join(marks, "doc_id", "left"))
     training = documents.where("trusted").groupBy("text_hash").agg(F.expr("min(struct(block, row)) AS first"))
     tally = corpus.tally(ngrams, training.select("first.*"))
     counts = corpus_counts(tally)
-    costs = KneserNey(counts.where("count > 0"), method.order).code_lengths(counts)
+    costs = KneserNey(counts.where("count > 0"), order).code_lengths(counts)
     sums = corpus.sum_weights(ngrams, tally.select("block", "unit").join(costs, "unit"))
-    measures = ["struct(lang) AS language", "n_units > 1 AS has_text", "pow(2, bits / n_units) AS perplexity"]
-    scored = materialize(documents.join(sums, "row").selectExpr(*identity, "trusted", *measures))
-    limited = lookup(scored, materialize(_limits(scored.where("has_text"), method)), ["language"])
-    return limited.withColumn("kept", F.expr("has_text AND perplexity <= max_perplexity"))
+    return documents.join(sums.selectExpr("row", "n_units > 1 AS has_text", "pow(2, bits / n_units) AS perplexity"), "row")
 
 
 def _limits(scored: DataFrame, method: PerplexityFilter) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, corpus_counts
+from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, blocked_corpus, corpus_counts
 from starwright.llm.context_tree import ContextTree
 from starwright.llm.ngrams import ByteNgrams
 from starwright.llm.words import byte_runs, is_word_byte, word_bounds
 from starwright.llm.workers import offsets_of
+from starwright.sources.scratch import materialize
 
 
 class WordTokens:
@@ -54,10 +55,10 @@ def score_documents(
     an empty table gives an empty result.
     """
     columns = {"doc_id": as_column(doc_id), "held_out": as_column(held_out).eqNullSafe(True)}
-    corpus = BlockedCorpus(docs, columns, text, block_bytes)
-    training = corpus.documents.where("NOT held_out")
-    by_words, by_bytes = _word_scores(corpus, training), _byte_scores(corpus, training, depth)
-    return corpus.documents.join(by_words, "row").join(by_bytes, "row").drop("row", "block")
+    with blocked_corpus(docs, columns, text, block_bytes) as corpus:
+        training = corpus.documents.where("NOT held_out")
+        by_words, by_bytes = _word_scores(corpus, training), _byte_scores(corpus, training, depth)
+        return materialize(corpus.documents.join(by_words, "row").join(by_bytes, "row").drop("row", "block"))
 
 
 def _word_scores(corpus: BlockedCorpus, training: DataFrame) -> DataFrame:

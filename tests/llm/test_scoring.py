@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm import queries
-from starwright.llm.blocks import BlockedCorpus
+from starwright.llm.blocks import blocked_corpus
 from starwright.llm.ngrams import END, START, ByteNgrams
 from starwright.llm.scoring import score_documents
 from starwright.sql_files import load_sql
@@ -70,11 +70,11 @@ def test_an_empty_table_has_no_scores(spark):
 
 
 def test_weights_travel_to_the_blocks_and_the_text_is_not_shuffled(spark):
-    corpus, ngrams = BlockedCorpus(documents(spark, ["ab", "b"]), {}, "text"), ByteNgrams(1)
-    weights = corpus.tally(ngrams, corpus.documents).selectExpr("block", "unit", "unit AS value")
-    sums = corpus.sum_weights(ngrams, weights)
-    assert plan_of(sums).count("Exchange") == 1 and "Bucketed: true" in plan_of(sums)
-    assert rows_of(sums, "n_units", "value") == [(2, 98 + 255), (3, 97 + 98 + 255)]
+    with blocked_corpus(documents(spark, ["ab", "b"]), {}, "text") as corpus:
+        weights = corpus.tally(ByteNgrams(1), corpus.documents).selectExpr("block", "unit", "unit AS value")
+        sums = corpus.sum_weights(ByteNgrams(1), weights)
+        assert plan_of(sums).count("Exchange") == 1 and "Bucketed: true" in plan_of(sums)
+        assert rows_of(sums, "n_units", "value") == [(2, 98 + 255), (3, 97 + 98 + 255)]
 
 
 def test_the_query_matches_its_sql_and_compresses_held_out_text(spark, data_dir):
