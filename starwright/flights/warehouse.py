@@ -111,7 +111,8 @@ class FlightWarehouse:
         records = read_delivery(self.spark, source, RAW_COLUMNS)
         require_columns("the flight source", records.schema, StructType.fromDDL(RAW_SCHEMA))
         passing = Observation()
-        spread(records).observe(passing, F.count("*").alias("rows")).write.parquet(self._run_folder("staging", run.run_id))
+        counted = spread(records).observe(passing, F.count("*").alias("rows"))
+        counted.write.parquet(self._run_folder("staging", run.run_id))
         run.extracted = passing.get["rows"]
         if not run.extracted:
             raise SourceError("the flight source has no records")

@@ -78,8 +78,8 @@ class Crosstab:
         """The table as lines of CSV in reading order: the heading, the rows, and the totals last."""
         labels = F.sort_array(F.collect_list(F.struct("place", _csv_field("label").alias("text"))))["text"]
         heading = self.headings.agg(F.lit(-1), F.lit(""), F.concat_ws(",", _csv_field(F.lit(self.row)), labels))
-        skipped = F.col("place") - F.lag("place", 1, 0).over(Window.partitionBy("is_total", "name").orderBy("place")) - 1
-        runs = self.counts.withColumn("text", F.concat(F.repeat(F.lit("0,"), skipped.cast("int")), "count"))
+        skipped = "place - lag(place, 1, 0) OVER (PARTITION BY is_total, name ORDER BY place) - 1"
+        runs = self.counts.selectExpr("*", f"repeat('0,', int({skipped})) || count AS text")
         line = F.concat_ws(",", _csv_field("name"), F.expr("sort_array(collect_list((place, text))).text"))
         body = runs.groupBy("is_total", "name").agg(line.alias("line")).selectExpr("int(is_total)", "name", "line")
         return body.union(heading).toDF("section", "name", "line").orderBy("section", "name").select("line")

@@ -11,7 +11,7 @@ from starwright.errors import DataQualityError
 from starwright.functions.columns import quoted
 from starwright.operators.compare import multiset_diff, totals, totals_diff
 from starwright.operators.dedup import repeated_keys
-from starwright.operators.joins import join_fanout, lookup, stack
+from starwright.operators.joins import join_fanout, lookup, orphan_keys, stack
 from starwright.operators.rules import violations
 from starwright.operators.screens import Screen, alarmed
 from starwright.operators.sizing import fits_broadcast
@@ -46,7 +46,7 @@ def not_null(source: str, *columns: str, subject: str | None = None) -> Check:
 
 
 def unique(source: str, *columns: str, subject: str | None = None, every_row: bool = False) -> Check:
-    """No fully non-null value of the columns occurs twice. A violation is a repeated value, or ``every_row`` with one."""
+    """No fully non-null value of the columns occurs twice. Each such value violates, or ``every_row`` with it."""
 
     def repeated(tables: Tables) -> DataFrame:
         values = repeated_keys(tables[source].where(_all_present(columns)), columns)
@@ -67,7 +67,7 @@ def relationship(
         if fits_broadcast(keys):
             return lookup(rows, keys, [column], "left_anti")
         # Distinct values cannot skew, and the missing ones are usually few enough to be sent to the rows.
-        missing = materialize(rows.select(column).distinct().join(keys, column, "left_anti"))
+        missing = materialize(orphan_keys(rows, keys, column).select(F.col("key_value").alias(column)))
         return lookup(rows, missing, [column], "left_semi")
 
     screen = Screen(f"{_UNMATCHED} AND NOT has_null", source, (column,), parent, (parent_key or column,))

@@ -107,7 +107,7 @@ def models_vs_sources(tables: Tables) -> DataFrame:
     """Rows and distinct keys of each row-level model beside those of the staged source it must preserve."""
 
     def sizes(side: str, relations: Mapping[str, str]) -> DataFrame:
-        keys = {ROW_LEVEL_MODELS[source]: tables[name].select(*SOURCES[source].key) for source, name in relations.items()}
+        keys = {model: tables[relations[name]].select(*SOURCES[name].key) for name, model in ROW_LEVEL_MODELS.items()}
         return key_counts(keys, "model").toDF("model", f"{side}_rows", f"{side}_keys")
 
     staged = {source: SOURCES[source].staged_name for source in ROW_LEVEL_MODELS}
@@ -136,7 +136,8 @@ def reconcile_sale_fact(fact: DataFrame, sources: Tables, *, strict: bool = Fals
 
 def _content_figures(fact: DataFrame, lines: DataFrame) -> DataFrame:
     """One row with the totals of both sides and their differences, from how often each holds every distinct row."""
-    both = lines.selectExpr(*LINE_COLUMNS, "1 AS in_source", "0 AS in_fact").union(fact.selectExpr(*LINE_COLUMNS, "0", "1"))
+    of_source = lines.selectExpr(*LINE_COLUMNS, "1 AS in_source", "0 AS in_fact")
+    both = of_source.union(fact.selectExpr(*LINE_COLUMNS, "0 AS in_source", "1 AS in_fact"))
     rows = both.groupBy(*LINE_COLUMNS).agg(*named({side: f"sum({side})" for side in ("in_source", "in_fact")}))
     per_id = {
         **{name: total.format(copies="in_fact") for name, total in _LINE_TOTALS.items()},
@@ -153,7 +154,7 @@ def _parent_figures(fact: DataFrame, sources: Tables) -> DataFrame:
     parents = {"id_venta": "venta", "id_producto": "producto", **SOURCES["venta"].parents}
     no_header = f"CAST(NULL AS {sources['venta'].select(*_HEADER_KEYS).schema.simpleString()})"
     header = {key: f"struct({', '.join(_HEADER_KEYS)})" if key == "id_venta" else no_header for key in parents}
-    entries = {key: f"('{name}' AS parent, {key} AS key_value, {header[key]} AS header)" for key, name in parents.items()}
+    entries = {key: f"('{parents[key]}' AS parent, {key} AS key_value, {header[key]} AS header)" for key in parents}
     claims = fact.selectExpr(f"inline(array({', '.join(entries.values())}))").groupBy("parent", "key_value", "header")
     known = stack(sources[name].selectExpr(f"{entries[key]} AS known") for key, name in parents.items())
     matched = claims.count().join(known, F.expr("parent = known.parent AND key_value = known.key_value"), "left")

@@ -158,5 +158,6 @@ def describe_models(catalog: Catalog) -> DataFrame:
     """Each intermediate and mart model with its layer, grain, rows and distinct keys, which should be as many."""
     layers = {"intermediate": INTERMEDIATE, "marts": MARTS}
     declared = [(model.name, layer, ",".join(model.grain)) for layer, models in layers.items() for model in models]
-    sizes = key_counts({model.name: catalog[model.name].select(*model.grain) for model in INTERMEDIATE + MARTS}, "model")
+    keys = {model.name: catalog[model.name].select(*model.grain) for model in INTERMEDIATE + MARTS}
+    sizes = key_counts(keys, "model")
     return literal_table(sizes.sparkSession, declared, "model string, layer string, grain string").join(sizes, "model")

@@ -176,7 +176,8 @@ def test_every_fault_counter_counts_its_own_planted_fault(spark, warehouse, tmp_
     expected = {fault: copies for copies, fault in enumerate(damage, start=1)}
     copy = FlightWarehouse(spark, shutil.copytree(warehouse.store.root.path, tmp_path / "copy"))
     sound, draft = copy.star().table("fact_flight").where("record_id = 1"), copy.store.draft()
-    faulty = [sound.withColumn(name, F.expr(value)) for fault, (name, value) in damage.items() for _ in range(expected[fault])]
+    planted = {fault: sound.withColumn(name, F.expr(value)) for fault, (name, value) in damage.items()}
+    faulty = [planted[fault] for fault, copies in expected.items() for _ in range(copies)]
     draft.replace("fact_flight", stack([*faulty, sound.withColumn("record_id", F.lit(77))]))
     draft.publish()
     reconciled, controlled = only_row(reconcile(copy)), only_row(analytics.quality_control(copy.star().facts()))

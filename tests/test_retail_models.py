@@ -131,7 +131,8 @@ def test_reconciliation_names_all_mismatches_at_once(sources, views):
 def test_the_profile_tells_the_two_roundings_and_the_two_expiries_apart(spark):
     half_cents = [(n, 1, 1, 1, Decimal("0.25"), Decimal("0.5"), Decimal("0.13")) for n in (4, 5)]
     later_lot = [("2021-02-28", "1", "1", "9.0001", "1", "9", "L1", "2021-02-28")]
-    promotions = [("2", "Touching", "2021-01-31", "2021-02-05", "1", ""), ("3", "Next", "2021-02-06", "2021-02-07", "1", "")]
+    promotions = [("2", "Touching", "2021-01-31", "2021-02-05", "1", "")]
+    promotions += [("3", "Adjoining", "2021-02-06", "2021-02-07", "1", "")]
     sources = retail_sources(spark, venta_detalle=half_cents, inventario_bodega=later_lot, promociones=promotions)
     staged = Catalog({SOURCES[name].raw_name: rows for name, rows in sources.items()}, models.STAGING)
     findings = profile.source_profile(staged[models.LINES], staged[models.INVENTORY], staged["stg_csv_promociones"])

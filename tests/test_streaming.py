@@ -76,7 +76,8 @@ def test_the_csv_file_that_arrived_first_wins_wherever_batches_are_cut(spark, tm
     warehouse, arrivals = FlightWarehouse(spark, tmp_path / "warehouse"), tmp_path / "arrivals"
     arrivals.mkdir()
     for day in (9, 10):
-        os.utime(write_delivery(arrivals / f"day{day}.csv", flight(ticket_price=str(day))), (0, 1 + day * seconds_apart))
+        file = write_delivery(arrivals / f"day{day}.csv", flight(ticket_price=str(day)))
+        os.utime(file, (0, 1 + day * seconds_apart))
         if day in batch_after:
             stream_flights(warehouse, str(arrivals), airlines(spark), csv=True).awaitTermination()
     assert rows_of(warehouse.star().facts("ticket_price")) == [(9,)]
