@@ -44,7 +44,7 @@ class BlockedCorpus:
         self.documents = table.drop("text")
 
     def tally(self, units: Units, training: DataFrame) -> DataFrame:
-        """Each ``block``'s distinct values of ``unit``, with their ``count`` in ``training``, a part of ``documents``."""
+        """Each ``block`` and distinct ``unit`` in it, with its ``count`` in the ``training`` part of ``documents``."""
         chosen = training.selectExpr("block AS of_block", "row AS training_row")
         blocks = self._table.select("block", "row", "text").groupBy("block").cogroup(chosen.groupBy("of_block"))
         schema = f"block bigint, unit {units.sql_type}, count bigint"
@@ -115,8 +115,7 @@ def _sum_weights(units: Units, names: list[str], block: pa.Table, weights: pa.Ta
     for rows, texts in slices(block["text"], _SLICE_BYTES):
         found, sizes = units.split(texts)
         places = pc.index_in(found, weights["unit"].cast(found.type)).to_numpy()
-        sums = {
-            name: np.add.reduceat(weights[name].to_numpy()[places], offsets_of(sizes)[:-1], dtype=float) for name in names
-        }
+        starts = offsets_of(sizes)[:-1]
+        sums = {name: np.add.reduceat(weights[name].to_numpy()[places], starts, dtype=float) for name in names}
         parts.append(pa.table({"row": block["row"][rows], "n_units": sizes, **sums}))
     return pa.concat_tables(parts)

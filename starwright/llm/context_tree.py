@@ -23,7 +23,7 @@ _MIXED_WITH_DEEPER = f"""zip_with(
     transform({_CHOICES}, choice -> named_struct('bit', choice & 1, 'node', try_element_at(nodes, choice DIV 2))),
     probabilities,
     (seen, deeper) -> coalesce(if(seen.bit = 1, seen.node.one, seen.node.zero) + seen.node.rest * deeper, deeper)
-)"""
+) AS probabilities"""
 
 
 class ContextTree:
@@ -50,7 +50,7 @@ class ContextTree:
         """
         scored = ngrams.selectExpr("unit", "array_repeat(0.5d, 8) AS probabilities")
         for length, contexts in self._contexts.items():
-            scored = join_contexts(scored, contexts, length).selectExpr("unit", f"{_MIXED_WITH_DEEPER} AS probabilities")
+            scored = join_contexts(scored, contexts, length).selectExpr("unit", _MIXED_WITH_DEEPER)
         return scored.selectExpr("unit", "aggregate(probabilities, 0d, (bits, one) -> bits - log2(one)) AS bits")
 
 

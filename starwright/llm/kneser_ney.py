@@ -52,7 +52,7 @@ class KneserNey:
 
 
 def _by_context(counts: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
-    """Per context: its ``total``, the ``discounted`` count of each next byte, and what is ``reserved`` for backing off."""
+    """Per context: its ``total``, the ``discounted`` count of each next byte, and the ``reserved`` remainder."""
     discount = F.get(F.lit(list(discounts)), F.least("count", F.lit(3)).cast("int") - 1)
     following = F.struct(last_bytes("unit", 1), F.col("count") - discount)
     return counts.groupBy(F.shiftright("unit", 8).alias("context")).agg(

@@ -47,9 +47,9 @@ def judge_quality(
     The Kneser-Ney model learns from all distinct texts that have an id in ``trusted_ids``, a frame of one column.
 
     A null text is empty, and an empty text is rejected and moves no quantile. Long texts are scored whole. A null
-    language is a language of its own, and a null id is never trusted. A perplexity equal to the limit is kept, so without
-    trusted text, when all are equal, every non-empty text is. Repeated rows count once, but each keeps a row. Other
-    columns are ignored, and an empty table gives an empty result.
+    language is a language of its own, and a null id is never trusted. A perplexity equal to the limit is kept, so
+    without trusted text, when all are equal, every non-empty text is. Repeated rows count once, but each keeps a row.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     judged = _judged(docs, trusted_ids, method or PerplexityFilter(), _identity(doc_id, text, lang), text)
     return judged.select("doc_id", "lang", "perplexity", "max_perplexity", "kept")
@@ -81,7 +81,7 @@ def _judged(
     docs: DataFrame, trusted_ids: DataFrame, method: PerplexityFilter, identity: dict[str, Column], text: ColumnLike
 ) -> DataFrame:
     with blocked_corpus(docs, identity, text, method.block_bytes) as corpus:
-        scored = materialize(_with_perplexity(corpus, trusted_ids, method.order).withColumn("language", F.struct("lang")))
+        scored = materialize(_with_perplexity(corpus, trusted_ids, method.order))
     limited = lookup(scored, materialize(_limits(scored.where("has_text"), method)), ["language"], row_key=["row"])
     return limited.withColumn("kept", F.expr("has_text AND perplexity <= max_perplexity"))
 
@@ -95,7 +95,9 @@ def _with_perplexity(corpus: BlockedCorpus, trusted_ids: DataFrame, order: int)
     counts = corpus_counts(tally)
     costs = KneserNey(counts.where("count > 0"), order).code_lengths(counts)
     sums = corpus.sum_weights(ngrams, tally.select("block", "unit").join(costs, "unit"))
-    return documents.join(sums.selectExpr("row", "n_units > 1 AS has_text", "pow(2, bits / n_units) AS perplexity"), "row")
+    scores = sums.selectExpr("row", "n_units > 1 AS has_text", "pow(2, bits / n_units) AS perplexity")
+    # Unlike a plain null, a struct that holds one finds its like in a join.
+    return documents.join(scores, "row").withColumn("language", F.struct("lang"))
 
 
 def _limits(scored: DataFrame, method: PerplexityFilter) -> DataFrame:

@@ -109,7 +109,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def _bands_in_reach(banded: DataFrame, bands: int) -> Column:
-    """For a query's ``norm`` and score ``to_beat``, a number of leading bands beyond which every vector is too short."""
+    """A number of leading bands beyond which all vectors are too short for a query's ``norm`` and ``to_beat``."""
     step = -(-bands // _KNOWN_BANDS)
     longest = [row[1] for row in banded.where(F.col("band") % step == 0).groupBy("band").max("norm").collect()]
     in_reach = F.filter(F.lit(longest), lambda norm: norm * F.col("norm") * (1 + SLACK) >= F.col("to_beat"))

@@ -27,6 +27,7 @@ _SCHEMAS = {
     FINDINGS: "blob_id binary, rule_version string, start int, end int",
 }
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
+_CHUNK_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,7 @@ def _blob_id(text: ColumnLike) -> Column:
 
 
 def _matches(rule: SecretRule) -> Column:
-    """For a ``text`` that awaits the rule and matches it, each ``whole`` match, its ``secret`` and the ``gap`` before."""
+    """If a ``text`` awaits the rule, each ``whole`` match with its ``secret`` and the ``gap`` before it."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     matches = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -187,5 +188,14 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
         F.array_append(spans["start"], F.length(text)).alias("end"),
     )
     kept = F.filter(stretches, lambda part, place: (part["start"] < part["end"]) | place.isin(0, F.size(spans)))
-    parts = F.transform(kept, lambda part: F.substring(text, part["start"] + 1, part["end"] - part["start"]))
-    return F.array_join(parts, mask)
+    # Handed in as one element, the text is cut into chunks once per row and not once per span.
+    chunked = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0))
+    parts = F.transform(chunked, lambda chunks: F.transform(kept, lambda part: _between(chunks, part.start, part.end)))
+    return F.array_join(parts[0], mask)
+
+
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text from its chunks. ``substring`` on the whole text would walk it from the start every time."""
+    first, last = (F.floor(bound / _CHUNK_CHARS).cast("int") for bound in (start, end))
+    touched = F.array_join(F.transform(F.sequence(first, last), lambda chunk: F.get(chunks, chunk)), "")
+    return F.substring(touched, start % _CHUNK_CHARS + 1, end - start)

@@ -5,9 +5,9 @@ WITH split AS (
     FROM documents
 ), windows AS (
     -- The last seven windows of a text are cut short, each to another length, so they never repeat.
-    SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    SELECT doc_id, place, string_agg(word, ' ') OVER eight AS run
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
 ), twice AS (
     SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
 ), repeated AS (

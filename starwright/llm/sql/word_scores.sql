@@ -15,9 +15,12 @@ WITH digits AS (
     FROM folds
 ), counts AS (
     SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS distinct_tokens FROM counts
+), sums AS (
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, sum(log10(coalesce(seen, 0) + 0.5)) AS logs
+    FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 )
-SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known,
-       (SELECT coalesce(sum(seen), 0)::BIGINT FROM counts) AS train_tokens,
-       sum(log10((coalesce(seen, 0) + 0.5) / (SELECT coalesce(sum(seen), 0) + 0.5 * (count(*) + 1) FROM counts)))
-           AS base_score
-FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+SELECT doc_id, held_out, n_tokens, n_known, train_tokens,
+       logs - n_tokens * log10(train_tokens + 0.5 * (distinct_tokens + 1)) AS base_score
+FROM sums, totals

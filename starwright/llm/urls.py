@@ -51,7 +51,7 @@ def url_path(url: ColumnLike) -> Column:
 
 
 def url_tokens(url: ColumnLike) -> Column:
-    """The distinct lower-case runs of letters in a URL, marked by their part: ``host:shop``, ``path:en``, ``query:id``."""
+    """The distinct lower-case runs of letters in a URL, as in ``host:shop``, ``path:en`` and ``query:id``."""
 
     def marked(group: int, part: str) -> Column:
         words = F.regexp_extract_all(F.lower(_url_part(url, group)), F.lit(r"\p{L}+"), 0)
@@ -63,7 +63,7 @@ def url_tokens(url: ColumnLike) -> Column:
 def mine_rules(
     labelled: DataFrame, mining: RuleMining | None = None, url: ColumnLike = "url", blocked: ColumnLike = "blocked"
 ) -> DataFrame:
-    """The blocking rules that FP-growth finds: sorted ``tokens``, the rarest as ``anchor``, ``support``, ``confidence``.
+    """Blocking rules by FP-growth: sorted ``tokens``, the rarest one as ``anchor``, ``support`` and ``confidence``.
 
     A rule that contains another would block nothing new and is left out. Rows with a null URL or label are ignored,
     and repeated ones count once, so that one much-crawled URL makes no rule. Without labels there are no rules.
@@ -87,7 +87,7 @@ def mine_rules(
 
     counted = _with_label_counts(_matches(examples, indexed), "tokens", "anchor")
     sound = counted.where((F.col("blocked_urls") >= needed) & (F.col("confidence") >= mining.min_confidence))
-    rules = materialize(sound.select("tokens", "anchor", (F.col("blocked_urls") / total).alias("support"), "confidence"))
+    rules = materialize(sound.selectExpr("tokens", "anchor", f"blocked_urls / {total} AS support", "confidence"))
     redundant = _matches(rules.selectExpr("tokens AS url_tokens"), rules).where("tokens <> url_tokens")
     return materialize(rules.join(redundant.selectExpr("url_tokens AS tokens"), "tokens", "left_anti"))
 

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starwright.llm import queries
 from starwright.llm.gru import PADDING, ByteGru
@@ -71,6 +70,7 @@ def test_the_sample_includes_rare_languages_and_ignores_partitioning(spark):
 
 
 def test_held_out_accuracy_of_the_query(spark, data_dir):
-    predicted = queries.predicted_languages(spark, str(data_dir)).join(read_table(spark, data_dir, "documents"), "doc_id")
-    held_out, accuracy = predicted.agg(F.expr("avg(int(held_out))"), F.expr("avg(int(lang = lang_pred)) FILTER (WHERE held_out)")).first()
+    predicted = queries.predicted_languages(spark, str(data_dir))
+    both = predicted.join(read_table(spark, data_dir, "documents"), "doc_id")
+    held_out, accuracy = both.selectExpr("avg(int(held_out))", "avg(IF(held_out, int(lang = lang_pred), NULL))").first()
     assert held_out == pytest.approx(0.25, abs=0.05) and accuracy > 0.98

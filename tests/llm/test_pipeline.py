@@ -3,7 +3,6 @@
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -29,7 +28,7 @@ PLANTED = [
 
 
 def write_tables(spark, folder, rows) -> str:
-    docs = labelled_documents(spark, rows).withColumns({"source": F.lit(None).cast("string"), "n_chars": F.expr("bigint(length(text))")})
+    docs = labelled_documents(spark, rows).selectExpr("*", "string(NULL) AS source", "bigint(length(text)) AS n_chars")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, 1, 0) for n in range(20)] + [(43, 0, 0), (44, None, None)]
     frame(spark, "doc_id bigint, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
@@ -63,7 +62,8 @@ def test_only_the_text_with_a_secret_changes(stages):
 
 
 def test_the_packed_pieces_hold_all_ids_of_the_masked_texts(stages):
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), rows_of(stages[5], "doc_id", "piece", "ids")
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    pieces = rows_of(stages[5], "doc_id", "piece", "ids")
     for doc_id, text in rows_of(stages[4], "doc_id", "text"):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
         assert b"".join(piece[2] for piece in pieces if piece[0] == doc_id) == struct.pack(f"<{len(ids)}I", *ids)

@@ -38,7 +38,8 @@ def noise(seed: int) -> str:
 
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts({1: 100, 2: 50, 3: 20, 4: 10}) == pytest.approx((0.5, 1.4, 2.0))
-    assert estimate_discounts({1: 5, 2: 0, 3: 1, 4: 1}) == estimate_discounts({1: 9, 2: 1, 3: 9, 4: 1}) == FALLBACK_DISCOUNTS
+    assert estimate_discounts({1: 5, 2: 0, 3: 1, 4: 1}) == FALLBACK_DISCOUNTS
+    assert estimate_discounts({1: 9, 2: 1, 3: 9, 4: 1}) == FALLBACK_DISCOUNTS
 
 
 def test_perplexities_equal_the_textbook_recursion(spark, as_if_large):
@@ -73,6 +74,12 @@ def test_each_language_has_its_own_limit_and_copies_do_not_move_it(spark):
     assert Counter(rows_of(kept, "doc_id", "text", "lang")) == Counter(clean)
 
 
+def test_near_copies_that_dominate_a_language_do_not_push_out_its_other_documents(spark):
+    texts = [prose(n) for n in range(30)] + ["karomi tulen. " * 60 + prose(n, 2) for n in range(120)]
+    judged = judge_quality(documents(spark, [*texts, noise(1)]), spark.range(0, 150, 2), TRIGRAMS)
+    assert rows_of(judged.where("NOT kept"), "doc_id") == [(150,)]
+
+
 def test_without_trusted_text_only_empty_texts_go(spark):
     docs, unigrams = documents(spark, [prose(1), noise(1), "", None]), PerplexityFilter(order=1)
     assert rows_of(drop_low_quality(docs, spark.range(0), unigrams), "doc_id") == [(0,), (1,)]
@@ -89,4 +96,5 @@ def test_labels_that_the_model_never_saw_are_mostly_predicted(spark, data_dir):
 
 def test_the_query_judges_every_document(spark, data_root):
     judged = queries.quality_verdicts(spark, str(data_root / "sf0.001"))
-    assert rows_of(judged.dropna(), "doc_id") == rows_of(read_table(spark, data_root / "sf0.001", "documents"), "doc_id")
+    docs = read_table(spark, data_root / "sf0.001", "documents")
+    assert rows_of(judged.dropna(), "doc_id") == rows_of(docs, "doc_id")

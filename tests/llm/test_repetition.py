@@ -69,7 +69,8 @@ def test_the_base_rule_is_exact_at_its_bounds_and_the_shares_reject_more(spark):
 
 def test_repetition_at_the_far_end_of_a_very_long_text_is_found(spark):
     text = " ".join(map(str, [*range(400_000), *range(8)]))
-    assert rows_of(with_repetition(documents(spark, [text, "x"])), "n_words", "n_repeat_words") == [(1, 0), (400_008, 16)]
+    measured = with_repetition(documents(spark, [text, "x"]))
+    assert rows_of(measured, "n_words", "n_repeat_words") == [(1, 0), (400_008, 16)]
 
 
 def test_filtering_keeps_clashing_columns_and_visits_python_once(spark):

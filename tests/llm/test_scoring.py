@@ -34,7 +34,8 @@ def weighted_probability(events: list[tuple[bytes, str]], depth: int = 0) -> Fra
         seen[bit] += 1
     if depth == DEPTH:
         return own
-    branches = ([event for event in events if event[0][depth] == byte] for byte in {event[0][depth] for event in events})
+    preceding = {context[depth] for context, _ in events}
+    branches = ([(context, bit) for context, bit in events if context[depth] == byte] for byte in preceding)
     return (own + math.prod(weighted_probability(branch, depth + 1) for branch in branches)) / 2
 
 

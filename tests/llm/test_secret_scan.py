@@ -94,6 +94,8 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark, tmp_p
         HEX: "*",
         f'🙂 token = "x{HEX}-{HEX}y" é {HEX}.': '🙂 token = "*" é *.',
         f"AKIA{'Z' * 16}{HEX} end": "* end",
+        f"🙂\n{HEX} " * 40_000: "🙂\n* " * 40_000,
+        "🙂" * 2_016 + HEX: "🙂" * 2_016 + "*",
     }
     docs = with_clashing_columns(labelled_documents(spark, [(None, text, text) for text in expected] * 2))
     masked = SecretLedger(spark, tmp_path).redact(docs, mask="*")

@@ -87,6 +87,7 @@ def test_an_empty_table_has_no_classes(spark):
 
 def test_the_query_equals_brute_force(spark, data_root):
     data_dir = data_root / "sf0.001"
-    hashed = {name: fingerprint_directly(text) for name, text in run_sql(data_dir, "SELECT doc_id, text FROM documents")[1]}
+    _, texts = run_sql(data_dir, "SELECT doc_id, text FROM documents")
+    hashed = {name: fingerprint_directly(text) for name, text in texts}
     expected = [(name, f"{hashed[name]:016x}", root) for name, root in sorted(classes_by_all_pairs(hashed).items())]
     assert rows_of(queries.simhash_classes(spark, str(data_dir))) == expected

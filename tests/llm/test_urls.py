@@ -19,8 +19,8 @@ MINING = RuleMining(min_support=0.02, min_confidence=0.8)
 
 
 def tokens_of(url: str) -> list[str]:
-    host, path = re.match("[a-z]+://([^/]*)(.*)", url).groups()
-    return sorted({f"{part}:{word}" for part, text in (("host", host), ("path", path)) for word in re.findall("[a-z]+", text)})
+    parts = re.match("[a-z]+://(?P<host>[^/]*)(?P<path>.*)", url).groupdict()
+    return sorted({f"{part}:{word}" for part, text in parts.items() for word in re.findall("[a-z]+", text)})
 
 
 def examples() -> list[tuple[str, bool]]:
@@ -34,7 +34,9 @@ def examples() -> list[tuple[str, bool]]:
 
 
 def rules_by_enumeration(rows: list[tuple[str, bool]]) -> list[tuple]:
-    seen = Counter((part, blocked) for url, blocked in rows for n in range(1, 5) for part in combinations(tokens_of(url), n))
+    seen = Counter(
+        (part, blocked) for url, blocked in rows for size in range(1, 5) for part in combinations(tokens_of(url), size)
+    )
     scores = {part: (n / len(rows), n / (n + seen[part, False])) for (part, blocked), n in seen.items() if blocked}
     sound = [part for part, (support, confidence) in scores.items() if support >= 0.02 and confidence >= 0.8]
     return sorted((list(part), *scores[part]) for part in sound if not any(set(other) < set(part) for other in sound))
