@@ -1,11 +1,11 @@
-"""Repeated keys and rows. Everything aggregates before it shuffles, so a hot key sends one row per task."""
+"""Repeated keys and rows. Everything is reduced before it shuffles, so a hot key sends one row per task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnLike, named
+from starwright.functions.columns import ColumnLike, named, quoted
 from starwright.operators.joins import lookup
 
 
@@ -14,12 +14,14 @@ def keep_first(
 ) -> DataFrame:
     """Per key, the row with the lowest ``position``, plus any ``extra`` aggregates over all rows of that key.
 
-    Null counts as one key value. ``position`` must be unique and not null: then every column, picked on its
-    own so that Spark can prune the unused ones, comes from the same row.
+    Null counts as one key value, and ``position`` must be unique and not null. Without extras this is a ranking, which
+    Spark also cuts to one row per key before the shuffle, and which is much faster on wide rows than an aggregate.
     """
-    extra = extra or {}
-    first = {name: f"min_by(`{name}`, `{position}`)" for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*named({**first, **extra})).select(*rows.columns, *extra)
+    if not extra:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    first = F.min_by(F.struct(*map(quoted, rows.columns)), position).alias("_first")
+    return rows.groupBy(*keys).agg(first, *named(extra)).select("_first.*", *extra)
 
 
 def later_copies(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -36,7 +36,8 @@ def test_flight_facts_parse_each_field_once_and_shuffle_only_what_is_used(spark,
     settings({"spark.sql.debug.maxToStringFields": 200})
     plan = plan_of(flights.baggage(spark, data_dir))
     assert plan.count("RLIKE(record_id") == 1
-    assert re.findall(r"partial_min_by\((\w+)", plan) == ["bags_total", "bags_checked"]
+    shuffled = re.search(r"row_number\(\), 1, Partial\n.*Sort.*\n.*Project \[(.*)\]", plan)[1]
+    assert re.findall(r"(\w+)#", shuffled) == ["file_pos", "record_id", "bags_total", "bags_checked"]
 
 
 def test_the_flight_transform_stays_small_enough_to_be_compiled(spark, data_dir, settings, capsys):
