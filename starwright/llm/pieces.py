@@ -1,21 +1,26 @@
 """Turning documents into pieces of token ids that each fit a training sequence."""
 
+import os
 from functools import lru_cache, partial
 from pathlib import Path
 from string import ascii_letters, punctuation
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.workers import Memo, over_texts
+from starwright.llm.words import byte_runs, is_word_byte, word_bounds
+from starwright.llm.workers import Memo, offsets_of, over_texts
 
 ID_BYTES = 4
 
-_PUNCTUATION = punctuation.encode()
+# Larger than usual, since each distinct word of a slice costs a step in Python.
+_SLICE_BYTES = 4 << 20
 
 
 def token_pieces(
@@ -40,7 +45,7 @@ def token_pieces(
     own pieces. Other columns are ignored, and an empty table gives an empty result.
     """
     cut = partial(_cut, Path(tokenizer_path).read_text(encoding="utf-8"), word_by_word, max_tokens, end_id)
-    pieces = over_texts(docs.sparkSession, cut, text, "array<binary>")
+    pieces = over_texts(docs.sparkSession, cut, text, "array<binary>", _SLICE_BYTES)
     return docs.select(as_column(doc_id).alias("doc_id"), F.posexplode_outer(pieces).alias("piece", "ids")).selectExpr(
         "doc_id", "piece", f"piece * {max_tokens}L AS start", f"length(ids) DIV {ID_BYTES} AS length", "ids"
     )
@@ -50,38 +55,56 @@ class _Encoder:
     """A tokenizer that returns packed ids."""
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.word_ids = Memo(self._by_shortcut)
-        if not self._shortcut_is_sound():
-            self.word_ids = Memo(self.whole)
-
-    def whole(self, text: bytes) -> bytes:
-        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def word_by_word(self, text: bytes) -> bytes:
-        return self.word_ids.joined(text.split())
-
-    def _by_shortcut(self, word: bytes) -> bytes:
-        """Most words are ASCII letters and closing punctuation. Skipping normalization makes them four times faster."""
-        letters = word.rstrip(_PUNCTUATION).lower()
-        if not letters.isalpha():
-            return self.whole(word)
-        if word == letters:
-            return _packed([token.id for token in self.model.tokenize(word.decode())])
-        return self.word_ids[letters] + self.word_ids[word[len(letters) :]]
+        self.of_any_word = Memo(self._encode)
+        self.of_letters = Memo(lambda letters: _packed([token.id for token in self.model.tokenize(letters)]))
+        self.has_shortcut = self._shortcut_is_sound()
+
+    def whole(self, texts: list[bytes]) -> list[bytes]:
+        return [self._encode(text) for text in texts]
+
+    def word_by_word(self, texts: list[bytes]) -> list[bytes]:
+        content = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        in_word = is_word_byte(content)
+        starts, offsets = word_bounds(in_word)
+        words = byte_runs(content[in_word], offsets).dictionary_encode()
+        ids = self._by_shortcut(words.dictionary) if self.has_shortcut else _recall(self.of_any_word, words.dictionary)
+        first_words = np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+        return pc.binary_join(pa.ListArray.from_arrays(first_words, ids.take(words.indices)), b"").to_pylist()
+
+    def _encode(self, text: bytes) -> bytes:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return _packed(encoding.ids)
+
+    def _by_shortcut(self, words: pa.Array) -> pa.Array:
+        """Most words are ASCII letters and closing punctuation. Their letters go straight to the model."""
+        words = words.view(pa.large_string())
+        letters = pc.ascii_lower(pc.ascii_rtrim(words, punctuation))
+        plain = pc.ascii_is_alpha(letters)
+        heads = pc.if_else(plain, letters, "")
+        tails = pc.if_else(plain, pc.ascii_ltrim(words, ascii_letters), words).cast(pa.large_binary())
+        return pc.binary_join_element_wise(_recall(self.of_letters, heads), _recall(self.of_any_word, tails), b"")
 
     def _shortcut_is_sound(self) -> bool:
-        """Whether the tokenizer just lower-cases such letters, parts them from punctuation, and adds no token for them."""
+        """Whether the tokenizer does nothing to such words but lower-case them and split off the punctuation."""
         normalizer = self.tokenizer.normalizer
         if normalizer is None or normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
             return False
         if any(token.content[0].isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
             return False
-        probes = [(ascii_letters + mark).encode() for mark in punctuation]
-        return all(self._by_shortcut(probe) == self.whole(probe) for probe in probes)
+        probes = pa.array([ascii_letters + mark for mark in punctuation], pa.large_binary())
+        return self._by_shortcut(probes) == _recall(self.of_any_word, probes)
+
+
+def _recall(memo: Memo, words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array([memo[word] for word in distinct], pa.binary()).take(coded.indices)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -97,6 +120,6 @@ def _encoder(definition: str) -> _Encoder:
 def _cut(definition: str, word_by_word: bool, max_tokens: int, end_id: int, texts: list[bytes]) -> pa.Array:
     encoder, size = _encoder(definition), max_tokens * ID_BYTES
     encode = encoder.word_by_word if word_by_word else encoder.whole
-    documents = [encode(text) + _packed([end_id]) for text in texts]
+    documents = [ids + _packed([end_id]) for ids in encode(texts)]
     pieces = [[ids[start : start + size] for start in range(0, len(ids), size)] for ids in documents]
     return pa.array(pieces, pa.list_(pa.binary()))

@@ -27,9 +27,9 @@ _shipping = threading.Lock()
 
 
 class Memo(dict):
-    """The packed token ids of words, computed on first use. It keeps only short words, and about 150 MB of them."""
+    """The packed token ids of words, computed on first use. It keeps only short words, and about 100 MB of them."""
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 650_000
     LONGEST_WORD = 32
 
     def __init__(self, compute: Callable[[AnyStr], bytes]):
@@ -92,13 +92,17 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
 
 
 def over_texts(
-    spark: SparkSession, function: Callable[[list[bytes]], pa.Array], text: ColumnLike, result_type: str
+    spark: SparkSession,
+    function: Callable[[list[bytes]], pa.Array],
+    text: ColumnLike,
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``function`` computes from the texts' bytes. It gets a slice of at least one text at a time."""
     ship_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for _, part in slices(texts)])
+        return pa.concat_arrays([function(part) for _, part in slices(texts, slice_bytes)])
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 
