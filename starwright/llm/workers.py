@@ -89,6 +89,8 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
         stop = max(first + 1, int(np.searchsorted(ends, done + size, "right")))
         yield slice(first, stop), texts[first:stop].to_pylist()
         first = stop
+    # Workers are reused, and Arrow would otherwise hold on to the most memory that any of their tasks has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(
@@ -101,8 +103,9 @@ def over_texts(
     """The column that ``function`` computes from the texts' bytes. It gets a slice of at least one text at a time."""
     ship_library(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for _, part in slices(texts, slice_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(part) for _, part in slices(texts, slice_bytes))
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 

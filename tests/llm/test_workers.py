@@ -1,7 +1,7 @@
 import pyarrow as pa
 
-from starwright.llm.workers import Memo, slices, unused_name
-from tests.helpers import frame
+from starwright.llm.workers import Memo, over_texts, slices, unused_name
+from tests.helpers import frame, rows_of
 
 
 def test_slices_hold_whole_texts_and_a_longer_one_stands_alone():
@@ -20,3 +20,12 @@ def test_a_full_memo_starts_afresh_and_keeps_no_long_word(monkeypatch):
 
 def test_working_columns_avoid_names_in_any_case(spark):
     assert unused_name(frame(spark, "KEY int, _key int", []), "key") == "__key"
+
+
+def test_several_columns_can_be_computed_side_by_side_and_from_one_another(spark):
+    def doubled(text):
+        return over_texts(spark, lambda texts: pa.array([2 * text for text in texts]), text, "binary", slice_bytes=4)
+
+    rows = spark.range(50).selectExpr("id", "string(id) AS text")
+    found = rows.select("id", doubled("text"), doubled(doubled("text")), doubled("id + 1"))
+    assert rows_of(found) == [(n, b"%d" % n * 2, b"%d" % n * 4, b"%d" % (n + 1) * 2) for n in range(50)]
