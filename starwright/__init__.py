@@ -1,3 +1,3 @@
 """Starwright: build, check and analyse data warehouses with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

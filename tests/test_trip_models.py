@@ -186,3 +186,9 @@ def test_held_out_ranking_is_near_that_by_distance(spark, data_root):
         for score in ("probability", "trip_distance")
     )
     assert model > distance - 0.03
+
+
+def test_the_dashboard_query_counts_every_trip_of_the_test_month_once(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    november = queries.base(spark, data_dir).where("month(pickup_date) = 11").groupBy("pickup_date").count()
+    assert rows_of(queries.prediction_dashboard(spark, data_dir), "pickup_date", "trips") == rows_of(november)
