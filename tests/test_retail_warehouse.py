@@ -189,7 +189,8 @@ def test_one_failed_model_test_withholds_all_models_and_failed_source_tests_none
     assert inventory_report(3) == [(4, 3, "withheld", 3, 2)]
     assert warehouse.audit.last_success() == 2
     violations = warehouse.suite_store("models", 1).current()["violations"]
-    assert ['"id_producto":99' in row for (row,) in rows_of(violations, "row")] == [True] * 3
+    culprits = violations.groupBy("source", F.get_json_object("row", "$.id_producto")).count()
+    assert rows_of(culprits) == [("int_inventario_snapshot", "99", 3), ("stg_csv_inventario_bodega", "99", 1)]
 
 
 def test_a_model_with_lost_or_merged_keys_disagrees_with_its_source(built):
