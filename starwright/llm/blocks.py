@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, named
 from starwright.llm.workers import offsets_of, ship_library, slices, utf8
-from starwright.operators.sizing import shuffle_width
+from starwright.operators.sizing import estimated_bytes, shuffle_width
 from starwright.sources.scratch import materialize, temporary_buckets
 
 # A task holds one block at a time. Larger blocks repeat fewer units among each other.
@@ -74,7 +74,7 @@ def blocked_corpus(
     rows = docs.select(*named({**columns, "text": utf8(text), "row": F.monotonically_increasing_id()}))
     schema = rows.withColumn("block", F.col("row")).schema
     blocked = rows.mapInArrow(partial(_with_blocks, block_bytes=block_bytes), schema)
-    with temporary_buckets(blocked, "block", shuffle_width(docs.sparkSession)) as table:
+    with temporary_buckets(blocked, "block", _bucket_count(docs, block_bytes)) as table:
         yield BlockedCorpus(table)
 
 
@@ -83,6 +83,13 @@ def corpus_counts(tally: DataFrame) -> DataFrame:
     return materialize(tally.groupBy("unit").agg(F.sum("count").alias("count")))
 
 
+def _bucket_count(docs: DataFrame, block_bytes: int) -> int:
+    """As many buckets as shuffle partitions, unless the corpus has too few blocks to keep that many tasks busy."""
+    spark = docs.sparkSession
+    by_size = max(16 * estimated_bytes(docs) // block_bytes, 2 * spark.sparkContext.defaultParallelism)
+    return min(by_size, shuffle_width(spark))
+
+
 def _with_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Name each run of rows after its first, which keeps the names unique across tasks."""
     block, room = None, 0
