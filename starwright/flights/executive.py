@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.flights.kpis import MEASURES, stored_facts, with_periods
-from starwright.flights.star import Star
 from starwright.flights.warehouse import FlightWarehouse
 from starwright.functions.text import map_codes
 from starwright.operators.breakdowns import top_k
@@ -20,10 +19,8 @@ TOP_DESTINATIONS = 5
 _CHARTS = {"month": "month", "airline_code": "airline", "status": "status", "destination_airport": "destination"}
 
 
-def page_members(star: Star, year: int, slicers: Slicers | None = None) -> DataFrame:
-    """The page's measures for every ``visual`` and ``member`` with facts, from one scan of that year's files."""
-    slicers = {**(slicers or {}), "anio": [year]}
-    facts = with_periods(stored_facts(star, slicers, ["airline_code", "destination_airport"]))
+def page_members(facts: DataFrame, slicers: Slicers) -> DataFrame:
+    """The page's measures for every ``visual`` and ``member`` that has facts, from one scan."""
     facts = facts.withColumn("month", F.expr("printf('%04d-%02d', anio, mes)"))
     members = MEASURES.by_each(facts, PAGE_MEASURES, list(_CHARTS), slicers)
     visual = map_codes("dimension", _CHARTS, F.lit("cards")).alias("visual")
@@ -31,16 +28,17 @@ def page_members(star: Star, year: int, slicers: Slicers | None = None) -> DataF
 
 
 def write_page(warehouse: FlightWarehouse, year: int, output: str, slicers: Slicers | None = None) -> DataFrame:
-    """Write the page as the Parquet table ``PAGE`` under ``output``, and return it as stored.
+    """Write the page as the Parquet table ``PAGE`` under ``output``, opening only the fact files of that year.
 
     The cards are there even without facts. Of the destinations only the busiest are, ties going to the lower code.
     """
     spark, folder = warehouse.spark, Folder(warehouse.spark, output)
     folder.refuse_existing([PAGE])
-    star = warehouse.loaded_star()
-    members = checkpoint(page_members(star, year, slicers))
+    slicers = {**(slicers or {}), "anio": [year]}
+    facts = with_periods(stored_facts(warehouse.loaded_star(), slicers, ["airline_code", "destination_airport"]))
+    members = checkpoint(page_members(facts, slicers))
     if members.isEmpty():
-        cards = MEASURES.evaluate(stored_facts(star, {"anio": []}), PAGE_MEASURES)
+        cards = MEASURES.evaluate(facts, PAGE_MEASURES, slicers=slicers)
         page = cards.selectExpr("'cards' AS visual", "'ALL' AS member", "*")
     else:
         busiest = top_k(members.where("visual = 'destination'"), [F.desc("records"), "member"], TOP_DESTINATIONS)

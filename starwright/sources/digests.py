@@ -36,6 +36,8 @@ def file_digests(spark: SparkSession, source: str) -> DataFrame:
             file = batch["file"][0].as_py()
         if file:
             has_mark, last_line_ends = divmod(file["file_size"] - read, len(codecs.BOM_UTF8))
+            if not {has_mark, last_line_ends} <= {0, 1}:
+                raise ValueError(f"{file['file_path']} changed while it was read, or is compressed but not by gzip")
             digest = marked if has_mark else plain
             digest.update(b"\n" * last_line_ends)
             yield pa.record_batch({"source_path": [file["file_path"]], "source_sha256": [digest.hexdigest()]})
