@@ -6,6 +6,7 @@ be of any size, and every step works on distinct URLs or aggregates first, so th
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import ColumnLike, as_column
 from starwright.llm.workers import unused_name
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, stack
 from starwright.operators.sizing import shuffle_width
 from starwright.sources.scratch import materialize
 
@@ -30,8 +31,8 @@ class RuleMining:
     It must occur in blocked URLs that make up ``min_support`` of all labelled ones and number at least ``min_urls``,
     and ``min_confidence`` of the labelled URLs that hold it must be blocked.
 
-    A URL with n frequent tokens has 2 ** n combinations. So each proposes only those of its ``basket_tokens`` most
-    suspicious ones; support and confidence are then counted exactly, over all tokens of all labelled URLs.
+    FP-growth lists all 2 ** n combinations of a URL with n frequent tokens. So those of a URL with more than
+    ``basket_tokens`` are grown one token at a time instead, which can stop early. No rule depends on that number.
     """
 
     min_support: float = 0.002
@@ -76,14 +77,9 @@ def mine_rules(
     uses = examples.select("url", "blocked", F.explode("url_tokens").alias("token"))
     frequent = materialize(_with_label_counts(uses, "token").where(F.col("blocked_urls") >= needed))
 
-    baskets = materialize(_baskets(uses, frequent, mining.basket_tokens))
-    growth = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / max(1, baskets.count())),
-        minConfidence=mining.min_confidence,
-        numPartitions=shuffle_width(labelled.sparkSession),
-    )
-    proposed = growth.fit(baskets).associationRules.where(F.array_contains("consequent", _BLOCKED))
-    indexed = materialize(_anchored(proposed.select(F.sort_array("antecedent").alias("tokens")), frequent))
+    baskets = materialize(_baskets(uses, frequent).withColumn("wide", F.size("url_tokens") > mining.basket_tokens))
+    proposed = [_by_fp_growth(baskets, needed, mining), *_token_by_token(baskets, needed, mining)]
+    indexed = materialize(_anchored(stack(proposed).select(F.sort_array("tokens").alias("tokens")), frequent))
 
     counted = _with_label_counts(_matches(examples, indexed), "tokens", "anchor")
     sound = counted.where((F.col("blocked_urls") >= needed) & (F.col("confidence") >= mining.min_confidence))
@@ -130,12 +126,50 @@ def _with_label_counts(examples: DataFrame, *by: str) -> DataFrame:
     return counts.withColumn("confidence", F.expr("blocked_urls / urls"))
 
 
-def _baskets(uses: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """As ``items``, the most suspicious frequent tokens of each labelled URL, and its label if it is blocked."""
-    ranked = F.expr("sort_array(collect_list(struct(confidence, token)), false).token").alias("ranked")
-    baskets = lookup(uses, frequent, ["token"], "inner").groupBy("url", "blocked").agg(ranked)
-    tokens = F.slice("ranked", 1, size)
-    return baskets.select(F.when(F.col("blocked"), F.array_append(tokens, _BLOCKED)).otherwise(tokens).alias("items"))
+def _baskets(uses: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent ``url_tokens`` of each labelled URL, rarest first, and whether it is ``blocked``."""
+    ranked = F.expr("sort_array(collect_list(struct(urls, token))).token AS url_tokens")
+    return lookup(uses, frequent, ["token"], "inner").groupBy("url", "blocked").agg(ranked).drop("url")
+
+
+def _by_fp_growth(baskets: DataFrame, needed: int, mining: RuleMining) -> DataFrame:
+    """``tokens`` that include every rule which no ``wide`` blocked URL holds.
+
+    Leaving out the wide URLs keeps the support of such a rule and can only raise its confidence.
+    """
+    items = F.when(F.col("blocked"), F.array_append("url_tokens", _BLOCKED)).otherwise(F.col("url_tokens"))
+    narrow = baskets.where("NOT wide").select(items.alias("items"))
+    growth = FPGrowth(
+        minSupport=min(1.0, (needed - 0.5) / max(1, narrow.count())),
+        minConfidence=mining.min_confidence,
+        numPartitions=shuffle_width(baskets.sparkSession),
+    )
+    blocking = growth.fit(narrow).associationRules.where(F.array_contains("consequent", _BLOCKED))
+    return blocking.selectExpr("antecedent AS tokens")
+
+
+def _token_by_token(baskets: DataFrame, needed: int, mining: RuleMining) -> Iterator[DataFrame]:
+    """By length, ``tokens`` that include every rule which a ``wide`` blocked URL holds and which contains no other.
+
+    A combination stops growing once it is a rule or too rare. So does one whose last token rules out no allowed URL,
+    since anything grown from it would be at least as good without that token.
+    """
+    longer = baskets.withColumn("anchor", F.explode("url_tokens"))
+    longer = longer.selectExpr("*", "array(anchor) AS tokens", "bigint(NULL) AS allowed_before")
+    confident = F.expr("blocked_urls / (blocked_urls + allowed)") >= mining.min_confidence
+    commoner = "slice(url_tokens, int(array_position(url_tokens, element_at(tokens, -1))) + 1, size(url_tokens))"
+    growing = baskets.where("wide AND blocked")
+    while not growing.isEmpty():
+        counted = longer.groupBy("tokens", "anchor", "allowed_before").agg(
+            F.expr("count_if(blocked) AS blocked_urls"),
+            F.expr("count_if(NOT blocked) AS allowed"),
+            F.expr("any(wide AND blocked) AS wanted"),
+        )
+        useful = materialize(counted.where(f"wanted AND blocked_urls >= {needed} AND NOT allowed <=> allowed_before"))
+        yield useful.where(confident).select("tokens")
+        growing = useful.where(~confident).selectExpr("tokens", "anchor", "allowed AS allowed_before")
+        longer = _matches(baskets, growing).withColumn("token", F.explode(F.expr(commoner)))
+        longer = longer.withColumn("tokens", F.array_append("tokens", F.col("token")))
 
 
 def _anchored(rules: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
@@ -34,9 +35,10 @@ def examples() -> list[tuple[str, bool]]:
 
 
 def rules_by_enumeration(rows: list[tuple[str, bool]]) -> list[tuple]:
-    seen = Counter(
-        (part, blocked) for url, blocked in rows for size in range(1, 5) for part in combinations(tokens_of(url), size)
-    )
+    seen = Counter()
+    for url, blocked in rows:
+        tokens = tokens_of(url)
+        seen.update((part, blocked) for size in range(len(tokens)) for part in combinations(tokens, size + 1))
     scores = {part: (n / len(rows), n / (n + seen[part, False])) for (part, blocked), n in seen.items() if blocked}
     sound = [part for part, (support, confidence) in scores.items() if support >= 0.02 and confidence >= 0.8]
     return sorted((list(part), *scores[part]) for part in sound if not any(set(other) < set(part) for other in sound))
@@ -66,6 +68,26 @@ def test_urls_with_very_many_frequent_tokens_are_mined_in_bounded_time(spark):
     assert rows_of(rules, "tokens", "support", "confidence") == [(["host:bad"], 0.5, 1)]
 
 
+@pytest.mark.parametrize("basket_tokens", [0, 4, 10])
+def test_no_rule_depends_on_which_urls_count_as_wide(spark, basket_tokens):
+    draw, rows = random.Random(7), []
+    for number in range(400):
+        words = {word for word in "abcdefg" if draw.random() < 0.55}
+        blocked = words >= set("abc") or words >= set("defg")
+        rows.append((f"x://site/{'/'.join(sorted(words))}/{number}", blocked != (number % 40 == 0)))
+    rules = mine_rules(frame(spark, LABELLED, rows), replace(MINING, basket_tokens=basket_tokens))
+    expected = rules_by_enumeration(rows)
+    assert {3, 4} <= {len(tokens) for tokens, _, _ in expected}
+    assert rows_of(rules, "tokens", "support", "confidence") == expected
+
+
+def test_two_harmless_tokens_make_a_rule_behind_many_more_suspicious_ones(spark):
+    decoys = "/".join(f"decoy{letter}" for letter in "abcdefghijklmnopqrst")
+    paths = [(f"{decoys}/x/y", True), (f"{decoys}/x", False), (f"{decoys}/y", False), *[("x", False), ("y", False)] * 3]
+    rows = [(f"x://site/{path}/{number}", blocked) for number, (path, blocked) in enumerate(paths * 6)]
+    assert rows_of(mine_rules(frame(spark, LABELLED, rows)), "tokens", "confidence") == [(["path:x", "path:y"], 1)]
+
+
 @pytest.mark.parametrize("broadcasts", ["10m", "-1"])
 def test_the_longest_listed_rule_decides_and_mined_rules_judge_the_rest(spark, settings, listed, mined, broadcasts):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
