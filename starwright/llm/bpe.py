@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding from a file of ranked tokens, with the results of the tiktoken library."""
 
 import base64
+import re
 from array import array
 from collections.abc import Mapping
 from functools import lru_cache
@@ -20,6 +21,22 @@ from starwright.llm.workers import Memo, offsets_of, over_texts, ship_library, s
 # The split pattern published with the GPT-2 vocabulary.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has gained since version 16. The regex module knows them, but tiktoken does not.
+NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+
+# The single range in front lets the search pass over most text without trying the whole list.
+_NEWER = re.compile(rf"[\u0558-\U0010FFFF](?<=[{NEWER_CHARACTERS}])")
+_NEVER_ASSIGNED = "\uffff"
 _NO_PAIR = 1 << 62
 
 
@@ -78,9 +95,15 @@ class _Codec:
         self.tokens = pa.array(list(ranks), pa.binary())
         self.token_ids = pa.array(list(ranks.values()), pa.int32())
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the pattern, which sees ``NEWER_CHARACTERS`` as unassigned."""
+        as_seen, replaced = _NEWER.subn(_NEVER_ASSIGNED, text)
+        if not replaced:
+            return self.pattern.findall(text, concurrent=False)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(as_seen)]
+
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        pieces = (self.pattern.findall(text.decode(errors="replace"), concurrent=False) for text in texts)
-        packed = [self.piece_ids.joined(found) for found in pieces]
+        packed = [self.piece_ids.joined(self.split(text.decode(errors="replace"))) for text in texts]
         offsets = offsets_of([len(ids) // 4 for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 

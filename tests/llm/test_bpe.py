@@ -48,6 +48,17 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, name):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(spark):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point <= 0xDFFF]
+    # After a letter or a digit the apostrophe starts a contraction; after anything else it joins the punctuation.
+    texts = ["'s".join(characters[first : first + 4096]) + "'s" for first in range(0, len(characters), 4096)]
+    name = "byte_bpe_50k.tiktoken"
+    rows = BytePairEncoding(tokenizer_file(name)).encode(documents(spark, texts)).collect()
+    library = library_encoding(name)
+    assert len(rows) == len(texts)
+    assert [row.doc_id for row in rows if row.ids != library.encode_ordinary(row.text)] == []
+
+
 def test_unknown_ids_decode_to_null_and_empty_tables_stay_empty(spark):
     encoding = BytePairEncoding(tokenizer_file("byte_bpe_50k.tiktoken"))
     rows = frame(spark, "n int, ids array<bigint>", enumerate([None, [64, 65], [64, None], [], [-1], [64, 1 << 40]]))
