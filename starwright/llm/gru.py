@@ -1,7 +1,8 @@
 """A small bidirectional gated recurrent network that labels every byte of a window of text.
 
 Both directions advance in the same numpy call. Arrays are ordered as time, gate, direction, window, unit, and the
-gates as reset, update, candidate. The logistic function is written as ``(1 + tanh x) / 2``, which numpy is faster at.
+gates as reset, update, candidate. All three are squashed by the softsign ``x / (1 + |x|)``, shifted into 0 to 1 for the
+first two. It is plain arithmetic, and so fast on every processor, which ``tanh`` is not.
 """
 
 from __future__ import annotations
@@ -38,14 +39,13 @@ class ByteGru(NamedTuple):
 
     def label_positions(self, windows: np.ndarray) -> np.ndarray:
         """For windows of bytes, one per row, the probabilities by label, position and window; zero at padding."""
-        return self._probabilities(_by_position(self._states(_input_rows(windows))), windows)
+        return self._probabilities(self._states(_input_rows(windows)), windows)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, ByteGru]:
         """The mean cross-entropy of all positions against their window's label, and its gradient."""
         rows, steps = _input_rows(windows), []
         states = self._states(rows, steps)
-        features = _by_position(states)
-        errors = self._probabilities(features, windows)
+        errors = self._probabilities(states, windows)
         position, window = np.nonzero(windows.T != PADDING)
         loss = -np.log(errors[labels[window], position, window] + 1e-30).mean()
         errors[labels[window], position, window] -= 1
@@ -54,7 +54,7 @@ class ByteGru(NamedTuple):
         by_position = (errors.T @ self.outputs).reshape(2, len(steps), len(windows), -1)
         from_outputs = np.stack([by_position[0], by_position[1, ::-1]], axis=1)
         inputs, recurrent = self._through_time(rows, states, steps, from_outputs)
-        return float(loss), ByteGru(inputs, recurrent, errors @ features, errors.sum(axis=1, keepdims=True))
+        return float(loss), ByteGru(inputs, recurrent, errors @ _by_position(states), errors.sum(axis=1, keepdims=True))
 
     def _states(self, rows: np.ndarray, steps: list[_Step] | None = None) -> np.ndarray:
         """The zero state, followed by the state after each step."""
@@ -64,11 +64,11 @@ class ByteGru(NamedTuple):
             recalled = states[time] @ self.recurrent
             gates, candidate = driven[:2], driven[2]
             gates += recalled[:2]
-            np.tanh(gates, out=gates)
+            _squash(gates)
             gates += 1
             gates *= 0.5
             candidate += gates[0] * recalled[2]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate)
             state = np.subtract(states[time], candidate, out=states[time + 1])
             state *= gates[1]
             state += candidate
@@ -76,12 +76,14 @@ class ByteGru(NamedTuple):
                 steps.append(_Step(gates, recalled[2], candidate))
         return states
 
-    def _probabilities(self, features: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        scores = (self.outputs @ features.swapaxes(1, 2)).sum(axis=0) + self.bias
+    def _probabilities(self, states: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        forward, backward = (self.outputs @ states[1:].swapaxes(-1, -2)).transpose(1, 2, 0, 3)
+        scores = np.add(forward, backward[:, ::-1], order="C")
+        scores += self.bias[:, None]
         scores -= scores.max(axis=0)
         np.exp(scores, out=scores)
-        scores *= (windows.T != PADDING).ravel() / scores.sum(axis=0)
-        return scores.reshape(-1, *windows.T.shape)
+        scores *= (windows.T != PADDING) / scores.sum(axis=0)
+        return scores
 
     def _through_time(
         self, rows: np.ndarray, states: np.ndarray, steps: list[_Step], from_outputs: np.ndarray
@@ -92,9 +94,9 @@ class ByteGru(NamedTuple):
         for time in reversed(range(len(steps))):
             (reset, update), recalled, candidate = steps[time]
             to_state = carried + from_outputs[time]
-            to_candidate = to_state * (1 - update) * (1 - candidate**2)
-            to_inputs[time, 0] = to_candidate * recalled * 2 * reset * (1 - reset)
-            to_inputs[time, 1] = to_state * (states[time] - candidate) * 2 * update * (1 - update)
+            to_candidate = to_state * (1 - update) * _slope(candidate)
+            to_inputs[time, 0] = to_candidate * recalled * _slope(2 * reset - 1) / 2
+            to_inputs[time, 1] = to_state * (states[time] - candidate) * _slope(2 * update - 1) / 2
             to_inputs[time, 2] = to_candidate
             to_recalled = to_inputs[time].copy()
             to_recalled[2] *= reset
@@ -122,6 +124,18 @@ def train(windows: np.ndarray, labels: np.ndarray, units: int, steps: int, seed:
     return network
 
 
+def _squash(values: np.ndarray) -> None:
+    """Apply the softsign in place."""
+    scale = np.abs(values)
+    scale += 1
+    values /= scale
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of the softsign, from its result."""
+    return (1 - np.abs(squashed)) ** 2
+
+
 def _input_rows(windows: np.ndarray) -> np.ndarray:
     """By time, direction and window, the row of the input weights that is read."""
     forward = windows.T.astype(np.intp)

@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 WINDOWS_PER_SAMPLED_DOCUMENT = 8
 
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
 _HASH_RANGE = 1 << 40
 
 
