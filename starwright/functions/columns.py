@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -38,3 +38,11 @@ def count_keys(columns: Sequence[str]) -> str:
     if len(columns) == 1:
         return f"(count(DISTINCT {columns[0]}) + int(count_if({columns[0]} IS NULL) > 0))"
     return f"count(DISTINCT struct({', '.join(columns)}))"
+
+
+def unused_name(rows: DataFrame, name: str, *others: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frame, nor of the ``others``."""
+    taken = {column.lower() for frame in (rows, *others) for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

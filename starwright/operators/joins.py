@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.errors import UsageError
-from starwright.functions.columns import ColumnLike, named, quoted
+from starwright.functions.columns import ColumnLike, named, quoted, unused_name
 from starwright.operators.sizing import fits_broadcast, has_small_inputs, shuffle_width
 
 # A key is salted once it holds this share of the rows. Milder skew is left to adaptive execution.
@@ -81,10 +81,10 @@ def _join_each(
 def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, is_hot: Column, row_hash: Column
 ) -> DataFrame:
-    salts = shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salts, salt = shuffle_width(rows.sparkSession), unused_name(rows, "_salt", table)
+    salted = rows.withColumn(salt, F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def _key_hash(rows: DataFrame, table: DataFrame, on: list[str]) -> Column:

@@ -22,6 +22,12 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert rows_of(lookup(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
 
 
+def test_columns_named_like_the_salt_pass_through(spark, skewed, as_if_large):
+    rows = skewed.withColumn("_salt", F.lit("coarse"))
+    table = spark.range(5_000).selectExpr("id AS key", "-id AS __SALT")
+    assert rows_of(lookup(rows, table, ["key"])) == rows_of(rows.join(table, "key", "left"))
+
+
 def test_keys_of_different_integer_types_still_match(spark, skewed, as_if_large):
     table = spark.range(5_000).selectExpr("int(id) AS key")
     assert lookup(skewed, table, ["key"], "inner").count() == skewed.join(table, "key").count()
