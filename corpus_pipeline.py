@@ -9,13 +9,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.columns import unused_name
 from starwright.llm import settings
 from starwright.llm.packing import pack_pieces
 from starwright.llm.quality import drop_low_quality
 from starwright.llm.repetition import drop_repetitive
 from starwright.llm.secret_scan import SecretLedger
 from starwright.llm.simhash import drop_near_duplicates
-from starwright.llm.workers import unused_name
 from starwright.operators.sizing import spread
 from starwright.session import build_session
 from starwright.sources.scratch import scratch_folder
