@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnLike, as_column
+from starwright.functions.columns import ColumnLike, as_column, unused_name
 from starwright.llm.blocks import BLOCK_BYTES, BlockedCorpus, blocked_corpus, corpus_counts
 from starwright.llm.kneser_ney import KneserNey
 from starwright.llm.ngrams import ByteNgrams
-from starwright.llm.workers import unused_name, utf8
+from starwright.llm.workers import utf8
 from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.errors import UsageError
-from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.workers import unused_name, utf8
+from starwright.functions.columns import ColumnLike, as_column, unused_name
+from starwright.llm.workers import utf8
 from starwright.operators.joins import lookup
 from starwright.sources.literals import literal_table
 from starwright.sources.scratch import materialize

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starwright.functions.columns import ColumnLike, as_column
+from starwright.functions.columns import ColumnLike, as_column, unused_name
 from starwright.llm.components import smallest_reachable
 from starwright.llm.hamming import spanning_links
-from starwright.llm.workers import over_texts, unused_name, utf8
+from starwright.llm.workers import over_texts, utf8
 from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
 

@@ -13,8 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.columns import ColumnLike, as_column
-from starwright.llm.workers import unused_name
+from starwright.functions.columns import ColumnLike, as_column, unused_name
 from starwright.operators.joins import lookup, stack
 from starwright.operators.sizing import shuffle_width
 from starwright.sources.scratch import materialize

@@ -11,7 +11,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import starwright
@@ -72,14 +72,6 @@ def utf8(text: ColumnLike) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of the frame's own."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive runs of whole texts of about ``size`` bytes, each with the rows that it stands for."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)

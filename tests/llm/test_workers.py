@@ -1,6 +1,7 @@
 import pyarrow as pa
 
-from starwright.llm.workers import Memo, over_texts, slices, unused_name
+from starwright.functions.columns import unused_name
+from starwright.llm.workers import Memo, over_texts, slices
 from tests.helpers import frame, rows_of
 
 
