@@ -48,13 +48,14 @@ def number_by_position(rows: DataFrame, position: str, name: str) -> DataFrame:
     The 64 bits of a position name one of at most 4 million regions, one of as many slices in it, and one of a million
     places in that. So no window is larger than those figures, however many rows there are and wherever they lie.
     """
-    sliced = rows.withColumn("_slice", F.shiftright(F.col(position).cast("bigint"), 20))
-    slices = sliced.groupBy("_slice").count().withColumn("_region", F.shiftright("_slice", 22))
-    regions = slices.groupBy("_region").agg(F.sum("count").alias("_rows"))
-    regions = regions.selectExpr("_region", "sum(_rows) OVER (ORDER BY _region) - _rows AS _before")
-    shifts = slices.join(regions, "_region").selectExpr(
-        "_slice", "_before + sum(count) OVER (PARTITION BY _region ORDER BY _slice) - count AS _shift"
-    )
+    at = F.col(position).cast("bigint")
+    sliced = rows.withColumns({"_region": F.shiftright(at, 42), "_slice": F.shiftright(at, 20)})
+    # Both levels are counted from the position column, so that neither waits for the other's shuffles.
+    regions = sliced.groupBy("_region").count().coalesce(1)
+    regions = regions.selectExpr("_region", "sum(count) OVER (ORDER BY _region) - count AS _before")
+    slices = sliced.groupBy("_region", "_slice").count()
+    slices = slices.selectExpr("*", "sum(count) OVER (PARTITION BY _region ORDER BY _slice) - count AS _inside")
+    shifts = slices.join(regions, "_region").selectExpr("_slice", "_before + _inside AS _shift")
     placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy("_slice").orderBy(position)))
     return placed.join(shifts, "_slice", "left").select(*rows.columns, F.expr("_shift + _place").alias(name))
 
