@@ -25,6 +25,12 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[ColumnLike], by: Sequence[st
     return checkpoint(ranges.withColumns(places))
 
 
+def _per_slice(ranges: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    """Without groups there is one slice per shuffle partition, and one task sums them without a further shuffle."""
+    slices = ranges.groupBy(*_SLICE).agg(*measures)
+    return slices if by else slices.coalesce(1)
+
+
 def _total_of_earlier_ranges(weight: str) -> Column:
     return F.sum(weight).over(Window.partitionBy("_group").orderBy("_range")) - F.col(weight)
 
@@ -37,7 +43,7 @@ def _join_slices(ranges: DataFrame, slices: DataFrame, by: Sequence[str]) -> Dat
 def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: 1, 2, 3 and so on in the given order, starting again in each ``by`` group."""
     ranges = _sorted_ranges(rows, order, by)
-    sizes = ranges.groupBy(*_SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    sizes = _per_slice(ranges, by, F.count("*").alias("_rows"), F.min("_place").alias("_first"))
     shifts = sizes.select(*_SLICE, (_total_of_earlier_ranges("_rows") - F.col("_first")).alias("_shift"))
     return _join_slices(ranges, shifts, by).select(*rows.columns, F.expr("_place + _shift + 1").alias(name))
 
@@ -63,7 +69,7 @@ def number_by_position(rows: DataFrame, position: str, name: str) -> DataFrame:
 def running_total(rows: DataFrame, order: Sequence[ColumnLike], weight: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to and including each row, and its ``group_total``."""
     ranges = _sorted_ranges(rows, order, by)
-    sizes = ranges.groupBy(*_SLICE).agg(F.sum(weight).alias("_weight"))
+    sizes = _per_slice(ranges, by, F.sum(weight).alias("_weight"))
     shifts = sizes.select(
         *_SLICE,
         _total_of_earlier_ranges("_weight").alias("_shift"),
