@@ -1,5 +1,7 @@
 """Every corpus operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from starwright.llm.quality import judge_quality
 from starwright.llm.repetition import RepetitionRules, with_repetition
 from starwright.llm.scoring import score_documents
 from starwright.llm.search import quantized, top_inner_products
-from starwright.llm.secret_scan import BASE_RULES, SecretLedger
+from starwright.llm.secret_scan import BASE_RULES, FORMAT_RULES, SecretLedger
 from starwright.llm.simhash import near_duplicate_classes
 from starwright.llm.urls import judge_urls, mine_rules
 from starwright.operators.sizing import spread
@@ -85,9 +87,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def secret_spans(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets of each document as ``kind:start:end``, with counts and a digest of those that the base rules find.
 
-    With a ``ledger_dir`` that lasts, later calls scan only new content.
+    A base span is its rule's whole match, so that of an assignment starts at the name. With a ``ledger_dir`` that
+    lasts, later calls scan only new content.
     """
-    ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger"))
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    ledger = SecretLedger(spark, ledger_dir or scratch_folder(spark, "ledger"), rules)
     kinds = [rule.kind for rule in BASE_RULES]
     return ledger.scan(_documents(spark, data_dir)).select(
         "doc_id",

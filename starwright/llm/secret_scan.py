@@ -35,12 +35,14 @@ class SecretRule:
     """A Java pattern that never matches nothing. Its ``group`` is a secret if it has at least ``min_chars``.
 
     Matches are leftmost and do not overlap; a short one is dropped, not retried. The group must end the match.
+    A span covers the group or, with ``whole_match``, also what leads up to it, such as the name of a password.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -143,12 +145,15 @@ class SecretLedger:
             "place",
             "length(match.gap) + length(match.whole) AS advance",
             "length(match.secret) AS chars",
+            "length(match.whole) AS match_chars",
         )
         end = F.sum("advance").over(Window.partitionBy("blob_id", "rule_version").orderBy("place")).cast("int")
         min_chars = F.map_from_arrays(self._rule_versions(), F.lit([rule.min_chars for rule in self.rules]))
         located = lengths.dropna().distinct().withColumn("end", end)
         secrets = located.where(F.col("chars") >= min_chars[F.col("rule_version")])
-        return secrets.selectExpr("blob_id", "rule_version", "end - chars AS start", "end")
+        is_whole = F.col("rule_version").isin([rule.version for rule in self.rules if rule.whole_match])
+        start = F.col("end") - F.when(is_whole, F.col("match_chars")).otherwise(F.col("chars"))
+        return secrets.select("blob_id", "rule_version", start.alias("start"), "end")
 
     def _spans_by_blob(self, ledger: Version) -> DataFrame:
         """Each ``blob_id`` in which a current rule has found something, with its ``spans``."""

@@ -22,9 +22,9 @@ PLAIN_RULES = [
 ]
 
 
-def spans_directly(text: str | None) -> list[tuple[str, int, int]]:
+def spans_directly(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -112,6 +112,23 @@ def test_the_query_matches_its_sql_and_a_plain_search(spark, data_dir):
     assert_matches_sql(found.drop("base_sha256", "spans"), data_dir, load_sql("starwright.llm", "secret_counts"))
     texts = dict(run_sql(data_dir, "SELECT doc_id, text FROM documents")[1])
     for row in found.collect():
-        listed = ",".join("{}:{}:{}".format(*span) for span in spans_directly(texts[row.doc_id]))
+        listed = ",".join("{}:{}:{}".format(*span) for span in spans_directly(texts[row.doc_id], whole_match=True))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert not listed or set(listed.split(",")) <= set(row.spans.split(","))
+
+
+def test_the_query_reports_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    draw = random.Random(3)
+    names = ["PASSWORD", "passwd", "Secret", "token", "apiKey", "API_KEY", "to\u212aen", "\u017fecret"]
+    values = ["AKIA", "AKIA" + "Z" * 11, "Q", "1234567", HEX[:31], HEX, HEX.upper(), "ghp_" + "x" * 36, "://u:", "@"]
+    parts = [*names, *values, *["=", ":", " = ", '": "', "='"] * 2, *" \t\r\n\0\x85\u2028\u0301\ufeff🙂"]
+    texts = [f'🙂 token = "{HEX}" password=1234567', None, ""]
+    texts += ["".join(draw.choices(parts, k=60)) for _ in range(500)] * 2
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    expected = [spans_directly(text, whole_match=True) for text in texts]
+    counts = [tuple(sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES) for spans in expected]
+    assert [(row.n_assign, row.n_access, row.n_hex) for row in found] == counts
+    assert found[0].spans == "assign:2:43,hex:11:43"
+    listed = [",".join("{}:{}:{}".format(*span) for span in spans) for spans in expected]
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
