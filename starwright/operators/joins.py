@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from starwright.errors import UsageError
 from starwright.functions.columns import ColumnLike, named, quoted, unused_name
-from starwright.operators.sizing import fits_broadcast, has_small_inputs, shuffle_width
+from starwright.operators.sizing import (
+    as_large,
+    fits_broadcast,
+    fits_in_memory,
+    has_small_inputs,
+    never_broadcast,
+    shuffle_width,
+)
 
 # A key is salted once it holds this share of the rows. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.01
@@ -57,8 +64,16 @@ def enrich(rows: DataFrame, tables: Mapping[str, DataFrame], row_key: Sequence[s
 
 def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys of a small delivery of ``rows``. In any other case, the whole table."""
-    if fits_broadcast(table) or not has_small_inputs(rows):
+    if fits_broadcast(table):
         return table
+    return _with_keys_of(table, rows, on) if _are_few(rows, on) else as_large(table)
+
+
+def _are_few(rows: DataFrame, on: Sequence[str]) -> bool:
+    return has_small_inputs(rows) and fits_in_memory(rows.select(*on))
+
+
+def _with_keys_of(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
 
 
@@ -66,15 +81,17 @@ def _join_each(
     rows: DataFrame, tables: Sequence[tuple[DataFrame, list[str]]], how: str, row_key: Sequence[str]
 ) -> DataFrame:
     large = {place for place, (table, _) in enumerate(tables) if not fits_broadcast(table)}
-    salted = large if large and not has_small_inputs(rows) else ()
+    salted = {place for place in large if not _are_few(rows, tables[place][1])}
     is_hot = _hot_key_tests(rows, {place: _key_hash(rows, *tables[place]) for place in salted})
     row_hash = F.xxhash64(*(row_key or [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]))
     joined = rows
     for place, (table, on) in enumerate(tables):
         if place in salted:
-            joined = _salted_join(joined, table, on, how, is_hot[place], row_hash)
+            joined = _salted_join(joined, as_large(table), on, how, is_hot[place], row_hash)
+        elif place in large:
+            joined = joined.join(as_large(_with_keys_of(table, rows, on)), on, how)
         else:
-            joined = joined.join(narrowed_to(table, rows, on) if place in large else F.broadcast(table), on, how)
+            joined = joined.join(F.broadcast(table), on, how)
     return joined
 
 
@@ -105,7 +122,7 @@ def _hot_key_tests(rows: DataFrame, key_hashes: Mapping[int, Column]) -> dict[in
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each ``key_value`` of the child that the parent lacks, null included, with its ``orphan_rows``."""
     uses = child.groupBy(key).agg(F.count("*").alias("orphan_rows"))
-    return uses.join(parent.select(key), key, "left_anti").withColumnRenamed(key, "key_value")
+    return uses.join(never_broadcast(parent.select(key)), key, "left_anti").withColumnRenamed(key, "key_value")
 
 
 def with_matches(
@@ -122,7 +139,7 @@ def join_fanout(facts: DataFrame, dimension: DataFrame, key: str, totals: Mappin
     Each comes with its ``matches``, the additive ``totals`` of its facts, and as ``<total>_shift`` how far an
     inner join would move each total.
     """
-    matches = dimension.groupBy(key).agg(F.count("*").alias("matches"))
+    matches = never_broadcast(dimension.groupBy(key).agg(F.count("*").alias("matches")))
     per_key = facts.groupBy(key).agg(*named(totals)).join(matches, key, "left").fillna({"matches": 0})
     shifts = {f"{name}_shift": F.col(name) * (F.col("matches") - 1) for name in totals}
     return per_key.where("matches <> 1").withColumns(shifts)

@@ -1,11 +1,19 @@
-"""Choices that depend on how large a frame is, made from Spark's own statistics without running a job."""
+"""Choices that depend on how large a frame is, made from Spark's own statistics wherever those are enough."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.functions.columns import quoted
+
 # Parquet row groups are usually this large, and one row group is read by one task.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # With less input than this per task, handing rows over takes longer than parsing them where they are.
 LEAST_TASK_BYTES = 256 * 1024
+# A broadcast is built whole in one process, and a small heap has room for several of this size at once.
+BROADCAST_MEMORY_BYTES = 32 * 1024 * 1024
+# Keyed rows seldom take more than this many times their stored size in memory.
+_MOST_EXPANSION = 32
+# What a row takes in a hash table apart from its fields, and what a field takes apart from any text.
+_ROW_BYTES, _FIELD_BYTES = 40, 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -14,15 +22,49 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    """Whether the frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``, and small in memory too."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession) and fits_in_memory(rows)
+
+
+def fits_in_memory(rows: DataFrame) -> bool:
+    """Whether a hash table of the rows stays within ``BROADCAST_MEMORY_BYTES``, or a higher broadcast threshold.
+
+    Spark's estimate is a share of the compressed files, which can be a hundredth of that table. So unless those files
+    are tiny, a job measures the rows.
+    """
+    room = max(_broadcast_limit(rows.sparkSession), BROADCAST_MEMORY_BYTES)
+    return _input_bytes(rows) * _MOST_EXPANSION <= room or _bytes_in_memory(rows) <= room
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """The frame for a join that shuffles it, however small its files make it look."""
+    return rows.hint("merge")
+
+
+def as_large(rows: DataFrame) -> DataFrame:
+    """A frame that does not fit a broadcast, kept from one if Spark's estimate alone would choose it.
+
+    Any other is left to adaptive execution, which goes by the true size.
+    """
+    return never_broadcast(rows) if estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession) else rows
 
 
 def has_small_inputs(rows: DataFrame) -> bool:
-    """Whether all tables that the frame reads are together within that threshold, unread columns included."""
+    """Whether all tables that the frame reads are together within the broadcast threshold, unread columns included."""
+    return _input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
+def _input_bytes(rows: DataFrame) -> int:
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
-    return size <= _broadcast_limit(rows.sparkSession)
+    return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    parts = [f"{_ROW_BYTES + _FIELD_BYTES * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            parts.append(f"nvl(octet_length(string({quoted(name)})), 0)")
+    return rows.selectExpr(f"nvl(sum({' + '.join(parts)}), 0)").first()[0]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starwright.functions.columns import named
 from starwright.functions.numbers import money_sum
+from starwright.operators.sizing import never_broadcast
 from starwright.retail.models import BRANCH_NAME, INVENTORY_KEY, MONTH_KEY, sales_totals, with_expiry
 
 
@@ -57,4 +58,4 @@ def sales_vs_targets(monthly: DataFrame, targets: DataFrame) -> DataFrame:
 
 def customers_without_sales(customers: DataFrame, headers: DataFrame) -> DataFrame:
     """The customers that no sale names. Buyers are made distinct first, so a walk-in customer is shuffled once."""
-    return customers.join(headers.select("id_cliente").distinct(), "id_cliente", "left_anti")
+    return customers.join(never_broadcast(headers.select("id_cliente").distinct()), "id_cliente", "left_anti")

@@ -7,6 +7,7 @@ from starwright.functions.columns import named
 from starwright.operators.checks import Check, Tables, find_violations, require_passed, summarize, unique
 from starwright.operators.compare import multiset_diff
 from starwright.operators.dimensions import spanned_days
+from starwright.operators.sizing import never_broadcast
 from starwright.operators.timeseries import gaps
 from starwright.sources.scratch import checkpoint
 
@@ -41,7 +42,7 @@ def source_days(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The days that the calendar must hold: every sale date, and the first of every month with sale lines."""
     sold = lines.selectExpr("id_venta", "true AS has_lines").distinct()
     days = "explode(array(fecha, IF(has_lines, trunc(fecha, 'month'), fecha))) AS fecha"
-    return headers.join(sold, "id_venta", "left").selectExpr(days).dropna().distinct()
+    return headers.join(never_broadcast(sold), "id_venta", "left").selectExpr(days).dropna().distinct()
 
 
 def calendar(days: DataFrame) -> DataFrame:

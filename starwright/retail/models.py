@@ -9,6 +9,7 @@ from starwright.functions.columns import ColumnLike, named
 from starwright.functions.numbers import money_sum
 from starwright.operators.compare import key_counts
 from starwright.operators.joins import enrich
+from starwright.operators.sizing import never_broadcast
 from starwright.plans.models import Catalog, Model
 from starwright.retail.calendar import calendar, source_days
 from starwright.retail.staging import lineage_of, refused_rows, staged_rows
@@ -97,7 +98,7 @@ def sales_totals(lines: DataFrame, headers: DataFrame, by: Mapping[str, ColumnLi
     and makes the distinct count a plain count.
     """
     per_sale = {"lines": "count(*)", "cantidad": "sum(cantidad)", "subtotal": "sum(subtotal)"}
-    sales = lines.groupBy("id_venta").agg(*named(per_sale)).join(headers, "id_venta", "left")
+    sales = lines.groupBy("id_venta").agg(*named(per_sale)).join(never_broadcast(headers), "id_venta", "left")
     totals = {
         "line_count": "sum(lines)",
         "sale_count": "count(id_venta)",

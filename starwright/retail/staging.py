@@ -13,7 +13,7 @@ from starwright.functions.numbers import parse_decimal, parse_integer
 from starwright.operators.dedup import conflicting_copies, keep_first
 from starwright.operators.joins import labelled, stack
 from starwright.operators.rules import where_computed
-from starwright.operators.sizing import spread
+from starwright.operators.sizing import never_broadcast, spread
 from starwright.retail.tables import COUNT, DATE, ID, MONTH, QUANTITY, SOURCES, TEXT, SourceTable
 
 _PARSERS = {
@@ -64,7 +64,8 @@ def refused_rows(table: SourceTable, raw: DataFrame, staged: DataFrame) -> DataF
 
     They are found by position, which is unique, so a key with very many copies cannot skew the search.
     """
-    left_out = raw.join(staged.select("file_pos"), "file_pos", "left_anti").withColumn("_raw", F.struct(*raw.columns))
+    kept = never_broadcast(staged.select("file_pos"))
+    left_out = raw.join(kept, "file_pos", "left_anti").withColumn("_raw", F.struct(*raw.columns))
     verdict = {
         "reason": """CASE WHEN _bad_value IS NOT NULL THEN 'bad_value'
                           WHEN _null_key IS NOT NULL THEN 'null_key' ELSE 'duplicate_key' END""",

@@ -60,6 +60,25 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, skewed, settings)
     assert "Broadcast" not in plan_of(lookup(skewed, large, ["key"]))
 
 
+@pytest.fixture
+def tightly_packed(spark, tmp_path):
+    """Rows that take 50 MB in memory and under 3 MB in their files."""
+    spark.range(5_000).selectExpr("id AS key", "rpad(string(id), 10000, 'x') AS note").write.parquet(f"{tmp_path}/rows")
+    return spark.read.parquet(f"{tmp_path}/rows")
+
+
+@pytest.mark.parametrize("size", [10_000, 2_000_000])
+def test_a_table_that_is_small_only_in_its_files_is_not_broadcast(spark, tightly_packed, size):
+    joined = lookup(spark.range(size).toDF("key"), tightly_packed, ["key"])
+    assert "SortMergeJoin" in plan_of(joined)
+    assert rows_of(joined.selectExpr("count(*)", "count(note)")) == [(size, 5_000)]
+
+
+def test_keys_that_are_few_only_in_their_files_are_not_broadcast(spark, tightly_packed):
+    large = spark.range(2_000_000).selectExpr("string(id) AS note")
+    assert "Broadcast" not in plan_of(lookup(tightly_packed, large, ["note"]))
+
+
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_few_rows_filter_a_large_table_before_it_is_shuffled(spark, settings, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": 10_000})

@@ -6,8 +6,12 @@ import pytest
 
 from starwright.flights import queries as flights
 from starwright.operators import breakdowns
+from starwright.operators.joins import join_fanout, orphan_keys
+from starwright.retail import analytics, calendar, models, staging
 from starwright.retail import queries as retail
+from starwright.retail.tables import SOURCES
 from starwright.sources.scratch import checkpoint
+from starwright.sources.tables import read_tables
 from starwright.trips import queries as trips
 from tests.helpers import plan_of
 
@@ -64,3 +68,17 @@ def test_filters_and_pruning_pass_through_salted_joins_to_the_scan(spark, data_d
 def test_sale_lines_are_aggregated_before_they_are_joined(spark, data_dir, as_if_large):
     below_join = plan_of(retail.monthly_sales(spark, data_dir)).partition("SortMergeJoin")[2]
     assert "HashAggregate(keys=[id_venta" in below_join
+
+
+def test_tables_that_grow_with_the_sales_are_not_broadcast_for_their_small_files(spark, data_dir):
+    names = ["venta_detalle", "venta", "cliente", "devoluciones"]
+    lines, headers, customers, returns = read_tables(spark, data_dir, names).values()
+    joins = {
+        "monthly_sales": models.monthly_sales(lines, headers),
+        "source_days": calendar.source_days(headers, lines),
+        "refused_rows": staging.refused_rows(SOURCES["devoluciones"], returns, returns),
+        "customers_without_sales": analytics.customers_without_sales(customers, headers),
+        "orphan_keys": orphan_keys(lines, headers, "id_venta"),
+        "join_fanout": join_fanout(headers, customers, "id_cliente", {"rows": "count(*)"}),
+    }
+    assert [name for name, joined in joins.items() if "Broadcast" in plan_of(joined)] == []
