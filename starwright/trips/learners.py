@@ -1,5 +1,6 @@
 """Fitting and applying the fare models. Each model is a pipeline that carries its own feature encoding."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -22,6 +23,9 @@ HIGH_FARE = 20
 # Standardizing frees the indicators of rare zones from the penalty, which costs the linear model more than it gains.
 STANDARDIZE_LINEAR, STANDARDIZE_LOGISTIC = False, True
 
+# Fitting caches its examples and reads them again in every pass. For the trees, this many take about 90 MB.
+TRIPS_PER_TASK = 250_000
+
 _INDEXES = [f"_{name}_index" for name in CATEGORIES]
 _INDICATORS = [f"_{name}_indicator" for name in CATEGORIES]
 _SEED = 2022
@@ -61,7 +65,7 @@ def fit_boosted_trees(split: DataFrame) -> Fitted:
         seed=_SEED,
     )
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *_INDEXES], outputCol="features")
-    return Fitted(Pipeline(stages=[indexer, assembler, trees]).fit(spread(split)), trips)
+    return Fitted(Pipeline(stages=[indexer, assembler, trees]).fit(_dealt_out(split, trips)), trips)
 
 
 def with_estimates(model: PipelineModel, trips: DataFrame) -> DataFrame:
@@ -80,6 +84,12 @@ def _training_side(split: DataFrame) -> DataFrame:
     return split.where("NOT is_validation")
 
 
+def _dealt_out(rows: DataFrame, training_trips: int) -> DataFrame:
+    """Size the tasks by trips. A scan sizes them by compressed bytes, which gives each one millions of trips."""
+    tasks = math.ceil(training_trips / TRIPS_PER_TASK)
+    return rows.repartition(tasks) if tasks > rows.sparkSession.sparkContext.defaultParallelism else spread(rows)
+
+
 def _with_actual_class(trips: DataFrame) -> DataFrame:
     return trips.withColumn("actual_class", (F.col("fare_amount") >= HIGH_FARE).cast("int"))
 
@@ -88,7 +98,7 @@ def _fit_on_indicators(regression: Estimator, training: DataFrame) -> Fitted:
     indexer, trips = _category_indexer(training)
     encoder = OneHotEncoder(inputCols=_INDEXES, outputCols=_INDICATORS, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *_INDICATORS], outputCol="features")
-    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(spread(training))
+    model = Pipeline(stages=[indexer, encoder, assembler, regression]).fit(_dealt_out(training, trips))
     # The training summary holds the session, which Spark 4.1 cannot send to a task once any job has observed a metric.
     model.stages[-1]._java_obj.setSummary(training.sparkSession._jvm.scala.Option.empty())
     return Fitted(model, trips)

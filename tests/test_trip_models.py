@@ -1,14 +1,17 @@
 import math
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from statistics import fmean
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError, MissingOutputError, SourceError
 from starwright.operators.metrics import probability_metrics
+from starwright.sources.scratch import checkpoint
 from starwright.sources.store import Store
 from starwright.trips import features, learners, modelling, prediction_views, queries
 from starwright.trips.base import base_trips
@@ -163,6 +166,20 @@ def test_models_score_in_a_session_that_has_observed_a_metric(spark):
     assert learners.with_probabilities(learners.fit_logistic(split, 0.1).model, split).first().probability > 0
 
 
+@pytest.mark.parametrize("fit", [learners.fit_boosted_trees, partial(learners.fit_logistic, l2=0.1)])
+def test_more_trips_make_more_training_tasks_and_not_larger_ones(spark, fit, monkeypatch):
+    size = 400 * spark.sparkContext.defaultParallelism
+    rows = [trip(datetime(2022, 1 if n < size else 9, 1), miles=1 + n % 9) for n in range(size + 10)]
+    split = checkpoint(split_of(spark, rows).coalesce(1))
+    given, fit_pipeline = [], Pipeline.fit
+    monkeypatch.setattr(learners, "TRIPS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(Pipeline, "fit", lambda pipeline, rows: given.append(rows) or fit_pipeline(pipeline, rows))
+    assert fit(split).train_rows == size
+    training = given[0].where("NOT is_validation")
+    per_task = [count for _, count in training.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == size and max(per_task) <= 100
+
+
 def test_training_without_trips_is_refused(spark):
     with pytest.raises(SourceError, match="no trips"):
         learners.fit_linear(split_of(spark, [trip(NOVEMBER)]), 0.1)
