@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.errors import DataQualityError
-from starwright.functions.columns import quoted
+from starwright.functions.columns import quoted, unused_name
 from starwright.operators.compare import multiset_diff, totals, totals_diff
 from starwright.operators.dedup import repeated_keys
 from starwright.operators.joins import join_fanout, lookup, orphan_keys, stack
 from starwright.operators.rules import violations
-from starwright.operators.screens import Screen, alarmed
-from starwright.operators.sizing import fits_broadcast
+from starwright.operators.screens import UNEQUAL, Screen, alarmed
+from starwright.operators.sizing import fits_broadcast, never_broadcast
 from starwright.sources.literals import literal_table
 from starwright.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ Tables = Mapping[str, DataFrame]
 
 _IDENTITY = ["source", "test_name", "subject"]
 _ROWS = {"rows": "count(*)"}
-_REPEATED, _UNMATCHED, _UNEQUAL = "here > 1 AND NOT has_null", "here > 0 AND there = 0", "here <> there"
+_REPEATED, _UNMATCHED = "here > 1 AND NOT has_null", "here > 0 AND there = 0"
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def same_rows(source: str, origin: str) -> Check:
         rows, original = tables[source], tables[origin]
         return multiset_diff(original.select(*(name for name in original.columns if name in rows.columns)), rows)
 
-    return Check(source, "same_rows", origin, differences, (Screen(_UNEQUAL, source, other=origin),))
+    return Check(source, "same_rows", origin, differences, (Screen(UNEQUAL, source, other=origin),))
 
 
 def same_totals(source: str, origin: str, *aggregates: str) -> Check:
@@ -90,7 +90,7 @@ def same_totals(source: str, origin: str, *aggregates: str) -> Check:
     def differences(tables: Tables) -> DataFrame:
         return totals_diff(tables[origin], tables[source], {aggregate: aggregate for aggregate in aggregates})
 
-    return Check(source, "same_totals", origin, differences, (Screen(_UNEQUAL, source, other=origin),))
+    return Check(source, "same_totals", origin, differences, (Screen(UNEQUAL, source, other=origin),))
 
 
 def same_count(source: str, origin: str, set_aside: str | None = None) -> Check:
@@ -99,7 +99,7 @@ def same_count(source: str, origin: str, set_aside: str | None = None) -> Check:
     def difference(tables: Tables) -> DataFrame:
         return totals_diff(tables[origin], stack(tables[name].select() for name in (source, set_aside) if name), _ROWS)
 
-    return Check(source, "row_count", origin, difference, () if set_aside else (Screen(_UNEQUAL, source, (), origin),))
+    return Check(source, "row_count", origin, difference, () if set_aside else (Screen(UNEQUAL, source, (), origin),))
 
 
 def agrees_with(source: str, parent: str, key: str, copied: Mapping[str, str]) -> Check:
@@ -107,8 +107,15 @@ def agrees_with(source: str, parent: str, key: str, copied: Mapping[str, str]) -
 
     def disagreeing(tables: Tables) -> DataFrame:
         originals = tables[parent].selectExpr(key, *(f"{theirs} AS expected_{ours}" for ours, theirs in copied.items()))
-        pairs = lookup(tables[source], originals, [key])
-        return pairs.where(" OR ".join(f"NOT {name} <=> expected_{name}" for name in copied))
+        rows, differs = tables[source], " OR ".join(f"NOT {name} <=> expected_{name}" for name in copied)
+        if fits_broadcast(originals):
+            return rows.join(F.broadcast(originals), key, "left").where(differs)
+        # Only the distinct copies meet the parent, and the wrong ones are usually few enough to be sent to the rows.
+        copy, values = unused_name(rows, "_copy"), F.struct(key, *copied)
+        pairs = rows.select(key, *copied).distinct().join(never_broadcast(originals), key, "left")
+        wrong = materialize(pairs.where(differs).select(values.alias(copy), *originals.columns[1:]))
+        found = lookup(rows.withColumn(copy, values), wrong, [copy], "inner")
+        return found.select(key, *(quoted(name) for name in found.columns if name not in (key, copy)))
 
     unmatched = Screen(_UNMATCHED, source, (key, *copied), parent, (key, *copied.values()))
     ambiguous = Screen("here > 1 OR has_null", parent, (key,))
@@ -154,7 +161,8 @@ def find_violations(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             found.append(check.demand(tables).select(F.lit(test).alias("test"), F.expr("to_json(struct(*)) AS row")))
     for source, rules in predicates.items():
         as_json = f"to_json(struct({', '.join(map(quoted, tables[source].columns))})) AS row"
-        found.append(violations(tables[source], rules, unknown_passes=True).selectExpr("rule_name AS test", as_json))
+        broken = tables[source].where(" OR ".join(f"NOT ({rule})" for rule in rules.values()))
+        found.append(violations(broken, rules, unknown_passes=True).selectExpr("rule_name AS test", as_json))
     identity = [f"from_json(test, 'array<string>')[{place}] AS {name}" for place, name in enumerate(_IDENTITY)]
     return stack(found).selectExpr(*identity, "row")
 

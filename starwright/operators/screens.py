@@ -1,19 +1,28 @@
 """Clearing many data tests at once, so that only those that may fail have to search for their violating rows.
 
-Most tests come down to counting equal values on one or two tables. All such counts share one scan of each table and
-one shuffle of 64-bit hashes. Two different values that hash alike can raise a false alarm, which only costs time, or
-hide a fault, with a chance of the table's rows in 2 ** 64.
+Most tests come down to counting equal values on one or two tables. A set of columns is read and shuffled once, as
+64-bit hashes, however many tests count it. To tell whether two tables hold the same rows, their hashes are only summed.
+Two different values that hash alike can raise a false alarm, which only costs time, or hide a fault, with a chance of
+the table's rows in 2 ** 64.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import chain, compress
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.columns import named, quoted
 from starwright.operators.compare import row_hash
 from starwright.operators.joins import stack
+from starwright.plans.concurrency import run_together
+
+# The alarm of a screen whose two sides must hold the same multiset of values.
+UNEQUAL = "here <> there"
 
 
 @dataclass(frozen=True)
@@ -38,21 +47,83 @@ class Screen:
         return [(self.table, columns), *([(self.other, self.other_columns or columns)] if self.other else [])]
 
 
+class _Probe(NamedTuple):
+    """A screen by its ``place`` among all, with the numbers of the frames of hashed values that are its ``sides``."""
+
+    place: int
+    alarm: str
+    sides: tuple[int, ...]
+
+
 def alarmed(tables: Mapping[str, DataFrame], screens: Iterable[Screen]) -> set[Screen]:
     """The screens whose alarm holds for some value."""
+    values: list[DataFrame] = []
+    plans = defaultdict(dict)
+
+    @cache
+    def number_of(table: str, columns: tuple[str, ...]) -> int:
+        """A view shares the number, and so the work, of any table that yields the same values."""
+        has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false"
+        hashed = tables[table].selectExpr(f"{row_hash(columns)} AS value", f"{has_null} AS has_null")
+        # Unlike the plans that ``sameSemantics`` compares, the optimized ones have their projections merged.
+        plan = hashed._jdf.queryExecution().optimizedPlan()
+        alike = plans[plan.semanticHash()]
+        for number, other in alike.items():
+            if plan.sameResult(other):
+                return number
+        alike[len(values)] = plan
+        values.append(hashed)
+        return len(values) - 1
+
     screens = list(dict.fromkeys(screens))
-    if not screens:
-        return set()
-    entries, numbers = defaultdict(list), defaultdict(list)
-    for number, screen in enumerate(screens):
-        numbers[screen.alarm].append(str(number))
-        for side, (table, columns) in enumerate(screen.sides(tables)):
-            has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in columns) or "false"
-            entries[table].append(f"{number}, {row_hash(columns)}, {has_null}, {side}")
-    values = stack(
-        tables[table].selectExpr(f"stack({len(listed)}, {', '.join(listed)}) AS (number, value, has_null, side)")
-        for table, listed in entries.items()
-    )
-    counts = values.groupBy("number", "value", "has_null").agg(*named({"here": "sum(1 - side)", "there": "sum(side)"}))
-    alarms = " OR ".join(f"number IN ({', '.join(listed)}) AND ({alarm})" for alarm, listed in numbers.items())
-    return {screens[number] for (number,) in counts.where(alarms).select("number").distinct().collect()}
+    probes = [
+        _Probe(place, screen.alarm, tuple(number_of(*side) for side in screen.sides(tables)))
+        for place, screen in enumerate(screens)
+    ]
+    searches = [partial(_by_counts, values, family) for family in _families(p for p in probes if p.alarm != UNEQUAL)]
+    if comparisons := [probe for probe in probes if probe.alarm == UNEQUAL]:
+        searches.insert(0, partial(_by_sums, values, comparisons))
+    found = run_together(values[0].sparkSession, *searches) if searches else []
+    return {screens[place] for places in found for place in places}
+
+
+def _families(probes: Iterable[_Probe]) -> list[list[_Probe]]:
+    """The probes in groups that share no side with one another."""
+    families: list[list[_Probe]] = []
+    for probe in probes:
+        related = [family for family in families if set(probe.sides).intersection(_sides_of(family))]
+        families = [*(family for family in families if family not in related), [*chain(*related), probe]]
+    return families
+
+
+def _sides_of(probes: Iterable[_Probe]) -> list[int]:
+    return sorted({side for probe in probes for side in probe.sides})
+
+
+def _stacked(values: Sequence[DataFrame], sides: Iterable[int]) -> DataFrame:
+    return stack(values[side].selectExpr("*", f"{side} AS side") for side in sides)
+
+
+def _by_counts(values: Sequence[DataFrame], probes: Sequence[_Probe]) -> list[int]:
+    """The places of the alarmed probes, from one shuffle that holds each side once."""
+    sides = _sides_of(probes)
+    per_side = {f"side_{side}": f"count_if(side = {side})" for side in sides}
+    counts = _stacked(values, sides).groupBy("value", "has_null").agg(*named(per_side))
+    for probe in probes:
+        here, there, *_ = *(F.col(f"side_{side}") for side in probe.sides), F.lit(0)
+        counts = counts.withColumns({"here": here, "there": there})
+        counts = counts.withColumn(f"alarm_{probe.place}", F.expr(f"here + there > 0 AND ({probe.alarm})"))
+    raised = counts.selectExpr(*(f"bool_or(alarm_{probe.place})" for probe in probes)).first()
+    return [probe.place for probe in compress(probes, raised)]
+
+
+def _by_sums(values: Sequence[DataFrame], probes: Sequence[_Probe]) -> list[int]:
+    """The places of the probes whose sides differ as multisets. Each task sends on its sums and no value.
+
+    The hashes are summed in parts of 16 bits, so that plain integers can hold the sums.
+    """
+    parts = [F.expr(f"sum(shiftright(value, {shift}) & 65535)") for shift in range(0, 64, 16)]
+    sums = _stacked(values, _sides_of(probes)).groupBy("side").agg(F.array(F.count("*"), *parts))
+    digests = dict(sums.collect())
+    compared = {probe.place: [*map(digests.get, probe.sides), None] for probe in probes}
+    return [place for place, (here, there, *_) in compared.items() if here != there]

@@ -25,8 +25,8 @@ class SuiteResult:
 def run_suite(store: Store, tables: Tables, checks: Sequence[Check]) -> SuiteResult:
     """Run every test, whichever fail, and publish ``results`` and ``violations`` to the store.
 
-    All row rules share one scan of their table, and all screens another. Only the tests that these leave in doubt,
-    and those that have neither, run a query of their own.
+    All row rules share one scan of their table, and screens share theirs where they count the same columns. Only the
+    tests that these leave in doubt, and those that have neither, run a query of their own.
     """
     draft = store.draft()
     draft.unlist("violations")

@@ -21,7 +21,7 @@ from starwright.operators.checks import (
     unique,
 )
 from starwright.operators.compare import multiset_diff
-from starwright.operators.screens import Screen
+from starwright.operators.screens import UNEQUAL, Screen
 from starwright.retail import models
 from starwright.retail.analytics import customers_without_sales
 from starwright.retail.calendar import ATTRIBUTES, calendar_checks
@@ -100,7 +100,7 @@ def _file_lineage(table: SourceTable) -> Check:
 def model_checks(sources: Collection[str], expected_rows: Mapping[str, int] | None = None) -> list[Check]:
     """The whole suite over staging, intermediate and mart models; ``expected_rows`` pins the sizes of a snapshot."""
     staged = {source: SOURCES[source].staged_name for source in sources}
-    other_customers = Screen("here <> there", "dim_cliente", ("id_cliente",), CUSTOMERS)
+    other_customers = Screen(UNEQUAL, "dim_cliente", ("id_cliente",), CUSTOMERS)
     return [
         *key_checks(staged),
         *(_nothing_lost(SOURCES[source]) for source in sources),

@@ -1,3 +1,4 @@
+import uuid
 from itertools import product
 
 import pytest
@@ -8,7 +9,7 @@ from starwright.operators.compare import fingerprint, keyed_diff, multiset_diff,
 from starwright.operators.rules import violation_counts, violations
 from starwright.plans.data_tests import run_suite
 from starwright.sources.store import Store
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_of
 
 
 def test_multisets_differ_by_their_copies(spark):
@@ -111,3 +112,49 @@ def test_screens_never_clear_a_test_that_would_fail(spark):
     doubted = checks.not_cleared(tables, declared)
     assert checks.find_violations(tables, [check for check in declared if check not in doubted]).collect() == []
     assert not [check for check in doubted if check.source == "sound" and check.subject in ("sound", "k")]
+
+
+def shuffled_rows(spark, work) -> int:
+    """How many rows the jobs of ``work`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_screens_shuffle_a_key_once_and_compare_tables_without_shuffling_them(spark):
+    rows = spark.range(0, 10_000, numPartitions=2).selectExpr("id", "string(id) AS name")
+    tables = {"rows": rows, "view": rows.select("id"), "copy": rows.where("id >= 0")}
+    declared = [
+        *(checks.unique(name, "id") for name in tables),
+        *(checks.relationship(name, "id", "copy") for name in ("rows", "view")),
+        checks.joins_once("view", "copy", "id"),
+        checks.same_rows("copy", "rows"),
+    ]
+    doubted = []
+    assert 20_000 <= shuffled_rows(spark, lambda: doubted.extend(checks.not_cleared(tables, declared))) < 21_000
+    assert doubted == []
+
+
+def test_a_large_parent_yields_the_same_disagreeing_rows_as_a_small_one(spark, settings):
+    copies = [(1, "a"), (1, "x"), (1, "x"), (1, None), (2, "b"), (9, None), (9, "z"), (None, None), (None, "n")]
+    tables = {
+        "child": frame(spark, "n int, p int, name string", [(0, *copy) for copy in copies]),
+        "parent": frame(spark, "p int, label string", [(1, "a"), (2, "b"), (2, "c"), (2, "c"), (None, "n")]),
+    }
+    declared = [checks.agrees_with("child", "parent", "p", {"name": "label"})]
+    with_small_parent = rows_of(checks.find_violations(tables, declared))
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert rows_of(checks.find_violations(tables, declared)) == with_small_parent and len(with_small_parent) == 7
+
+
+def test_row_rules_let_the_scan_skip_sound_row_groups(spark, tmp_path):
+    frame(spark, "id int", [(1,), (None,)]).write.parquet(f"{tmp_path}/rows")
+    found = checks.find_violations({"rows": spark.read.parquet(f"{tmp_path}/rows")}, [checks.not_null("rows", "id")])
+    assert "PushedFilters: [IsNull(id)]" in plan_of(found) and found.count() == 1
